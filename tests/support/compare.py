@@ -17,7 +17,7 @@ def run_sql(tables_folder: str, sql: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(tables_folder) / f"{name}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(tables_folder: str, sql: str) -> list[tuple]:

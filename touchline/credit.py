@@ -19,18 +19,21 @@ SHARED_TIMERS = replace(OWN_EXPIRY, shared_timers=True)
 CREDIT_COLUMNS = ("signup_id", "touch_id", *DOCUMENT_FIELDS)
 CREDIT_SCHEMA = "signup_id bigint, touch_id bigint, user_id bigint, creative_id string, country string, ts bigint"
 
-# An attribution has the registration's user and time, whichever event came first.
-_ATTRIBUTION = ("right.user_id", "left.creative_id", "left.country", "right.ts")
+
+def _attribution() -> list[Column]:
+    """The click's creative and country with the registration's user and time, whichever event came first."""
+    sides = {"user_id": "right", "creative_id": "left", "country": "left", "ts": "right"}
+    return [F.col(f"{side}_{name}").alias(name) for name, side in sides.items()]
 
 
 def credits(paired: DataFrame, *more: Column | str) -> DataFrame:
     """Pairs of typed events as ``CREDIT_COLUMNS``, ``device_id`` and ``lag_ms`` from click to registration."""
     return paired.select(
-        F.col("right.row_id").alias("signup_id"),
-        F.col("left.row_id").alias("touch_id"),
-        *_ATTRIBUTION,
-        "right.device_id",
-        elapsed("left.ts", "right.ts").alias("lag_ms"),
+        F.col("right_row_id").alias("signup_id"),
+        F.col("left_row_id").alias("touch_id"),
+        *_attribution(),
+        "device_id",
+        elapsed("left_ts", "right_ts").alias("lag_ms"),
         *more,
     )
 
@@ -43,7 +46,7 @@ def attribute(events: DataFrame, rule: Pairing, *more: Column | str) -> DataFram
 def documents(paired: DataFrame, *identity: str) -> DataFrame:
     """Pairs that name a creative as index documents. ``identity`` tells pairs apart and gives a repeatable ``doc_id``."""
     doc_id = F.sha1(F.to_json(F.array(*(F.col(name).cast("string") for name in identity))))
-    return paired.select(doc_id.alias("doc_id"), *_ATTRIBUTION).where(F.col("creative_id").isNotNull())
+    return paired.select(doc_id.alias("doc_id"), *_attribution()).where(F.col("creative_id").isNotNull())
 
 
 def stored_attributions(index_docs: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.frames import first_true
+
 _ITEMS, _MARKER, _BROKEN = "__items__", "__marker__", "__broken__"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
-_TYPE_BY_FIRST_CHARACTER = {_STRING_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_INITIALS_BY_TYPE = {"string": _STRING_TAG, "object": "{", "array": "[", "boolean": "tf"}
 
 
 def _parse_once(text: Column, object_type: str) -> Column:
@@ -25,7 +27,7 @@ def _parse_once(text: Column, object_type: str) -> Column:
     is parsed once however many tests follow.
     """
     framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_MARKER}":0}}]}}'))
-    opens_object = text.rlike(r"^\s*+\{")
+    opens_object = text.startswith("{") | text.rlike(r"^\s++\{")
     parsed = F.from_json(F.when(opens_object, framed), f"{_ITEMS} array<{object_type}>, {_BROKEN} string", _STRICT)
 
     def sole_object(frame: Column) -> Column:
@@ -46,29 +48,31 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str])
     return rows.withColumn(name, _parse_once(text, f"struct<{declared}>"))
 
 
-def with_member_types(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the map ``name`` from each top-level field of ``text`` to its JSON type; null unless it is one strict object.
+def with_outline(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``, a short text that is equal for objects with the same fields and types; null for other texts.
 
-    Every string is tagged before parsing, so the first character of a value tells its type whatever a string holds.
+    It keeps each top-level field with the first character of its value. Every string is tagged before parsing, so that
+    this character tells the type whatever a string holds. :func:`member_types` reads an outline.
     """
     tagged = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_TAG}$1"')
     members = rows.withColumn(name, tagged).withColumn(name, _parse_once(F.col(name), "map<string,string>"))
-    last_first = F.struct(F.reverse(F.map_keys(name)).alias("names"), F.reverse(F.map_values(name)).alias("texts"))
-    names, texts = F.col(name)["names"], F.col(name)["texts"]
+    return members.withColumn(name, F.to_json(F.transform_values(name, lambda _, value: F.left(value, F.lit(1)))))
+
+
+def member_types(outline: Column) -> Column:
+    """A map from each field in an outline to its JSON type. Of a repeated name the last value counts."""
 
-    def described(field: Column) -> Column:
-        value = F.element_at(texts, F.array_position(names, field).cast("int"))
-        return F.struct(F.substr(field, F.lit(len(_STRING_TAG) + 1)), _tagged_type(value))
+    def described(members: Column) -> Column:
+        names, initials = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
 
-    types = F.map_from_entries(F.transform(F.array_distinct(names), described))
-    return members.withColumn(name, last_first).withColumn(name, types)
+        def entry(name: Column) -> Column:
+            initial = F.element_at(initials, F.array_position(names, name).cast("int"))
+            types = {label: initial.isin(*characters) for label, characters in _INITIALS_BY_TYPE.items()}
+            return F.struct(F.substr(name, F.lit(2)), first_true({"null": initial.isNull(), **types}, "number"))
 
+        return F.map_from_entries(F.transform(F.array_distinct(names), entry))
 
-def _tagged_type(value: Column) -> Column:
-    json_type = F.when(value.isNull(), "null")
-    for character, label in _TYPE_BY_FIRST_CHARACTER.items():
-        json_type = json_type.when(value.startswith(character), label)
-    return json_type.otherwise("number")
+    return F.when(outline.isNotNull(), F.transform(F.array(F.from_json(outline, "map<string,string>")), described)[0])
 
 
 def has_members(object_text: Column) -> Column:

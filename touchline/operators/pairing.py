@@ -8,7 +8,7 @@ is left to pair with when a run starts, so its first event waits, its second pai
 therefore closes a pair exactly when its side differs from that of its run's first event.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import shifted
 from touchline.operators.shared_timers import close_under_shared_timers
-from touchline.operators.sides import LEFT, RIGHT, SIDE, on_side
-from touchline.operators.timeline import Latest, Next, Previous, Timeline
+from touchline.operators.sides import LEFT, SIDE, on_side
+from touchline.operators.timeline import Next, Previous, RunStart, Timeline
 
 
 @dataclass(frozen=True)
@@ -50,33 +50,29 @@ class Pairing:
         return [self.clock, SIDE, *self.ties]
 
 
-def with_neighbours(line: Timeline) -> Timeline:
-    """Add ``previous_x`` and ``next_x`` for every column ``x``. Catalyst drops those that go unused."""
-    columns = [name for name in line.rows.columns if name not in line.keys]
-    before = {f"previous_{name}": Previous(name) for name in columns}
-    after = {f"next_{name}": Next(name) for name in columns}
-    return line.scan(**before, **after)
+def first_side_of_run(clock: str, wait: int | None) -> RunStart:
+    """The side with which an event's run began. An event of the other side closes a pair."""
 
+    def continues(before: Mapping, event: Mapping) -> Column:
+        alternates = before[SIDE] != event[SIDE]
+        return alternates if wait is None else alternates & (before[clock] >= shifted(event[clock], -wait))
 
-def first_side_of_run(clock: str, wait: int | None) -> Latest:
-    """The side with which an event's run began, for events that have their neighbours."""
-    continues = F.col(f"previous_{SIDE}") != F.col(SIDE)
-    if wait is not None:
-        continues &= F.col(clock) <= shifted(f"previous_{clock}", wait)
-    return Latest(F.when(continues, None).otherwise(F.col(SIDE)))
+    return RunStart(SIDE, (SIDE, clock), continues)
 
 
-def settle(events: DataFrame, rule: Pairing) -> DataFrame:
-    """Decide every event's fate.
+def settle(events: DataFrame, rule: Pairing, look_ahead: Sequence[str] = ()) -> DataFrame:
+    """Decide the fate of every event of the two interleaved sides.
 
-    ``events`` are :func:`~touchline.operators.sides.interleave`-d. Each comes back with its neighbours' columns and with
-    ``closes``, which says that it pairs with the event before it.
+    Each comes back with ``closes``, which says that it pairs with the event before it, with ``previous_x`` for every
+    column ``x``, and with ``next_x`` for the order columns and those in ``look_ahead``. Catalyst drops the columns
+    that go unused, down to the scan.
     """
     line = Timeline.of(events, [rule.key], rule.order)
+    before = {f"previous_{name}": Previous(name) for name in events.columns if name != rule.key}
+    after = {f"next_{name}": Next(name) for name in (*rule.order, *look_ahead)}
     if rule.shared_timers:
-        flagged = close_under_shared_timers(line, rule.clock, rule.wait)
-        return with_neighbours(flagged).rows.drop("previous_closes", "next_closes")
-    runs = with_neighbours(line).scan(first_side=first_side_of_run(rule.clock, rule.wait)).rows
+        return close_under_shared_timers(line, rule.clock, rule.wait).scan(**before, **after).rows
+    runs = line.scan(**before, **after, first_side=first_side_of_run(rule.clock, rule.wait)).rows
     return runs.withColumn("closes", F.col(SIDE) != F.col("first_side")).drop("first_side")
 
 
@@ -86,26 +82,26 @@ def event_columns(settled: DataFrame, rule: Pairing) -> list[str]:
     return [name for name in columns if name == rule.key or f"previous_{name}" in columns]
 
 
-def compact(settled: DataFrame, rule: Pairing) -> DataFrame:
-    """Settled events with only the side and clock of the next event, for caching: a cache keeps unused columns too."""
-    return settled.drop(*(f"next_{name}" for name in event_columns(settled, rule) if name not in (SIDE, rule.clock)))
-
-
 def pairs(settled: DataFrame, rule: Pairing) -> DataFrame:
-    """One row per pair, with its two events as the structs ``left`` and ``right``."""
-    columns = [name for name in event_columns(settled, rule) if name != rule.key]
+    """One row per pair: the key, and ``left_x`` and ``right_x`` for every other column ``x`` of its two events."""
+    closes_left = on_side(LEFT)
+    columns = []
+    for name in event_columns(settled, rule):
+        if name != rule.key:
+            later, earlier = F.col(name), F.col(f"previous_{name}")
+            columns.append(F.when(closes_left, later).otherwise(earlier).alias(f"left_{name}"))
+            columns.append(F.when(closes_left, earlier).otherwise(later).alias(f"right_{name}"))
+    return settled.where("closes").select(rule.key, *columns)
 
-    def member(side: int) -> Column:
-        closing = on_side(side)
-        fields = (F.when(closing, F.col(name)).otherwise(F.col(f"previous_{name}")).alias(name) for name in columns)
-        return F.struct(rule.key, *fields)
 
-    return settled.where("closes").select(member(LEFT).alias("left"), member(RIGHT).alias("right"))
+def is_waiting() -> Column:
+    """Whether a settled event is its key's last and unpaired. Whether it has expired is for the caller to judge."""
+    return ~F.col("closes") & F.col(f"next_{SIDE}").isNull()
 
 
 def waiting(settled: DataFrame, rule: Pairing) -> DataFrame:
-    """Each key's last event, unless it closed a pair. Whether its wait has run out since is for the caller to judge."""
-    return settled.where(~F.col("closes") & F.col(f"next_{SIDE}").isNull()).select(event_columns(settled, rule))
+    """The events left waiting, as they were before they were settled."""
+    return settled.where(is_waiting()).select(event_columns(settled, rule))
 
 
 def followed_in_time(rule: Pairing) -> Column:
@@ -124,5 +120,5 @@ def opens(rule: Pairing) -> Column:
 
 
 def partner(column: str, rule: Pairing) -> Column:
-    """``column`` of the event with which a settled event is paired; null if it has none."""
+    """``column`` of the event with which a settled event is paired, else null. It must be in ``look_ahead``."""
     return F.when(F.col("closes"), F.col(f"previous_{column}")).when(opens(rule), F.col(f"next_{column}"))

@@ -3,8 +3,9 @@
 A small sample decides how work is divided. It never decides a result: every row is still processed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,50 +16,72 @@ from touchline.storage.scratch import cached
 TASK_ROWS_SETTING = "spark.touchline.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
-# However large the input, it is measured in at most this many shares, which bounds the number of hot keys and slices.
+# A hot key is split into shares of ``taskRows`` or more. There are never more shares than this, whatever the input.
 MAX_SHARES = 32_768
-SAMPLES_PER_SHARE = 32
+
+_SAMPLES_PER_SHARE = 32
+
+# A key is hot if it would outweigh an average shuffle partition, or has this many shares however few partitions there are.
+_ALWAYS_HOT_SHARES = 100
+
+# An input that Spark estimates at less than this many bytes for each row of one share is not worth sampling.
+_BYTES_PER_ROW = 100
 
 KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
 
+class HotKeys(NamedTuple):
+    """How many shares each hot key, named by its hash, has, and the sample in which one share is ``per_share`` rows."""
+
+    shares: dict[int, int]
+    sample: DataFrame | None = None
+    per_share: int = _SAMPLES_PER_SHARE
+
+
 def task_rows(spark: SparkSession) -> int:
-    """How many rows one key may hold before it is split over several tasks."""
+    """How many rows of one key a task can always be given."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-@contextmanager
-def hot_key_sample(rows: DataFrame, keys: Sequence[str], *columns: str) -> Iterator[tuple[DataFrame | None, int]]:
-    """Yield a sample of key hashes and ``columns``, and how many sampled rows stand for one task's share.
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The sample has about ``MAX_SHARES * SAMPLES_PER_SHARE`` rows at most. It is ``None`` when no key exceeds a share.
-    """
-    share_rows = task_rows(rows.sparkSession)
-    per_share = min(SAMPLES_PER_SHARE, share_rows)
+
+@contextmanager
+def sampled_hot_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> Iterator[HotKeys]:
+    """Yield the hot keys of ``rows`` with a sample of key hashes and ``columns``, of about a million rows at most."""
+    spark = rows.sparkSession
+    share_rows = task_rows(spark)
+    if _estimated_bytes(rows) < share_rows * _BYTES_PER_ROW:
+        yield HotKeys({})
+        return
+    per_share = min(_SAMPLES_PER_SHARE, share_rows)
     drawn = rows.sample(per_share / share_rows, seed=1).select(F.xxhash64(*keys).alias(KEY_HASH), *columns)
-    with cached(drawn) as sample:
-        total, largest = sample.groupBy(KEY_HASH).count().agg(F.sum("count"), F.max("count")).collect()[0]
-        thinning = min(1.0, MAX_SHARES * per_share / (total or 1))
-        has_hot_key = (largest or 0) * thinning > per_share
-        yield (sample.sample(thinning, seed=2) if has_hot_key else None), per_share
+    with cached(drawn):
+        all_shares = max(1.0, drawn.count() / per_share)
+        sample = drawn.sample(min(1.0, MAX_SHARES / all_shares), seed=2)
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        limit = max(1.0, min(_ALWAYS_HOT_SHARES, min(all_shares, MAX_SHARES) / partitions))
+        hot = sample.groupBy(KEY_HASH).count().where(F.col("count") > limit * per_share)
+        yield HotKeys(dict(hot.select(KEY_HASH, F.ceil(F.col("count") / per_share)).collect()), sample, per_share)
 
 
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each hot key, the number of tasks that its rows would fill."""
-    with hot_key_sample(rows, keys) as (sample, per_share):
-        if sample is None:
-            return {}
-        hot = sample.groupBy(KEY_HASH).count().where(F.col("count") > per_share)
-        return dict(hot.select(KEY_HASH, F.ceil(F.col("count") / per_share)).collect())
+    """For the hash of each hot key, the number of shares that its rows amount to."""
+    with sampled_hot_keys(rows, keys) as hot:
+        return hot.shares
+
+
+def is_among(expression: str, values: Iterable[int]) -> Column:
+    """``isin`` for a 64-bit SQL expression and up to thousands of values, built in a single call."""
+    listed = ", ".join(f"{value}L" for value in values)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
 
 
-def has_hash_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+def has_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether a row's key has one of the given hashes."""
-    if not hashes:
-        return F.lit(False)
-    names = ", ".join(f"`{name}`" for name in keys)
-    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    return is_among(f"xxhash64({', '.join(f'`{name}`' for name in keys)})", hashes)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

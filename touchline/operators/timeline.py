@@ -7,25 +7,30 @@ the plain window.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import KEY_HASH, has_hash_in, hot_key_sample
+from touchline.operators.skew import KEY_HASH, has_hash_in, is_among, sampled_hot_keys
+from touchline.storage.scratch import materialize
 
 SLICE = "_slice"
 
+_STARTS_SLICE, _ENDS_SLICE = "_starts_slice", "_ends_slice"
+
 
 @dataclass(frozen=True)
 class Frames:
-    """The window frames over one grouping and order."""
+    """The window frames over one grouping and order. ``is_complete`` holds where a group has all of its key's rows."""
 
     group: Sequence[str]
     order: Sequence[str]
+    is_complete: Column | bool = True
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(*self.order)
 
@@ -43,7 +48,15 @@ class Frames:
 
 
 class Scan(ABC):
-    """A window function of ``value`` that can be computed slice by slice."""
+    """A window function of ``value`` that can be computed slice by slice.
+
+    Attributes:
+        summarises_results: Whether a summary draws on the results within the slice, for which it must be sorted.
+        edges_suffice: Whether a summary needs only the slice's first and last row.
+    """
+
+    summarises_results = False
+    edges_suffice = False
 
     def __init__(self, value: Column | str):
         self.value = F.col(value) if isinstance(value, str) else value
@@ -53,14 +66,14 @@ class Scan(ABC):
         """The result as far as the row's own slice tells."""
 
     @abstractmethod
-    def summary(self, position: Column) -> Column:
+    def summary(self, position: Column, within: Column) -> Column:
         """The aggregate that stands for a whole slice."""
 
     @abstractmethod
     def carry(self, summary: Column, slices: Frames) -> Column:
         """What a slice takes from the summaries of its key's other slices."""
 
-    def merge(self, within: Column, carry: Column, rows: Frames) -> Column:
+    def merge(self, within: Column, carry: Column) -> Column:
         """The result over all of the key's rows."""
         return F.coalesce(within, carry)
 
@@ -68,33 +81,37 @@ class Scan(ABC):
 class Previous(Scan):
     """The value in the row before; null in a key's first row."""
 
+    edges_suffice = True
+
     def within(self, rows):
         return F.lag(self.value).over(rows.ordered)
 
-    def summary(self, position):
+    def summary(self, position, within):
         return F.max_by(self.value, position)
 
     def carry(self, summary, slices):
         return F.lag(summary).over(slices.ordered)
 
-    def merge(self, within, carry, rows):
-        return F.when(F.lag(SLICE).over(rows.ordered).isNull(), carry).otherwise(within)
+    def merge(self, within, carry):
+        return F.when(F.col(_STARTS_SLICE), carry).otherwise(within)
 
 
 class Next(Scan):
     """The value in the row after; null in a key's last row."""
 
+    edges_suffice = True
+
     def within(self, rows):
         return F.lead(self.value).over(rows.ordered)
 
-    def summary(self, position):
+    def summary(self, position, within):
         return F.min_by(self.value, position)
 
     def carry(self, summary, slices):
         return F.lead(summary).over(slices.ordered)
 
-    def merge(self, within, carry, rows):
-        return F.when(F.lead(SLICE).over(rows.ordered).isNull(), carry).otherwise(within)
+    def merge(self, within, carry):
+        return F.when(F.col(_ENDS_SLICE), carry).otherwise(within)
 
 
 class Latest(Scan):
@@ -103,7 +120,7 @@ class Latest(Scan):
     def within(self, rows):
         return F.last(self.value, ignorenulls=True).over(rows.behind(inclusive=True))
 
-    def summary(self, position):
+    def summary(self, position, within):
         return F.max_by(self.value, F.when(self.value.isNotNull(), position))
 
     def carry(self, summary, slices):
@@ -116,26 +133,59 @@ class Upcoming(Scan):
     def within(self, rows):
         return F.last(self.value, ignorenulls=True).over(rows.ahead(inclusive=True))
 
-    def summary(self, position):
+    def summary(self, position, within):
         return F.min_by(self.value, F.when(self.value.isNotNull(), position))
 
     def carry(self, summary, slices):
         return F.last(summary, ignorenulls=True).over(slices.ahead(inclusive=False))
 
 
+class RunStart(Scan):
+    """The non-null value in the first row of the row's run.
+
+    ``continues`` is given the ``compared`` columns of a row and of the row after it, each by name, and says whether
+    both are in the same run.
+    """
+
+    summarises_results = True
+    edges_suffice = True
+
+    def __init__(self, value: Column | str, compared: Sequence[str], continues: Callable[[Mapping, Mapping], Column]):
+        super().__init__(value)
+        self.compared, self.continues = compared, continues
+
+    def within(self, rows):
+        """A slice's first row may continue an earlier run, so the result is null until a later row starts one."""
+        before = {name: F.lag(name).over(rows.ordered) for name in self.compared}
+        start = F.when(self.continues(before, {name: F.col(name) for name in self.compared}), None).otherwise(self.value)
+        is_certain = F.lag(SLICE).over(rows.ordered).isNotNull() | rows.is_complete
+        return F.last(F.when(is_certain, start), ignorenulls=True).over(rows.behind(inclusive=True))
+
+    def summary(self, position, within):
+        first = F.min_by(F.struct(*self.compared, self.value.alias("_value")), position)
+        last = F.max_by(F.struct(*self.compared, within.alias("_start")), position)
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    def carry(self, summary, slices):
+        first, last = summary["first"], summary["last"]
+        at_first_row = F.when(self.continues(F.lag(last).over(slices.ordered), first), None).otherwise(first["_value"])
+        at_end = F.coalesce(last["_start"], at_first_row)
+        return F.coalesce(at_first_row, F.last(at_end, ignorenulls=True).over(slices.behind(inclusive=False)))
+
+
 class RunningMax(Scan):
     """The greatest value up to and including the row."""
 
     def within(self, rows):
         return F.max(self.value).over(rows.behind(inclusive=True))
 
-    def summary(self, position):
+    def summary(self, position, within):
         return F.max(self.value)
 
     def carry(self, summary, slices):
         return F.max(summary).over(slices.behind(inclusive=False))
 
-    def merge(self, within, carry, rows):
+    def merge(self, within, carry):
         return F.greatest(within, carry)
 
 
@@ -145,13 +195,13 @@ class RunningSum(Scan):
     def within(self, rows):
         return F.sum(self.value).over(rows.behind(inclusive=True))
 
-    def summary(self, position):
+    def summary(self, position, within):
         return F.sum(self.value)
 
     def carry(self, summary, slices):
         return F.sum(summary).over(slices.behind(inclusive=False))
 
-    def merge(self, within, carry, rows):
+    def merge(self, within, carry):
         return within + F.coalesce(carry, F.lit(0))
 
 
@@ -175,24 +225,28 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Cuts | None":
-        with hot_key_sample(rows, keys, *order) as (sample, per_share):
-            if sample is None:
+        with sampled_hot_keys(rows, keys, *order) as hot:
+            if not hot.shares:
                 return None
             rank = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy(*order))
-            ends = sample.withColumn("_rank", rank).where(F.col("_rank") % per_share == 0)
+            ranked = hot.sample.where(is_among(KEY_HASH, hot.shares)).withColumn("_rank", rank)
+            ends = ranked.where(F.col("_rank") % hot.per_share == 0)
             listed = ends.agg(F.sort_array(F.collect_set(F.struct(KEY_HASH, *order))).alias("cuts"))
-            text, hashes = listed.select(F.to_json("cuts"), f"cuts.{KEY_HASH}").collect()[0]
-        positions = F.from_json(F.lit(text), listed.schema["cuts"].dataType)
-        return cls(positions, len(hashes), sorted(set(hashes))) if hashes else None
+            text, count = listed.select(F.to_json("cuts"), F.size("cuts")).first()
+        return cls(F.from_json(F.lit(text), listed.schema["cuts"].dataType), count, sorted(hot.shares))
 
     def count_before(self, position: Column) -> Column:
         """How many cuts lie before ``position``, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+        strides = F.lit([1 << bit for bit in reversed(range(max(1, self.count.bit_length())))])
+
+        def search(sought: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(self.positions, passed + stride - 1) < sought, passed + stride).otherwise(passed)
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.positions, passed + stride - 1) < position, passed + stride).otherwise(passed)
+            return F.aggregate(strides, F.lit(0), advance)
 
-        return F.aggregate(strides, F.lit(0), advance)
+        # As a lambda's argument, the position is computed once per row and not in every step.
+        return F.transform(F.array(position), search)[0]
 
 
 @dataclass(frozen=True)
@@ -241,24 +295,36 @@ class Timeline:
         return self.with_rows(self.sliced.where(condition))
 
     def scan(self, **scans: Scan) -> "Timeline":
-        """Add one column for each scan. Successive calls share one shuffle."""
+        """Add one column for each scan. Successive calls share one shuffle; each summarises the hot rows at once."""
         if self.cuts is None:
             frames = Frames(self.keys, self.order)
             return self.with_rows(self.sliced.withColumns({name: scan.within(frames) for name, scan in scans.items()}))
 
         group = [*self.keys, SLICE]
-        frames = Frames(group, self.order)
-        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in group]
-        # One row per slice of a hot key, so at most twice the number of cuts.
-        carries = F.broadcast(self._carries(scans))
-        merged = {name: scan.merge(scan.within(frames), F.col(f"_for_{name}"), frames) for name, scan in scans.items()}
-        return self.with_rows(self.sliced.join(carries, same_slice, "left").withColumns(merged).drop(*carries.columns))
+        frames = Frames(group, self.order, is_complete=~self.is_hot)
+        partial = {f"_within_{name}": scan.within(frames) for name, scan in scans.items()}
+        partial[_STARTS_SLICE] = F.lag(SLICE).over(frames.ordered).isNull()
+        partial[_ENDS_SLICE] = F.lead(SLICE).over(frames.ordered).isNull()
+
+        hot = self.sliced.where(self.is_hot)
+        if any(scan.summarises_results for scan in scans.values()):
+            hot = hot.withColumns(partial)
+            if all(scan.edges_suffice for scan in scans.values()):
+                hot = hot.where(F.col(_STARTS_SLICE) | F.col(_ENDS_SLICE))
+        # One row per slice of a hot key, so about twice ``MAX_SHARES`` rows at most.
+        carries = F.broadcast(materialize(self._carries(hot, scans)))
 
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        group = [*self.keys, SLICE]
-        position = F.struct(*self.order)
-        slices = Frames(self.keys, [SLICE])
-        summaries = (scan.summary(position).alias(f"_for_{name}") for name, scan in scans.items())
-        carries = (scan.carry(F.col(f"_for_{name}"), slices).alias(f"_for_{name}") for name, scan in scans.items())
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in group]
+        merged = {name: scan.merge(F.col(f"_within_{name}"), F.col(f"_for_{name}")) for name, scan in scans.items()}
+        joined = self.sliced.withColumns(partial).join(carries, same_slice, "left")
+        return self.with_rows(joined.withColumns(merged).drop(*partial, *carries.columns))
+
+    def _carries(self, hot: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """For each slice, named by ``_of_`` columns, what it takes from the others ``_for_`` each scan."""
+        group, position, slices = [SLICE, *self.keys], F.struct(*self.order), Frames(self.keys, [SLICE])
+        summaries, carries = [], []
+        for name, scan in scans.items():
+            summaries.append(scan.summary(position, F.col(f"_within_{name}")).alias(f"_summary_{name}"))
+            carries.append(scan.carry(F.col(f"_summary_{name}"), slices).alias(f"_for_{name}"))
         identity = (F.col(name).alias(f"_of_{name}") for name in group)
-        return self.sliced.where(self.is_hot).groupBy(*group).agg(*summaries).select(*identity, *carries)
+        return hot.groupBy(*group).agg(*summaries).select(*identity, *carries)

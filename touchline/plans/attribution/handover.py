@@ -9,17 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.credit import BY_ARRIVAL, CREDIT_SCHEMA, credits
 from touchline.functions.clock import epoch_ms
 from touchline.functions.frames import first_true
-from touchline.operators.pairing import compact, pairs, settle, waiting
+from touchline.operators.pairing import is_waiting, pairs, settle, waiting
 from touchline.sources.events import EVENT_SCHEMA, read_events
 from touchline.sources.tables import TYPED_TABLES, read_table
 from touchline.sources.topics import folder_stream
 from touchline.storage.scratch import cached
 from touchline.storage.tables import BatchTable
 from touchline.streaming.arrival_pairing import StateLayout, pair_on_arrival
-from touchline.streaming.job import StreamJob
+from touchline.streaming.job import StreamJob, once_per_batch
 from touchline.streaming.playback import Playback
 
-_BACKFILL_BATCH = 0
+# The stream numbers its batches from 0.
+_BACKFILL_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Handover:
         """Store the pairs among the events that arrived before the switch, and the events then waiting."""
         self._pin_switch()
         history = events.where(F.col("arrived_ms") < self.switch_ms)
-        with cached(compact(settle(history, BY_ARRIVAL), BY_ARRIVAL)) as settled:
+        with cached(settle(history, BY_ARRIVAL).where(F.col("closes") | is_waiting())) as settled:
             self.attributions.write(self._with_phase(pairs(settled, BY_ARRIVAL)), _BACKFILL_BATCH)
             self.left_waiting.write(waiting(settled, BY_ARRIVAL), _BACKFILL_BATCH)
 
@@ -54,14 +55,14 @@ class Handover:
         live = seeds.unionByName(events.where(F.col("arrived_ms") >= self.switch_ms))
         paired = self._with_phase(pair_on_arrival(live, BY_ARRIVAL, self.job, layout))
         table = self.attributions
-        return self.job.start(paired.writeStream.foreachBatch(lambda batch, number: table.write(batch, number + 1)))
+        return self.job.start(paired.writeStream.foreachBatch(once_per_batch(table.has, table.write)))
 
     def _pin_switch(self) -> None:
         if self.job.pinned("switch_ms", lambda: self.switch_ms) != self.switch_ms:
             raise ValueError("this folder was backfilled up to a different time")
 
     def _with_phase(self, paired: DataFrame) -> DataFrame:
-        arrivals = ("left.arrived_ms", "right.arrived_ms")
+        arrivals = ("left_arrived_ms", "right_arrived_ms")
         phases = {"backfill": F.greatest(*arrivals) < self.switch_ms, "live": F.least(*arrivals) >= self.switch_ms}
         return credits(paired, first_true(phases, "bridged").alias("phase"))
 

@@ -56,11 +56,11 @@ class IncrementalAttribution:
     def _complete(self, events: DataFrame, through: Sequence[int]) -> None:
         """Do what is left of the newest run. ``through`` lists the last arrival time that each run covers."""
         run_no = len(through)
-        if not through or self.table.last_number() == run_no:
+        if not through or self.table.has(run_no):
             return
         arrived = events.where(F.col("arrived_ms") <= through[-1])
         self._events.write(arrived.where(F.col("arrived_ms") > through[-2]) if run_no > 1 else arrived, run_no)
-        if run_no not in self.change_log.numbers():
+        if not self.change_log.has(run_no):
             with scratch_scope():
                 self.change_log.write(self._changes(run_no), run_no)
         self.table.upsert(self.change_log.read([run_no]), run_no)

@@ -38,9 +38,8 @@ class UserProfiles:
                 raise ValueError(f"load {load_no} comes after load {loads[-1]}")
             unseen = stored_attributions(index_docs).join(self._counted.read(loads), list(DOCUMENT_FIELDS), "anti")
             loads.append(self._counted.write(unseen, load_no))
-        merged = self._profiles.last_number()
         for number in loads:
-            if merged is None or number > merged:
+            if not self._profiles.has(number):
                 credit = F.struct("ts", "creative_id", "country")
                 single = {"first": credit, "last": credit, "attributions": F.lit(1)}
                 self._profiles.upsert(_merge_profiles(self._counted.read([number]).withColumns(single)), number)

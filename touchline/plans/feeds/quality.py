@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.frames import first_true, stack, sum_if
-from touchline.functions.json import with_member_types
+from touchline.functions.json import member_types, with_outline
 from touchline.sources.events import names_creative, names_device, names_user, read_feed_rows
 from touchline.sources.messages import ENVELOPE, FORMATS, GatewayMessages
 from touchline.sources.tables import AD, GATEWAY, LINE_TABLES, read_feeds, read_table
@@ -27,18 +27,21 @@ def feed_filter_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feed_field_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every top-level field that a topic carries, by JSON type, with its share of messages and first and last day.
 
-    Messages are reduced to their list of fields before records are deduplicated, so no payload is shuffled.
+    Messages are reduced to outlines before records are deduplicated, so no payload is shuffled, and only the few
+    distinct outlines are taken apart into fields.
     """
-    typed = with_member_types(as_lines(read_stored_records(spark, sf_dir)), "types", F.col("line_text"))
-    messages = typed.where(F.col("types").isNotNull()).select(
-        "topic", "partition_no", "offset_no", arrival_day(), F.map_entries("types").alias("shape")
-    )
-    shapes = materialize(messages.distinct().groupBy("topic", "arrival_day", "shape").count())
-    totals = shapes.groupBy("topic").agg(F.sum("count").alias("total"))
+    outlined = with_outline(as_lines(read_stored_records(spark, sf_dir)), "outline", F.col("line_text"))
+    messages = outlined.select("topic", "partition_no", "offset_no", arrival_day(), "outline").dropna(subset="outline")
+    outlines = materialize(messages.distinct().groupBy("topic", "arrival_day", "outline").count())
+    totals = outlines.groupBy("topic").agg(F.sum("count").alias("total"))
     fields = (
-        shapes.select("topic", "arrival_day", "count", F.inline("shape").alias("field_name", "json_type"))
+        outlines.select("*", F.explode(member_types(F.col("outline"))).alias("field_name", "json_type"))
         .groupBy("topic", "field_name", "json_type")
-        .agg(F.sum("count").alias("messages"), F.min("arrival_day").alias("first_day"), F.max("arrival_day").alias("last_day"))
+        .agg(
+            F.sum("count").alias("messages"),
+            F.min("arrival_day").alias("first_day"),
+            F.max("arrival_day").alias("last_day"),
+        )
     )
     return fields.join(totals, "topic").selectExpr(
         "topic", "field_name", "json_type", "messages", "messages / total AS share", "first_day", "last_day"
@@ -52,10 +55,11 @@ def gateway_envelope_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     broken = F.col("broken_level")
     complete = broken.isNull()
 
-    # The type of a level can only be seen in the text of the object around it.
+    # A level's type shows only in the object around it. Without an escape, no string can hold a non-empty object.
+    may_be_wrapped = complete & F.col("line_text").contains("\\")
     for level, outer_text in zip(ENVELOPE, [F.col("line_text"), *messages.level_texts()]):
-        calls = with_member_types(calls, f"around_{level}", F.when(complete, outer_text))
-    wrapped = F.lit("string").isin(*(F.col(f"around_{level}")[level] for level in ENVELOPE))
+        calls = with_outline(calls, f"around_{level}", F.when(may_be_wrapped, outer_text))
+    wrapped = F.lit("string").isin(*(member_types(F.col(f"around_{level}"))[level] for level in ENVELOPE))
 
     endpoint = F.coalesce(F.substring_index("request_path", "?", 1), F.lit(""))
     breaks = zip(("no_response", "no_data", "no_object"), ENVELOPE)

@@ -38,7 +38,9 @@ def valid_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parsed_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed fields of every line that is a JSON object, before any test. Unreadable fields are null."""
-    return judge_feeds(read_feeds(spark, sf_dir, LINE_TABLES)).where("is_object").select("feed", *_ORIGIN, *_FIELDS)
+    feeds = read_feeds(spark, sf_dir, LINE_TABLES)
+    parsed = stack(FORMATS[feed].parse(lines).withColumn("feed", F.lit(feed)) for feed, lines in feeds.items())
+    return parsed.where("is_object").select("feed", *_ORIGIN, *_FIELDS)
 
 
 def _passing(spark: SparkSession, sf_dir: str, feed: str, *tests: str) -> DataFrame:

@@ -21,7 +21,7 @@ _ENTER, _READ, _LEAVE = 0, 1, 2
 
 def flood_tainted_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each creative, the pairs whose click ended 20 minutes in which its device sent a flood of clicks."""
-    paired = attribute(read_events(spark, sf_dir), OWN_EXPIRY, F.col("left.ts").alias("at"))
+    paired = attribute(read_events(spark, sf_dir), OWN_EXPIRY, F.col("left_ts").alias("at"))
     readings = materialize(paired.select("device_id", F.col("touch_id").alias("row_id"), "creative_id", "at"))
     changes = fan_out(("at", "turn", "change"), (F.col("ts"), _ENTER, 1), (shifted("ts", WAIT_MS), _LEAVE, -1))
     sweep = stack(

@@ -10,7 +10,7 @@ from touchline.sources.events import clicks, pairable_touches
 from touchline.sources.tables import SCHEMAS
 from touchline.storage.tables import BatchTable, KeyedTable, newest_wins
 from touchline.streaming.event_time import EventTimeStream, Step, untimely_reason
-from touchline.streaming.job import StreamJob
+from touchline.streaming.job import StreamJob, once_per_batch
 from touchline.streaming.playback import Playback
 
 BURST_PERIOD, BURST_SLIDE = "20 minutes", "5 minutes"
@@ -53,7 +53,8 @@ def start_burst_alerts(touches: DataFrame, job: StreamJob) -> StreamingQuery:
         F.max("ts").alias("last_ts"),
     )
     floods = periods.where(F.col("clicks") >= FLOOD_CLICKS).withColumn("period_start", F.col("window.start"))
-    return job.start(floods.writeStream.outputMode("update").foreachBatch(burst_alerts(job).upsert))
+    alerts = burst_alerts(job)
+    return job.start(floods.writeStream.outputMode("update").foreachBatch(once_per_batch(alerts.has, alerts.upsert)))
 
 
 def _merge_last_clicks(rows: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ def start_last_clicks(touches: DataFrame, job: StreamJob) -> StreamingQuery:
     """Start upserting each device's latest click by event time, however late it arrives."""
     single = clicks(touches).selectExpr("*", "row_id AS touch_id", "ts AS first_ts", "1L AS clicks")
     table = last_clicks(job)
-    return job.start(single.writeStream.foreachBatch(lambda batch, number: table.upsert(_merge_last_clicks(batch), number)))
+    upsert = once_per_batch(table.has, lambda batch, number: table.upsert(_merge_last_clicks(batch), number))
+    return job.start(single.writeStream.foreachBatch(upsert))
 
 
 def stream_click_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

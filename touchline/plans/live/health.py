@@ -11,7 +11,7 @@ from touchline.rules import CLOCK_TOLERANCE_MS
 from touchline.sources.messages import FORMATS
 from touchline.sources.topics import Topics, payload_text
 from touchline.storage.tables import KeyedTable, newest_wins
-from touchline.streaming.job import StreamJob
+from touchline.streaming.job import StreamJob, once_per_batch
 from touchline.streaming.playback import Playback
 
 CLASSES = ("tombstones", "malformed", "untimed", "late", "ahead", "timely")
@@ -40,7 +40,8 @@ def start_feed_health(topics: Topics, job: StreamJob) -> StreamingQuery:
         F.count("*").alias("records"), *(F.count_if(F.col("class") == name).alias(name) for name in CLASSES)
     )
     writer = hours.withColumn("hour_start", F.col("window.start")).writeStream.outputMode("update")
-    return job.start(writer.foreachBatch(hourly_health(job).upsert))
+    table = hourly_health(job)
+    return job.start(writer.foreachBatch(once_per_batch(table.has, table.upsert)))
 
 
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:

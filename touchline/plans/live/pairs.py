@@ -48,8 +48,8 @@ def expired_events(events: DataFrame, job: StreamJob) -> tuple[EventTimeStream,
     deadline = shifted("ts", WAIT_MS)
 
     def append_expired(step: Step) -> None:
-        with settle_step(step, OWN_EXPIRY) as settled:
-            expired = settled.where(~F.col("closes") & ~followed_in_time(OWN_EXPIRY) & step.passed(deadline))
+        has_expired = ~F.col("closes") & ~followed_in_time(OWN_EXPIRY) & step.passed(deadline)
+        with settle_step(step, OWN_EXPIRY, has_expired) as expired:
             table.write(expired.select("*", kind(), deadline.alias("expired_ms")), step.number)
 
     return EventTimeStream(events, job, append_expired), table
@@ -64,7 +64,7 @@ def hourly_attributions(events: DataFrame, job: StreamJob) -> tuple[EventTimeStr
 
     def update_hours(step: Step) -> None:
         with settle_step(step, OWN_EXPIRY) as settled:
-            paired = credits(pairs(settled, OWN_EXPIRY), utc_hour("right.ts").alias("hour_start"))
+            paired = credits(pairs(settled, OWN_EXPIRY), utc_hour("right_ts").alias("hour_start"))
             fresh = paired.selectExpr(*_HOURLY_KEY, "user_id", "1L AS attributions", "lag_ms")
             tallies = (
                 fresh.unionByName(step.recall("open_hours", fresh.schema))
@@ -86,7 +86,7 @@ def start_follow_up_triggers(
     events: DataFrame, creatives: DataFrame, outbox: Folder, job: StreamJob, layout: StateLayout = StateLayout()
 ) -> StreamingQuery:
     """Start appending to ``outbox``, by country, one trigger for each user when they are first paired with a chosen ad."""
-    completed = F.greatest("left.arrived_ms", "right.arrived_ms").alias("triggered_ms")
+    completed = F.greatest("left_arrived_ms", "right_arrived_ms").alias("triggered_ms")
     chosen = with_follow_up(credits(pair_on_arrival(events, BY_ARRIVAL, job, layout), completed), creatives)
     triggers = first_per_key(chosen.select(as_struct(TRIGGER_SCHEMA).names), "user_id", ["triggered_ms", "signup_id"])
     return job.start(triggers.writeStream.format("parquet").partitionBy("country").option("path", outbox.path))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import elapsed, shifted
-from touchline.functions.frames import holds, stack
+from touchline.functions.frames import stack
 from touchline.operators.skew import lookup_join
-from touchline.operators.timeline import Latest, Previous, Timeline
+from touchline.operators.timeline import RunStart, Timeline
 from touchline.rules import WAIT_MS
 from touchline.sources.events import is_click, is_registration
 from touchline.storage.scratch import cached
@@ -60,9 +60,12 @@ def _session_parts(step: Step, gap_ms: int) -> DataFrame:
         F.lit(step.number).alias("first_step"),
     )
     parts = stack([single_events, step.recall("open_sessions", _OPEN_SCHEMA)])
-    line = Timeline.of(parts, ["device_id"], ["end_ms", "row_id"]).scan(end_before=Previous("end_ms"))
-    begins = ~holds(elapsed("end_before", "start_ms") <= gap_ms)
-    return line.scan(start_ms=Latest(F.when(begins, F.col("start_ms")))).rows
+    session_start = RunStart(
+        "start_ms",
+        ("start_ms", "end_ms"),
+        lambda before, part: elapsed(before["end_ms"], part["start_ms"]) <= gap_ms,
+    )
+    return Timeline.of(parts, ["device_id"], ["end_ms", "row_id"]).scan(start_ms=session_start).rows
 
 
 def _summed(parts: DataFrame, *also_by: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from touchline.credit import BY_ARRIVAL, CREDIT_COLUMNS, NO_EXPIRY, OWN_EXPIRY, attribute
 from touchline.functions.clock import MINUTE_MS
 from touchline.functions.frames import fan_out, first_true, stack
-from touchline.operators.pairing import first_side_of_run, with_neighbours
+from touchline.operators.pairing import first_side_of_run
 from touchline.operators.sides import SIDE, interleave
-from touchline.operators.timeline import Timeline
+from touchline.operators.timeline import Previous, Timeline
 from touchline.sources.events import is_registration, pairable_touches, read_events, read_registrations
 from touchline.sources.tables import read_table
 
@@ -22,21 +22,22 @@ def expiry_window_sweep(
 
     Every wait is paired afresh, but the order of events is the same for all, so they share one shuffle and sort.
     """
-    line = with_neighbours(Timeline.of(read_events(spark, sf_dir), [NO_EXPIRY.key], NO_EXPIRY.order))
-    runs = line.scan(**{f"first_{wait}": first_side_of_run("ts", wait * MINUTE_MS) for wait in waits_minutes}).rows
-
-    per_user, overall = [], []
-    for wait in waits_minutes:
-        closes = F.col(SIDE) != F.col(f"first_{wait}")
-        per_user += [F.count_if(closes).alias(f"pairs_{wait}"), F.count_if(closes & is_registration()).alias(f"click_first_{wait}")]
-        overall += [F.zeroifnull(F.sum(name)).alias(name) for name in (f"pairs_{wait}", f"click_first_{wait}")]
-        overall.append(F.count_if(F.col(f"pairs_{wait}") > 0).alias(f"users_{wait}"))
-    candidates = runs.where(F.col(SIDE) != F.col(f"previous_{SIDE}"))
-    totals = candidates.groupBy(F.coalesce("user_id", "previous_user_id")).agg(*per_user).agg(*overall)
-
-    measures = ("pairs", "users", "click_first")
-    rows = ((wait, *(F.col(f"{name}_{wait}") for name in measures)) for wait in waits_minutes)
-    return totals.select(fan_out(("wait_minutes", *measures), *rows))
+    first_sides = {f"first_{wait}": first_side_of_run("ts", wait * MINUTE_MS) for wait in waits_minutes}
+    line = Timeline.of(read_events(spark, sf_dir), [NO_EXPIRY.key], NO_EXPIRY.order)
+    runs = line.scan(user_before=Previous("user_id"), **first_sides).rows
+    verdicts = ((wait, F.col(SIDE) != F.col(f"first_{wait}")) for wait in waits_minutes)
+    totals = (
+        runs.select("*", fan_out(("wait_minutes", "closes"), *verdicts))
+        .where("closes")
+        .groupBy("wait_minutes")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_distinct(F.coalesce("user_id", "user_before")).alias("users"),
+            F.count_if(is_registration()).alias("click_first"),
+        )
+    )
+    every_wait = spark.range(1).select(F.explode(F.lit(list(waits_minutes))).alias("wait_minutes"))
+    return every_wait.join(totals, "wait_minutes", "left").fillna(0)
 
 
 def shipped_versus_intended_credit(spark: SparkSession, sf_dir: str) -> DataFrame:

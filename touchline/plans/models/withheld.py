@@ -55,7 +55,7 @@ def modelled_credit(touches: DataFrame, signups: DataFrame, creatives: DataFrame
     anonymous = _is_anonymous()
 
     identified = device_events(touches.where(~anonymous), signups.where(~anonymous))
-    lag = (_minute("right.ts") - _minute("left.ts")).alias("lag")
+    lag = (_minute("right_ts") - _minute("left_ts")).alias("lag")
     paired = materialize(attribute(identified, OWN_EXPIRY, lag).groupBy("creative_id", "lag").count())
     rates = _creative_rates(clicks, paired, creatives)
     # A pair's events lie within the wait of each other, so there are a few dozen lags at most.

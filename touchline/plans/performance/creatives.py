@@ -22,7 +22,7 @@ TREND_FACTOR = 2
 
 def creative_performance_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clicks, devices, attributions, users and conversion rate per creative, country and day of the click."""
-    clicks = settle(read_events(spark, sf_dir), OWN_EXPIRY).where(is_click())
+    clicks = settle(read_events(spark, sf_dir), OWN_EXPIRY, look_ahead=["user_id"]).where(is_click())
     user = partner("user_id", OWN_EXPIRY)
     return (
         clicks.groupBy(utc_day("ts").alias("click_day"), "creative_id", "country")

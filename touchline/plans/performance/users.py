@@ -17,7 +17,7 @@ from touchline.storage.scratch import materialize
 
 def _registrations_with_creative(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every registration with the creative it is credited to, which is null if it is organic."""
-    registrations = settle(read_events(spark, sf_dir), OWN_EXPIRY).where(is_registration())
+    registrations = settle(read_events(spark, sf_dir), OWN_EXPIRY, look_ahead=["creative_id"]).where(is_registration())
     return registrations.select("user_id", "ts", "row_id", partner("creative_id", OWN_EXPIRY).alias("creative_id"))
 
 

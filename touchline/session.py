@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def get_session(name: str = "touchline") -> SparkSession:
     """The session of a command-line run. Master, sizes and the checkpoint folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(name).getOrCreate()
 
 
 @contextmanager

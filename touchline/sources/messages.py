@@ -109,14 +109,23 @@ class GatewayMessages(MessageFormat):
     time_field = "responseTime"
     business_tests = ("envelope", "endpoint", "user")
 
-    def unwrap(self, lines: DataFrame) -> DataFrame:
-        """Add a struct for the ``message`` and one for each envelope level, which may be a string holding an object."""
+    def unwrap(self, lines: DataFrame, any_endpoint: bool = True) -> DataFrame:
+        """Add a struct for the ``message`` and for each envelope level, which may be a string holding an object."""
         rows = with_object(lines, "message", F.col("line_text"), ["requestPath", self.time_field, ENVELOPE[0]])
         contents = [*([inner] for inner in ENVELOPE[1:]), ["id", "idfdt"]]
-        for level, text, fields in zip(ENVELOPE, self.level_texts(), contents):
+        outermost, *inner_texts = self.level_texts()
+        if not any_endpoint:
+            outermost = F.when(self._endpoint().isNotNull(), outermost)
+        for level, text, fields in zip(ENVELOPE, [outermost, *inner_texts], contents):
             rows = with_object(rows, level, text, fields)
         return rows
 
+    def _endpoint(self) -> Column:
+        """The last part of the first of ``paths`` that the request path contains."""
+        requested = F.col("message")["requestPath"]
+        names = (F.when(requested.contains(path), path.rsplit("/", 1)[-1]) for path in self.paths)
+        return F.coalesce(*names, F.lit(None).cast("string"))
+
     @staticmethod
     def level_texts() -> list[Column]:
         """The JSON text of each envelope level of an unwrapped message."""
@@ -125,12 +134,12 @@ class GatewayMessages(MessageFormat):
     def typed_fields(self) -> list[Column]:
         """The fields of an unwrapped message. ``broken_level`` is the first level that is not a non-empty object."""
         message, user = F.col("message"), F.col(ENVELOPE[-1])
-        unsound = {level: F.col(level).isNull() | ~has_members(text) for level, text in zip(ENVELOPE, self.level_texts())}
-        endpoints = (F.when(message["requestPath"].contains(path), path.rsplit("/", 1)[-1]) for path in self.paths)
+        levels = zip(ENVELOPE, self.level_texts())
+        unsound = {level: F.col(level).isNull() | ~has_members(text) for level, text in levels}
         return [
             message.isNotNull().alias("is_object"),
             message["requestPath"].alias("request_path"),
-            F.coalesce(*endpoints, F.lit(None).cast("string")).alias("endpoint"),
+            self._endpoint().alias("endpoint"),
             first_true(unsound).alias("broken_level"),
             as_integer(user["id"]).alias("user_id"),
             user["idfdt"].alias("device_id"),
@@ -140,6 +149,11 @@ class GatewayMessages(MessageFormat):
     def parse(self, lines):
         return self.unwrap(lines).select(*lines.columns, *self.typed_fields())
 
+    def judge(self, lines):
+        """Other endpoints are filtered whatever their envelopes hold, so these are left unread."""
+        parsed = self.unwrap(lines, any_endpoint=False).select(*lines.columns, *self.typed_fields())
+        return parsed.withColumn("verdict", self.verdict())
+
     def tests(self):
         return {
             "json": F.col("is_object"),

@@ -35,14 +35,19 @@ class BatchTable:
     def batch_folder(self, number: int) -> Folder:
         return self.folder / f"{BATCH}={number}"
 
-    def write(self, rows: DataFrame, number: int | None = None, check: Callable[[DataFrame], None] | None = None) -> int:
+    def has(self, number: int) -> bool:
+        return self.batch_folder(number).exists()
+
+    def write(
+        self, rows: DataFrame, number: int | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> int:
         """Store ``rows`` as batch ``number``, by default the next one, unless that batch exists.
 
         ``check`` is given the rows as written and can stop them from being published by raising.
         """
         if number is None:
             number = max(self.numbers(), default=-1) + 1
-        if self.batch_folder(number).exists():
+        if self.has(number):
             return number
         with self.folder.publishing(f"{BATCH}={number}") as draft:
             rows.select(as_struct(self.schema).names).write.parquet(draft.path, "append", list(self.partition_by))
@@ -95,16 +100,19 @@ class KeyedTable:
         self._merged = BatchTable(folder / "merged", self._schema)
         self._upserts = BatchTable(folder / "upserts", self._schema)
 
-    def last_number(self) -> int | None:
+    def _last_number(self) -> int | None:
         """The number of the newest upsert that the table holds."""
         return max(self._merged.numbers() + self._upserts.numbers(), default=None)
 
+    def has(self, number: int) -> bool:
+        last = self._last_number()
+        return last is not None and number <= last
+
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Merge ``rows``, at most one per key, as upsert ``number``. Numbers rise, and a repeated one does nothing."""
-        last = self.last_number()
-        if last is None:
+        if self._last_number() is None:
             self._merged.write(rows, number)
-        elif number > last:
+        elif not self.has(number):
             self._upserts.write(rows, number)
             if self._worth_folding():
                 self._merged.write(self.read(), number)

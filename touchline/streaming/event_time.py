@@ -18,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.clock import END_OF_TIME, START_OF_TIME, shifted, timeliness
 from touchline.functions.frames import stack
-from touchline.operators.pairing import Pairing, compact, settle, waiting
+from touchline.operators.pairing import Pairing, settle, waiting
 from touchline.operators.shared_timers import timers_set_by
 from touchline.operators.sides import LEFT, RIGHT, SIDE, TIMER, on_side
 from touchline.rules import CLOCK_TOLERANCE_MS
 from touchline.storage.files import Folder, Schema, no_rows
-from touchline.storage.scratch import cached, scratch_scope
+from touchline.storage.scratch import cached, scratch_folder, scratch_scope
 from touchline.storage.tables import BATCH, BatchTable, batch_numbers
 from touchline.streaming.job import StreamJob
 
@@ -94,6 +94,8 @@ class EventTimeStream:
     def finish(self) -> None:
         """Declare that the stopped stream has ended for good, which releases everything still held back."""
         number = max(batch_numbers(self._memory), default=-1) + 1
+        if self.set_aside.has(number):
+            raise RuntimeError("the stream stopped in the middle of a batch; start it again before finishing it")
         if self._progress(number)["frontier"] != END_OF_TIME:
             nothing = no_rows(self._job.spark, self._events.drop("reason").schema)
             self._advance(number, nothing, {"arrived": {}, "frontier": END_OF_TIME})
@@ -106,26 +108,30 @@ class EventTimeStream:
         return before.read_json(_PROGRESS) if before else {"arrived": {}, "frontier": START_OF_TIME}
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Also a repeated batch is read in full, so that stateful operators upstream commit their part of it.
-            newest = batch.groupBy(SIDE).agg(F.max("arrived_ms")).collect()
+        progress = self._progress(number)
+        overtaken = F.when(F.col("ts") < progress["frontier"], "overtaken")
+        with scratch_scope():
+            # Even a repeated batch is read in full, so that stateful operators upstream commit their part of it.
+            rows, newest = self._land(batch.withColumn("reason", F.coalesce("reason", overtaken)))
             if self._memory_before(number + 1).exists():
                 if self._progress(number + 1)["frontier"] == END_OF_TIME:
                     raise RuntimeError("this stream was finished and cannot take more events")
                 return
-            progress = self._progress(number)
-            overtaken = F.when(F.col("ts") < progress["frontier"], "overtaken")
-            sorted_out = batch.withColumn("reason", F.coalesce("reason", overtaken))
-            self.set_aside.write(sorted_out.where(F.col("reason").isNotNull()), number)
-
-            arrived = progress["arrived"]
-            for side, arrived_ms in newest:
-                arrived[str(side)] = max(arrived_ms, arrived.get(str(side), START_OF_TIME))
-            slowest = min(arrived.get(str(side), START_OF_TIME) for side in self._sides)
-            frontier = max(progress["frontier"], slowest - self._delay_ms)
-            usable = sorted_out.where(F.col("reason").isNull()).drop("reason")
+            self.set_aside.write(rows.where(F.col("reason").isNotNull()), number)
+            arrived = {side: max(ms, progress["arrived"].get(side, ms)) for side, ms in newest.items()}
+            frontier = max(progress["frontier"], min(arrived.values()) - self._delay_ms)
+            usable = rows.where(F.col("reason").isNull()).drop("reason")
             self._advance(number, usable, {"arrived": arrived, "frontier": frontier})
 
+    def _land(self, batch: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The batch as a scratch table that can be read any number of times, and each side's newest arrival in it."""
+        arrivals = (F.when(on_side(side), F.col("arrived_ms")) for side in self._sides)
+        newest = (F.coalesce(F.max(ms), F.lit(START_OF_TIME)).alias(str(side)) for side, ms in zip(self._sides, arrivals))
+        table = scratch_folder(self._job.spark, "batch") / "rows"
+        batch.write.parquet(table.path)
+        rows = table.read(batch.schema)
+        return rows, rows.agg(*newest).first().asDict()
+
     def _advance(self, number: int, fresh: DataFrame, progress: dict) -> None:
         before, frontier = self._memory_before(number), progress["frontier"]
         pending = fresh.unionByName((before / "held").read(fresh.schema)) if before else fresh
@@ -145,17 +151,20 @@ class EventTimeStream:
 
 
 @contextmanager
-def settle_step(step: Step, rule: Pairing) -> Iterator[DataFrame]:
-    """Yield a step's events settled together with those left waiting, and remember what can still pair afterwards.
+def settle_step(step: Step, rule: Pairing, wanted: Column | None = None) -> Iterator[DataFrame]:
+    """Settle a step's events together with those left waiting, and remember what can still pair afterwards.
 
-    An event that waits is therefore settled again in each step until it pairs, is replaced or expires.
+    Yields the settled events that are ``wanted``, by default those that close a pair. An event that waits is settled
+    again in each step until it pairs, is replaced or expires.
     """
+    wanted = F.col("closes") if wanted is None else wanted
+    # A timer stays for one wait after it has fired, which is as long as the event that it discarded is recalled.
+    may_matter = ~step.passed(shifted(rule.clock, 2 * rule.wait))
     recalled = step.recall("waiting", step.ready.schema)
-    with cached(compact(settle(step.ready.unionByName(recalled), rule), rule)) as settled:
-        yield settled
+    with cached(settle(step.ready.unionByName(recalled), rule).where(wanted | may_matter)) as settled:
+        yield settled.where(wanted)
         kept = waiting(settled, rule)
         if rule.shared_timers:
-            # A timer that has fired stays for one more wait, as long as the event that it discarded is recalled.
             timers = stack([recalled.where(on_side(TIMER)), timers_set_by(settled, rule.key, rule.clock, rule.wait)])
             kept = stack([kept, timers.distinct()])
         step.remember("waiting", kept.where(~step.passed(shifted(rule.clock, rule.wait))).select(recalled.columns))

@@ -3,17 +3,20 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.session import settings
 from touchline.storage.files import Folder
 
-# Used unless the session says otherwise. State lives on disk and only its changes are uploaded. No job here emits
-# anything on a watermark alone, so batches without data would be wasted.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Used unless the session says otherwise. State lives on disk, only its changes are uploaded, and no lookups are spent
+# on counting it. No job here emits anything on a watermark alone, so batches without data would be wasted.
 _STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -47,3 +50,18 @@ class StreamJob:
         if not (self.folder / document).exists():
             self.folder.write_json(document, choose())
         return self.folder.read_json(document)
+
+
+def once_per_batch(is_stored: Callable[[int], bool], store: Callable[[DataFrame, int], object]) -> Callable:
+    """A function for ``foreachBatch`` that stores each batch unless an attempt before a failure already has.
+
+    Such a batch is still computed, since the stateful operators that produce it must commit their part of it.
+    """
+
+    def take(batch: DataFrame, number: int) -> None:
+        if is_stored(number):
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, number)
+
+    return take
