@@ -24,22 +24,24 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-_BUSY_TIMES = [epoch_ms(time) for time in ("2025-03-07 15:00", "2025-03-14 15:00", "2025-03-24", "2025-03-28", "2025-03-31")]
+_BUSY_TIMES = list(map(epoch_ms, ("2025-03-07 15:00", "2025-03-14 15:00", "2025-03-24", "2025-03-28", "2025-03-31")))
 _LISTED = ["42", "0042", "Vid_A", "vid_a", 'half "off" a\\b', "春季_07", "tab\there", "😀😀"]
 _CREATIVES = [*_LISTED * 4, "unlisted", "ＡＢ", "7", "😀", "", None]
 _COUNTRIES = [*["US", "GB"] * 8, "us", "GB ", "DE", "", None]
-_DEVICES = [*(f"dev-{number}" for number in range(60)), "DEV-1", " dev-2 ", "dév-3", " ", "unknown", "x" * 1200, "", None]
+_ODD_DEVICES = ["DEV-1", " dev-2 ", "dév-3", " ", "unknown", "x" * 1200, "", None]
+_DEVICES = [*(f"dev-{number}" for number in range(60)), *_ODD_DEVICES]
 _USERS = [*range(2, 150), 2**53 + 1, 2**63 - 1, 0, -1, None]
 _DELAYS = [*[0] * 8, *[5 * MINUTE_MS] * 4, HOUR_MS, HOUR_MS + 1, -HOUR_MS, -HOUR_MS - 1, 55 * MINUTE_MS, 4 * DAY_MS]
-_PATHS = [*REGISTRATION_PATHS * 6, f"/edge{SEND_CODE_PATH}?next={CHECK_CODE_PATH}", SEND_CODE_PATH.lower(), "/health", None]
+_ODD_PATHS = [f"/edge{SEND_CODE_PATH}?next={CHECK_CODE_PATH}", SEND_CODE_PATH.lower(), "/health", None]
+_PATHS = [*REGISTRATION_PATHS * 6, *_ODD_PATHS]
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write every stored table into ``folder``, empty unless its rows are given."""
     for name, schema in SCHEMAS.items():
-        fields = [(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(","))]
-        columns = [pa.array([row[position] for row in rows.get(name, [])], kind) for position, (_, kind) in enumerate(fields)]
-        pq.write_table(pa.table(columns, schema=pa.schema(fields)), folder / f"{name}.parquet")
+        fields = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(",")))
+        records = [dict(zip(fields.names, row, strict=True)) for row in rows.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(records, fields), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -91,7 +93,8 @@ class AwkwardData:
 
     def _typed(self, make_fields, count: int) -> list[tuple]:
         rows = [(*make_fields(), *self._times()) for _ in range(count)]
-        rows += [(*row[:-1], row[-1] + self._pick([0, 30 * MINUTE_MS])) for row in self._random.choices(rows, k=count // 10)]
+        resent = self._random.choices(rows, k=count // 10)
+        rows += [(*fields, arrived + self._pick([0, 30 * MINUTE_MS])) for *fields, arrived in resent]
         self._random.shuffle(rows)
         return [(row_id, *row) for row_id, row in enumerate(rows)]
 
@@ -99,20 +102,24 @@ class AwkwardData:
         return self._pick([str(value), str(value), f" {value}", "soon", 1.5, 2**63]) if self._one_in(8) else value
 
     def _level(self, inner: dict):
-        return self._pick([json.dumps(inner)] * 3 + [{}, " { } ", [inner], None, 7, json.dumps(inner) + "x"]) if self._one_in(6) else inner
+        as_text = json.dumps(inner)
+        return self._pick([*[as_text] * 3, {}, " { } ", [inner], None, 7, as_text + "x"]) if self._one_in(6) else inner
 
     def _ad_message(self, ts) -> str:
-        fields = {"creative_id": self._pick([*_CREATIVES, 42, 7]), "ef_idfdt": self._device(), "country": self._pick(_COUNTRIES)}
+        creative = self._pick([*_CREATIVES, 42, 7])
+        fields = {"creative_id": creative, "ef_idfdt": self._device(), "country": self._pick(_COUNTRIES)}
         return self._text({**fields, "event_timestamp": self._integer(ts)})
 
     def _gateway_message(self, ts) -> str:
         account = self._level({"id": self._integer(self._user()), "idfdt": self._device()})
         envelope = self._level({"code": 0, "data": self._level({"dataObject": account})})
-        return self._text({"requestPath": self._pick(_PATHS), "responseTime": self._integer(ts), "responseData": envelope})
+        path = self._pick(_PATHS)
+        return self._text({"requestPath": path, "responseTime": self._integer(ts), "responseData": envelope})
 
     def _text(self, fields: dict) -> str:
         """A message's JSON, now and then decorated or deliberately corrupted."""
-        extra = {self._pick(["note", 'say "x"', "", "s"]): self._pick([None, True, 2.5, "12", "{}", [1], {"country": "GB"}])}
+        extra_name = self._pick(["note", 'say "x"', "", "s"])
+        extra = {extra_name: self._pick([None, True, 2.5, "12", "{}", [1], {"country": "GB"}])}
         present = {name: value for name, value in fields.items() if not self._one_in(40)}
         text = json.dumps({**present, **extra}, ensure_ascii=self._one_in(2))
         variants = [
@@ -135,30 +142,38 @@ class AwkwardData:
         for ts, arrived in sorted((self._times() for _ in range(800)), key=lambda times: times[1]):
             payload = make_message(ts).encode()
             if self._one_in(12):
-                payload = self._pick([None, payload + b"\r\n", payload.replace(b"dev", b"d\xe9\xf0\x9fv"), b"\xff" + payload])
+                damaged = [None, payload + b"\r\n", payload.replace(b"dev", b"d\xe9\xf0\x9fv"), b"\xff" + payload]
+                payload = self._pick(damaged)
             offset_no += self._pick([1, 1, 1, 5])
-            records.append((self._pick([0, 0, 0, 1, 2]), offset_no, instant(arrived, self._pick([0, 0, 0, 1])), payload))
+            partition_no = self._pick([0, 0, 0, 1, 2])
+            records.append((partition_no, offset_no, instant(arrived, self._pick([0, 0, 0, 1])), payload))
         return records + self._random.choices(records, k=60)
 
     def _commits(self) -> list[tuple]:
         groups, topics = ["attribution_live", "attribution_old"], ["ad_topic", "gateway_topic", "other_topic"]
-        return [("idle", "other_topic", 0, 1, instant(_BUSY_TIMES[0]))] + [
-            (self._pick(groups), self._pick(topics), self._pick([0, 0, 0, 0, 1, 7]), self._random.randrange(0, 900, 30), instant(self._pick(_BUSY_TIMES)))
-            for _ in range(900)
-        ]
+
+        def commit() -> tuple:
+            reader = self._pick(groups), self._pick(topics), self._pick([0, 0, 0, 0, 1, 7])
+            return *reader, self._random.randrange(0, 900, 30), instant(self._pick(_BUSY_TIMES))
+
+        return [("idle", "other_topic", 0, 1, instant(_BUSY_TIMES[0])), *(commit() for _ in range(900))]
 
     def _documents(self) -> list[tuple]:
         def document() -> tuple:
-            long_ago = epoch_ms("2024-10-20") + self._random.randrange(170) * DAY_MS + self._pick([0, 9, 10, 14, 15]) * HOUR_MS
-            return self._user(), self._pick(_CREATIVES), self._pick(_COUNTRIES), self._times()[0] if self._one_in(2) else long_ago
+            day = epoch_ms("2024-10-20") + self._random.randrange(170) * DAY_MS
+            long_ago = day + self._pick([0, 9, 10, 14, 15]) * HOUR_MS
+            credit = self._user(), self._pick(_CREATIVES), self._pick(_COUNTRIES)
+            return *credit, self._times()[0] if self._one_in(2) else long_ago
 
         documents = [document() for _ in range(700)]
         documents += self._random.choices(documents, k=150)
         written = [instant(epoch_ms(day)) for day in ("2024-12-31 23:59:59", "2025-01-01", "2025-03-01", "2025-04-01")]
-        return [(f"{'aA'[number % 2]}\"{number // 2}", *fields, self._pick(written)) for number, fields in enumerate(documents)]
+        ids = (f'{letter}"{number}' for number in range(len(documents)) for letter in "aA")
+        return [(doc_id, *fields, self._pick(written)) for doc_id, fields in zip(ids, documents)]
 
     def _catalogue(self) -> list[tuple]:
-        channels, campaigns, chosen = ["search", "banner", None, "video"], ["spring", None, "*"], [True, True, False, True, None]
+        channels, campaigns = ["search", "banner", None, "video"], ["spring", None, "*"]
+        chosen = [True, True, False, True, None]
         return [
             (creative, channels[number % 4], campaigns[number % 3], chosen[number % 5])
             for number, creative in enumerate([*_LISTED, "never shown", "7"])

@@ -30,7 +30,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    plain = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    plain = (each.cast(pa.timestamp("us")) if pa.types.is_timestamp(each.type) else each for each in table.columns)
     return list(zip(*(column.to_pylist() for column in plain)))
 
 

@@ -67,7 +67,8 @@ def busy_devices(seed: int) -> list[Event]:
     plan += [("alternating", 7 * position, position % 2) for position in range(201)]
     plan += [("one instant", 600, chance.randrange(2)) for _ in range(200)]
     plan += [(f"quiet {chance.randrange(30)}", chance.randrange(30) * 10, chance.randrange(2)) for _ in range(200)]
-    return [
-        Event(device, START_MS + minute * MINUTE_MS, side, row_id, START_MS + (minute + chance.choice([-60, 0, 0, 3, 60])) * MINUTE_MS)
-        for row_id, (device, minute, side) in enumerate(plan)
-    ]
+    events = []
+    for row_id, (device, minute, side) in enumerate(plan):
+        ts = START_MS + minute * MINUTE_MS
+        events.append(Event(device, ts, side, row_id, ts + chance.choice([-60, 0, 0, 3, 60]) * MINUTE_MS))
+    return events

@@ -75,7 +75,7 @@ def test_feed_device_overlap(spark, data):
             FROM ({definition("events")}) GROUP BY week, device_id)
         GROUP BY week"""
     for estimated, exact in side_by_side(reach.approx_feed_device_overlap(spark, data), data, sql, 1):
-        assert close(estimated[0], exact[0]) and close(estimated[1], exact[1]) and close(estimated[2], exact[2], exact[3])
+        assert all(map(close, estimated[:2], exact)) and close(estimated[2], exact[2], scale=exact[3])
         assert 0 <= estimated[2] <= min(estimated[:2])
 
 

@@ -59,7 +59,10 @@ def test_outlines_exist_for_the_same_texts_as_objects(spark):
 def test_time_arithmetic_stops_at_the_ends_of_the_range(spark):
     ends = frame(spark, [(START_OF_TIME, END_OF_TIME)], "first bigint, last bigint")
     results = ends.select(
-        clock.shifted("last", 5), clock.elapsed("first", "last"), clock.shifted("first", -5), clock.elapsed("last", "first")
+        clock.shifted("last", 5),
+        clock.elapsed("first", "last"),
+        clock.shifted("first", -5),
+        clock.elapsed("last", "first"),
     )
     assert rows_of(results) == [(END_OF_TIME, END_OF_TIME, START_OF_TIME, START_OF_TIME)]
 

@@ -69,7 +69,8 @@ def test_bodies_are_bounded_end_in_a_newline_and_are_never_empty(spark, folder,
     deliver(frame(spark, DOCUMENTS, SCHEMA).repartition(4, "country"), target)
     bodies = [path.read_text() for path in tmp_path.rglob("*.ndjson")]
     assert sorted(body.count("\n") for body in bodies) == [2, 4, 4]
-    assert all(body.endswith("}\n") and json.loads(body.split("\n")[0])["index"]["_index"] == target.index for body in bodies)
+    assert all(body.endswith("}\n") for body in bodies)
+    assert all(json.loads(body.split("\n")[0])["index"]["_index"] == target.index for body in bodies)
 
 
 @given(st.lists(st.binary(min_size=1, max_size=30)), st.integers(1, 5), st.integers(1, 50))
@@ -92,7 +93,8 @@ def test_a_second_delivery_replaces_documents_with_ids_and_doubles_those_without
 
 def test_documents_are_compact_exact_and_minimally_escaped(spark, folder):
     target = folder_index(folder)
-    deliver(frame(spark, [('a"\n', 2**63 - 1, 'é😀/"\\\n\x1f ', None, -1), ("b", None, None, None, None)], SCHEMA), target)
+    documents = [('a"\n', 2**63 - 1, 'é😀/"\\\n\x1f ', None, -1), ("b", None, None, None, None)]
+    deliver(frame(spark, documents, SCHEMA), target)
     assert rows_of(read_index(spark, target).drop("index_name")) == [
         ('a"\n', '{"user_id":9223372036854775807,"creative_id":"é😀/\\"\\\\\\n\\u001F ","ts":-1}'),
         ("b", "{}"),
@@ -132,13 +134,14 @@ def test_basic_authentication_is_sent_only_when_given(http):
         send_request([b"item\n"], target, target.transport())
     token = base64.b64encode(b"writer:not-a-real-password").decode()
     assert [request.get_header("Authorization") for request in http.requests] == [None, f"Basic {token}"]
-    assert {(request.data, request.get_header("Content-type")) for request in http.requests} == {(b"item\n", SERVICE.content_type)}
+    assert {request.data for request in http.requests} == {b"item\n"}
+    assert {request.get_header("Content-type") for request in http.requests} == {SERVICE.content_type}
 
 
 def test_an_unreachable_host_is_retried_on_the_next(http):
     http.outcomes.append(urllib.error.URLError("connection refused"))
     send_request([b"item\n"], SERVICE, SERVICE.transport())
-    assert sorted(request.full_url for request in http.requests) == ["https://one.example/_bulk", "https://two.example/_bulk"]
+    assert {request.full_url for request in http.requests} == {"https://one.example/_bulk", "https://two.example/_bulk"}
 
 
 def test_the_password_is_never_shown(http):

@@ -1,6 +1,7 @@
 """What the jobs leave on storage, and that running them again or after a failure changes nothing."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -96,19 +97,25 @@ def indexing_into(tmp_path, name):
     return ["--folder", str(tmp_path / name), "--hosts", *target.hosts, "--index", name], target
 
 
-def test_the_live_job_resumes_after_a_crash_between_delivery_and_commit(spark, awkward_tables, monkeypatch, three_instalments):
+def test_the_live_job_resumes_after_a_crash_before_its_commit(spark, awkward_tables, monkeypatch, three_instalments):
     playback = Playback.of_topics(spark, awkward_tables)
     index = folder_index(playback.job.folder)
     crash_once(monkeypatch, index_sink, "deliver", on_call=2)
-    play_through_a_crash(playback, lambda: start_live_attribution(playback.topics, index, playback.job, playback.layout))
+    start = partial(start_live_attribution, playback.topics, index, playback.job, playback.layout)
+    play_through_a_crash(playback, start)
     assert_matches_definition(read_attributions(spark, index), "live_attribution", awkward_tables)
 
 
 @pytest.mark.parametrize(
     "start, table, name",
-    [(start_burst_alerts, burst_alerts, "stream_click_bursts"), (start_last_clicks, last_clicks, "stream_device_last_click_upsert")],
+    [
+        (start_burst_alerts, burst_alerts, "stream_click_bursts"),
+        (start_last_clicks, last_clicks, "stream_device_last_click_upsert"),
+    ],
 )
-def test_an_upsert_repeated_after_a_crash_counts_once(spark, awkward_tables, monkeypatch, three_instalments, start, table, name):
+def test_an_upsert_repeated_after_a_crash_counts_once(
+    spark, awkward_tables, monkeypatch, three_instalments, start, table, name
+):
     playback = Playback.of_typed(spark, awkward_tables, "ad_touches")
     crash_once(monkeypatch, KeyedTable, "upsert", on_call=2)
     play_through_a_crash(playback, lambda: start(playback.stream("ad_touches"), playback.job))
@@ -120,7 +127,8 @@ def test_the_archive_holds_each_line_once_after_a_crash_midway(spark, awkward_ta
     archive = TopicArchive(playback.job)
     crash_once(monkeypatch, Folder, "rename", on_call=6)
     play_through_a_crash(playback, lambda: archive.start(playback.topics))
-    expected = sql_rows(awkward_tables, f"SELECT topic, arrival_day::VARCHAR, line_text FROM ({definition('topic_archive')})")
+    lines = f"SELECT topic, arrival_day::VARCHAR, line_text FROM ({definition('topic_archive')})"
+    expected = sql_rows(awkward_tables, lines)
     for topic in TOPIC_TABLES.values():
         day = F.regexp_extract("file_name", r"arrival_day=([\d-]+)", 1)
         written = read_lines(spark, archive.text_folder(topic)).select(F.lit(topic), day, "line_text")
@@ -144,7 +152,8 @@ def test_expiring_live_command_sets_messages_aside_with_a_reason(spark, tmp_path
 
 def test_a_second_restart_from_the_recorded_offsets_reads_nothing(spark, tmp_path, folder, awkward_tables, records):
     commit_log(folder / "commits").write(read_table(spark, awkward_tables, "offset_commits"))
-    (first_options, first), (second_options, second) = indexing_into(tmp_path, "first"), indexing_into(tmp_path, "second")
+    first_options, first = indexing_into(tmp_path, "first")
+    second_options, second = indexing_into(tmp_path, "second")
     for options in (first_options, second_options):
         main(["restart", *records, *options, "--group", "attribution_live", "--commits", (folder / "commits").path])
     assert_matches_definition(read_attributions(spark, first), "live_attribution_from_offsets", awkward_tables)
@@ -188,7 +197,7 @@ def test_loading_a_file_again_replaces_its_rows_even_with_none(spark, folder, aw
     assert before != rows_of(table.read()) == [row for row in before if row[0] != "ad/day 1.txt"]
 
 
-def test_a_merge_into_the_index_loses_nothing_when_stopped_and_can_be_repeated(spark, folder, awkward_tables, monkeypatch):
+def test_a_merge_into_the_index_can_be_stopped_and_repeated(spark, folder, awkward_tables, monkeypatch):
     index = stored_index(folder, read_table(spark, awkward_tables, "index_docs"))
     initial = rows_of(index.read_last().select(*DOCUMENT_FIELDS))
     user_id, _, _, ts = next(row for row in initial if None not in row)
@@ -217,7 +226,8 @@ def test_incremental_runs_need_only_new_rows_and_survive_stops_and_repeats(spark
     main(["merge", "--tables", awkward_tables, "--folder", folder.path, "--cutoff", "2025-03-28"])
     main(["merge", "--tables", awkward_tables, "--folder", folder.path])
 
-    assert_matches_definition(store.change_log.read().drop("device_id"), "incremental_attribution_merge", awkward_tables)
+    changes = store.change_log.read().drop("device_id")
+    assert_matches_definition(changes, "incremental_attribution_merge", awkward_tables)
     all_pairs = sql_rows(awkward_tables, f"SELECT {', '.join(CREDIT_COLUMNS)} FROM ({definition('match_own_expiry')})")
     assert_same_rows(rows_of(store.table.read().select(*CREDIT_COLUMNS)), all_pairs)
 

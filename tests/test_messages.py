@@ -19,7 +19,10 @@ def response(account=None, **changes) -> str:
 
 AD_VERDICTS = {
     "kept": [ad(country="GB", extra=[1]), ad(creative_id=42, event_timestamp="1000"), ad(ef_idfdt=" ")],
-    "filtered": [ad(country="DE"), ad(country="us"), ad(creative_id="7"), ad(creative_id="😀"), ad(country="DE", ef_idfdt="")],
+    "filtered": [
+        *(ad(country="DE"), ad(country="us"), ad(country="DE", ef_idfdt="")),
+        *(ad(creative_id="7"), ad(creative_id="😀")),
+    ],
     "missing_key": [ad(ef_idfdt=""), ad(ef_idfdt=None), ad(ef_idfdt=None, country=None)],
     "bad_field": [ad(creative_id=None), ad(country=None), ad(event_timestamp=None), ad(event_timestamp=1.5)],
     "malformed_json": [ad()[:-1], ad().replace('"', "'"), f"[{ad()}]", "42", "null", ""],
@@ -60,7 +63,8 @@ def test_gateway_verdicts(spark):
 
 def test_countries_and_paths_are_parameters(spark):
     check_verdicts(spark, AdMessages(["DE"]), {"kept": [ad(country="DE")], "filtered": [ad()]})
-    check_verdicts(spark, GatewayMessages(["/join"]), {"kept": [response(requestPath="/a/join")], "filtered": [response()]})
+    joining = response(requestPath="/a/join")
+    check_verdicts(spark, GatewayMessages(["/join"]), {"kept": [joining], "filtered": [response()]})
 
 
 def test_a_registration_keeps_every_digit_and_takes_the_first_endpoint_that_fits(spark):

@@ -52,7 +52,8 @@ def test_propensity_is_as_good_as_each_creatives_own_rate(spark, folder, request
     scored = later.merge(result.toPandas(), on=["device_id", "touch_id", "converted"])
     assert len(scored) == len(later) == result.count()
 
-    baseline = scored.creative_id.map(training.groupby("creative_id").converted.mean()).fillna(training.converted.mean())
+    own_rates = training.groupby("creative_id").converted.mean()
+    baseline = scored.creative_id.map(own_rates).fillna(training.converted.mean())
     area = area_under_roc(scored.probability, scored.converted)
     assert area >= area_under_roc(baseline, scored.converted) - 0.03
     assert abs(scored.probability.mean() - baseline.mean()) <= 0.05
@@ -74,19 +75,21 @@ def log_likelihood(counts, alpha, beta):
     def log_beta(a, b):
         return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
-    return sum(log_beta(alpha + successes, beta + trials - successes) - log_beta(alpha, beta) for trials, successes in counts)
+    return sum(log_beta(alpha + k, beta + n - k) - log_beta(alpha, beta) for n, k in counts)
 
 
 def assert_best_prior(counts, alpha, beta):
     assert 0.01 <= min(alpha, beta) and max(alpha, beta) <= 10_000
     nearby = np.clip(np.outer(np.geomspace(0.5, 2, 15), (alpha, beta)), 0.01, 10_000)
     candidates = [*product(np.geomspace(0.01, 10_000, 40), repeat=2), *product(*nearby.T)]
-    assert log_likelihood(counts, alpha, beta) >= max(log_likelihood(counts, *candidate) for candidate in candidates) - 0.01
+    best = max(log_likelihood(counts, *candidate) for candidate in candidates)
+    assert log_likelihood(counts, alpha, beta) >= best - 0.01
 
 
 def test_rate_shrinkage(spark, data):
     rows = rows_of(creative_rate_shrinkage(spark, data))
-    counts = sql_rows(data, f"SELECT creative_id, count(*), count(*) FILTER (converted) FROM ({FIRST_CLICKS}) GROUP BY 1")
+    sql = f"SELECT creative_id, count(*), count(*) FILTER (converted) FROM ({FIRST_CLICKS}) GROUP BY 1"
+    counts = sql_rows(data, sql)
     ((alpha, beta),) = {row[3:5] for row in rows}
     assert_same_rows(rows, [(name, n, k, alpha, beta, (k + alpha) / (n + alpha + beta)) for name, n, k in counts])
     assert_best_prior([row[1:] for row in counts], alpha, beta)
@@ -119,7 +122,8 @@ def test_segments_are_tight_and_stable(spark, folder, data):
 
 
 def test_few_distinct_behaviours_get_a_segment_each(spark, folder):
-    events = [(0, 1, "a", 0, 0, "42", "US", None), (0, 2, "b", 0, 0, "43", "US", None), *[(1, 3, "c", 0, 0, None, None, 7)] * 2]
+    events = [(0, 1, "a", 0, 0, "42", "US", None), (0, 2, "b", 0, 0, "43", "US", None)]
+    events += [(1, row_id, "c", 0, 0, None, None, 7) for row_id in (1, 2)]
     segments = segment_devices(frame(spark, events, EVENT_SCHEMA), folder).select("device_id", "segment")
     assert rows_of(segments) == [("a", 0), ("b", 0), ("c", 1)]
 
@@ -131,7 +135,8 @@ def clicks_with_channel(spark, data):
 @pytest.mark.parametrize("size", ["tables", "larger_tables"])
 def test_the_forecast_beats_the_mean_of_the_same_hour(spark, folder, request, size):
     clicks = clicks_with_channel(spark, request.getfixturevalue(size))
-    result = forecast_backtest(clicks, SPLIT_MS, folder).withColumn("hour_start", F.unix_millis("hour_start")).toPandas()
+    forecast = forecast_backtest(clicks, SPLIT_MS, folder)
+    result = forecast.withColumn("hour_start", F.unix_millis("hour_start")).toPandas()
     weekly_mean, actual = defaultdict(float), defaultdict(int)
     for country, channel, ts in rows_of(clicks.select("country", "channel", "ts")):
         week, offset = divmod(ts - ts % HOUR_MS - SPLIT_MS, WEEK_MS)
@@ -171,7 +176,8 @@ def test_removal_effects_equal_one_linear_solve_per_creative(spark, data):
         return float(np.linalg.solve(np.eye(len(moves)) - moves[:, :-2], moves[:, -1])[0])
 
     base = chance([])
-    assert_same_rows(rows_of(creative_removal_effect(spark, data)), [(name, base, chance([name])) for name in creatives])
+    expected = [(name, base, chance([name])) for name in creatives]
+    assert_same_rows(rows_of(creative_removal_effect(spark, data)), expected)
 
 
 def test_planted_fraud_is_held_and_ordinary_devices_are_not(spark, tmp_path):
@@ -179,7 +185,8 @@ def test_planted_fraud_is_held_and_ordinary_devices_are_not(spark, tmp_path):
     clicks, registrations = [(None, "ad 1", 0), ("untimed", "ad 1", None)], [("organic", 5, -1)]
     for number in range(1, 500):
         ts = chance.randrange(30 * DAY_MS)
-        clicks += [(f"person {number}", f"ad {chance.randrange(50)}", ts - back * HOUR_MS) for back in range(chance.randint(1, 3))]
+        for hours_before in range(chance.randint(1, 3)):
+            clicks.append((f"person {number}", f"ad {chance.randrange(50)}", ts - hours_before * HOUR_MS))
         registrations += [(f"person {number}", number, ts + chance.randrange(MINUTE_MS, 9 * MINUTE_MS))] * (number % 2)
     clicks += [("spammer", "ad 1", 1000 * number) for number in range(150)]
     clicks += [("emulator", f"ad {number}", 7 * HOUR_MS * number) for number in range(60)]
@@ -211,7 +218,9 @@ def test_modelled_credit_recovers_the_pairs_of_devices_whose_ids_were_hidden(spa
 
     assert both.modelled_attributions.sum() == pytest.approx(both["count"].sum(), rel=0.2)
     by_clicks_alone = both.anonymous_clicks / both.anonymous_clicks.sum() * both["count"].sum()
-    assert (both.modelled_attributions - both["count"]).abs().sum() < 0.75 * (by_clicks_alone - both["count"]).abs().sum()
+    guesses = (both.modelled_attributions, by_clicks_alone)
+    error, plain_error = ((guess - both["count"]).abs().sum() for guess in guesses)
+    assert error < 0.75 * plain_error
 
 
 def test_modelled_credit_never_exceeds_the_anonymous_registrations(spark, data):

@@ -28,8 +28,8 @@ def edges():
 
 
 def distances_from(start, edges):
-    distance = {start: 0}
-    while reached := {b: distance[a] + 1 for edge in edges for a, b in (edge, edge[::-1]) if a in distance and b not in distance}:
+    distance, arcs = {start: 0}, [*edges, *(edge[::-1] for edge in edges)]
+    while reached := {b: distance[a] + 1 for a, b in arcs if a in distance and b not in distance}:
         distance |= reached
     return distance
 
@@ -49,12 +49,13 @@ def test_components(spark, edges, request, contract):
 def test_nearest_sources(spark, edges, request, large_components):
     if large_components:
         request.getfixturevalue("tiny_tasks")
-    seeds = [(edges[0][0], "z"), (edges[30][0], "y"), (1001, "b"), (1002, "a"), (2000, "q"), (2004, "p"), (9999, "alone")]
+    seeds = [(edges[0][0], "z"), (edges[30][0], "y"), (1001, "b"), (1002, "a"), (2000, "q"), (2004, "p"), (9999, "x")]
     offers = defaultdict(list)
     for seed, source in seeds:
         for node, distance in distances_from(seed, edges).items():
             offers[node].append((distance, source))
-    found = nearest_sources(frame(spark, edges, "a bigint, b bigint"), frame(spark, seeds, "node bigint, source string"))
+    graph = frame(spark, edges, "a bigint, b bigint")
+    found = nearest_sources(graph, frame(spark, seeds, "node bigint, source string"))
     assert_same_rows(rows_of(found), [(node, *min(offered)) for node, offered in offers.items()])
 
 
@@ -87,9 +88,11 @@ def chance_by_iteration(steps, removed):
 @pytest.mark.parametrize("max_dense_states", [100, 0])
 def test_chances_without_each_state(spark, max_dense_states):
     chance = random.Random(4)
-    paths = [["start", *chance.choices("abcd", k=chance.randint(1, 3)), chance.choice(["goal", "lost"])] for _ in range(40)]
+    ends = ["goal", "lost"]
+    paths = [["start", *chance.choices("abcd", k=chance.randint(1, 3)), chance.choice(ends)] for _ in range(40)]
     steps = [step for path in [*paths, ["start", "e", "e", "lost"]] for step in pairwise(path)]
-    found = chances_without_each_state(frame(spark, steps, "source string, target string"), "start", "goal", max_dense_states)
+    observed = frame(spark, steps, "source string, target string")
+    found = chances_without_each_state(observed, "start", "goal", max_dense_states)
     expected = [(state, chance_by_iteration(steps, None), chance_by_iteration(steps, state)) for state in "abcde"]
     assert_same_rows(rows_of(found), expected)
 
@@ -114,6 +117,6 @@ def test_centres_are_the_means_of_all_their_points_not_only_of_those_used_for_se
     weights = chance.integers(1, 50, len(points))
     table = frame(spark, list(zip(points.tolist(), weights.tolist())), "point array<double>, weight bigint")
     centres = sorted(fit_centres(table, 3, seeding_points=20))
-    expected = [np.average(points[start : start + 40], axis=0, weights=weights[start : start + 40]) for start in (0, 40, 80)]
+    expected = [np.average(blob, 0, weight) for blob, weight in zip(np.split(points, 3), np.split(weights, 3))]
     assert np.allclose(centres, expected)
     assert rows_of(table.groupBy(nearest_centre(F.col("point"), centres)).count()) == [(0, 40), (1, 40), (2, 40)]

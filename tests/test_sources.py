@@ -21,7 +21,8 @@ def test_kafka_options_name_the_callers_brokers_topics_and_groups():
     )
     common = {"kafka.bootstrap.servers": "broker.example:9092", "failOnDataLoss": "false"}
     offsets = json.dumps({"clicks": {"0": -2, "1": 50, "2": -2}})
-    assert topics.reader_options(AD) == common | {"subscribe": "clicks", "kafka.group.id": "readers", "startingOffsets": offsets}
+    own = {"subscribe": "clicks", "kafka.group.id": "readers", "startingOffsets": offsets}
+    assert topics.reader_options(AD) == common | own
     assert topics.reader_options(GATEWAY) == common | {"subscribe": "responses", "startingOffsets": "earliest"}
 
 

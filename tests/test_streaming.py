@@ -57,13 +57,14 @@ def pairing_stream(inbox, rule, after_writing=lambda step: None):
 
 @pytest.mark.parametrize("stretch_ms", [MINUTE_MS, 5 * HOUR_MS])
 def test_pairing_on_arrival_survives_any_cut_and_a_changed_layout(inbox, stretch_ms):
-    events = busy_devices(seed=2) + sequence("in turn", " ".join(f"{'CR'[minute % 2]}@{minute}" for minute in range(999)))
+    in_turn = sequence("in turn", " ".join(f"{'CR'[minute % 2]}@{minute}" for minute in range(999)))
+    events, arrived = busy_devices(seed=2) + in_turn, []
     output = inbox.job.folder / "pairs"
     for shards, batch in enumerate(in_batches(events, 1, 600, 1201), 3):
         inbox.add(batch)
         paired = pair_on_arrival(inbox.stream, BY_ARRIVAL, inbox.job, StateLayout(shards, stretch_ms))
         inbox.job.start(paired.writeStream.option("path", output.path)).awaitTermination()
-        arrived = [event for event in events if (event.arrived_ms, event.side, event.row_id) <= (batch[-1].arrived_ms, batch[-1].side, batch[-1].row_id)]
+        arrived += batch
         assert rows_of(output.read(PAIR_SCHEMA)) == model_pairs(arrived, BY_ARRIVAL)
 
 
@@ -100,7 +101,11 @@ def test_a_step_that_fails_after_writing_is_repeated_without_doubling(inbox):
 
 def test_unusable_events_are_set_aside_and_expired_ones_forgotten(inbox):
     remembered = []
-    stream, table = pairing_stream(inbox, OWN_EXPIRY, lambda step: remembered.append(rows_of(step.recall("waiting", "device_id string"))))
+
+    def note_waiting_devices(step):
+        remembered.append(rows_of(step.recall("waiting", "device_id string")))
+
+    stream, table = pairing_stream(inbox, OWN_EXPIRY, note_waiting_devices)
     inbox.add(sequence("expired", "C@0") + sequence("waits", "C@430") + sequence("clock", "C@500 R@500"))
     stream.start().awaitTermination()
 

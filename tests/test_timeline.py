@@ -55,7 +55,8 @@ def scanned_one_by_one(rows):
 
 
 def scan_everything(line):
-    return line.scan(before=Previous("value"), after=Next("value"), latest=Latest("value"), upcoming=Upcoming("value")).scan(
+    line = line.scan(before=Previous("value"), after=Next("value"), latest=Latest("value"), upcoming=Upcoming("value"))
+    return line.scan(
         peak=RunningMax("value"),
         so_far=RunningSum("n"),
         total=Total("n"),

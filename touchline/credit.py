@@ -44,7 +44,7 @@ def attribute(events: DataFrame, rule: Pairing, *more: Column | str) -> DataFram
 
 
 def documents(paired: DataFrame, *identity: str) -> DataFrame:
-    """Pairs that name a creative as index documents. ``identity`` tells pairs apart and gives a repeatable ``doc_id``."""
+    """Pairs that name a creative as index documents, with a repeatable ``doc_id`` from the ``identity`` columns."""
     doc_id = F.sha1(F.to_json(F.array(*(F.col(name).cast("string") for name in identity))))
     return paired.select(doc_id.alias("doc_id"), *_attribution()).where(F.col("creative_id").isNotNull())
 

@@ -40,4 +40,5 @@ def sum_if(condition: Column, value: str) -> Column:
 def fan_out(names: Iterable[str], *rows: tuple) -> Column:
     """A generator that turns every input row into the given ``rows`` of columns or constants."""
     names = list(names)
-    return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row))) for row in rows)))
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row, strict=True))) for row in rows)
+    return F.inline(F.array(*structs))

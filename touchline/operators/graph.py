@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.functions.frames import fan_out, stack
-from touchline.operators.skew import lookup_join, task_rows
+from touchline.operators.skew import IN_MEMORY_SHARES, lookup_join, task_rows
 from touchline.storage.scratch import materialize
 
 _OUTPUT_BATCH_ROWS = 10_000
@@ -27,14 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     contractions = []
     edges = materialize(edges)
-    while edges.count() > task_rows(edges.sparkSession):
-        a, b = F.col("a"), F.col("b")
-        rank_a, rank_b = (F.xxhash64(F.lit(len(contractions)), end) for end in (a, b))
-        offers = edges.select(F.explode(F.array(a, b)).alias("node"), a, b)
-        parent = F.min(F.least(F.struct(rank_a.alias("rank"), a.alias("id")), F.struct(rank_b.alias("rank"), b.alias("id"))))
-        parents = materialize(offers.groupBy("node").agg(parent["id"].alias("value")))
+    while edges.count() > _edges_per_task(edges):
+        parents = materialize(_parents(edges, seed=len(contractions)))
         merged = _with_end_values(edges, parents).where("at_a != at_b")
-        edges = materialize(merged.select(F.least("at_a", "at_b").alias("a"), F.greatest("at_a", "at_b").alias("b")).distinct())
+        edges = materialize(merged.selectExpr("least(at_a, at_b) AS a", "greatest(at_a, at_b) AS b").distinct())
         contractions.append(parents)
 
     labels = _map_rows(edges.repartition(1), _label_components, edges.toDF("node", "component").schema)
@@ -56,7 +52,8 @@ def nearest_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     found = [frontier.withColumn("distance", F.lit(distance))]
     for attempt in count(1):
         small, edges = _split_by_component_size(materialize(_with_end_values(edges, frontier)))
-        searched = _map_rows(small.repartition("component").sortWithinPartitions("component"), _search_components, found[0].schema)
+        by_component = small.repartition("component").sortWithinPartitions("component")
+        searched = _map_rows(by_component, _search_components, found[0].schema)
         found.append(searched.withColumn("distance", F.col("distance") + distance))
         if edges.isEmpty():
             break
@@ -68,6 +65,17 @@ def nearest_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return stack(found).select("node", "distance", F.col("value").alias("source"))
 
 
+def _edges_per_task(edges: DataFrame) -> int:
+    return IN_MEMORY_SHARES * task_rows(edges.sparkSession)
+
+
+def _parents(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the one of least hash among itself and its neighbours as ``value``."""
+    ranked_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("value"))
+
+
 def _with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Edges with the ``value`` of each end's ``node`` as ``at_a`` and ``at_b``, null if it has none."""
     ends = lookup_join(edges.select("a", "b", F.explode(F.array("a", "b")).alias("node")), values, ["node"], "left")
@@ -79,8 +87,9 @@ def _split_by_component_size(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges of the components that touch the frontier: of those that fit one task, and of the others."""
     labels = connected_components(marked.select("a", "b")).toDF("a", "component")
     labelled = materialize(lookup_join(marked, labels, ["a"]))
-    fits = (F.count("*") <= task_rows(marked.sparkSession)).alias("fits")
-    reached = labelled.groupBy("component").agg(fits, F.count(F.coalesce("at_a", "at_b")).alias("seeds")).where("seeds > 0")
+    fits = (F.count("*") <= _edges_per_task(marked)).alias("fits")
+    touched = F.bool_or(F.coalesce("at_a", "at_b").isNotNull()).alias("touched")
+    reached = labelled.groupBy("component").agg(fits, touched).where("touched")
     sized = materialize(lookup_join(labelled, reached, ["component"]))
     return sized.where("fits").select("component", "a", "b", "at_a", "at_b"), sized.where("NOT fits").select("a", "b")
 

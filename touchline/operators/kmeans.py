@@ -21,7 +21,7 @@ def nearest_centre(point: Column, centres: list[list[float]]) -> Column:
     """The position, from 0, of the centre nearest to ``point``."""
 
     def squared_distance(centre: Column) -> Column:
-        return F.aggregate(F.zip_with(point, centre, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x)
+        return F.aggregate(F.zip_with(point, centre, lambda x, y: x - y), F.lit(0.0), lambda total, d: total + d * d)
 
     distances = F.transform(constant(centres, "array<array<double>>"), squared_distance)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
@@ -48,7 +48,9 @@ def fit_centres(points: DataFrame, k: int, seeding_points: int = SEEDING_POINTS)
     return centres.tolist()
 
 
-def _cluster_locally(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _cluster_locally(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres that Lloyd's algorithm reaches from one weighted k-means++ seeding."""
 
     def squared_distances(centres: np.ndarray) -> np.ndarray:
@@ -67,5 +69,5 @@ def _cluster_locally(points: np.ndarray, weights: np.ndarray, k: int, random: np
         if len(np.unique(nearest)) < k:
             return np.inf, centres
         assigned = nearest
-        centres = np.array([np.average(points[assigned == one], axis=0, weights=weights[assigned == one]) for one in range(k)])
+        centres = np.array([np.average(points, axis=0, weights=weights * (assigned == one)) for one in range(k)])
     return float(weights @ squared_distances(centres).min(axis=1)), centres

@@ -21,7 +21,7 @@ def chances_without_each_state(
 ) -> DataFrame:
     """For each passing ``state``, the ``chance`` of getting from start to goal and the ``chance_without`` visiting it.
 
-    ``steps`` has one row, ``source`` and ``target``, for each observed step; a state that is never a source ends a walk.
+    ``steps`` has a row, ``source`` and ``target``, for each observed step. A state that is never a source ends a walk.
 
     One matrix serves all states. With ``N[a, b]`` the expected visits to ``b`` from ``a``, a walk visits ``b`` at all
     with chance ``N[start, b] / N[b, b]``, and from there reaches the goal with chance ``N[b, goal]``.

@@ -24,7 +24,9 @@ GROUPS_PER_TILE = 512
 _CELLS = ("tile_a", "tile_b", "slot_a", "slot_b", "shared")
 
 
-def group_overlaps(memberships: DataFrame, group: str, member: str, groups_per_tile: int = GROUPS_PER_TILE) -> DataFrame:
+def group_overlaps(
+    memberships: DataFrame, group: str, member: str, groups_per_tile: int = GROUPS_PER_TILE
+) -> DataFrame:
     """``group_a`` < ``group_b``, their sizes ``size_a`` and ``size_b``, and ``shared``, for all groups that overlap."""
     distinct = materialize(memberships.select(F.col(group).alias("group"), F.col(member).alias("member")).distinct())
     sizes = materialize(distinct.groupBy("group").agg(F.count("*").alias("size")))
@@ -35,10 +37,12 @@ def group_overlaps(memberships: DataFrame, group: str, member: str, groups_per_t
     width = placed.agg(F.zeroifnull(F.max("slot")) + 1).first()[0]
 
     rows = distinct.join(placed, "group").groupBy("member", "tile").agg(F.collect_list("slot").alias("slots"))
-    blocks = rows.where(F.size("slots") > 1).selectExpr("tile AS tile_a", "slots AS slots_a", "tile AS tile_b", "slots AS slots_b")
+    in_several = rows.where(F.size("slots") > 1)
+    blocks = in_several.selectExpr("tile AS tile_a", "slots AS slots_a", "tile AS tile_b", "slots AS slots_b")
     if tiles > 1:
         across = rows.toDF("member", "tile_a", "slots_a").join(rows.toDF("member", "tile_b", "slots_b"), "member")
-        blocks = blocks.unionByName(across.where("tile_a < tile_b").drop("member")).sortWithinPartitions("tile_a", "tile_b")
+        blocks = blocks.unionByName(across.where("tile_a < tile_b").drop("member"))
+        blocks = blocks.sortWithinPartitions("tile_a", "tile_b")
     cells = blocks.mapInArrow(partial(_multiply_blocks, width=width), ", ".join(f"{name} bigint" for name in _CELLS))
     overlaps = cells.groupBy(*_CELLS[:-1]).agg(F.sum("shared").alias("shared"))
 
@@ -46,7 +50,9 @@ def group_overlaps(memberships: DataFrame, group: str, member: str, groups_per_t
         named = placed.select("tile", "slot", F.struct("group", "size")).toDF(f"tile_{end}", f"slot_{end}", end)
         overlaps = overlaps.join(named, [f"tile_{end}", f"slot_{end}"])
     ordered = overlaps.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared")
-    return ordered.selectExpr("a.group AS group_a", "b.group AS group_b", "a.size AS size_a", "b.size AS size_b", "shared")
+    return ordered.selectExpr(
+        "a.group AS group_a", "b.group AS group_b", "a.size AS size_a", "b.size AS size_b", "shared"
+    )
 
 
 def _multiply_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

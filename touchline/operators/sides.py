@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.frames import stack
+
 SIDE = "side"
 
 # At equal times, left events come first, then right events, and then timers fire.
@@ -11,7 +13,7 @@ LEFT, RIGHT, TIMER = 0, 1, 2
 
 def interleave(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows of both inputs, told apart by ``side``. A column that only one has is null in the other's rows."""
-    return left.withColumn(SIDE, F.lit(LEFT)).unionByName(right.withColumn(SIDE, F.lit(RIGHT)), allowMissingColumns=True)
+    return stack([left.withColumn(SIDE, F.lit(LEFT)), right.withColumn(SIDE, F.lit(RIGHT))])
 
 
 def on_side(side: int) -> Column:

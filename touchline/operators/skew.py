@@ -14,16 +14,19 @@ from touchline.functions.frames import constant
 from touchline.storage.scratch import cached
 
 TASK_ROWS_SETTING = "spark.touchline.taskRows"
-DEFAULT_TASK_ROWS = 100_000
+DEFAULT_TASK_ROWS = 20_000
 
 # A hot key is split into shares of ``taskRows`` or more. There are never more shares than this, whatever the input.
 MAX_SHARES = 32_768
 
 _SAMPLES_PER_SHARE = 32
 
-# A key is hot if it would outweigh an average shuffle partition, or has this many shares however few partitions there are.
+# A key is hot if it would outweigh an average shuffle partition, and in any case if it has this many shares.
 _ALWAYS_HOT_SHARES = 100
 
+# A group that must be held in memory, where it cannot spill, may have this many shares.
+IN_MEMORY_SHARES = 5
+
 # An input that Spark estimates at less than this many bytes for each row of one share is not worth sampling.
 _BYTES_PER_ROW = 100
 
@@ -40,7 +43,7 @@ class HotKeys(NamedTuple):
 
 
 def task_rows(spark: SparkSession) -> int:
-    """How many rows of one key a task can always be given."""
+    """The size of a share: how many rows of one key a task can always be given."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
@@ -49,7 +52,9 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 @contextmanager
-def sampled_hot_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> Iterator[HotKeys]:
+def sampled_hot_keys(
+    rows: DataFrame, keys: Sequence[str], *columns: str, always_hot: int = _ALWAYS_HOT_SHARES
+) -> Iterator[HotKeys]:
     """Yield the hot keys of ``rows`` with a sample of key hashes and ``columns``, of about a million rows at most."""
     spark = rows.sparkSession
     share_rows = task_rows(spark)
@@ -60,16 +65,17 @@ def sampled_hot_keys(rows: DataFrame, keys: Sequence[str], *columns: str) -> Ite
     drawn = rows.sample(per_share / share_rows, seed=1).select(F.xxhash64(*keys).alias(KEY_HASH), *columns)
     with cached(drawn):
         all_shares = max(1.0, drawn.count() / per_share)
-        sample = drawn.sample(min(1.0, MAX_SHARES / all_shares), seed=2)
+        thinning = min(1.0, MAX_SHARES / all_shares)
+        sample = drawn.sample(thinning, seed=2)
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        limit = max(1.0, min(_ALWAYS_HOT_SHARES, min(all_shares, MAX_SHARES) / partitions))
+        limit = max(1.0, thinning * min(always_hot, all_shares / partitions))
         hot = sample.groupBy(KEY_HASH).count().where(F.col("count") > limit * per_share)
         yield HotKeys(dict(hot.select(KEY_HASH, F.ceil(F.col("count") / per_share)).collect()), sample, per_share)
 
 
-def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_key_shares(rows: DataFrame, keys: Sequence[str], always_hot: int = _ALWAYS_HOT_SHARES) -> dict[int, int]:
     """For the hash of each hot key, the number of shares that its rows amount to."""
-    with sampled_hot_keys(rows, keys) as hot:
+    with sampled_hot_keys(rows, keys, always_hot=always_hot) as hot:
         return hot.shares
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import elapsed
 from touchline.functions.frames import fan_out
-from touchline.operators.skew import has_hash_in, hot_key_shares, lookup_join
+from touchline.operators.skew import IN_MEMORY_SHARES, has_hash_in, hot_key_shares, lookup_join
 from touchline.operators.timeline import Timeline, Upcoming
 from touchline.storage.scratch import materialize
 
@@ -18,7 +18,7 @@ def spaced_times(rows: DataFrame, key: str, clock: str, gap: int) -> DataFrame:
     if gap < 1:
         raise ValueError("the gap must be positive")
     times = rows.select(key, clock)
-    hot_hashes = list(hot_key_shares(times, [key]))
+    hot_hashes = list(hot_key_shares(times, [key], always_hot=IN_MEMORY_SHARES))
     is_hot = has_hash_in([key], hot_hashes)
     chosen = _by_folding(times.where(~is_hot), key, clock, gap)
     return chosen.unionByName(_by_pointer_jumping(times.where(is_hot), key, clock, gap)) if hot_hashes else chosen
@@ -40,7 +40,8 @@ def _by_pointer_jumping(times: DataFrame, key: str, clock: str, gap: int) -> Dat
     """
     times = materialize(times.distinct())
     time = F.col(clock)
-    probes = times.select(key, clock, fan_out(("_at", "_real"), (time, True), (F.try_add(time, F.lit(gap)), False))).dropna()
+    time_and_probe = fan_out(("_at", "_real"), (time, True), (F.try_add(time, F.lit(gap)), False))
+    probes = times.select(key, clock, time_and_probe).dropna()
     line = Timeline.of(probes, [key], ["_at", "_real"]).scan(_to=Upcoming(F.when(F.col("_real"), time)))
     links = materialize(line.rows.where(~F.col("_real")).select(key, clock, "_to").dropna())
 
@@ -51,4 +52,5 @@ def _by_pointer_jumping(times: DataFrame, key: str, clock: str, gap: int) -> Dat
             return chosen
         chosen = chosen.unionByName(further)
         first_halves = links.select(key, time.alias("_from"), F.col("_to").alias(clock))
-        links = materialize(lookup_join(first_halves, links, [key, clock]).select(key, F.col("_from").alias(clock), "_to"))
+        doubled = lookup_join(first_halves, links, [key, clock])
+        links = materialize(doubled.select(key, F.col("_from").alias(clock), "_to"))

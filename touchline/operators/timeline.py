@@ -157,7 +157,8 @@ class RunStart(Scan):
     def within(self, rows):
         """A slice's first row may continue an earlier run, so the result is null until a later row starts one."""
         before = {name: F.lag(name).over(rows.ordered) for name in self.compared}
-        start = F.when(self.continues(before, {name: F.col(name) for name in self.compared}), None).otherwise(self.value)
+        row = {name: F.col(name) for name in self.compared}
+        start = F.when(self.continues(before, row), None).otherwise(self.value)
         is_certain = F.lag(SLICE).over(rows.ordered).isNotNull() | rows.is_complete
         return F.last(F.when(is_certain, start), ignorenulls=True).over(rows.behind(inclusive=True))
 

@@ -18,14 +18,17 @@ from touchline.storage.tables import BatchTable
 SEND_HOUR = 10
 
 
-def export_audience(index_docs: DataFrame, creatives: DataFrame, folder: Folder, send_hour: int = SEND_HOUR) -> DataFrame:
+def export_audience(
+    index_docs: DataFrame, creatives: DataFrame, folder: Folder, send_hour: int = SEND_HOUR
+) -> DataFrame:
     """Store, by country, each user who came through a follow-up ad, and return them. The export replaces the last.
 
     A user's earliest such attribution counts. ``send_at`` is when their country's clocks next strike ``send_hour``.
     """
     earliest = F.min(F.struct("ts", "creative_id", "country", "channel")).alias("earliest")
     users = with_follow_up(stored_attributions(index_docs), creatives).groupBy("user_id").agg(earliest)
-    audience = users.select("user_id", "earliest.*").withColumn("send_at", next_local_hour("ts", time_zone(), send_hour))
+    send_at = next_local_hour("ts", time_zone(), send_hour)
+    audience = users.select("user_id", "earliest.*").withColumn("send_at", send_at)
     exports = BatchTable(folder, f"{DOCUMENT_SCHEMA}, channel string, send_at timestamp", partition_by=("country",))
     exports.write(audience)
     return exports.read_last()

@@ -36,18 +36,21 @@ def approx_creative_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 class ChannelReach:
-    """One stored HyperLogLog sketch of about 8 kB for each channel and day, from which any range of days is answered."""
+    """A stored HyperLogLog sketch of about 8 kB for each channel and day, from which any range of days is answered."""
 
     def __init__(self, folder: Folder):
-        self._summaries = KeyedTable(folder, "channel string, arrival_day date, clicks bigint, sketch binary", self._merge)
+        schema = "channel string, arrival_day date, clicks bigint, sketch binary"
+        self._summaries = KeyedTable(folder, schema, self._merge)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_CHANNEL_DAY).agg(F.sum("clicks").alias("clicks"), F.hll_union_agg("sketch").alias("sketch"))
+        sketch = F.hll_union_agg("sketch")
+        return rows.groupBy(*_CHANNEL_DAY).agg(F.sum("clicks").alias("clicks"), sketch.alias("sketch"))
 
     def add(self, clicks: DataFrame, creatives: DataFrame, load_no: int) -> None:
         """Summarise a load of clicks. Loads may overlap in their days, and repeating one changes nothing."""
-        days = with_catalogue(clicks, creatives, "channel").groupBy("channel", utc_day("arrived_ms").alias("arrival_day"))
+        dated = clicks.withColumn("arrival_day", utc_day("arrived_ms"))
+        days = with_catalogue(dated, creatives, "channel").groupBy(*_CHANNEL_DAY)
         sketch = F.hll_sketch_agg("device_id", SKETCH_BITS)
         self._summaries.upsert(days.agg(F.count("*").alias("clicks"), sketch.alias("sketch")), load_no)
 

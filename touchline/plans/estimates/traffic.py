@@ -27,7 +27,12 @@ def approx_arrival_delay_quantiles(spark: SparkSession, sf_dir: str) -> DataFram
         read_feed_rows(spark, sf_dir)
         .where(is_timed())
         .groupBy("feed", utc_day("arrived_ms").alias("arrival_day"))
-        .agg(F.count("*").alias("events"), estimates.alias("estimates"), F.min(delay).alias("min_ms"), F.max(delay).alias("max_ms"))
+        .agg(
+            F.count("*").alias("events"),
+            estimates.alias("estimates"),
+            F.min(delay).alias("min_ms"),
+            F.max(delay).alias("max_ms"),
+        )
     )
     # The sketch holds doubles, which can round an absurd delay to just beyond the true range.
     percentiles = (
@@ -48,10 +53,14 @@ def approx_hot_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
         .where(F.col("device_id").isNotNull())
         .select("feed", "device_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("feed", "group")
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "device_id", tracked).alias("sketch"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k_accumulate", "device_id", tracked).alias("sketch"),
+        )
     )
     feeds = partial.groupBy("feed").agg(
         F.sum("rows").alias("feed_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
-    frequent = F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)).alias("device_id", "estimated_rows")
+    estimates = F.call_function("approx_top_k_estimate", "sketch", tracked)
+    frequent = F.inline(estimates).alias("device_id", "estimated_rows")
     return feeds.select("feed", frequent, "feed_rows").where(F.col("estimated_rows") >= HOT_SHARE * F.col("feed_rows"))

@@ -16,12 +16,14 @@ from touchline.storage.scratch import materialize
 
 def feed_filter_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every input file, how many lines are kept and how many each test is the first to drop."""
+    lines = read_feeds(spark, sf_dir, LINE_TABLES)
     outcomes = stack(
-        FORMATS[feed].parse(lines).select(F.lit(feed).alias("feed"), "file_name", FORMATS[feed].first_failed_test().alias("outcome"))
-        for feed, lines in read_feeds(spark, sf_dir, LINE_TABLES).items()
+        messages.parse(lines[feed]).withColumns({"feed": F.lit(feed), "outcome": messages.first_failed_test()})
+        for feed, messages in FORMATS.items()
     )
     counts = outcomes.groupBy("feed", "file_name", "outcome").agg(F.count("*").alias("line_count"))
-    return counts.withColumn("share", F.col("line_count") / F.sum("line_count").over(Window.partitionBy("feed", "file_name")))
+    whole_file = Window.partitionBy("feed", "file_name")
+    return counts.withColumn("share", F.col("line_count") / F.sum("line_count").over(whole_file))
 
 
 def feed_field_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,4 +121,5 @@ def creative_catalog_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
         "unused": F.col("touches") + F.col("documents") == 0,
         "no_channel": ~F.col("has_channel"),
     }
-    return usage.select("creative_id", first_true(problems).alias("problem"), "touches", "documents").dropna(subset="problem")
+    judged = usage.select("creative_id", first_true(problems).alias("problem"), "touches", "documents")
+    return judged.dropna(subset="problem")

@@ -25,7 +25,8 @@ def decoded_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_file_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both feeds' lines as the replay job sees them after they have been written to text files."""
     folders = write_lines(read_feeds(spark, sf_dir, LINE_TABLES), scratch_folder(spark, "text"))
-    return stack(read_lines(spark, path).select(F.lit(feed).alias("feed"), "line_text") for feed, path in folders.items())
+    lines = stack(read_lines(spark, path).withColumn("feed", F.lit(feed)) for feed, path in folders.items())
+    return lines.select("feed", "line_text")
 
 
 def valid_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def lateness_allowance_sweep(
     """
     used = read_feed_rows(spark, sf_dir).where(F.col("ts") <= F.col("arrived_ms"))
     in_order = Timeline.of(used, ["feed"], ["arrived_ms", "ts", "row_id"]).scan(newest=RunningMax("ts")).rows
-    late = (F.count_if(elapsed("ts", "newest") > minutes * MINUTE_MS).alias(f"late_{minutes}") for minutes in allowances_minutes)
+    disorder = elapsed("ts", "newest")
+    late = (F.count_if(disorder > minutes * MINUTE_MS).alias(f"late_{minutes}") for minutes in allowances_minutes)
     rows = ((minutes, F.col("events"), F.col(f"late_{minutes}")) for minutes in allowances_minutes)
     return (
         in_order.groupBy("feed")
@@ -42,8 +43,14 @@ def feed_silences(spark: SparkSession, sf_dir: str, longer_than_ms: int = WAIT_M
     """
     feed, arrived = F.col("feed"), F.col("arrived_ms")
     other_feed = F.when(feed == AD, GATEWAY).otherwise(AD)
-    roles = fan_out(("feed", "role", "at"), (feed, "arrival", arrived), (other_feed, "other", arrived), (feed, "event", F.col("ts")))
-    moments = read_feed_rows(spark, sf_dir).select(arrived, roles).dropna().withColumn("period", floor_div("at", longer_than_ms))
+    roles = fan_out(
+        ("feed", "role", "at"),
+        (feed, "arrival", arrived),
+        (other_feed, "other", arrived),
+        (feed, "event", F.col("ts")),
+    )
+    moments = read_feed_rows(spark, sf_dir).select(arrived, roles).dropna()
+    moments = moments.withColumn("period", floor_div("at", longer_than_ms))
 
     arrival = F.when(F.col("role") == "arrival", F.col("at"))
     periods = moments.groupBy("feed", "period").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
@@ -61,5 +68,8 @@ def feed_silences(spark: SparkSession, sf_dir: str, longer_than_ms: int = WAIT_M
     return (
         moments.join(silences, ["feed", "period"])
         .groupBy("feed", *bounds)
-        .agg(F.count_if(inside & (F.col("role") == "other")).alias("other_feed_rows"), F.count_if(held_back).alias("held_back"))
+        .agg(
+            F.count_if(inside & (F.col("role") == "other")).alias("other_feed_rows"),
+            F.count_if(held_back).alias("held_back"),
+        )
     )

@@ -51,7 +51,11 @@ def multi_account_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("device_id", "user_id")
         .agg(F.count("*").alias("registrations"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
-    changes = fan_out(("at", "turn", "change"), (F.col("first_ts"), _ENTER, 1), (shifted("first_ts", DAY_MS - 1), _LEAVE, -1))
+    changes = fan_out(
+        ("at", "turn", "change"),
+        (F.col("first_ts"), _ENTER, 1),
+        (shifted("first_ts", DAY_MS - 1), _LEAVE, -1),
+    )
     sweep = Timeline.of(accounts.select("*", changes), ["device_id"], ["at", "turn", "user_id"])
     is_debut = F.col("turn") == _ENTER
     return (

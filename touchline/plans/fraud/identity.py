@@ -19,17 +19,19 @@ def identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user with the cluster of accounts that shared devices connect them to, named after its least user id."""
     registrations = read_registrations(spark, sf_dir)
     # A device's least user stands in for it, which connects the same users with one edge each.
-    links = materialize(device_links(registrations).withColumn("owner", F.min("user_id").over(Window.partitionBy("device_id"))))
+    owner = F.min("user_id").over(Window.partitionBy("device_id"))
+    links = materialize(device_links(registrations).withColumn("owner", owner))
     is_owner = F.col("user_id") == F.col("owner")
     labels = connected_components(links.where(~is_owner).selectExpr("owner AS a", "user_id AS b").distinct())
 
     mentions = stack([registrations.select("user_id"), links.where(is_owner).select("user_id", "owner")])
     users = mentions.groupBy("user_id").agg(F.count("owner").alias("devices"))
-    members = materialize(
-        users.join(labels.toDF("user_id", "component"), "user_id", "left").withColumn("component", F.coalesce("component", "user_id"))
-    )
+    labelled = users.join(labels.toDF("user_id", "component"), "user_id", "left")
+    members = materialize(labelled.withColumn("component", F.coalesce("component", "user_id")))
     clusters = members.groupBy("component").agg(
-        F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_users"), F.sum("devices").alias("cluster_devices")
+        F.min("user_id").alias("cluster_id"),
+        F.count("*").alias("cluster_users"),
+        F.sum("devices").alias("cluster_devices"),
     )
     return lookup_join(members.drop("devices"), clusters, ["component"]).drop("component")
 
@@ -39,13 +41,15 @@ def suspect_link_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``hops`` counts the devices on the way, so 1 means that the user registered on the suspect itself.
     """
-    hourly = pairable_touches(read_table(spark, sf_dir, "ad_touches")).groupBy("device_id", floor_div("ts", HOUR_MS)).count()
+    touches = pairable_touches(read_table(spark, sf_dir, "ad_touches"))
+    hourly = touches.groupBy("device_id", floor_div("ts", HOUR_MS)).count()
     suspects = hourly.where(F.col("count") >= FLOOD_CLICKS).select("device_id")
     sharers = F.count("*").over(Window.partitionBy("device_id"))
     links = materialize(device_links(read_registrations(spark, sf_dir)).withColumn("sharers", sharers))
 
     user_node, device_node = F.col("user_id").cast("string"), F.concat(F.lit(_DEVICE_NODE), "device_id")
-    seeds = links.join(suspects, "device_id", "semi").groupBy(user_node.alias("node")).agg(F.min("device_id").alias("source"))
+    on_suspects = links.join(suspects, "device_id", "semi")
+    seeds = on_suspects.groupBy(user_node.alias("node")).agg(F.min("device_id").alias("source"))
     edges = links.where(F.col("sharers") > 1).select(user_node.alias("a"), device_node.alias("b"))
     users = nearest_sources(edges, seeds).where(~F.col("node").startswith(_DEVICE_NODE))
     return users.select(

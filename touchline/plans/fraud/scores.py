@@ -47,7 +47,11 @@ def device_signals(events: DataFrame) -> DataFrame:
     timing = (
         settle(events, OWN_EXPIRY)
         .groupBy("device_id", floor_div("ts", HOUR_MS))
-        .agg(F.count_if(is_click()).alias("clicks"), F.count_if("closes").alias("attributions"), F.min(lag).alias("lag"))
+        .agg(
+            F.count_if(is_click()).alias("clicks"),
+            F.count_if("closes").alias("attributions"),
+            F.min(lag).alias("lag"),
+        )
         .groupBy("device_id")
         .agg(
             F.sum("clicks").alias("clicks"),
@@ -72,7 +76,8 @@ def _magnitude(column: str) -> Column:
 
 def learn_normal(devices: DataFrame) -> dict[str, dict[str, float]]:
     """The ``centre`` and ``spread`` of each observed signal's logarithm. A spread is negative if low is suspicious."""
-    quantiles = devices.agg(*(F.percentile_approx(_magnitude(signal.column), [0.5, signal.normal_edge]) for signal in SIGNALS))
+    wanted = (F.percentile_approx(_magnitude(signal.column), [0.5, signal.normal_edge]) for signal in SIGNALS)
+    quantiles = devices.agg(*wanted)
     normal = {}
     for signal, observed in zip(SIGNALS, quantiles.first()):
         if observed:

@@ -59,7 +59,8 @@ def roll_over(index_docs: DataFrame, folder: Folder) -> DataFrame:
 
     def matches_source(written: DataFrame) -> None:
         balance = stack([routed.withColumn("surplus", F.lit(-1)), written.withColumn("surplus", F.lit(1))])
-        wrong = balance.groupBy("tier", "index_name").agg(F.sum("surplus").alias("surplus")).where("surplus != 0").first()
+        per_index = balance.groupBy("tier", "index_name").agg(F.sum("surplus").alias("surplus"))
+        wrong = per_index.where("surplus != 0").first()
         if wrong:
             raise RuntimeError(f"{wrong.index_name} was written with {wrong.surplus:+d} documents")
 
@@ -85,10 +86,10 @@ def index_monthly_rollover(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each user and registration time, whether the index agrees with the pairs recomputed from the feeds."""
-    recomputed = attribute(read_events(spark, sf_dir), OWN_EXPIRY).select(*DOCUMENT_FIELDS, F.lit(False).alias("stored"))
-    stored = read_table(spark, sf_dir, "index_docs").select(*DOCUMENT_FIELDS, F.lit(True).alias("stored"))
+    recomputed = attribute(read_events(spark, sf_dir), OWN_EXPIRY).withColumn("stored", F.lit(False))
+    stored = read_table(spark, sf_dir, "index_docs").dropna(subset=["user_id", "ts"]).withColumn("stored", F.lit(True))
     per_registration = (
-        recomputed.unionByName(stored.dropna(subset=["user_id", "ts"]))
+        stack([recomputed, stored])
         .groupBy(*DOCUMENT_FIELDS)
         .agg(F.count_if(~F.col("stored")).alias("pairs"), F.count_if("stored").alias("documents"))
         .groupBy("user_id", "ts")

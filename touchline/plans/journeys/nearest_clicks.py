@@ -10,7 +10,14 @@ from touchline.operators.sides import interleave
 from touchline.operators.skew import lookup_join
 from touchline.operators.timeline import Latest, Next, Previous, RunningSum, Timeline
 from touchline.rules import LOOKBACK_MS, WAIT_MS
-from touchline.sources.events import device_links, is_click, is_registration, read_clicks, read_events, read_registrations
+from touchline.sources.events import (
+    device_links,
+    is_click,
+    is_registration,
+    read_clicks,
+    read_events,
+    read_registrations,
+)
 from touchline.storage.scratch import materialize
 
 
@@ -42,7 +49,8 @@ def cross_device_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     Clicks are handed to the few users of their device, since one user may have any number of devices.
     """
     uncredited = with_last_click(read_events(spark, sf_dir)).where(F.col("touch_id").isNull())
-    users_clicks = lookup_join(read_clicks(spark, sf_dir), device_links(read_registrations(spark, sf_dir)), ["device_id"])
+    links = device_links(read_registrations(spark, sf_dir))
+    users_clicks = lookup_join(read_clicks(spark, sf_dir), links, ["device_id"])
     events = interleave(users_clicks.drop("arrived_ms"), uncredited.selectExpr("signup_id AS row_id", "user_id", "ts"))
     recovered = with_last_click(materialize(events), "user_id").where(F.col("touch_id").isNotNull())
     return recovered.select(*CREDIT_COLUMNS, "click_device_id")
@@ -74,6 +82,7 @@ def contested_registrations(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     readings = read_registrations(spark, sf_dir).selectExpr("device_id", "row_id", "user_id", "ts AS at", "1 AS turn")
     sweep = stack([clicks.select("device_id", "row_id", changes), readings]).fillna(0, list(counters))
-    counted = Timeline.of(sweep, ["device_id"], ["at", "turn", "row_id"]).scan(**{name: RunningSum(name) for name in counters})
+    running = {name: RunningSum(name) for name in counters}
+    counted = Timeline.of(sweep, ["device_id"], ["at", "turn", "row_id"]).scan(**running)
     contested = counted.rows.where(F.col("user_id").isNotNull() & (F.col("creatives") > 1))
     return contested.select(F.col("row_id").alias("signup_id"), "user_id", "device_id", *counters)

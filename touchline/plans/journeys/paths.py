@@ -66,10 +66,14 @@ def channel_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     clicks = journey_clicks(events).scan(stay_before=Previous(stay)).sliced
     entered = F.when(~stay.eqNullSafe(F.col("stay_before")), F.col("channel"))
     pieces = clicks.groupBy("goal", SLICE).agg(
-        _joined_in_order(entered, "ts", "row_id").alias("piece"), F.count("*").alias("clicks"), F.min("ts").alias("began")
+        _joined_in_order(entered, "ts", "row_id").alias("piece"),
+        F.count("*").alias("clicks"),
+        F.min("ts").alias("began"),
     )
     journeys = pieces.groupBy("goal").agg(
-        _joined_in_order(F.col("piece"), SLICE).alias("channel_path"), F.sum("clicks").alias("clicks"), F.min("began").alias("began")
+        _joined_in_order(F.col("piece"), SLICE).alias("channel_path"),
+        F.sum("clicks").alias("clicks"),
+        F.min("began").alias("began"),
     )
     return journeys.groupBy("channel_path").agg(
         F.count("*").alias("journeys"),
@@ -80,7 +84,7 @@ def channel_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def creative_removal_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The chance that a walk over the observed click paths ends in a registration, and that chance without each creative.
+    """The chance that a walk over the observed click paths ends in a registration, with and without each creative.
 
     A device's path runs over its clicks up to its first registration, or over all of them if it is lost.
     """
@@ -94,4 +98,5 @@ def creative_removal_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
         (creative, F.coalesce("after", F.lit(_LOST))),
     )
     observed = scanned.where(~F.col("registered")).select(steps).dropna()
-    return chances_without_each_state(observed, _START, _REGISTERED).toDF("creative_id", "base_chance", "chance_without")
+    chances = chances_without_each_state(observed, _START, _REGISTERED)
+    return chances.toDF("creative_id", "base_chance", "chance_without")

@@ -15,7 +15,9 @@ from touchline.streaming.playback import Playback
 
 BURST_PERIOD, BURST_SLIDE = "20 minutes", "5 minutes"
 
-_BURST_SCHEMA = "device_id string, period_start timestamp, clicks bigint, creatives bigint, first_ts bigint, last_ts bigint"
+_BURST_SCHEMA = (
+    "device_id string, period_start timestamp, clicks bigint, creatives bigint, first_ts bigint, last_ts bigint"
+)
 _LAST_CLICK_SCHEMA = (
     "device_id string, touch_id bigint, creative_id string, country string, ts bigint, first_ts bigint, clicks bigint"
 )
@@ -45,7 +47,8 @@ def start_burst_alerts(touches: DataFrame, job: StreamJob) -> StreamingQuery:
     """Start alerting on floods of touches. An alert is raised during its period and updated as the flood goes on."""
     timely = pairable_touches(touches).where(untimely_reason().isNull())
     # One timely clock may run ahead by the tolerance while another runs as far behind.
-    timed = timely.withColumn("at", F.timestamp_millis("ts")).withWatermark("at", f"{2 * CLOCK_TOLERANCE_MS} milliseconds")
+    disorder = f"{2 * CLOCK_TOLERANCE_MS} milliseconds"
+    timed = timely.withColumn("at", F.timestamp_millis("ts")).withWatermark("at", disorder)
     periods = timed.groupBy("device_id", F.window("at", BURST_PERIOD, BURST_SLIDE)).agg(
         F.count("*").alias("clicks"),
         F.size(F.collect_set("creative_id")).cast("long").alias("creatives"),

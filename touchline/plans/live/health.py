@@ -9,7 +9,7 @@ from touchline.functions.frames import first_true, stack
 from touchline.functions.json import as_integer, with_object
 from touchline.rules import CLOCK_TOLERANCE_MS
 from touchline.sources.messages import FORMATS
-from touchline.sources.topics import Topics, payload_text
+from touchline.sources.topics import POSITION, Topics, payload_text
 from touchline.storage.tables import KeyedTable, newest_wins
 from touchline.streaming.job import StreamJob, once_per_batch
 from touchline.streaming.playback import Playback
@@ -20,7 +20,8 @@ CLASSES = ("tombstones", "malformed", "untimed", "late", "ahead", "timely")
 def hourly_health(job: StreamJob) -> KeyedTable:
     """The counts of :func:`start_feed_health`, one row for each topic and hour of arrival."""
     counts = ", ".join(f"{name} bigint" for name in ("records", *CLASSES))
-    return KeyedTable(job.folder / "health", f"topic string, hour_start timestamp, {counts}", newest_wins("topic", "hour_start"))
+    schema = f"topic string, hour_start timestamp, {counts}"
+    return KeyedTable(job.folder / "health", schema, newest_wins("topic", "hour_start"))
 
 
 def _classified(records: DataFrame, time_field: str) -> DataFrame:
@@ -28,14 +29,13 @@ def _classified(records: DataFrame, time_field: str) -> DataFrame:
     unreadable = first_true({"tombstones": F.col("payload").isNull(), "malformed": message.isNull()})
     by_time = timeliness(as_integer(message[time_field]), exact_millis("appended_at"), CLOCK_TOLERANCE_MS)
     parsed = with_object(records, "message", payload_text(), [time_field])
-    return parsed.select("topic", "appended_at", F.coalesce(unreadable, by_time).alias("class"))
+    return parsed.select(*POSITION, F.coalesce(unreadable, by_time).alias("class"))
 
 
 def start_feed_health(topics: Topics, job: StreamJob) -> StreamingQuery:
     """Start counting each topic's records by hour and class."""
-    records = stack(
-        _classified(topics.once(fetched), FORMATS[feed].time_field) for feed, fetched in topics.fetched(job.spark).items()
-    )
+    fetched = topics.fetched(job.spark)
+    records = topics.once(stack(_classified(fetched[feed], messages.time_field) for feed, messages in FORMATS.items()))
     hours = records.groupBy("topic", F.window("appended_at", "1 hour")).agg(
         F.count("*").alias("records"), *(F.count_if(F.col("class") == name).alias(name) for name in CLASSES)
     )

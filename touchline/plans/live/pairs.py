@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.credit import BY_ARRIVAL, CREDIT_COLUMNS, CREDIT_SCHEMA, OWN_EXPIRY, SHARED_TIMERS, credits, with_follow_up
+from touchline.credit import (
+    BY_ARRIVAL,
+    CREDIT_COLUMNS,
+    CREDIT_SCHEMA,
+    OWN_EXPIRY,
+    SHARED_TIMERS,
+    credits,
+    with_follow_up,
+)
 from touchline.functions.clock import HOUR_MS, shifted, utc_hour
 from touchline.operators.pairing import Pairing, followed_in_time, pairs
 from touchline.rules import WAIT_MS
@@ -19,13 +27,19 @@ from touchline.streaming.job import StreamJob
 from touchline.streaming.playback import Playback
 
 EXPIRED_SCHEMA = "kind string, row_id bigint, device_id string, creative_id string, user_id bigint, expired_ms bigint"
-HOURLY_SCHEMA = "hour_start timestamp, creative_id string, country string, attributions bigint, users bigint, mean_lag_ms double"
-TRIGGER_SCHEMA = "user_id bigint, signup_id bigint, triggered_ms bigint, creative_id string, country string, channel string"
+HOURLY_SCHEMA = (
+    "hour_start timestamp, creative_id string, country string, attributions bigint, users bigint, mean_lag_ms double"
+)
+TRIGGER_SCHEMA = (
+    "user_id bigint, signup_id bigint, triggered_ms bigint, creative_id string, country string, channel string"
+)
 
 _HOURLY_KEY = ("hour_start", "creative_id", "country")
 
 
-def start_arrival_pairs(events: DataFrame, output: Folder, job: StreamJob, layout: StateLayout = StateLayout()) -> StreamingQuery:
+def start_arrival_pairs(
+    events: DataFrame, output: Folder, job: StreamJob, layout: StateLayout = StateLayout()
+) -> StreamingQuery:
     """Start appending to ``output`` the pairs in arrival order, each as soon as its second event has come."""
     paired = credits(pair_on_arrival(events, BY_ARRIVAL, job, layout)).select(*CREDIT_COLUMNS)
     return job.start(paired.writeStream.format("parquet").option("path", output.path))
@@ -85,7 +99,7 @@ def hourly_attributions(events: DataFrame, job: StreamJob) -> tuple[EventTimeStr
 def start_follow_up_triggers(
     events: DataFrame, creatives: DataFrame, outbox: Folder, job: StreamJob, layout: StateLayout = StateLayout()
 ) -> StreamingQuery:
-    """Start appending to ``outbox``, by country, one trigger for each user when they are first paired with a chosen ad."""
+    """Start appending to ``outbox``, by country, a trigger for each user's first pair with a chosen ad."""
     completed = F.greatest("left_arrived_ms", "right_arrived_ms").alias("triggered_ms")
     chosen = with_follow_up(credits(pair_on_arrival(events, BY_ARRIVAL, job, layout), completed), creatives)
     triggers = first_per_key(chosen.select(as_struct(TRIGGER_SCHEMA).names), "user_id", ["triggered_ms", "signup_id"])

@@ -32,7 +32,8 @@ def device_sessions(events: DataFrame, job: StreamJob, gap_ms: int = WAIT_MS) ->
 
     def close_sessions(step: Step) -> None:
         is_over = step.passed(shifted("end_ms", gap_ms))
-        with cached(_summed(_session_parts(step, gap_ms), "user_id")) as per_user, cached(_summed(per_user)) as sessions:
+        parts = _session_parts(step, gap_ms)
+        with cached(_summed(parts, "user_id")) as per_user, cached(_summed(per_user)) as sessions:
             closing, still_open = sessions.where(is_over), sessions.where(~is_over)
             users = per_user.select(*_SESSION, "user_id").dropna()
 

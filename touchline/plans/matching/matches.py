@@ -71,5 +71,7 @@ def waiting_backlog_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
             sum_if(is_registration(), "change").alias("waiting_registrations"),
         )
     )
+    # One row per calendar day is left, so this window needs no partitioning.
     days_so_far = Window.orderBy("arrival_day")
-    return daily.withColumns({name: F.sum(name).over(days_so_far) for name in ("waiting_clicks", "waiting_registrations")})
+    backlogs = ("waiting_clicks", "waiting_registrations")
+    return daily.withColumns({name: F.sum(name).over(days_so_far) for name in backlogs})

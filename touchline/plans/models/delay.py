@@ -28,9 +28,11 @@ def _of_channel(estimates: dict[str, dict]) -> Column:
 
 
 def fit_delayed_conversions(devices: DataFrame) -> DataFrame:
-    """Estimate from rows of ``channel``, ``age`` and ``delay``, in hours, the delay being null until a device converts."""
+    """Estimate from rows of ``channel``, ``age`` and ``delay``, in hours. The delay is null until a device converts."""
     channels = materialize(
-        devices.groupBy("channel").agg(F.count("*").alias("devices"), F.count("delay").alias("converted"), F.sum("delay").alias("hours"))
+        devices.groupBy("channel").agg(
+            F.count("*").alias("devices"), F.count("delay").alias("converted"), F.sum("delay").alias("hours")
+        )
     )
     observed = {row.channel: row for row in channels.where(F.col("converted") > 0).take(MAX_CHANNELS + 1)}
     if len(observed) > MAX_CHANNELS:
@@ -47,7 +49,8 @@ def fit_delayed_conversions(devices: DataFrame) -> DataFrame:
                     "delay": max(SHORTEST_DELAY_HOURS, (seen.hours + hours) / seen.converted),
                 }
     final = _of_channel(estimates)
-    return channels.drop("hours").withColumns({"eventual_rate": F.zeroifnull(final["rate"]), "mean_delay_hours": final["delay"]})
+    fitted = {"eventual_rate": F.zeroifnull(final["rate"]), "mean_delay_hours": final["delay"]}
+    return channels.drop("hours").withColumns(fitted)
 
 
 def _expected_conversions(undecided: DataFrame, estimates: dict[str, dict]) -> dict[str, tuple[float, float]]:
@@ -66,5 +69,6 @@ def conversion_delay_correction(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = read_events(spark, sf_dir).where(elapsed("ts", "arrived_ms").between(0, WEEK_MS))
     now = F.lit(events.agg(F.max("ts")).first()[0]).cast("long")
     clicks = with_catalogue(first_clicks(events), read_table(spark, sf_dir, "creatives"), "channel")
-    devices = clicks.select("channel", (elapsed("ts", now) / HOUR_MS).alias("age"), (F.col("delay_ms") / HOUR_MS).alias("delay"))
+    age, delay = elapsed("ts", now) / HOUR_MS, F.col("delay_ms") / HOUR_MS
+    devices = clicks.select("channel", age.alias("age"), delay.alias("delay"))
     return fit_delayed_conversions(materialize(devices))

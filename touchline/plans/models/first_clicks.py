@@ -12,7 +12,7 @@ from touchline.sources.events import is_click, is_registration
 
 
 def first_clicks(events: DataFrame) -> DataFrame:
-    """Each device's first click, with ``delay_ms`` to its next registration and whether that ``converted`` it in time."""
+    """Each device's first click, the ``delay_ms`` to its next registration, and whether it ``converted`` in time."""
     line = Timeline.of(events, ["device_id"], NO_EXPIRY.order).scan(
         click_no=RunningSum(is_click().cast("int")), registered_at=Upcoming(F.when(is_registration(), F.col("ts")))
     )

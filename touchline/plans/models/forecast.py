@@ -1,8 +1,8 @@
 """A week of hourly clicks for each country and channel, forecast from the weeks before.
 
-A series' own mean for an hour of the week rests on a handful of counts. Its country's daily and weekly rhythm, scaled to
-the series' size, is far steadier but misses whatever is particular to the series. The forecast blends the two, trusting
-the own mean as far as it departs from the rhythm by more than its week-to-week noise explains.
+A series' own mean for an hour of the week rests on a handful of counts. Its country's daily and weekly rhythm, scaled
+to the series' size, is far steadier but misses whatever is particular to the series. The forecast blends the two,
+trusting the own mean as far as it departs from the rhythm by more than its week-to-week noise explains.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +27,8 @@ def forecast_week(history: DataFrame, weeks: int) -> DataFrame:
     seen = history.groupBy(*_SERIES, "hour").agg(
         (F.sum("count") / weeks).alias("own_mean"), (F.sum(F.col("count") ** 2) / weeks).alias("mean_square")
     )
-    every_hour = history.select(_SERIES).distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
+    hours_of_week = F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1)))
+    every_hour = history.select(_SERIES).distinct().withColumn("hour", hours_of_week)
     hours = every_hour.join(seen, [*_SERIES, "hour"], "left").fillna(0.0)
 
     def mean_by(*group):
@@ -44,7 +45,7 @@ def forecast_week(history: DataFrame, weeks: int) -> DataFrame:
 
 
 def forecast_backtest(clicks: DataFrame, week_start_ms: int, folder: Folder, weeks: int = TRAINING_WEEKS) -> DataFrame:
-    """Forecast the week from ``week_start_ms`` for clicks with a ``channel``, and report the error in ``error.json``."""
+    """Forecast the week from ``week_start_ms`` for clicks with a ``channel``, reporting the error in ``error.json``."""
     if weeks < 2:
         raise ValueError("the noise cannot be estimated from fewer than two weeks")
     since_start = F.col("ts") - week_start_ms
@@ -55,7 +56,8 @@ def forecast_backtest(clicks: DataFrame, week_start_ms: int, folder: Folder, wee
         .count()
     )
     actual = counts.where("week = 0").select(*_SERIES, "hour", F.col("count").alias("actual"))
-    compared = materialize(forecast_week(counts.where("week < 0"), weeks).join(actual, [*_SERIES, "hour"], "left").fillna(0))
+    forecast = forecast_week(counts.where("week < 0"), weeks)
+    compared = materialize(forecast.join(actual, [*_SERIES, "hour"], "left").fillna(0, ["actual"]))
     errors = compared.selectExpr(
         "count(*) AS hours",
         "avg(abs(forecast - actual)) AS mean_absolute_error",

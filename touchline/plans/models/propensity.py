@@ -45,11 +45,13 @@ def fit_propensity(examples: DataFrame, folder: Folder) -> None:
     Equal examples are counted first, so the iterations run over the combinations of traits and not over all clicks.
     Half an example of each outcome is added, which keeps the odds finite when only one of them has been seen.
     """
-    prior = fan_out(("traits", "converted", "count"), *((F.array(F.lit("prior")), outcome, 0.5) for outcome in (False, True)))
-    counted = examples.groupBy("traits", "converted").count().unionByName(examples.sparkSession.range(1).select(prior))
+    halves = ((F.array(F.lit("prior")), outcome, 0.5) for outcome in (False, True))
+    prior = examples.sparkSession.range(1).select(fan_out(("traits", "converted", "count"), *halves))
+    counted = examples.groupBy("traits", "converted").count().unionByName(prior)
     cells = materialize(counted.withColumn("label", F.col("converted").cast("double")))
     total = cells.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", standardization=False, regParam=1 / (_EFFECT_SPREAD**2 * total), tol=1e-5)
+    penalty = 1 / (_EFFECT_SPREAD**2 * total)
+    regression = LogisticRegression(weightCol="count", standardization=False, regParam=penalty, tol=1e-5)
     model = Pipeline(stages=[CountVectorizer(inputCol="traits", outputCol="features"), regression]).fit(cells)
     model.save((folder / "model").path)
 

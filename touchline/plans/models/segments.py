@@ -29,7 +29,8 @@ def segment_devices(events: DataFrame, folder: Folder, segments: int = SEGMENTS)
         )
     )
     point = F.array(*map(F.log1p, BEHAVIOUR))
-    with cached(devices.groupBy(*BEHAVIOUR).count().select(point.alias("point"), F.col("count").alias("weight"))) as points:
+    behaviours = devices.groupBy(*BEHAVIOUR).agg(F.count("*").alias("weight"))
+    with cached(behaviours.select(point.alias("point"), "weight")) as points:
         centres = sorted(fit_centres(points, segments), key=sum)
     folder.write_json("centres.json", {"axes": [f"log1p({name})" for name in BEHAVIOUR], "centres": centres})
     return devices.withColumn("segment", nearest_centre(point, centres))

@@ -22,8 +22,6 @@ LOWEST, HIGHEST = 0.01, 10_000.0
 # With more distinct pairs of counts than this, the likelihood is summed by Spark instead of from a local copy.
 MAX_LOCAL_COUNTS = 10_000
 
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
-
 Objective = Callable[[np.ndarray], np.ndarray]
 
 
@@ -66,6 +64,10 @@ def _maximise(objective: Objective, low: np.ndarray, high: np.ndarray, passes: i
     return peak, heights.max(axis=0)
 
 
+def _lgamma(values: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.lgamma, otypes=[float])(values)
+
+
 def _log_likelihood(histogram: pd.DataFrame, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
     """The beta-binomial log-likelihood of each candidate, up to a constant."""
 

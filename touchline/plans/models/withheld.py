@@ -17,7 +17,7 @@ from touchline.sources.events import device_events, in_countries, is_timed, name
 from touchline.sources.tables import read_table
 from touchline.storage.scratch import materialize
 
-# A creative's rate is drawn towards its channel's, and that towards the overall rate, with the weight of so many clicks.
+# A creative's rate is drawn towards its channel's, and that towards the overall rate, as if by so many clicks.
 PRIOR_CLICKS = 50
 
 _MINUTES_PER_DAY = DAY_MS // MINUTE_MS
@@ -34,16 +34,17 @@ def _minute(ts: str = "ts") -> Column:
 def _creative_rates(clicks: DataFrame, paired: DataFrame, creatives: DataFrame) -> DataFrame:
     """Each creative's clicks and observed attributions, and its smoothed ``attribution_rate`` per identified click."""
     anonymous = F.col("anonymous")
-    mentions = stack([clicks.select("creative_id", _is_anonymous().alias("anonymous")), paired.select("creative_id", "count")])
+    mentions = stack([clicks.withColumn("anonymous", _is_anonymous()), paired])
     counted = mentions.groupBy("creative_id").agg(
         F.count_if(~anonymous).alias("identified_clicks"),
         sum_if(anonymous.isNull(), "count").alias("observed_attributions"),
         F.count_if(anonymous).alias("anonymous_clicks"),
     )
     totals = materialize(with_catalogue(counted, creatives, "channel"))
-    overall = totals.agg(F.zeroifnull(F.try_divide(F.sum("observed_attributions"), F.sum("identified_clicks")))).first()[0]
-    channel_rate = (F.sum("observed_attributions") + PRIOR_CLICKS * overall) / (F.sum("identified_clicks") + PRIOR_CLICKS)
-    rate = (F.col("observed_attributions") + PRIOR_CLICKS * F.col("prior")) / (F.col("identified_clicks") + PRIOR_CLICKS)
+    attributions, clicks_seen = F.col("observed_attributions"), F.col("identified_clicks")
+    overall = totals.agg(F.zeroifnull(F.try_divide(F.sum(attributions), F.sum(clicks_seen)))).first()[0]
+    channel_rate = (F.sum(attributions) + PRIOR_CLICKS * overall) / (F.sum(clicks_seen) + PRIOR_CLICKS)
+    rate = (attributions + PRIOR_CLICKS * F.col("prior")) / (clicks_seen + PRIOR_CLICKS)
     with_prior = totals.join(totals.groupBy("channel").agg(channel_rate.alias("prior")), "channel")
     return with_prior.select(*totals.columns, rate.alias("attribution_rate"))
 
@@ -83,7 +84,8 @@ def modelled_credit(touches: DataFrame, signups: DataFrame, creatives: DataFrame
         .groupBy(F.expr("minute - lag AS clicked"))
         .agg(F.expr("sum(per_expected * chance) AS payout"))
     )
-    modelled = claims.join(payouts, "clicked").groupBy("creative_id").agg(F.expr("sum(expected * payout) AS modelled_attributions"))
+    earned = F.expr("sum(expected * payout) AS modelled_attributions")
+    modelled = claims.join(payouts, "clicked").groupBy("creative_id").agg(earned)
     return rates.join(modelled, "creative_id", "left").fillna(0.0, ["modelled_attributions"])
 
 

@@ -34,9 +34,12 @@ def top_creatives_weekly(spark: SparkSession, sf_dir: str, places: int = 10) ->
         .groupBy("country", utc_week("ts").alias("week_start"), "creative_id")
         .agg(F.count_distinct("user_id").alias("users"))
     )
-    ranking = Timeline.of(weekly.withColumn("behind", -F.col("users")), ["country", "week_start"], ["behind", "creative_id"])
+    most_users_first = weekly.withColumn("behind", -F.col("users"))
+    ranking = Timeline.of(most_users_first, ["country", "week_start"], ["behind", "creative_id"])
     ranked = ranking.scan(place=RunningSum(F.lit(1))).rows.withColumn("place", F.col("place").cast("int"))
-    week_before = ranked.selectExpr("country", "date_add(week_start, 7) AS week_start", "creative_id", "place AS previous_place")
+    week_before = ranked.selectExpr(
+        "country", "date_add(week_start, 7) AS week_start", "creative_id", "place AS previous_place"
+    )
     return (
         ranked.where(F.col("place") <= places)
         .join(week_before, ["country", "week_start", "creative_id"], "left")

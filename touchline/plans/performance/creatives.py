@@ -75,7 +75,8 @@ def creative_click_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
         return (F.col(larger) >= TREND_MIN_CLICKS) & (F.col(larger) >= TREND_FACTOR * F.col(smaller))
 
     flag = first_true({"spike": stands_out("clicks", "baseline"), "drop": stands_out("baseline", "clicks")}, "normal")
-    return calendar.join(daily, key, "left").fillna(0, ["clicks"]).withColumn("baseline", baseline).withColumn("flag", flag)
+    every_day = calendar.join(daily, key, "left").fillna(0, ["clicks"])
+    return every_day.withColumn("baseline", baseline).withColumn("flag", flag)
 
 
 def creative_audience_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

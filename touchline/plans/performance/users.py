@@ -31,7 +31,7 @@ def paid_organic_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count("*").alias("registrations"), F.min(F.struct("ts", "row_id")).alias("earliest"))
     )
     is_first = F.row_number().over(Window.partitionBy("user_id").orderBy("earliest")) == 1
-    split = user_days.withColumn("new", is_first.cast("long")).withColumn("returning", F.col("registrations") - F.col("new"))
+    split = user_days.withColumn("new", is_first.cast("long")).withColumn("returning", F.expr("registrations - new"))
     return split.groupBy("signup_day").agg(
         sum_if(paid, "new").alias("paid_new"),
         sum_if(paid, "returning").alias("paid_returning"),
@@ -51,7 +51,9 @@ def cohort_return_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     weeks = Window.partitionBy("user_id").orderBy("week")
     members = user_weeks.select(
-        "week", F.first("week").over(weeks).alias("cohort_week"), F.first("creative_id").over(weeks).alias("creative_id")
+        "week",
+        F.first("week").over(weeks).alias("cohort_week"),
+        F.first("creative_id").over(weeks).alias("creative_id"),
     )
     channel = F.when(F.col("creative_id").isNull(), "organic").otherwise(F.col("channel"))
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
@@ -61,17 +63,21 @@ def cohort_return_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_week", "channel")))
     )
-    return active.selectExpr(
-        "cohort_week", "channel", "week_no", "cohort_users", "active_users", "active_users / cohort_users AS return_rate"
-    )
+    return_rate = (F.col("active_users") / F.col("cohort_users")).alias("return_rate")
+    return active.select("cohort_week", "channel", "week_no", "cohort_users", "active_users", return_rate)
 
 
 def sms_verification_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each day's sent codes the same user and device verify within the wait, and how soon."""
     messages = GatewayMessages((SEND_CODE_PATH, CHECK_CODE_PATH)).judge(read_table(spark, sf_dir, "gateway_lines"))
     path, is_check = F.col("request_path"), F.col("is_check")
-    roles = fan_out(("is_check", "applies"), (False, path.contains(SEND_CODE_PATH)), (True, path.contains(CHECK_CODE_PATH)))
-    steps = materialize(messages.where(is_kept()).select("user_id", "device_id", "ts", roles).where("applies").distinct())
+    roles = fan_out(
+        ("is_check", "applies"),
+        (False, path.contains(SEND_CODE_PATH)),
+        (True, path.contains(CHECK_CODE_PATH)),
+    )
+    calls = messages.where(is_kept()).select("user_id", "device_id", "ts", roles)
+    steps = materialize(calls.where("applies").distinct())
 
     line = Timeline.of(steps, ["user_id", "device_id"], ["ts", "is_check"])
     sends = line.scan(checked=Upcoming(F.when(is_check, F.col("ts")))).rows.where(~is_check)
@@ -96,6 +102,10 @@ def click_frequency_response(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (
         devices.where(F.col("frequency") > 0)
         .groupBy(band.alias("frequency_band"))
-        .agg(F.count("*").alias("devices"), F.sum("frequency").alias("clicks"), F.count_if("registered").alias("converted"))
+        .agg(
+            F.count("*").alias("devices"),
+            F.sum("frequency").alias("clicks"),
+            F.count_if("registered").alias("converted"),
+        )
         .withColumn("conversion_rate", F.col("converted") / F.col("devices"))
     )

@@ -102,10 +102,10 @@ def bulk_actions(documents: DataFrame, index: str) -> DataFrame:
 
 def deliver(documents: DataFrame, target: IndexTarget, transport: Transport | None = None) -> None:
     """Send ``documents`` to the index and return when it has accepted them all."""
-    line_break = F.lit("\n")
-    items = bulk_actions(documents, target.index).select(F.concat("action", line_break, "document", line_break).cast("binary"))
+    item = F.concat("action", F.lit("\n"), "document", F.lit("\n")).cast("binary")
+    items = bulk_actions(documents, target.index).select(item.alias("item"))
     send = partial(_send_partition, target=target, transport=transport or target.transport())
-    items.toDF("item").mapInArrow(send, "nothing int").write.format("noop").mode("append").save()
+    items.mapInArrow(send, "nothing int").write.format("noop").mode("append").save()
 
 
 def index_writer(documents: DataFrame, target: IndexTarget, transport: Transport | None = None) -> DataStreamWriter:
@@ -113,7 +113,9 @@ def index_writer(documents: DataFrame, target: IndexTarget, transport: Transport
     return documents.writeStream.foreachBatch(lambda batch, _: deliver(batch, target, transport))
 
 
-def _send_partition(batches: Iterable[pa.RecordBatch], target: IndexTarget, transport: Transport) -> Iterator[pa.RecordBatch]:
+def _send_partition(
+    batches: Iterable[pa.RecordBatch], target: IndexTarget, transport: Transport
+) -> Iterator[pa.RecordBatch]:
     items = (item for batch in batches for item in batch["item"].to_numpy(zero_copy_only=False))
     for request in split_requests(items, target):
         send_request(request, target, transport)
@@ -146,7 +148,7 @@ def send_request(items: list[bytes], target: IndexTarget, transport: Transport)
                 raise DeliveryError(f"index {target.index} rejected a document with status {status}: {error}")
         items = [item for item, _, _ in failures]
     _, status, error = failures[0]
-    raise DeliveryError(f"{len(items)} documents undelivered after {target.attempts} attempts, status {status}: {error}")
+    raise DeliveryError(f"{len(items)} documents undelivered after {target.attempts} attempts ({status}): {error}")
 
 
 def _failures(items: list[bytes], reply: Reply) -> list[tuple[bytes, int, object]]:
@@ -158,15 +160,17 @@ def _failures(items: list[bytes], reply: Reply) -> list[tuple[bytes, int, object
     results = [entry["index"] for entry in reply.body.get("items", [])]
     if len(results) != len(items):
         raise DeliveryError(f"the reply accounts for {len(results)} of {len(items)} documents")
-    return [(item, result["status"], result.get("error")) for item, result in zip(items, results) if result["status"] >= 300]
+    outcomes = ((item, result["status"], result.get("error")) for item, result in zip(items, results))
+    return [(item, status, error) for item, status, error in outcomes if status >= 300]
 
 
 def read_index(spark: SparkSession, target: IndexTarget) -> DataFrame:
-    """What an index kept in a folder holds: ``doc_id``, ``index_name`` and the ``document`` last delivered under the id."""
+    """What an index kept in a folder holds: each ``doc_id`` with the ``document`` last delivered under it."""
     if not Folder(spark, target.folder).exists():
         return no_rows(spark, "doc_id string, index_name string, document string")
     bodies = spark.read.text(target.folder, wholetext=True)
-    items = bodies.select("_metadata.file_name", F.posexplode(F.regexp_extract_all("value", F.lit("[^\n]++\n[^\n]++"), 0)))
+    line_pairs = F.regexp_extract_all("value", F.lit("[^\n]++\n[^\n]++"), 0)
+    items = bodies.select("_metadata.file_name", F.posexplode(line_pairs))
     action = F.from_json(F.substring_index("col", "\n", 1), "index struct<_id:string>")
     delivered = items.select(
         F.coalesce(action["index"]["_id"], F.concat_ws("#", "file_name", "pos")).alias("doc_id"),

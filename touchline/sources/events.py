@@ -78,11 +78,12 @@ def device_events(touches: DataFrame, signups: DataFrame) -> DataFrame:
 def device_links(registered: DataFrame, max_users: int = MAX_USERS_PER_DEVICE) -> DataFrame:
     """The distinct ``device_id`` and ``user_id`` of registrations, without placeholder ids that have too many users.
 
-    One user more than allowed is enough to tell a placeholder. Spark applies that rank limit before the shuffle as well,
-    so a placeholder's many users never meet in one task.
+    One user more than allowed is enough to tell a placeholder. Spark applies that rank limit before the shuffle as
+    well, so a placeholder's many users never meet in one task.
     """
     device = Window.partitionBy("device_id")
-    ranked = registered.select("device_id", "user_id").distinct().withColumn("rank", F.row_number().over(device.orderBy("user_id")))
+    accounts = registered.select("device_id", "user_id").distinct()
+    ranked = accounts.withColumn("rank", F.row_number().over(device.orderBy("user_id")))
     counted = ranked.where(F.col("rank") <= max_users + 1).withColumn("users", F.count("*").over(device))
     return counted.where(F.col("users") <= max_users).select("device_id", "user_id")
 

@@ -15,6 +15,9 @@ from touchline.sources.tables import SCHEMAS, TOPIC_TABLES, read_table
 # For each topic, the first offset to read in each partition.
 Offsets = Mapping[str, Mapping[int, int]]
 
+# Where and when the broker stored a record.
+POSITION = ("topic", "partition_no", "offset_no", "appended_at")
+
 _KAFKA_EARLIEST = -2
 
 
@@ -51,10 +54,13 @@ class Topics(ABC):
     Attributes:
         names: The topic of each feed.
         start: Where to begin. A partition that is not listed is read from its beginning.
+        max_lag: How far a record may arrive behind the newest of its topic. Spark forgets positions and hourly counts
+            that are older, and a job that keeps such state discards records that are.
     """
 
     names: Mapping[str, str] = field(default_factory=TOPIC_TABLES.copy)
     start: Offsets = field(default_factory=dict)
+    max_lag: str = "7 days"
 
     @abstractmethod
     def _open(self, spark: SparkSession, feed: str) -> DataFrame:
@@ -68,16 +74,19 @@ class Topics(ABC):
             if self.start.get(topic):
                 first = constant(dict(self.start[topic]), "map<string,bigint>")[F.col("partition_no").cast("string")]
                 records = records.where(first.isNull() | (F.col("offset_no") >= first))
-            streams[feed] = records
+            streams[feed] = records.withWatermark("appended_at", self.max_lag)
         return streams
 
+    def lines(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """Each feed's fetched messages as text."""
+        return {feed: as_lines(records) for feed, records in self.fetched(spark).items()}
+
     @abstractmethod
-    def once(self, fetched: DataFrame) -> DataFrame:
-        """``fetched`` with every record once and a watermark on ``appended_at``."""
+    def once(self, rows: DataFrame) -> DataFrame:
+        """Rows derived from fetched records, without second copies. They must still have the ``POSITION`` columns.
 
-    def lines(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Each feed's messages, every record once."""
-        return {feed: as_lines(self.once(records)) for feed, records in self.fetched(spark).items()}
+        Parse and filter first, so that fewer and smaller rows are shuffled and remembered.
+        """
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -89,14 +98,12 @@ class KafkaTopics(Topics):
         groups: The consumer group of each feed. Progress is kept in the job's checkpoint, not under the group.
         partitions: The number of partitions of each topic. Kafka can seek to ``start`` only if it is given; otherwise
             earlier records are fetched and skipped.
-        max_lag: How far one partition may run behind the others before windowed counts miss its records.
         options: Further options of the connector, such as security settings.
     """
 
     brokers: str
     groups: Mapping[str, str] = field(default_factory=dict)
     partitions: Mapping[str, int] = field(default_factory=dict)
-    max_lag: str = "1 day"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def reader_options(self, feed: str) -> dict[str, str]:
@@ -122,29 +129,22 @@ class KafkaTopics(Topics):
     def _open(self, spark, feed):
         return self.as_records(spark.readStream.format("kafka").options(**self.reader_options(feed)).load())
 
-    def once(self, fetched):
+    def once(self, rows):
         """The connector never returns an offset twice, so no state is spent on checking."""
-        return fetched.withWatermark("appended_at", self.max_lag)
+        return rows
 
 
 @dataclass(frozen=True, kw_only=True)
 class FolderTopics(Topics):
-    """Records that a collector has fetched into Parquet files, in one folder per topic below ``root``.
-
-    Attributes:
-        max_lag: How long a record's position is remembered to recognise a second copy. Files must be delivered within
-            this time of the newest record, since Spark discards rows behind the watermark.
-    """
+    """Records that a collector has fetched into Parquet files, in one folder per topic below ``root``."""
 
     root: str
-    max_lag: str = "1 day"
 
     def _open(self, spark, feed):
         return folder_stream(spark, f"{self.root}/{self.names[feed]}", SCHEMAS[TOPIC_TABLES[feed]])
 
-    def once(self, fetched):
-        position = ["topic", "partition_no", "offset_no", "appended_at"]
-        return fetched.withWatermark("appended_at", self.max_lag).dropDuplicates(position)
+    def once(self, rows):
+        return rows.dropDuplicates(list(POSITION))
 
 
 def folder_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that an endless stream does not pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that a stream does not pile them up."""
     made: list[Folder] = []
     token = _made_in_scope.set(made)
     try:

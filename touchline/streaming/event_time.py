@@ -20,7 +20,7 @@ from touchline.functions.clock import END_OF_TIME, START_OF_TIME, shifted, timel
 from touchline.functions.frames import stack
 from touchline.operators.pairing import Pairing, settle, waiting
 from touchline.operators.shared_timers import timers_set_by
-from touchline.operators.sides import LEFT, RIGHT, SIDE, TIMER, on_side
+from touchline.operators.sides import LEFT, RIGHT, TIMER, on_side
 from touchline.rules import CLOCK_TOLERANCE_MS
 from touchline.storage.files import Folder, Schema, no_rows
 from touchline.storage.scratch import cached, scratch_folder, scratch_scope
@@ -94,7 +94,7 @@ class EventTimeStream:
     def finish(self) -> None:
         """Declare that the stopped stream has ended for good, which releases everything still held back."""
         number = max(batch_numbers(self._memory), default=-1) + 1
-        if self.set_aside.has(number):
+        if self._job.has_begun(number):
             raise RuntimeError("the stream stopped in the middle of a batch; start it again before finishing it")
         if self._progress(number)["frontier"] != END_OF_TIME:
             nothing = no_rows(self._job.spark, self._events.drop("reason").schema)
@@ -125,8 +125,10 @@ class EventTimeStream:
 
     def _land(self, batch: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """The batch as a scratch table that can be read any number of times, and each side's newest arrival in it."""
-        arrivals = (F.when(on_side(side), F.col("arrived_ms")) for side in self._sides)
-        newest = (F.coalesce(F.max(ms), F.lit(START_OF_TIME)).alias(str(side)) for side, ms in zip(self._sides, arrivals))
+        newest = (
+            F.coalesce(F.max(F.when(on_side(side), F.col("arrived_ms"))), F.lit(START_OF_TIME)).alias(str(side))
+            for side in self._sides
+        )
         table = scratch_folder(self._job.spark, "batch") / "rows"
         batch.write.parquet(table.path)
         rows = table.read(batch.schema)

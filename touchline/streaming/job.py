@@ -38,11 +38,19 @@ class StreamJob:
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    @property
+    def checkpoint(self) -> Folder:
+        return self.folder / "checkpoint"
+
+    def has_begun(self, number: int) -> bool:
+        """Whether Spark has fixed the input of micro-batch ``number``."""
+        return (self.checkpoint / "offsets" / str(number)).exists()
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
         with settings(self.spark, unset):
-            return writer.trigger(**trigger).option("checkpointLocation", (self.folder / "checkpoint").path).start()
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.path).start()
 
     def pinned(self, name: str, choose: Callable[[], object]):
         """A JSON value that is chosen at the job's first start and must stay the same whenever it resumes."""

@@ -43,10 +43,12 @@ class Playback:
 
         arrivals = stack(table.select(arrival_ms.alias("at")) for table in self._tables.values())
         fractions = ", ".join(f"{step / _MAX_INSTALMENTS}D" for step in range(_MAX_INSTALMENTS + 1))
-        self._rows, quantiles = arrivals.selectExpr("count(*)", f"percentile_approx(at, array({fractions}), 1000)").first()
+        summary = arrivals.selectExpr("count(*)", f"percentile_approx(at, array({fractions}), 1000)")
+        self._rows, quantiles = summary.first()
         self._quantiles = quantiles or [0] * (_MAX_INSTALMENTS + 1)
         self._cores = spark.sparkContext.defaultParallelism
-        wanted = max(int(spark.conf.get(INSTALMENTS_SETTING, "2")), math.ceil(self._rows / self._cores / _ROWS_PER_CORE))
+        least = int(spark.conf.get(INSTALMENTS_SETTING, "2"))
+        wanted = max(least, math.ceil(self._rows / self._cores / _ROWS_PER_CORE))
         self._instalments = min(wanted, _MAX_INSTALMENTS)
 
     @classmethod
@@ -84,10 +86,11 @@ class Playback:
         cuts = [self._quantiles[step * _MAX_INSTALMENTS // self._instalments] for step in steps]
         instalment = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < self._arrival_ms))
         for name, table in self._tables.items():
-            table.withColumn("instalment", instalment).write.parquet((self._folder / name).path, partitionBy="instalment")
+            numbered = table.withColumn("instalment", instalment)
+            numbered.write.partitionBy("instalment").parquet((self._folder / name).path)
 
-        # Stateful operators do not coalesce partitions, so a short history should not open hundreds of state stores.
-        partitions = min(int(self._spark.conf.get(_SHUFFLE_PARTITIONS)), max(self._cores, self._rows // _ROWS_PER_CORE))
+        # Stateful operators cannot adapt their number of partitions, so it is fitted to an instalment beforehand.
+        partitions = max(self._cores, self._rows // self._instalments // _ROWS_PER_CORE)
         for number in range(self._instalments):
             for name in self._tables:
                 due = self._folder / name / f"instalment={number}"
