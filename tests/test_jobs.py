@@ -12,6 +12,7 @@ from touchline.cli import main
 from touchline.credit import CREDIT_COLUMNS
 from touchline.definitions import definition
 from touchline.functions.clock import epoch_ms
+from touchline.plans.attribution.handover import backfill_live_handover
 from touchline.plans.attribution.incremental import IncrementalAttribution
 from touchline.plans.attribution.live import commit_log, start_live_attribution
 from touchline.plans.attribution.replay import merge_into_index, rejected_lines, stored_index
@@ -21,6 +22,7 @@ from touchline.plans.feeds.files import LoadedFiles
 from touchline.plans.feeds.landing import DeviceEventTable, TopicArchive
 from touchline.plans.index.maintenance import deduplicate, roll_over
 from touchline.plans.live.clicks import burst_alerts, last_clicks, start_burst_alerts, start_last_clicks
+from touchline.plans.live.health import hourly_health
 from touchline.session import settings
 from touchline.sinks import index as index_sink
 from touchline.sinks.index import DOCUMENT_FIELDS, DOCUMENT_SCHEMA, IndexTarget, folder_index, read_attributions
@@ -264,3 +266,17 @@ def test_a_new_audience_replaces_the_previous_one(spark, tmp_path, folder, awkwa
     british = export_audience(index_docs.where("country = 'GB'"), creatives, folder)
     assert rows_of(british.select("country").distinct()) == [("GB",)]
     assert (tmp_path / "batch=1/country=GB").is_dir()
+
+
+def test_moving_the_handover_changes_only_the_phase(spark, awkward_tables):
+    early = backfill_live_handover(spark, awkward_tables, switch="2025-03-07 15:00")
+    assert_matches_definition(early.drop("phase"), "stream_match_in_arrival_order", awkward_tables)
+    assert rows_of(early.select("phase").distinct()) == [("backfill",), ("bridged",), ("live",)]
+
+
+def test_archive_and_health_commands(folder, awkward_tables, records):
+    archive, health = StreamJob(folder / "archive"), StreamJob(folder / "health")
+    main(["archive", *records, "--folder", archive.folder.path])
+    main(["health", *records, "--folder", health.folder.path])
+    assert_matches_definition(TopicArchive(archive).ledger.read(), "topic_archive", awkward_tables)
+    assert_matches_definition(hourly_health(health).read(), "stream_feed_health", awkward_tables)

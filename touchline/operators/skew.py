@@ -1,8 +1,9 @@
-"""Finding the keys that hold too many rows for one task, and joining on such keys.
+"""Dividing work evenly: finding the keys that hold too many rows for one task, and joining on such keys.
 
 A small sample decides how work is divided. It never decides a result: every row is still processed.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -30,6 +31,8 @@ IN_MEMORY_SHARES = 5
 # An input that Spark estimates at less than this many bytes for each row of one share is not worth sampling.
 _BYTES_PER_ROW = 100
 
+_BYTES_WORTH_SPREADING, _BYTES_PER_SPLIT = 512 << 10, 32 << 20
+
 KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
@@ -51,6 +54,14 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input that may not have a split for every core over all of them, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _BYTES_WORTH_SPREADING < _estimated_bytes(rows) < cores * _BYTES_PER_SPLIT:
+        return rows
+    return rows.repartition(cores)
+
+
 @contextmanager
 def sampled_hot_keys(
     rows: DataFrame, keys: Sequence[str], *columns: str, always_hot: int = _ALWAYS_HOT_SHARES
@@ -64,13 +75,14 @@ def sampled_hot_keys(
     per_share = min(_SAMPLES_PER_SHARE, share_rows)
     drawn = rows.sample(per_share / share_rows, seed=1).select(F.xxhash64(*keys).alias(KEY_HASH), *columns)
     with cached(drawn):
-        all_shares = max(1.0, drawn.count() / per_share)
-        thinning = min(1.0, MAX_SHARES / all_shares)
-        sample = drawn.sample(thinning, seed=2)
+        counts = drawn.rollup(KEY_HASH).count().where(F.col("count") > per_share)
+        largest = dict(counts.orderBy(F.desc("count")).take(MAX_SHARES))
+        total = largest.pop(None, 1)
+        thinning = min(1.0, MAX_SHARES * per_share / total)
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        limit = max(1.0, thinning * min(always_hot, all_shares / partitions))
-        hot = sample.groupBy(KEY_HASH).count().where(F.col("count") > limit * per_share)
-        yield HotKeys(dict(hot.select(KEY_HASH, F.ceil(F.col("count") / per_share)).collect()), sample, per_share)
+        limit = max(per_share / thinning, min(always_hot * per_share, total / partitions))
+        shares = {key: math.ceil(count * thinning / per_share) for key, count in largest.items() if count > limit}
+        yield HotKeys(shares, drawn.sample(thinning, seed=2), per_share)
 
 
 def hot_key_shares(rows: DataFrame, keys: Sequence[str], always_hot: int = _ALWAYS_HOT_SHARES) -> dict[int, int]:

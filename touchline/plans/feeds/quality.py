@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.frames import first_true, stack, sum_if
 from touchline.functions.json import member_types, with_outline
+from touchline.operators.skew import spread
 from touchline.sources.events import names_creative, names_device, names_user, read_feed_rows
 from touchline.sources.messages import ENVELOPE, FORMATS, GatewayMessages
 from touchline.sources.tables import AD, GATEWAY, LINE_TABLES, read_feeds, read_table
@@ -32,7 +33,7 @@ def feed_field_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     Messages are reduced to outlines before records are deduplicated, so no payload is shuffled, and only the few
     distinct outlines are taken apart into fields.
     """
-    outlined = with_outline(as_lines(read_stored_records(spark, sf_dir)), "outline", F.col("line_text"))
+    outlined = with_outline(as_lines(spread(read_stored_records(spark, sf_dir))), "outline", F.col("line_text"))
     messages = outlined.select("topic", "partition_no", "offset_no", arrival_day(), "outline").dropna(subset="outline")
     outlines = materialize(messages.distinct().groupBy("topic", "arrival_day", "outline").count())
     totals = outlines.groupBy("topic").agg(F.sum("count").alias("total"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.frames import first_true, holds
 from touchline.functions.json import as_integer, has_members, with_object
 from touchline.operators.sides import interleave
+from touchline.operators.skew import spread
 from touchline.rules import COUNTRIES, REGISTRATION_PATHS
 from touchline.sources.events import in_countries, is_timed, names_creative, names_device, names_user
 from touchline.sources.tables import AD, GATEWAY
@@ -80,7 +81,7 @@ class AdMessages(MessageFormat):
     def parse(self, lines):
         fields = ["creative_id", "ef_idfdt", "country", self.time_field]
         message = F.col("message")
-        return with_object(lines, "message", F.col("line_text"), fields).select(
+        return with_object(spread(lines), "message", F.col("line_text"), fields).select(
             *lines.columns,
             message.isNotNull().alias("is_object"),
             message["creative_id"].alias("creative_id"),
@@ -111,7 +112,7 @@ class GatewayMessages(MessageFormat):
 
     def unwrap(self, lines: DataFrame, any_endpoint: bool = True) -> DataFrame:
         """Add a struct for the ``message`` and for each envelope level, which may be a string holding an object."""
-        rows = with_object(lines, "message", F.col("line_text"), ["requestPath", self.time_field, ENVELOPE[0]])
+        rows = with_object(spread(lines), "message", F.col("line_text"), ["requestPath", self.time_field, ENVELOPE[0]])
         contents = [*([inner] for inner in ENVELOPE[1:]), ["id", "idfdt"]]
         outermost, *inner_texts = self.level_texts()
         if not any_endpoint:

@@ -100,37 +100,37 @@ class KeyedTable:
         self._merged = BatchTable(folder / "merged", self._schema)
         self._upserts = BatchTable(folder / "upserts", self._schema)
 
-    def _last_number(self) -> int | None:
-        """The number of the newest upsert that the table holds."""
-        return max(self._merged.numbers() + self._upserts.numbers(), default=None)
-
     def has(self, number: int) -> bool:
-        last = self._last_number()
-        return last is not None and number <= last
+        """Whether the table has taken upsert ``number`` or a later one."""
+        base, recent = self._parts()
+        return any(number <= taken for taken in (*base, *recent))
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Merge ``rows``, at most one per key, as upsert ``number``. Numbers rise, and a repeated one does nothing."""
-        if self._last_number() is None:
+        base, recent = self._parts()
+        if not base:
             self._merged.write(rows, number)
-        elif not self.has(number):
-            self._upserts.write(rows, number)
-            if self._worth_folding():
-                self._merged.write(self.read(), number)
+        elif number > max(base + recent):
+            recent.append(self._upserts.write(rows, number))
+            if self._worth_folding(base[0], recent):
+                self._merged.write(self._read(base, recent), number)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base, recent = self._parts()
-        if not recent:
-            return self._merged.read(base)
-        rows = self._merged.read_numbered(base).unionByName(self._upserts.read_numbered(recent))
-        return self._merge(rows).select(self._schema.names)
+        return self._read(*self._parts())
 
     def _parts(self) -> tuple[list[int], list[int]]:
+        """The newest merged batch, if any, and the upserts since."""
         base = self._merged.numbers()[-1:]
         return base, [number for number in self._upserts.numbers() if number > base[0]]
 
-    def _worth_folding(self) -> bool:
-        (base,), recent = self._parts()
+    def _read(self, base: list[int], recent: list[int]) -> DataFrame:
+        if not recent:
+            return self._merged.read(base)
+        rows = self._merged.read_numbered(base).unionByName(self._upserts.read_numbered(recent))
+        return self._merge(rows).select(self._schema.names)
+
+    def _worth_folding(self, base: int, recent: list[int]) -> bool:
         if len(recent) >= self.FOLD_AT_COUNT:
             return True
         recent_bytes = sum(self._upserts.batch_folder(number).size() for number in recent)

@@ -5,12 +5,13 @@ arrival time, no event from more than the tolerance before that can still come:
 hands the events behind the frontier to a handler and holds back the rest.
 
 Keyed state would gather an hour of a hot device's events in a single task. Here the handler works on DataFrames and can
-split hot keys like any batch job. What it must remember is recent, and is stored with the held events after each batch.
+split hot keys like any batch job. A held event is written once, and what a handler remembers between steps is recent.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +21,24 @@ from touchline.functions.clock import END_OF_TIME, START_OF_TIME, shifted, timel
 from touchline.functions.frames import stack
 from touchline.operators.pairing import Pairing, settle, waiting
 from touchline.operators.shared_timers import timers_set_by
-from touchline.operators.sides import LEFT, RIGHT, TIMER, on_side
+from touchline.operators.sides import LEFT, RIGHT, SIDE, TIMER, on_side
 from touchline.rules import CLOCK_TOLERANCE_MS
-from touchline.storage.files import Folder, Schema, no_rows
+from touchline.storage.files import Folder, Schema
 from touchline.storage.scratch import cached, scratch_folder, scratch_scope
 from touchline.storage.tables import BATCH, BatchTable, batch_numbers
-from touchline.streaming.job import StreamJob
+from touchline.streaming.job import StreamJob, once_per_batch
 
 _PROGRESS = "progress.json"
 
 
+class _Progress(NamedTuple):
+    """Each side's newest arrival, the frontier, and each batch with held events and the latest time among them."""
+
+    arrived: list[int]
+    frontier: int
+    held: list[tuple[int, int]]
+
+
 @dataclass(frozen=True)
 class Step:
     """One advance of event time.
@@ -42,7 +51,7 @@ class Step:
     number: int
     ready: DataFrame
     frontier: int
-    _before: Folder | None
+    _before: Folder
     _after: Folder
 
     def passed(self, ms: Column) -> Column:
@@ -51,7 +60,7 @@ class Step:
 
     def recall(self, name: str, schema: Schema) -> DataFrame:
         """The rows that the previous step remembered under ``name``."""
-        return (self._before / name).read(schema) if self._before else no_rows(self._after.spark, schema)
+        return (self._before / name).read(schema)
 
     def remember(self, name: str, rows: DataFrame) -> None:
         """Keep ``rows`` for the next step. Whatever is not remembered again is forgotten."""
@@ -83,73 +92,79 @@ class EventTimeStream:
         given = [F.col("reason")] if "reason" in events.columns else []
         self._events = events.withColumn("reason", F.coalesce(*given, untimely_reason(tolerance_ms=tolerance_ms)))
         self._job, self._handle, self._sides = job, handle, sides
-        self._delay_ms = tolerance_ms + slack_ms
+        self._tolerance_ms, self._slack_ms = tolerance_ms, slack_ms
+        self._held = BatchTable(job.folder / "held", events.drop("reason").schema)
         self._memory = job.folder / "memory"
         self._made: list[Folder] = []
         self.set_aside = BatchTable(job.folder / "set_aside", self._events.schema)
 
     def start(self) -> StreamingQuery:
-        return self._job.start(self._events.writeStream.foreachBatch(self._take_batch))
+        return self._job.start(self._events.writeStream.foreachBatch(once_per_batch(self._is_done, self._take_batch)))
 
     def finish(self) -> None:
         """Declare that the stopped stream has ended for good, which releases everything still held back."""
         number = max(batch_numbers(self._memory), default=-1) + 1
+        before = self._progress_after(number - 1)
+        if before.frontier == END_OF_TIME:
+            return
         if self._job.has_begun(number):
             raise RuntimeError("the stream stopped in the middle of a batch; start it again before finishing it")
-        if self._progress(number)["frontier"] != END_OF_TIME:
-            nothing = no_rows(self._job.spark, self._events.drop("reason").schema)
-            self._advance(number, nothing, {"arrived": {}, "frontier": END_OF_TIME})
+        with scratch_scope():
+            self._advance(number, self._held.read([]), before, _Progress(before.arrived, END_OF_TIME, []))
+
+    def _memory_after(self, number: int) -> Folder:
+        return self._memory / f"{BATCH}={number}"
 
-    def _memory_before(self, number: int) -> Folder | None:
-        return self._memory / f"{BATCH}={number - 1}" if number else None
+    def _progress_after(self, number: int) -> _Progress:
+        if number < 0:
+            return _Progress([START_OF_TIME] * len(self._sides), START_OF_TIME, [])
+        return _Progress(*self._memory_after(number).read_json(_PROGRESS))
 
-    def _progress(self, number: int) -> dict:
-        before = self._memory_before(number)
-        return before.read_json(_PROGRESS) if before else {"arrived": {}, "frontier": START_OF_TIME}
+    def _is_done(self, number: int) -> bool:
+        done = self._memory_after(number).exists()
+        if done and self._progress_after(number).frontier == END_OF_TIME:
+            raise RuntimeError("this stream was finished and cannot take more events")
+        return done
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
-        progress = self._progress(number)
-        overtaken = F.when(F.col("ts") < progress["frontier"], "overtaken")
+        before = self._progress_after(number - 1)
+        reason = F.coalesce("reason", F.when(F.col("ts") < before.frontier, "overtaken"))
         with scratch_scope():
-            # Even a repeated batch is read in full, so that stateful operators upstream commit their part of it.
-            rows, newest = self._land(batch.withColumn("reason", F.coalesce("reason", overtaken)))
-            if self._memory_before(number + 1).exists():
-                if self._progress(number + 1)["frontier"] == END_OF_TIME:
-                    raise RuntimeError("this stream was finished and cannot take more events")
-                return
+            landed = scratch_folder(self._job.spark, "batch") / "rows"
+            batch.withColumn("reason", reason).write.parquet(landed.path)
+            rows = landed.read(batch.schema)
             self.set_aside.write(rows.where(F.col("reason").isNotNull()), number)
-            arrived = {side: max(ms, progress["arrived"].get(side, ms)) for side, ms in newest.items()}
-            frontier = max(progress["frontier"], min(arrived.values()) - self._delay_ms)
+
+            after = self._progress_with(rows, number, before)
             usable = rows.where(F.col("reason").isNull()).drop("reason")
-            self._advance(number, usable, {"arrived": arrived, "frontier": frontier})
-
-    def _land(self, batch: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """The batch as a scratch table that can be read any number of times, and each side's newest arrival in it."""
-        newest = (
-            F.coalesce(F.max(F.when(on_side(side), F.col("arrived_ms"))), F.lit(START_OF_TIME)).alias(str(side))
-            for side in self._sides
-        )
-        table = scratch_folder(self._job.spark, "batch") / "rows"
-        batch.write.parquet(table.path)
-        rows = table.read(batch.schema)
-        return rows, rows.agg(*newest).first().asDict()
-
-    def _advance(self, number: int, fresh: DataFrame, progress: dict) -> None:
-        before, frontier = self._memory_before(number), progress["frontier"]
-        pending = fresh.unionByName((before / "held").read(fresh.schema)) if before else fresh
-        with scratch_scope(), self._memory.publishing(f"{BATCH}={number}") as after:
-            step = Step(number, pending.where(F.col("ts") < frontier), frontier, before, after)
-            self._handle(step)
-            step.remember("held", pending.where(~step.passed(F.col("ts"))))
-            after.write_json(_PROGRESS, progress)
-        self._forget_old_memory(self._memory / f"{BATCH}={number}")
-
-    def _forget_old_memory(self, newest: Folder) -> None:
-        """Remove the memory folders that this object wrote itself, except for the two that a restart can need."""
-        self._made.append(newest)
-        while len(self._made) > 2:
-            system, path = self._made.pop(0).hadoop()
-            system.delete(path, True)
+            if not self._held.has(number):
+                self._held.write(usable.where(F.col("ts") >= after.frontier), number)
+                self._made.append(self._held.batch_folder(number))
+            self._advance(number, usable, before, after)
+
+    def _progress_with(self, rows: DataFrame, number: int, before: _Progress) -> _Progress:
+        newest = dict(rows.groupBy(SIDE).max("arrived_ms").collect())
+        arrived = [max(ms, newest.get(side, ms)) for side, ms in zip(self._sides, before.arrived)]
+        frontier = max(before.frontier, min(arrived) - self._tolerance_ms - self._slack_ms)
+        held = [*before.held, (number, max(arrived) + self._tolerance_ms)]
+        return _Progress(arrived, frontier, [(batch, latest) for batch, latest in held if latest >= frontier])
+
+    def _advance(self, number: int, fresh: DataFrame, before: _Progress, after: _Progress) -> None:
+        pending = fresh.unionByName(self._held.read([batch for batch, _ in before.held]))
+        ready = pending.where((F.col("ts") >= before.frontier) & (F.col("ts") < after.frontier))
+        with self._memory.publishing(f"{BATCH}={number}") as memory:
+            self._handle(Step(number, ready, after.frontier, self._memory_after(number - 1), memory))
+            memory.write_json(_PROGRESS, after)
+        self._made.append(self._memory_after(number))
+        self._remove_spent([self._memory_after(number), *(self._held.batch_folder(batch) for batch, _ in after.held)])
+
+    def _remove_spent(self, needed: list[Folder]) -> None:
+        """Remove the folders that this object wrote itself and that no later step will read."""
+        for folder in self._made:
+            if folder not in needed:
+                system, path = folder.hadoop()
+                system.delete(path, True)
+        self._made = [folder for folder in self._made if folder in needed]
 
 
 @contextmanager
@@ -159,6 +174,8 @@ def settle_step(step: Step, rule: Pairing, wanted: Column | None = None) -> Iter
     Yields the settled events that are ``wanted``, by default those that close a pair. An event that waits is settled
     again in each step until it pairs, is replaced or expires.
     """
+    if rule.wait is None:
+        raise ValueError("without a wait nothing could be forgotten; pair on arrival instead")
     wanted = F.col("closes") if wanted is None else wanted
     # A timer stays for one wait after it has fired, which is as long as the event that it discarded is recalled.
     may_matter = ~step.passed(shifted(rule.clock, 2 * rule.wait))

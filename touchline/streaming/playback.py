@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.frames import stack
+from touchline.operators.skew import spread
 from touchline.session import settings
 from touchline.sources.events import device_events
 from touchline.sources.tables import SCHEMAS, TOPIC_TABLES, TYPED_TABLES, read_table
@@ -54,7 +55,7 @@ class Playback:
     @classmethod
     def of_topics(cls, spark: SparkSession, tables_folder: str) -> "Playback":
         """Play back the records of both topics."""
-        tables = {name: read_table(spark, tables_folder, name) for name in TOPIC_TABLES.values()}
+        tables = {name: spread(read_table(spark, tables_folder, name)) for name in TOPIC_TABLES.values()}
         return cls(spark, tables, F.unix_millis("appended_at"))
 
     @classmethod
