@@ -34,9 +34,9 @@ def distances_from(start, edges):
     return distance
 
 
-@pytest.mark.parametrize("contract", [False, True])
-def test_components(spark, edges, request, contract):
-    if contract:
+@pytest.mark.parametrize("distributed", [False, True])
+def test_components(spark, edges, request, distributed):
+    if distributed:
         request.getfixturevalue("tiny_tasks")
     members = defaultdict(list)
     for node, component in rows_of(connected_components(frame(spark, edges, "a bigint, b bigint"))):

@@ -1,13 +1,15 @@
 import gzip
 import json
+import re
 
 from touchline.session import settings
+from touchline.sources.events import device_links
 from touchline.sources.tables import AD, GATEWAY
 from touchline.sources.text import read_numbered_lines
 from touchline.sources.topics import KafkaTopics, as_lines
 from tests.support.awkward import instant
 from tests.support.compare import rows_of
-from tests.support.frames import frame
+from tests.support.frames import frame, physical_plan
 
 
 def test_kafka_options_name_the_callers_brokers_topics_and_groups():
@@ -47,3 +49,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         lines = rows_of(read_numbered_lines(spark, str(tmp_path)))
     for name, expected in texts.items():
         assert [(number, text) for path, number, text in lines if path.endswith(name)] == list(enumerate(expected, 1))
+
+
+def test_placeholder_devices_link_nobody_and_are_cut_short_before_the_shuffle(spark):
+    accounts = [(f"{users} users", user) for users in (1, 20, 21, 500) for user in range(users)]
+    links = device_links(frame(spark, accounts * 2, "device_id string, user_id bigint"))
+    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(links))
+    assert rows_of(links) == accounts[:21]

@@ -1,5 +1,6 @@
 """Streams give the batch result wherever they are cut, restarted or made to fail."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from touchline.credit import BY_ARRIVAL, OWN_EXPIRY, SHARED_TIMERS
 from touchline.functions.clock import HOUR_MS, MINUTE_MS
 from touchline.operators.pairing import pairs
 from touchline.sources.topics import folder_stream
-from touchline.storage.tables import BatchTable
+from touchline.storage.tables import BatchTable, batch_numbers
 from touchline.streaming.arrival_pairing import StateLayout, pair_on_arrival
 from touchline.streaming.event_time import EventTimeStream, settle_step
 from touchline.streaming.first_per_key import first_per_key
@@ -29,9 +30,13 @@ class Inbox:
         self._path = Path((folder / "inbox").create().path)
         self.stream = folder_stream(folder.spark, str(self._path), EVENT_SCHEMA)
         self.job = StreamJob(folder / "job")
+        self.added = 0
 
     def add(self, events) -> None:
-        pq.write_table(arrow_table(events, EVENT_SCHEMA), self._path / f"{len(list(self._path.iterdir()))}.parquet")
+        draft = self._path / "_draft"
+        pq.write_table(arrow_table(events, EVENT_SCHEMA), draft)
+        draft.rename(self._path / f"{self.added}.parquet")
+        self.added += 1
 
 
 @pytest.fixture
@@ -131,3 +136,21 @@ def test_each_key_gives_its_first_row_once(inbox):
         firsts = first_per_key(inbox.stream, "device_id", ["ts", "row_id"])
         inbox.job.start(firsts.writeStream.option("path", output.path)).awaitTermination()
     assert rows_of(output.read("device_id string, row_id bigint")) == [("a", 2), ("b", 1)]
+
+
+def test_a_continuous_stream_removes_the_state_folders_it_has_outgrown(inbox):
+    inbox.job = replace(inbox.job, every="100 milliseconds")
+    events = busy_devices(seed=5)
+    stream, table = pairing_stream(inbox, OWN_EXPIRY)
+    query = stream.start()
+    try:
+        for batch in in_batches(events, 300, 700):
+            inbox.add(batch)
+            while not table.has(inbox.added - 1):
+                query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert batch_numbers(inbox.job.folder / "memory") == batch_numbers(inbox.job.folder / "held") == [2]
+    stream.finish()
+    assert rows_of(table.read()) == model_pairs(events, OWN_EXPIRY)

@@ -43,6 +43,8 @@ def _topic_options(parser: ArgumentParser) -> None:
     for feed, topic in TOPIC_TABLES.items():
         parser.add_argument(f"--{feed}-topic", default=topic)
         parser.add_argument(f"--{feed}-group", help=f"Kafka consumer group for the {feed} topic")
+        parser.add_argument(f"--{feed}-partitions", type=int, help="lets Kafka seek to committed offsets")
+    parser.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE", help="may be repeated")
     parser.add_argument("--every", help='time between micro-batches, such as "1 minute"; default: catch up and stop')
 
 
@@ -50,8 +52,15 @@ def _topics(args: Namespace) -> Topics:
     names = {AD: args.ad_topic, GATEWAY: args.gateway_topic}
     if args.records:
         return FolderTopics(root=args.records, names=names)
-    groups = {feed: group for feed, group in ((AD, args.ad_group), (GATEWAY, args.gateway_group)) if group}
-    return KafkaTopics(brokers=args.brokers, names=names, groups=groups)
+    groups = {AD: args.ad_group, GATEWAY: args.gateway_group}
+    partitions = {args.ad_topic: args.ad_partitions, args.gateway_topic: args.gateway_partitions}
+    return KafkaTopics(
+        brokers=args.brokers,
+        names=names,
+        groups={feed: group for feed, group in groups.items() if group},
+        partitions={topic: count for topic, count in partitions.items() if count},
+        options=dict(option.split("=", 1) for option in args.kafka_option),
+    )
 
 
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:

@@ -5,7 +5,8 @@ FROM (
     SELECT *, count(*) FILTER (NOT coalesce(alternates, false)) OVER (PARTITION BY event.device_id ORDER BY n) AS run
     FROM (
         SELECT event, row_number() OVER in_order AS n, lag(event) OVER in_order AS before,
-            lag(side) OVER in_order <> side AND (wait IS NULL OR ts::HUGEINT - lag(ts) OVER in_order <= wait) AS alternates
+            lag(side) OVER in_order <> side
+                AND (wait IS NULL OR ts::HUGEINT - lag(ts) OVER in_order <= wait) AS alternates
         FROM input AS event
         WINDOW in_order AS (PARTITION BY device_id ORDER BY position)
     )

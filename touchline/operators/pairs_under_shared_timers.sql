@@ -1,6 +1,7 @@
 -- Reads a table "input" of typed events and steps through each device's, carrying the running timers.
 WITH RECURSIVE numbered AS (
-    SELECT event, device_id, side, ts::HUGEINT AS ts, row_number() OVER (PARTITION BY device_id ORDER BY ts, side, row_id) AS n
+    SELECT event, device_id, side, ts::HUGEINT AS ts,
+        row_number() OVER (PARTITION BY device_id ORDER BY ts, side, row_id) AS n
     FROM input AS event
 ),
 steps AS (

@@ -31,7 +31,9 @@ IN_MEMORY_SHARES = 5
 # An input that Spark estimates at less than this many bytes for each row of one share is not worth sampling.
 _BYTES_PER_ROW = 100
 
-_BYTES_WORTH_SPREADING, _BYTES_PER_SPLIT = 512 << 10, 32 << 20
+# Below the first size a shuffle costs more than it saves. The second is the most that one split is expected to hold.
+_BYTES_WORTH_SPREADING = 512 << 10
+_BYTES_PER_SPLIT = 32 << 20
 
 KEY_HASH = "_key_hash"
 _SALT = "_salt"
@@ -77,7 +79,7 @@ def sampled_hot_keys(
     with cached(drawn):
         counts = drawn.rollup(KEY_HASH).count().where(F.col("count") > per_share)
         largest = dict(counts.orderBy(F.desc("count")).take(MAX_SHARES))
-        total = largest.pop(None, 1)
+        total = largest.pop(None, 1)  # The rollup's row for all keys together.
         thinning = min(1.0, MAX_SHARES * per_share / total)
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         limit = max(per_share / thinning, min(always_hot * per_share, total / partitions))

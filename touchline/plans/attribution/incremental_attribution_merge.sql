@@ -1,6 +1,7 @@
 -- Each run is paired on its own by making the run part of the device.
 WITH input AS (
-    SELECT e.* REPLACE ({'run_no': run_no, 'id': device_id} AS device_id), (ts, side, row_id) AS position, 1200000 AS wait
+    SELECT e.* REPLACE ({'run_no': run_no, 'id': device_id} AS device_id), (ts, side, row_id) AS position,
+        1200000 AS wait
     FROM ({{events}}) e
     JOIN (VALUES (1, TIMESTAMP '2025-03-14 15:00:00'), (2, TIMESTAMP '2025-03-28'), (3, NULL)) runs(run_no, cutoff)
         ON cutoff IS NULL OR arrived_ms < epoch_ms(cutoff)

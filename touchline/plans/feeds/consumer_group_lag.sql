@@ -2,7 +2,8 @@ WITH positions AS (
     SELECT group_id, topic, partition_no, last(next_offset ORDER BY committed_at, next_offset) AS position,
         count(*) FILTER (next_offset < before) AS rewinds
     FROM (
-        SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, partition_no ORDER BY committed_at, next_offset) AS before
+        SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, partition_no ORDER BY committed_at,
+            next_offset) AS before
         FROM offset_commits
     )
     GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH spelled AS (
-    SELECT *, translate(trim(device_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS canonical_id
+    SELECT *, translate(trim(device_id, ' '), 'abcdefghijklmnopqrstuvwxyz',
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS canonical_id
     FROM ({{feed_rows}})
     WHERE canonical_id <> ''
 )

@@ -5,7 +5,8 @@ SELECT coalesce(split_part(request_path, '?', 1), '') AS endpoint,
     count(*) FILTER (cardinality(data) > 0 AND NOT has_envelope) AS no_object,
     count(*) FILTER (has_envelope) AS complete,
     count(*) FILTER (
-        has_envelope AND 'VARCHAR' IN (json_type(message['responseData']), json_type(response['data']), json_type(data['dataObject']))
+        has_envelope AND 'VARCHAR' IN (json_type(message['responseData']), json_type(response['data']),
+            json_type(data['dataObject']))
     ) AS wrapped,
     count(*) FILTER (user_id > 0 AND device_id <> '') AS identified
 FROM ({{file_messages}})

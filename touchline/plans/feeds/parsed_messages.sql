@@ -1 +1,3 @@
-SELECT feed, file_name, line_no, device_id, ts, creative_id, country, user_id FROM ({{file_messages}}) WHERE message IS NOT NULL
+SELECT feed, file_name, line_no, device_id, ts, creative_id, country, user_id
+FROM ({{file_messages}})
+WHERE message IS NOT NULL

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.credit import OWN_EXPIRY
-from touchline.functions.clock import HOUR_MS, floor_div
+from touchline.functions.clock import HOUR_MS, elapsed, floor_div
 from touchline.functions.frames import first_true
 from touchline.operators.pairing import settle
 from touchline.sources.events import is_click, is_registration, read_events
@@ -34,7 +34,7 @@ class Signal(NamedTuple):
 
 SIGNALS = (
     Signal("peak_hourly_clicks", "spam", 0.95),
-    Signal("quickest_lag_ms", "injection", 0.2),
+    Signal("typical_lag_ms", "injection", 0.2),
     Signal("active_hours", "emulation", 0.95),
     Signal("creatives", "emulation", 0.95),
     Signal("users", "emulation", 0.95),
@@ -42,22 +42,27 @@ SIGNALS = (
 
 
 def device_signals(events: DataFrame) -> DataFrame:
-    """Each device's ``clicks`` and ``attributions``, and its value of each of the ``SIGNALS``."""
-    lag = F.when(F.col("closes") & is_registration(), F.col("ts") - F.col("previous_ts"))
+    """Each device's ``clicks`` and ``attributions``, and its value of each of the ``SIGNALS``.
+
+    The typical lag from click to registration is a geometric mean. The least lag would condemn every busy device.
+    """
+    lag = F.greatest(elapsed("previous_ts", "ts"), F.lit(1))
+    log_lag = F.when(F.col("closes") & is_registration(), F.log(lag))
     timing = (
         settle(events, OWN_EXPIRY)
         .groupBy("device_id", floor_div("ts", HOUR_MS))
         .agg(
             F.count_if(is_click()).alias("clicks"),
             F.count_if("closes").alias("attributions"),
-            F.min(lag).alias("lag"),
+            F.sum(log_lag).alias("log_lags"),
+            F.count(log_lag).alias("lags"),
         )
         .groupBy("device_id")
         .agg(
             F.sum("clicks").alias("clicks"),
             F.sum("attributions").alias("attributions"),
             F.max("clicks").alias("peak_hourly_clicks"),
-            F.min("lag").alias("quickest_lag_ms"),
+            F.round(F.exp(F.try_divide(F.sum("log_lags"), F.sum("lags")))).cast("long").alias("typical_lag_ms"),
             F.count("*").alias("active_hours"),
         )
     )

@@ -1,4 +1,5 @@
-SELECT signup_id, coalesce(s.user_id, i.user_id) AS user_id, s.touch_id AS shipped_touch_id, i.touch_id AS intended_touch_id,
+SELECT signup_id, coalesce(s.user_id, i.user_id) AS user_id, s.touch_id AS shipped_touch_id,
+    i.touch_id AS intended_touch_id,
     CASE
         WHEN i.touch_id IS NULL THEN 'shipped_only'
         WHEN s.touch_id IS NULL THEN 'intended_only'

@@ -1,8 +1,10 @@
 WITH input AS (
-    SELECT *, (arrived_ms, side, row_id) AS position, NULL::BIGINT AS wait, epoch_ms(arrived_ms)::DATE AS day FROM ({{events}})
+    SELECT *, (arrived_ms, side, row_id) AS position, NULL::BIGINT AS wait, epoch_ms(arrived_ms)::DATE AS day
+    FROM ({{events}})
 ),
 paired AS (SELECT c.row_id AS touch_id, r.row_id AS signup_id, greatest(c.day, r.day) AS paired_on FROM ({{pairs}})),
-used AS (SELECT 0 AS side, touch_id AS row_id, paired_on FROM paired UNION ALL SELECT 1, signup_id, paired_on FROM paired),
+used AS (SELECT 0 AS side, touch_id AS row_id, paired_on
+    FROM paired UNION ALL SELECT 1, signup_id, paired_on FROM paired),
 last_events AS (
     SELECT arrival_day, side, row_id
     FROM (SELECT DISTINCT day AS arrival_day FROM input) JOIN input ON day <= arrival_day

@@ -1,6 +1,7 @@
 WITH visits AS (SELECT *, date_trunc('week', day)::DATE AS week FROM ({{credited_registrations}})),
 members AS (
-    SELECT user_id, week AS cohort_week, if(creative_id IS NULL, 'organic', coalesce(channel, 'unknown')) AS cohort_channel,
+    SELECT user_id, week AS cohort_week,
+        if(creative_id IS NULL, 'organic', coalesce(channel, 'unknown')) AS cohort_channel,
         count(*) OVER (PARTITION BY cohort_week, cohort_channel) AS cohort_users
     FROM visits LEFT JOIN creatives USING (creative_id)
     WHERE is_first

@@ -17,19 +17,22 @@ EVENT_SCHEMA = (
 
 
 def names_creative() -> Column:
-    """Ids of a single character are placeholders that the ad network sends for organic traffic."""
+    """An id of a single character is a placeholder, not an ad."""
     return F.length("creative_id") > 1
 
 
 def in_countries(countries: Sequence[str] = COUNTRIES) -> Column:
+    """Country codes compare exactly, so ``us`` and ``UK`` are out."""
     return F.col("country").isin(list(countries))
 
 
 def names_user() -> Column:
+    """Only a positive id belongs to an account."""
     return F.col("user_id") > 0
 
 
 def names_device() -> Column:
+    """Without this test, unrelated people would meet on the empty id."""
     return F.col("device_id").isNotNull() & (F.col("device_id") != "")
 
 
@@ -97,6 +100,7 @@ def read_registrations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`device_events` of the stored typed tables."""
     return interleave(read_clicks(spark, folder), read_registrations(spark, folder))
 
 

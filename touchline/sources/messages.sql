@@ -28,6 +28,7 @@ FROM (
         END AS endpoint
     FROM (SELECT *, list_transform([data['dataObject'] ->> '$'], {{json_fields}})[1] AS account
     FROM (SELECT *, list_transform([response['data'] ->> '$'], {{json_fields}})[1] AS data
-    FROM (SELECT *, list_transform([if(feed = 'ad', NULL, message['responseData']) ->> '$'], {{json_fields}})[1] AS response
+    FROM (SELECT *,
+        list_transform([if(feed = 'ad', NULL, message['responseData']) ->> '$'], {{json_fields}})[1] AS response
     FROM (SELECT *, list_transform([line_text], {{json_fields}})[1] AS message FROM lines))))
 )

@@ -72,6 +72,11 @@ class Folder:
         if system.exists(new_path) or not system.rename(path, new_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def discard(self) -> None:
+        """Remove a draft, scratch or state folder that the caller has made itself in this run, and no other."""
+        system, path = self.hadoop()
+        system.delete(path, True)
+
     def draft(self) -> "Folder":
         """Make a new sub-folder that Spark's readers of this folder skip."""
         return (self / f"_draft-{uuid4().hex}").create()

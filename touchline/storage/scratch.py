@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import settings
 from touchline.storage.files import Folder
 
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
@@ -46,8 +47,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, path = folder.hadoop()
-            system.delete(path, True)
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Blocks lost with an executor are recomputed."""
-    rows.persist()
+    # Without this, a small cached result keeps all of its shuffle partitions and is written as that many files.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

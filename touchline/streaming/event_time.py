@@ -162,8 +162,7 @@ class EventTimeStream:
         """Remove the folders that this object wrote itself and that no later step will read."""
         for folder in self._made:
             if folder not in needed:
-                system, path = folder.hadoop()
-                system.delete(path, True)
+                folder.discard()
         self._made = [folder for folder in self._made if folder in needed]
 
 
