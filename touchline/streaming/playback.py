@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.frames import stack
-from touchline.operators.skew import spread
 from touchline.session import settings
 from touchline.sources.events import device_events
 from touchline.sources.tables import SCHEMAS, TOPIC_TABLES, TYPED_TABLES, read_table
@@ -21,6 +20,7 @@ from touchline.streaming.job import StreamJob
 INSTALMENTS_SETTING = "spark.touchline.playback.minInstalments"
 
 _ROWS_PER_CORE = 1_000_000
+_LEAST_ROWS_PER_FILE = 2_000
 _MAX_INSTALMENTS = 200
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -55,7 +55,7 @@ class Playback:
     @classmethod
     def of_topics(cls, spark: SparkSession, tables_folder: str) -> "Playback":
         """Play back the records of both topics."""
-        tables = {name: spread(read_table(spark, tables_folder, name)) for name in TOPIC_TABLES.values()}
+        tables = {name: read_table(spark, tables_folder, name) for name in TOPIC_TABLES.values()}
         return cls(spark, tables, F.unix_millis("appended_at"))
 
     @classmethod
@@ -81,15 +81,19 @@ class Playback:
         middle_half = self._quantiles[3 * _MAX_INSTALMENTS // 4] - self._quantiles[_MAX_INSTALMENTS // 4]
         return StateLayout.sized_for(self._rows, 2 * middle_half // self._instalments, self._cores)
 
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Deliver one instalment after another, letting the job that ``start`` starts take in each."""
+    def _cut_into_instalments(self) -> None:
         steps = range(1, self._instalments)
         cuts = [self._quantiles[step * _MAX_INSTALMENTS // self._instalments] for step in steps]
         instalment = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < self._arrival_ms))
+        # Enough files for every core to have a part in reading each instalment.
+        rows_per_file = max(_LEAST_ROWS_PER_FILE, self._rows // self._instalments // self._cores // 2)
         for name, table in self._tables.items():
-            numbered = table.withColumn("instalment", instalment)
-            numbered.write.partitionBy("instalment").parquet((self._folder / name).path)
+            writer = table.withColumn("instalment", instalment).write.option("maxRecordsPerFile", rows_per_file)
+            writer.partitionBy("instalment").parquet((self._folder / name).path)
 
+    def run(self, start: Callable[[], StreamingQuery]) -> None:
+        """Deliver one instalment after another, letting the job that ``start`` starts take in each."""
+        self._cut_into_instalments()
         # Stateful operators cannot adapt their number of partitions, so it is fitted to an instalment beforehand.
         partitions = max(self._cores, self._rows // self._instalments // _ROWS_PER_CORE)
         for number in range(self._instalments):
