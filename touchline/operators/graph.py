@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from itertools import count, groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +22,69 @@ _OUTPUT_BATCH_ROWS = 10_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with a label ``component`` that it shares with exactly the nodes it can reach.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and its
-    neighbours has the least hash. Any graph shrinks by a constant factor in each pass, even a long chain. What remains
-    is labelled in one task only once it has been counted and found small enough.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), repeated until no edge is left. Every node merges
+    into the node of least hash that any one batch of edges connects it with, which is its least neighbour or better.
+    So any graph shrinks by a constant factor in each pass, even a long chain, and a hub is one row per batch.
     """
     contractions = []
-    edges = materialize(edges)
-    while edges.count() > _edges_per_task(edges):
-        parents = materialize(_parents(edges, seed=len(contractions)))
-        merged = _with_end_values(edges, parents).where("at_a != at_b")
-        edges = materialize(merged.selectExpr("least(at_a, at_b) AS a", "greatest(at_a, at_b) AS b").distinct())
-        contractions.append(parents)
-
-    labels = _map_rows(edges.repartition(1), _label_components, edges.toDF("node", "component").schema)
+    while True:
+        stars = _stars(edges, seed=len(contractions))
+        merged = stars.groupBy("node").agg(F.sort_array(F.collect_set(F.struct("rank", "root")))["root"].alias("roots"))
+        parents = materialize(merged).withColumn("parent", F.col("roots")[0])
+        contractions.append(parents.select("node", "parent"))
+        if parents.where(F.size("roots") > 1).isEmpty():
+            break
+        links = parents.select(F.col("parent").alias("a"), F.explode("roots").alias("node"))
+        edges = lookup_join(links, contractions[-1].toDF("node", "b"), ["node"]).where("a != b").select("a", "b")
+
+    labels = contractions.pop().toDF("node", "component")
     for parents in reversed(contractions):
-        inherited = lookup_join(parents, labels.toDF("value", "component"), ["value"], "left")
-        labels = materialize(inherited.select("node", F.coalesce("component", "value").alias("component")))
+        inherited = lookup_join(parents, labels.toDF("parent", "component"), ["parent"], "left")
+        labels = materialize(inherited.select("node", F.coalesce("component", "parent").alias("component")))
     return labels
 
 
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0 .. count - 1`` of one batch of edges, the least node that it is connected with."""
+    least = np.arange(count)
+    while len(a):
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := least[least], least):
+            least = jumped
+        apart = least[a] != least[b]
+        a, b = least[a[apart]], least[b[apart]]
+    return least
+
+
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """For each batch of edges: its nodes, each with the ``root`` of least ``rank`` that the batch connects it with."""
+    batch_rows = _edges_per_task(edges)
+
+    def contract(edges: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+        numbers, ranks = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        ranks[numbers] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+        by_rank = np.argsort(ranks)
+        roots = by_rank[least_connected(len(ranks), *np.argsort(by_rank)[numbers].reshape(2, -1))]
+        nodes = ends.dictionary
+        return pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(roots), "rank": ranks[roots]})
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for start in range(0, len(batch), batch_rows):
+                held.append(batch[start : start + batch_rows])
+                if sum(map(len, held)) >= batch_rows:
+                    yield contract(pa.Table.from_batches(held))
+                    held = []
+        if held:
+            yield contract(pa.Table.from_batches(held))
+
+    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
+    node_type = edges.schema["a"].dataType
+    return ranked.mapInArrow(in_batches, StructType().add("node", node_type).add("root", node_type).add("rank", "long"))
+
+
 def nearest_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that a seed can reach, with its ``distance`` and the least ``source`` among the nearest seeds.
 
@@ -69,13 +114,6 @@ def _edges_per_task(edges: DataFrame) -> int:
     return IN_MEMORY_SHARES * task_rows(edges.sparkSession)
 
 
-def _parents(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the one of least hash among itself and its neighbours as ``value``."""
-    ranked_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("value"))
-
-
 def _with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Edges with the ``value`` of each end's ``node`` as ``at_a`` and ``at_b``, null if it has none."""
     ends = lookup_join(edges.select("a", "b", F.explode(F.array("a", "b")).alias("node")), values, ["node"], "left")
