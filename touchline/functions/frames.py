@@ -42,3 +42,8 @@ def fan_out(names: Iterable[str], *rows: tuple) -> Column:
     names = list(names)
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row, strict=True))) for row in rows)
     return F.inline(F.array(*structs))
+
+
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark does not take apart at dots."""
+    return "`" + name.replace("`", "``") + "`"

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.functions.frames import quoted
+
 Schema = StructType | str
 
 
@@ -112,4 +114,4 @@ class Folder:
         schema = as_struct(schema)
         if not self.exists():
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
