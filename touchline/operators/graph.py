@@ -1,22 +1,16 @@
 """Connected components and shortest distances in an undirected graph, given as distinct edges ``a`` and ``b``."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.functions.frames import fan_out, stack
 from touchline.operators.skew import IN_MEMORY_SHARES, lookup_join, task_rows
-from touchline.storage.scratch import materialize
-
-_OUTPUT_BATCH_ROWS = 10_000
+from touchline.storage.scratch import LoopTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,7 +52,7 @@ def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _stars(edges: DataFrame, seed: int) -> DataFrame:
     """For each batch of edges: its nodes, each with the ``root`` of least ``rank`` that the batch connects it with."""
-    batch_rows = _edges_per_task(edges)
+    batch_rows = IN_MEMORY_SHARES * task_rows(edges.sparkSession)
 
     def contract(edges: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
@@ -80,7 +74,9 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
         if held:
             yield contract(pa.Table.from_batches(held))
 
-    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
+    # Sorted, the edges make the same batches if a lost task is run again.
+    ranks = (F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab")
+    ranked = edges.select("a", "b").sortWithinPartitions("a", "b").select("*", *ranks)
     node_type = edges.schema["a"].dataType
     return ranked.mapInArrow(in_batches, StructType().add("node", node_type).add("root", node_type).add("rank", "long"))
 
@@ -88,105 +84,36 @@ def _stars(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_sources(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that a seed can reach, with its ``distance`` and the least ``source`` among the nearest seeds.
 
-    ``seeds`` has one row, ``node`` and ``source``, per starting node. Components that fit one task are searched there,
-    however deep they are. In larger ones the search advances by joins, which removes the edges it has passed, until
-    what is left has fallen apart into small components.
+    ``seeds`` has one row, ``node`` and ``source``, per starting node. Every node has an arc along each of its edges and
+    keeps taking the best offer from the arcs' ends. An arc that ends inside a chain jumps ahead to where that node's
+    own arc ends. So arcs double in length, and a chain takes logarithmically many passes; only junctions take one each.
     """
-    frontier = materialize(seeds.select("node", F.col("source").alias("value")))
-    distance = 0
-    found = [frontier.withColumn("distance", F.lit(distance))]
-    for attempt in count(1):
-        small, edges = _split_by_component_size(materialize(_with_end_values(edges, frontier)))
-        by_component = small.repartition("component").sortWithinPartitions("component")
-        searched = _map_rows(by_component, _search_components, found[0].schema)
-        found.append(searched.withColumn("distance", F.col("distance") + distance))
-        if edges.isEmpty():
-            break
-        for _ in range(2**attempt):
-            frontier, edges = _advance(edges, frontier)
-            distance += 1
-            found.append(frontier.withColumn("distance", F.lit(distance)))
-        found = [materialize(stack(found))]
-    return stack(found).select("node", "distance", F.col("value").alias("source"))
-
-
-def _edges_per_task(edges: DataFrame) -> int:
-    return IN_MEMORY_SHARES * task_rows(edges.sparkSession)
-
-
-def _with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Edges with the ``value`` of each end's ``node`` as ``at_a`` and ``at_b``, null if it has none."""
-    ends = lookup_join(edges.select("a", "b", F.explode(F.array("a", "b")).alias("node")), values, ["node"], "left")
-    at_ends = (F.max(F.when(F.col("node") == F.col(end), F.col("value"))).alias(f"at_{end}") for end in "ab")
-    return ends.groupBy("a", "b").agg(*at_ends)
-
-
-def _split_by_component_size(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges of the components that touch the frontier: of those that fit one task, and of the others."""
-    labels = connected_components(marked.select("a", "b")).toDF("a", "component")
-    labelled = materialize(lookup_join(marked, labels, ["a"]))
-    fits = (F.count("*") <= _edges_per_task(marked)).alias("fits")
-    touched = F.bool_or(F.coalesce("at_a", "at_b").isNotNull()).alias("touched")
-    reached = labelled.groupBy("component").agg(fits, touched).where("touched")
-    sized = materialize(lookup_join(labelled, reached, ["component"]))
-    return sized.where("fits").select("component", "a", "b", "at_a", "at_b"), sized.where("NOT fits").select("a", "b")
-
-
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The next frontier, and the edges that do not touch this one."""
-    marked = materialize(_with_end_values(edges, frontier))
-    a, b, at_a, at_b = map(F.col, ("a", "b", "at_a", "at_b"))
-    offers = marked.select(fan_out(("node", "own", "value"), (a, at_a, at_b), (b, at_b, at_a)))
-    reached = offers.where("own IS NULL AND value IS NOT NULL").groupBy("node").agg(F.min("value").alias("value"))
-    return materialize(reached), marked.where(at_a.isNull() & at_b.isNull()).select("a", "b")
-
-
-def _map_rows(rows: DataFrame, transform, schema: StructType) -> DataFrame:
-    """Apply a generator over tuples to each partition, moving the data in Arrow batches."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = transform(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=arrow_schema)
-
-    return rows.mapInArrow(in_batches, schema)
-
-
-def _neighbours(edges: Iterable[tuple]) -> dict[object, list]:
-    neighbours = defaultdict(list)
-    for a, b in edges:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    return neighbours
-
-
-def _spread(neighbours: dict[object, list], frontier: dict, seen: set) -> Iterator[tuple]:
-    """Breadth-first search: each newly reached node, the least value that reaches it first, and its distance."""
-    distance = 0
-    while frontier:
-        seen.update(frontier)
-        distance += 1
-        reached: dict = {}
-        for node, value in frontier.items():
-            for other in neighbours[node]:
-                if other not in seen:
-                    reached[other] = min(value, reached.get(other, value))
-        yield from ((node, value, distance) for node, value in reached.items())
-        frontier = reached
-
-
-def _label_components(edges: Iterable[tuple]) -> Iterator[tuple]:
-    neighbours, seen = _neighbours(edges), set()
-    for root in sorted(neighbours):
-        if root not in seen:
-            yield root, root
-            yield from ((node, root) for node, _, _ in _spread(neighbours, {root: root}, seen))
-
-
-def _search_components(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for _, group in groupby(rows, key=itemgetter(0)):
-        edges = list(group)
-        ends = (end for _, a, b, at_a, at_b in edges for end in ((a, at_a), (b, at_b)))
-        frontier = {node: value for node, value in ends if value is not None}
-        yield from _spread(_neighbours(edge[1:3] for edge in edges), frontier, set())
+    a, b = F.col("a"), F.col("b")
+    starts = materialize(seeds.selectExpr("node", "struct(0L AS distance, source) AS best"))
+    both_ways = edges.select(fan_out(("node", "via", "end", "before_end", "least"), (a, b, b, a, a), (b, a, a, b, b)))
+    arcs = LoopTable(lookup_join(both_ways.withColumn("length", F.lit(1).cast("long")), starts, ["node"], "left"))
+    while not arcs.replace(_relax_and_jump(arcs.rows)).where("changed").isEmpty():
+        pass
+    offers = stack([starts, arcs.rows.select("node", "best").dropna()])
+    return offers.groupBy("node").agg(F.min("best").alias("best")).select("node", "best.*")
+
+
+def _relax_and_jump(arcs: DataFrame) -> DataFrame:
+    """One pass. ``least`` is the least node that an arc has passed; meeting it again means that the chain is a ring."""
+    arc = F.struct("via", "end", "before_end", "least", "length")
+    nodes = arcs.groupBy("node").agg(
+        F.min("best").alias("offered"), F.count("*").alias("degree"), F.min(arc).alias("one"), F.max(arc).alias("other")
+    )
+    onward = F.when(F.col("one.via") == F.col("before_end"), F.col("other")).otherwise(F.col("one"))
+    met = lookup_join(arcs, nodes.withColumnRenamed("node", "end"), ["end"])
+    met = met.withColumn("onward", F.when((F.col("degree") == 2) & (onward["least"] != F.col("least")), onward))
+    best = F.least("best", F.col("offered").withField("distance", F.col("offered.distance") + F.col("length")))
+    return met.select(
+        "node",
+        "via",
+        *(F.coalesce(f"onward.{name}", name).alias(name) for name in ("end", "before_end")),
+        F.least("least", "onward.least").alias("least"),
+        (F.col("length") + F.zeroifnull("onward.length")).alias("length"),
+        best.alias("best"),
+        (F.col("onward").isNotNull() | ~best.eqNullSafe(F.col("best"))).alias("changed"),
+    )

@@ -14,12 +14,17 @@ from touchline.storage.files import Folder
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks see the local disk of the program that starts them."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
@@ -60,6 +65,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table.read(rows.schema)
 
 
+class LoopTable:
+    """The table that the passes of a loop hand on. Each version is materialized and frees the one before it."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder: Folder | None = None
+        self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        spent, self._folder = self._folder, scratch_folder(rows.sparkSession, "loop")
+        rows.write.parquet((self._folder / "rows").path)
+        self.rows = (self._folder / "rows").read(rows.schema)
+        if spent:
+            spent.discard()
+        return self.rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Blocks lost with an executor are recomputed."""
