@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.frames import holds
+from touchline.functions.frames import holds, quoted
 from touchline.operators.skew import spread
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int",
+    "labels": "doc_id bigint, quality bigint",
 }
 
 
@@ -44,5 +44,5 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     """A seeded hash of all columns, which is the same wherever and whenever a row is read."""
-    values = [rows[position].cast("string") for position in range(len(rows.columns))]
+    values = [F.col(quoted(name)).cast("string") for name in rows.columns]
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
