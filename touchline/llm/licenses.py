@@ -28,13 +28,16 @@ NEGATIONS = frozenset({"not", "no", "non", "nor", "never", "neither", "cannot",
 DECISIVE_WORDS = NEGATIONS | {"without", "except", "only", "commercial", "noncommercial", "lesser", "affero"}
 
 # A template is a winner in a block that it shortens by this share of what it saves on its own text.
-MIN_SAVING = 0.4
+MIN_SAVING = 0.25
 
 # The share of a template's words that may differ in a notice. Short templates must therefore be there word for word.
 MAX_DIFFERENCE = 0.11
 
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
-_LEVEL = 9
+
+# The lowest level that parses small inputs optimally. Below it, what a short notice saves can get lost in rounding.
+_LEVEL = 13
+
 _NOTICES = (
     "notices array<struct<license: string, start: long, end: long, saved_bytes: long, confirmed: boolean, "
     "differences: array<struct<expected: string, found: string>>>>"
@@ -92,6 +95,7 @@ class _Scanner:
         self._licenses = [each.license for each in templates]
         self._wordings = [[_plain(word) for word in _WORD.findall(each.text)] for each in templates]
         self._reach = round(max(map(len, self._wordings)) * (1 + MAX_DIFFERENCE))
+        self._vocabulary = set().union(*self._wordings)
         self._unprimed = _compressor()
         self._primed = [_compressor(wording) for wording in self._wordings]
         self._own_savings = [self._savings(wording, [own])[0] for wording, own in zip(self._wordings, self._primed)]
@@ -118,7 +122,8 @@ class _Scanner:
                 yield max(first - 3, 0), end, first + self._reach
 
     def _savings(self, words: Sequence[str], compressors: Sequence[zstandard.ZstdCompressor]) -> list[int]:
-        block = _joined(words)
+        """Words that no template has are left out. They can save nothing, and their coding would add noise."""
+        block = _joined([word for word in words if word in self._vocabulary])
         alone = len(self._unprimed.compress(block))
         return [alone - len(compressor.compress(block)) for compressor in compressors]
 
