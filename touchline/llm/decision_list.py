@@ -13,6 +13,9 @@ from touchline.functions.frames import first_true
 # Of every so many examples, one is kept from growing a rule and prunes it instead.
 _PRUNE_EVERY = 3
 
+# How many missed examples are as bad as one that a rule fires on wrongly. A later rule can still catch the former.
+_FALSE_ALARM_COST = 4
+
 # By how many standard deviations a rule must beat a coin, so that a few wrong labels do not make one.
 _SIGNIFICANCE = 1.64
 
@@ -100,7 +103,7 @@ def _best_condition(examples: np.ndarray, wanted: np.ndarray) -> Condition | Non
         hits, total = np.cumsum(np.bincount(bins, wanted))[:-1], np.cumsum(np.bincount(bins))[:-1]
         gaps = np.diff(values) / (np.abs(values[1:]) + np.abs(values[:-1]))
         for above, right, covered in ((False, hits, total), (True, wanted.sum() - hits, len(wanted) - total)):
-            gains = right * np.log2(np.maximum(right, 1) / covered / wanted.mean())
+            gains = right * np.log2(_precision(np.maximum(right, 1), covered) / _precision(wanted.sum(), len(wanted)))
             at = np.lexsort((gaps, gains))[-1]
             if (gains[at], gaps[at]) > best_merit:
                 best_merit = gains[at], gaps[at]
@@ -108,6 +111,10 @@ def _best_condition(examples: np.ndarray, wanted: np.ndarray) -> Condition | Non
     return best
 
 
+def _precision(right, covered):
+    return right / (right + _FALSE_ALARM_COST * (covered - right))
+
+
 def _round_number_between(low: float, high: float) -> float:
     """A number of few digits in the middle half of the gap."""
     middle = (low + high) / 2
@@ -116,11 +123,11 @@ def _round_number_between(low: float, high: float) -> float:
 
 
 def _prune(conditions: list[Condition], examples: np.ndarray, wanted: np.ndarray) -> list[Condition]:
-    """The shortest start of the rule that makes the fewest errors on examples it was not grown on."""
+    """The shortest start of the rule whose errors cost least on examples it was not grown on."""
 
     def net_gain(start: list[Condition]) -> int:
         covered = _covered(start, examples)
-        return np.sum(covered & wanted) - np.sum(covered & ~wanted)
+        return np.sum(covered & wanted) - _FALSE_ALARM_COST * np.sum(covered & ~wanted)
 
     return max((conditions[:length] for length in range(1, len(conditions) + 1)), key=net_gain, default=[])
 

@@ -19,13 +19,14 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_EXAMPLES = 20_000
 
-# What rules may test: the quotient of two counts, which is 0 where the second is.
+# What rules may test: the quotient of two counts, which is 0 where the second is. Odd marks are all characters other
+# than letters, digits, white space, full stops and commas.
 FEATURES = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbol_share": ("n_symbols", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "digit_share": ("n_digits", "word_chars"),
+    "odd_mark_share": ("n_odd_marks", "word_chars"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "words_per_line": ("n_words", "n_lines"),
@@ -85,9 +86,9 @@ def _measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(F.col("windows")),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(each_word)),
         "n_capitals": _count_characters(text, r"\p{Lu}"),
-        "n_non_letters": _count_characters(text, r"[^\p{L}\s]"),
+        "n_digits": _count_characters(text, "[0-9]"),
+        "n_odd_marks": _count_characters(text, r"[^\p{L}\s.,0-9\p{M}]"),
     }
     counted = prepared.select("row", _computed_once(**{name: count.cast("long") for name, count in counts.items()}))
     return counted.withColumns({name: F.coalesce(F.try_divide(*of), F.lit(0.0)) for name, of in FEATURES.items()})
