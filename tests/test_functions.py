@@ -18,11 +18,17 @@ OBJECTS = {
     '{"a":{"b": [1]}}': '{"b":[1]}',
     '{"a":"\\/\\u00e9"}': "/é",
     "{}": None,
+    '{"a":12.50}': "12.50",
+    '{"b":":1.0\\":2.0", "c":[1.0], "\\u0061" : -1e3 }': "-1e3",
+    '{"a":1e999}': "1e999",
+    '{"a":"1.50"}': "1.50",
+    '{"a":{"b":0.10}}': '{"b":"0.10"}',
 }
 NOT_OBJECTS = [
     *("", " ", "null", "42", '"{}"', '[{"a":1}]', "WARN buffer full"),
     *('{"a":1', '{"a":1,}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"b":"\\x"}', '{"b":"\t"}'),
     *('{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1},{"a":2}]}', '{"a":1}],"b":[1'),
+    *('{"a":1},{"__marker__":0}]} junk', '{}],"__items__":[{"a":1}', '{"a":1.}', '{"a":1.5.5}', "{1.5:2}"),
 ]
 
 
