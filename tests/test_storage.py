@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.session import settings
-from touchline.storage.scratch import materialize, scratch_folder, scratch_scope
+from touchline.storage.scratch import LoopTable, materialize, scratch_folder, scratch_scope
 from touchline.storage.tables import BatchTable, KeyedTable, batch_numbers, newest_wins
 from tests.support.compare import rows_of
 from tests.support.frames import frame
@@ -51,6 +51,22 @@ def test_small_upserts_are_merged_on_reading_and_large_ones_folded_in(spark, fol
     assert rows_of(table.read().where("key = '5'")) == [("5", 210)]
 
 
+def test_a_keyed_table_removes_only_the_superseded_batches_that_it_wrote_itself(spark, folder):
+    row = frame(spark, [("a", 1)], SCHEMA)
+    KeyedTable(folder, SCHEMA, newest_wins("key")).upsert(row)
+    table = KeyedTable(folder, SCHEMA, newest_wins("key"))
+    for _ in range(4):
+        table.upsert(row)
+    assert batch_numbers(folder / "merged") == [0, 3, 4] and batch_numbers(folder / "upserts") == [3, 4]
+
+
+def test_a_loop_frees_each_version_of_its_table(spark):
+    table = LoopTable(spark.range(1, numPartitions=1))
+    (first,) = table.rows.inputFiles()
+    assert rows_of(table.replace(table.rows.selectExpr("id + 1 AS id"))) == [(1,)]
+    assert not Path(first.removeprefix("file:")).exists()
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

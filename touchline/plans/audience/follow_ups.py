@@ -13,7 +13,7 @@ from touchline.sources.events import time_zone
 from touchline.sources.tables import read_table
 from touchline.storage.files import Folder
 from touchline.storage.scratch import materialize, scratch_folder
-from touchline.storage.tables import BatchTable
+from touchline.storage.tables import Export
 
 SEND_HOUR = 10
 
@@ -21,7 +21,7 @@ SEND_HOUR = 10
 def export_audience(
     index_docs: DataFrame, creatives: DataFrame, folder: Folder, send_hour: int = SEND_HOUR
 ) -> DataFrame:
-    """Store, by country, each user who came through a follow-up ad, and return them. The export replaces the last.
+    """Replace ``folder/current`` by each user who came through a follow-up ad, by country, and return them.
 
     A user's earliest such attribution counts. ``send_at`` is when their country's clocks next strike ``send_hour``.
     """
@@ -29,9 +29,8 @@ def export_audience(
     users = with_follow_up(stored_attributions(index_docs), creatives).groupBy("user_id").agg(earliest)
     send_at = next_local_hour("ts", time_zone(), send_hour)
     audience = users.select("user_id", "earliest.*").withColumn("send_at", send_at)
-    exports = BatchTable(folder, f"{DOCUMENT_SCHEMA}, channel string, send_at timestamp", partition_by=("country",))
-    exports.write(audience)
-    return exports.read_last()
+    export = Export(folder, f"{DOCUMENT_SCHEMA}, channel string, send_at timestamp", partition_by=("country",))
+    return export.replace(audience)
 
 
 def follow_up_audience(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.frames import stack
@@ -23,7 +23,7 @@ from touchline.sources.messages import (
 from touchline.sources.tables import LINE_TABLES, read_feeds, read_table
 from touchline.storage.files import Folder
 from touchline.storage.scratch import materialize, scratch_folder, scratch_scope
-from touchline.storage.tables import BATCH, BatchTable
+from touchline.storage.tables import BATCH, BatchTable, Export
 
 
 class LoadedFiles:
@@ -48,24 +48,25 @@ class LoadedFiles:
 
 
 def quarantine(lines: Mapping[str, DataFrame], folder: Folder, formats: Formats = FORMATS) -> DataFrame:
-    """Store the broken lines of both feeds by feed and reason, and return them.
+    """Replace ``folder/current`` by the broken lines of both feeds, by feed and reason, and return them.
 
     They are published only if they add up to the input together with the kept and the filtered lines.
     """
     schema = "feed string, file_name string, line_no bigint, reason string, line_text string"
-    table = BatchTable(folder, schema, partition_by=("feed", "reason"))
     evidence = (F.when(is_rejected(), F.col(name)).alias(name) for name in ("file_name", "line_no", "line_text"))
+    read = {feed: Observation() for feed in lines}
+    counted = {feed: rows.observe(read[feed], F.count("*").alias("lines")) for feed, rows in lines.items()}
     with scratch_scope():
-        judged = materialize(judge_feeds(lines, formats).select("feed", "verdict", *evidence))
+        judged = materialize(judge_feeds(counted, formats).select("feed", "verdict", *evidence))
+        given = sum(observation.get.get("lines", 0) for observation in read.values())
 
         def accounts_for_input(written: DataFrame) -> None:
-            passed = judged.where(F.col("verdict").isin(KEPT, FILTERED))
-            accounted, given = stack([passed, written]).count(), stack(lines.values()).count()
+            accounted = stack([judged.where(F.col("verdict").isin(KEPT, FILTERED)), written]).count()
             if accounted != given:
                 raise RuntimeError(f"{given} lines were read, but {accounted} were kept, filtered or rejected")
 
         rejected = judged.where(is_rejected()).withColumnRenamed("verdict", "reason")
-        return table.read([table.write(rejected, check=accounts_for_input)])
+        return Export(folder, schema, partition_by=("feed", "reason")).replace(rejected, check=accounts_for_input)
 
 
 def ingest_ad_clicks(spark: SparkSession, sf_dir: str, countries: Sequence[str] = COUNTRIES) -> DataFrame:

@@ -12,8 +12,8 @@ from touchline.sinks.index import DOCUMENT_FIELDS
 from touchline.sources.events import read_events
 from touchline.sources.tables import SCHEMAS, read_table
 from touchline.storage.files import Folder
-from touchline.storage.scratch import scratch_folder
-from touchline.storage.tables import BatchTable
+from touchline.storage.scratch import materialize, scratch_folder, scratch_scope
+from touchline.storage.tables import Export
 
 ARCHIVE_AFTER_MONTHS = 3
 
@@ -28,14 +28,15 @@ class Deduplicated:
 
 def deduplicate(index_docs: DataFrame, folder: Folder) -> Deduplicated:
     """Store the earliest of each set of equal documents as the cleaned index, and the ids of the rest."""
-    cleaned = BatchTable(folder / "cleaned", f"{SCHEMAS['index_docs']}, copies bigint")
-    removed = BatchTable(folder / "removed_ids", "doc_id string")
+    cleaned = Export(folder / "cleaned", f"{SCHEMAS['index_docs']}, copies bigint")
+    removed = Export(folder / "removed_ids", "doc_id string")
     earliest = F.min(F.struct("indexed_at", "doc_id")).alias("earliest")
     sets = index_docs.groupBy(*DOCUMENT_FIELDS).agg(earliest, F.count("*").alias("copies"))
-    run = cleaned.write(sets.select("*", "earliest.*"))
-    survivors = cleaned.read([run])
-    removed.write(index_docs.join(survivors, "doc_id", "anti"), run)
-    return Deduplicated(survivors, removed.read([run]))
+    with scratch_scope():
+        # The cleaned index is replaced last, since it may be the input.
+        survivors = materialize(sets.select("*", "earliest.*").drop("earliest"))
+        removed_ids = removed.replace(index_docs.join(survivors, "doc_id", "anti"))
+        return Deduplicated(cleaned.replace(survivors), removed_ids)
 
 
 def _month_number(day: Column) -> Column:
@@ -43,7 +44,7 @@ def _month_number(day: Column) -> Column:
 
 
 def roll_over(index_docs: DataFrame, folder: Folder) -> DataFrame:
-    """Store the documents in folders by ``tier`` and monthly ``index_name``, and return them as stored.
+    """Store the documents in ``folder/current`` by ``tier`` and monthly ``index_name``, and return them as stored.
 
     The new layout replaces the previous one only if every monthly index has as many documents as the source gives it.
     """
@@ -64,9 +65,8 @@ def roll_over(index_docs: DataFrame, folder: Folder) -> DataFrame:
         if wrong:
             raise RuntimeError(f"{wrong.index_name} was written with {wrong.surplus:+d} documents")
 
-    table = BatchTable(folder, routed.schema, partition_by=("tier", "index_name"))
-    table.write(routed.hint("rebalance", "index_name"), check=matches_source)
-    return table.read_last()
+    export = Export(folder, routed.schema, partition_by=("tier", "index_name"))
+    return export.replace(routed.hint("rebalance", "index_name"), check=matches_source)
 
 
 def index_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:

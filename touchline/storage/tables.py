@@ -1,9 +1,10 @@
-"""Parquet tables that jobs can extend, replace and upsert without ever deleting a file.
+"""Parquet tables that jobs can extend, replace and upsert without deleting any file of an earlier run.
 
 Every write is a numbered sub-folder that appears at once by a rename. A job that stops midway leaves the table as it
 was, and a write that is repeated under its number does nothing. Each table has one writer at a time.
 """
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -73,6 +74,35 @@ class BatchTable:
         return self.read(self.numbers()[-1:])
 
 
+@dataclass(frozen=True)
+class Export:
+    """A table for other systems to read, at the stable path :attr:`current`, which never holds anything else.
+
+    A replaced export is kept under ``_replaced``, where readers do not look.
+    """
+
+    folder: Folder
+    schema: Schema
+    partition_by: Sequence[str] = ()
+
+    @property
+    def current(self) -> Folder:
+        return self.folder / "current"
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Publish ``rows`` and return them as written. ``check`` can keep them from being published by raising."""
+        with self.folder.publishing("current") as draft:
+            rows.select(as_struct(self.schema).names).write.parquet(draft.path, "append", list(self.partition_by))
+            if check:
+                check(draft.read(self.schema))
+            if self.current.exists():
+                self.current.rename(self.folder / "_replaced" / str(time.time_ns()))
+        return self.read()
+
+    def read(self) -> DataFrame:
+        return self.current.read(self.schema)
+
+
 def newest_wins(*key: str) -> Callable[[DataFrame], DataFrame]:
     """The merge rule of a :class:`KeyedTable` in which a key's newest row replaces the older ones."""
 
@@ -88,37 +118,52 @@ class KeyedTable:
 
     ``merge`` reduces rows that share a key to one; they carry their batch number in the column ``batch``. Small upserts
     are stored beside the table and merged on reading. They are folded in once they amount to a good part of it or have
-    grown numerous, so a frequent small upsert does not rewrite a large table.
+    grown numerous, so a frequent small upsert does not rewrite a large table. The batches that this object wrote are
+    removed one fold after they were superseded, which leaves their last readers time to finish.
     """
 
     FOLD_AT_SHARE = 0.25
     FOLD_AT_COUNT = 200
 
-    def __init__(self, folder: Folder, schema: Schema, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, folder: Folder, schema: Schema, merge: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()
+    ):
         self._schema = as_struct(schema)
         self._merge = merge
-        self._merged = BatchTable(folder / "merged", self._schema)
-        self._upserts = BatchTable(folder / "upserts", self._schema)
+        self._merged = BatchTable(folder / "merged", self._schema, partition_by)
+        self._upserts = BatchTable(folder / "upserts", self._schema, partition_by)
+        self._written: list[tuple[BatchTable, int]] = []
 
     def has(self, number: int) -> bool:
         """Whether the table has taken upsert ``number`` or a later one."""
         base, recent = self._parts()
         return any(number <= taken for taken in (*base, *recent))
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Merge ``rows``, at most one per key, as upsert ``number``. Numbers rise, and a repeated one does nothing."""
+    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+        """Merge ``rows``, at most one per key, as the next upsert or as ``number``. A repeated number does nothing."""
         base, recent = self._parts()
+        newest = max(base + recent, default=-1)
+        number = newest + 1 if number is None else number
         if not base:
-            self._merged.write(rows, number)
-        elif number > max(base + recent):
-            recent.append(self._upserts.write(rows, number))
-            if self._worth_folding(base[0], recent):
-                self._merged.write(self._read(base, recent), number)
+            self._write(self._merged, rows, number)
+        elif number > newest:
+            self._write(self._upserts, rows, number)
+            if self._worth_folding(base[0], [*recent, number]):
+                self._write(self._merged, self._read(base, [*recent, number]), number)
+                self._remove_written_before(base[0])
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._read(*self._parts())
 
+    def _write(self, table: BatchTable, rows: DataFrame, number: int) -> None:
+        self._written.append((table, table.write(rows, number)))
+
+    def _remove_written_before(self, number: int) -> None:
+        while self._written[0][1] < number:
+            table, spent = self._written.pop(0)
+            table.batch_folder(spent).discard()
+
     def _parts(self) -> tuple[list[int], list[int]]:
         """The newest merged batch, if any, and the upserts since."""
         base = self._merged.numbers()[-1:]
