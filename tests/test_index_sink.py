@@ -8,7 +8,9 @@ from dataclasses import replace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
+from touchline.sinks import transports
 from touchline.sinks.index import (
     DOCUMENT_SCHEMA,
     DeliveryError,
@@ -18,6 +20,7 @@ from touchline.sinks.index import (
     index_writer,
     read_attributions,
     read_index,
+    retract,
     send_request,
     split_requests,
 )
@@ -155,3 +158,35 @@ def test_the_password_is_never_shown(http):
 def test_incomplete_targets_are_refused(change):
     with pytest.raises(ValueError):
         replace(SERVICE, **change)
+
+
+def test_retracted_documents_are_gone_until_delivered_again(spark, folder):
+    index, documents = folder_index(folder), frame(spark, DOCUMENTS, SCHEMA)
+    deliver(documents.where("user_id < 4"), index)
+    retract(documents.where("user_id > 1"), index)
+    deliver(documents.where("user_id = 3"), index)
+    assert rows_of(read_attributions(spark, index).select("user_id")) == [(0,), (1,), (3,)]
+
+
+def test_retracting_a_document_that_is_not_there_is_no_error():
+    items = [{"delete": {"status": 404, "result": "not_found"}}, {"delete": {"status": 429}}]
+    transport = ScriptedTransport(Reply(200, {"errors": True, "items": items}), item_statuses(200))
+    send_request([b"a", b"b"], SERVICE, transport)
+    assert transport.bodies == [b"ab", b"b"]
+
+
+@pytest.mark.parametrize(
+    "given, opened",
+    [("hdfs:/idx", "hdfs:///idx"), ("viewfs:/idx", "viewfs:///idx"), ("s3a://bucket/idx", "s3://bucket/idx")],
+)
+def test_a_folder_with_a_scheme_is_never_taken_for_a_local_one(monkeypatch, tmp_path, given, opened):
+    monkeypatch.setattr(transports, "_file_system", {opened: (LocalFileSystem(), str(tmp_path))}.__getitem__)
+    transports.FolderTransport(given)(b"body")
+    assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"body"]
+
+
+def test_an_implied_local_folder_is_refused_on_a_cluster(spark, monkeypatch, tmp_path):
+    documents = frame(spark, DOCUMENTS, SCHEMA)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="own disk"):
+        deliver(documents, IndexTarget([str(tmp_path)], "credits"))

@@ -6,8 +6,9 @@ earlier self, which makes the outcome exactly once.
 
 import time
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from touchline.sinks.transports import FolderTransport, HttpTransport, Reply, Transport
 from touchline.storage.files import Folder, no_rows
+from touchline.storage.scratch import is_one_machine
 
 DOCUMENT_FIELDS = ("user_id", "creative_id", "country", "ts")
 DOCUMENT_SCHEMA = "user_id bigint, creative_id string, country string, ts bigint"
@@ -102,12 +104,33 @@ def bulk_actions(documents: DataFrame, index: str) -> DataFrame:
 
 def deliver(documents: DataFrame, target: IndexTarget, transport: Transport | None = None) -> None:
     """Send ``documents`` to the index and return when it has accepted them all."""
-    item = F.concat("action", F.lit("\n"), "document", F.lit("\n")).cast("binary")
-    items = bulk_actions(documents, target.index).select(item.alias("item"))
+    item = F.concat_ws("\n", "action", "document")
+    _send(bulk_actions(documents, target.index), item, target, transport)
+
+
+def retract(documents: DataFrame, target: IndexTarget, transport: Transport | None = None) -> None:
+    """Take the documents with these values of ``doc_id`` out of the index. One that is not there is no error."""
+    address = F.struct(F.lit(target.index).alias("_index"), F.col("doc_id").alias("_id"))
+    _send(documents, F.to_json(F.struct(address.alias("delete"))), target, transport)
+
+
+def _send(rows: DataFrame, item: Column, target: IndexTarget, transport: Transport | None) -> None:
+    if target.is_folder and not urlsplit(target.folder).scheme:
+        target = resolve_folder(rows.sparkSession, target)
+    items = rows.select(F.concat(item, F.lit("\n")).cast("binary").alias("item"))
     send = partial(_send_partition, target=target, transport=transport or target.transport())
     items.mapInArrow(send, "nothing int").write.format("noop").mode("append").save()
 
 
+def resolve_folder(spark: SparkSession, target: IndexTarget) -> IndexTarget:
+    """A stand-in index with its folder as a full URI. On a cluster, a local folder must be asked for as ``file:``."""
+    (given,) = target.hosts
+    uri = Folder(spark, given).uri
+    if uri.startswith("file:") and not given.startswith("file:") and not is_one_machine(spark):
+        raise ValueError(f"{given} would be on each executor's own disk; name a shared folder")
+    return replace(target, hosts=[uri])
+
+
 def index_writer(documents: DataFrame, target: IndexTarget, transport: Transport | None = None) -> DataStreamWriter:
     """A stream writer that delivers each micro-batch of ``documents`` before the batch is committed."""
     return documents.writeStream.foreachBatch(lambda batch, _: deliver(batch, target, transport))
@@ -157,11 +180,14 @@ def _failures(items: list[bytes], reply: Reply) -> list[tuple[bytes, int, object
         return [(item, reply.status, reply.body.get("error")) for item in items]
     if reply.body.get("errors") is False:
         return []
-    results = [entry["index"] for entry in reply.body.get("items", [])]
+    results = [result for entry in reply.body.get("items", []) for result in entry.values()]
     if len(results) != len(items):
         raise DeliveryError(f"the reply accounts for {len(results)} of {len(items)} documents")
-    outcomes = ((item, result["status"], result.get("error")) for item, result in zip(items, results))
-    return [(item, status, error) for item, status, error in outcomes if status >= 300]
+    return [
+        (item, result["status"], result.get("error"))
+        for item, result in zip(items, results)
+        if result["status"] >= 300 and result.get("result") != "not_found"
+    ]
 
 
 def read_index(spark: SparkSession, target: IndexTarget) -> DataFrame:
@@ -169,16 +195,16 @@ def read_index(spark: SparkSession, target: IndexTarget) -> DataFrame:
     if not Folder(spark, target.folder).exists():
         return no_rows(spark, "doc_id string, index_name string, document string")
     bodies = spark.read.text(target.folder, wholetext=True)
-    line_pairs = F.regexp_extract_all("value", F.lit("[^\n]++\n[^\n]++"), 0)
-    items = bodies.select("_metadata.file_name", F.posexplode(line_pairs))
-    action = F.from_json(F.substring_index("col", "\n", 1), "index struct<_id:string>")
-    delivered = items.select(
-        F.coalesce(action["index"]["_id"], F.concat_ws("#", "file_name", "pos")).alias("doc_id"),
+    each_item = F.regexp_extract_all("value", F.lit(r'\{"delete"[^\n]++|[^\n]++\n[^\n]++'), 0)
+    items = bodies.select("_metadata.file_name", F.posexplode(each_item))
+    action = F.from_json(F.substring_index("col", "\n", 1), "index struct<_id:string>, delete struct<_id:string>")
+    delivered = items.withColumn("action", action).select(
+        F.coalesce("action.index._id", "action.delete._id", F.concat_ws("#", "file_name", "pos")).alias("doc_id"),
         F.struct("file_name", "pos").alias("delivery"),
-        F.substring_index("col", "\n", -1).alias("document"),
+        F.when(F.col("action.delete").isNull(), F.substring_index("col", "\n", -1)).alias("document"),
     )
     held = delivered.groupBy("doc_id").agg(F.max_by("document", "delivery").alias("document"))
-    return held.select("doc_id", F.lit(target.index).alias("index_name"), "document")
+    return held.dropna().select("doc_id", F.lit(target.index).alias("index_name"), "document")
 
 
 def read_attributions(spark: SparkSession, target: IndexTarget) -> DataFrame:
