@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import END_OF_TIME, START_OF_TIME
+from touchline.operators import graph
 from touchline.operators.graph import connected_components, nearest_sources
 from touchline.operators.kmeans import fit_centres, nearest_centre
 from touchline.operators.markov import chances_without_each_state
@@ -54,11 +55,20 @@ def test_nearest_sources(spark, edges, request, large_components):
     for seed, source in seeds:
         for node, distance in distances_from(seed, edges).items():
             offers[node].append((distance, source))
-    graph = frame(spark, edges, "a bigint, b bigint")
-    found = nearest_sources(graph, frame(spark, seeds, "node bigint, source string"))
+    links = frame(spark, edges, "a bigint, b bigint")
+    found = nearest_sources(links, frame(spark, seeds, "node bigint, source string"))
     assert_same_rows(rows_of(found), [(node, *min(offered)) for node, offered in offers.items()])
 
 
+def test_a_long_chain_in_a_large_component_takes_logarithmically_many_passes(spark, monkeypatch):
+    passes, one_pass = [], graph._relax_and_jump
+    monkeypatch.setattr(graph, "_relax_and_jump", lambda arcs: passes.append(None) or one_pass(arcs))
+    links = [*pairwise(range(2001)), *((2000, leaf) for leaf in range(2001, 2500)), *pairwise([-1, -2, -3, -1])]
+    found = nearest_sources(frame(spark, links, "a int, b int"), frame(spark, [(0, "s")], "node int, source string"))
+    assert rows_of(found) == [(node, min(node, 2001), "s") for node in range(2500)]
+    assert len(passes) <= 14
+
+
 @pytest.mark.parametrize("groups_per_tile", [512, 4])
 def test_overlaps(spark, groups_per_tile):
     chance = random.Random(2)
@@ -85,18 +95,32 @@ def chance_by_iteration(steps, removed):
     return chance["start"]
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 0])
-def test_chances_without_each_state(spark, max_dense_states):
+def test_chances_without_each_state(spark):
     chance = random.Random(4)
     ends = ["goal", "lost"]
     paths = [["start", *chance.choices("abcd", k=chance.randint(1, 3)), chance.choice(ends)] for _ in range(40)]
     steps = [step for path in [*paths, ["start", "e", "e", "lost"]] for step in pairwise(path)]
     observed = frame(spark, steps, "source string, target string")
-    found = chances_without_each_state(observed, "start", "goal", max_dense_states)
+    found = chances_without_each_state(observed, "start", "goal")
     expected = [(state, chance_by_iteration(steps, None), chance_by_iteration(steps, state)) for state in "abcde"]
     assert_same_rows(rows_of(found), expected)
 
 
+def test_thousands_of_states_and_a_nearly_closed_loop_are_solved_alike(spark):
+    chance = random.Random(9)
+    paths = [["start", *map(str, chance.sample(range(3000), 3)), chance.choice(["goal", "lost"])] for _ in range(9000)]
+    steps = [step for path in [*paths, ["start", *["x", "y"] * 2000, "7", "goal"]] for step in pairwise(path)]
+    place = {state: number for number, state in enumerate({state for step in steps for state in step})}
+    counts = np.zeros((len(place), len(place)))
+    np.add.at(counts, tuple(zip(*((place[source], place[target]) for source, target in steps))), 1)
+    visits = np.linalg.inv(np.eye(len(place)) - counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    base = visits[place["start"], place["goal"]]
+    without = base - visits[place["start"]] / visits.diagonal() * visits[:, place["goal"]]
+    expected = [(state, base, without[place[state]]) for state in place.keys() - {"start", "goal", "lost"}]
+    found = chances_without_each_state(frame(spark, steps, "source string, target string"), "start", "goal")
+    assert_same_rows(rows_of(found), expected)
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_spaced_times(spark, request, hot):
     if hot:
@@ -111,12 +135,19 @@ def test_spaced_times(spark, request, hot):
     assert rows_of(spaced_times(frame(spark, rows, "key int, at bigint"), "key", "at", 10)) == expected
 
 
-def test_centres_are_the_means_of_all_their_points_not_only_of_those_used_for_seeding(spark):
+def test_centres_are_the_means_of_all_their_points(spark):
     chance = np.random.default_rng(1)
     points = np.concatenate([chance.normal(centre, 1, (40, 2)) for centre in (0, 10, 20)])
     weights = chance.integers(1, 50, len(points))
     table = frame(spark, list(zip(points.tolist(), weights.tolist())), "point array<double>, weight bigint")
-    centres = sorted(fit_centres(table, 3, seeding_points=20))
+    centres = sorted(fit_centres(table, 3))
     expected = [np.average(blob, 0, weight) for blob, weight in zip(np.split(points, 3), np.split(weights, 3))]
     assert np.allclose(centres, expected)
     assert rows_of(table.groupBy(nearest_centre(F.col("point"), centres)).count()) == [(0, 40), (1, 40), (2, 40)]
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_centres(table, 3, max_passes=1)
+
+
+def test_light_points_far_away_get_a_centre_among_thousands_of_heavier_ones(spark):
+    rows = [([number / 6000], 2) for number in range(6000)] + [([1000.0], 1), ([1002.0], 1)]
+    assert max(fit_centres(frame(spark, rows, "point array<double>, weight bigint"), 2)) == [1001.0]

@@ -1,73 +1,83 @@
 """K-means over weighted points.
 
 Counts of behaviour repeat a great deal, so a few points carry nearly all of the weight. MLlib seeds its centres
-without regard to weight and tries once, which on such data often ends in a poor optimum. Here many seedings are tried
-on the heaviest points, and the best is then refined over all points by Spark.
+without regard to weight and tries once, which on such data often ends in a poor optimum. Here many weighted k-means++
+seedings are drawn from all points and refined side by side, one Spark job per step, and the costlier ones drop out.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.frames import constant
 
-SEEDING_POINTS = 5_000
+MAX_PASSES = 300
 
 _SEEDINGS = 24
-_MAX_PASSES = 100
+
+Centres = list[list[float]]
 
 
-def nearest_centre(point: Column, centres: list[list[float]]) -> Column:
+def nearest_centre(point: Column, centres: Centres) -> Column:
     """The position, from 0, of the centre nearest to ``point``."""
+    return _position_of_least(_squared_distances(point, constant(centres, "array<array<double>>")))
+
+
+def fit_centres(points: DataFrame, k: int, max_passes: int = MAX_PASSES) -> Centres:
+    """Up to ``k`` centres for distinct rows of ``point``, an array of doubles, and a positive ``weight``.
 
+    Raises ``RuntimeError`` if the centres still move after ``max_passes``.
+    """
+    k = min(k, points.count())
+    if not k:
+        return []
+    attempts: list[Centres] = [[] for _ in range(_SEEDINGS)]
+    for _ in range(max_passes):
+        while min(map(len, attempts)) < k:
+            attempts = [[*centres, drawn][:k] for centres, drawn in zip(attempts, _draw_centres(points, attempts))]
+        moved = _move_centres(points, attempts)
+        if len(attempts) == 1 and len(moved[0]) == k and np.allclose(moved, attempts, rtol=0, atol=1e-9):
+            return attempts[0]
+        attempts = moved[: math.ceil(len(moved) / 2)]
+    raise RuntimeError(f"the centres have not converged after {max_passes} passes")
+
+
+def _squared_distances(point: Column, centres: Column) -> Column:
     def squared_distance(centre: Column) -> Column:
         return F.aggregate(F.zip_with(point, centre, lambda x, y: x - y), F.lit(0.0), lambda total, d: total + d * d)
 
-    distances = F.transform(constant(centres, "array<array<double>>"), squared_distance)
+    return F.transform(centres, squared_distance)
+
+
+def _position_of_least(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def fit_centres(points: DataFrame, k: int, seeding_points: int = SEEDING_POINTS) -> list[list[float]]:
-    """Up to ``k`` centres for distinct rows of ``point``, an array of doubles, and ``weight``."""
-    heaviest = points.select("point", "weight").orderBy(F.desc("weight"), "point").take(seeding_points)
-    if not heaviest:
-        return []
-    coordinates, weights = (np.array(column, float) for column in zip(*heaviest))
-    random = np.random.default_rng(0)
-    attempts = (_cluster_locally(coordinates, weights, min(k, len(heaviest)), random) for _ in range(_SEEDINGS))
-    _, centres = min(attempts, key=lambda attempt: attempt[0])
-
-    means = [F.sum(F.col("point")[axis] * F.col("weight")) / F.sum("weight") for axis in range(centres.shape[1])]
-    for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        for position, *mean in points.groupBy(nearest_centre(F.col("point"), centres.tolist())).agg(*means).collect():
-            moved[position] = mean
-        if np.allclose(moved, centres, rtol=0, atol=1e-9):
-            break
-        centres = moved
-    return centres.tolist()
-
-
-def _cluster_locally(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres that Lloyd's algorithm reaches from one weighted k-means++ seeding."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * squared_distances(points[chosen]).min(axis=1)
-
-    centres, assigned = points[chosen], None
-    for _ in range(_MAX_PASSES):
-        nearest = squared_distances(centres).argmin(axis=1)
-        if np.array_equal(nearest, assigned):
-            break
-        if len(np.unique(nearest)) < k:
-            return np.inf, centres
-        assigned = nearest
-        centres = np.array([np.average(points, axis=0, weights=weights * (assigned == one)) for one in range(k)])
-    return float(weights @ squared_distances(centres).min(axis=1)), centres
+def _per_attempt(points: DataFrame, attempts: list[Centres]) -> DataFrame:
+    """Every point for each ``attempt``, with its squared ``distances`` from that attempt's centres."""
+    each = F.posexplode(constant(attempts, "array<array<array<double>>>")).alias("attempt", "centres")
+    distances = _squared_distances(F.col("point"), F.col("centres"))
+    return points.select("point", "weight", each).withColumn("distances", distances)
+
+
+def _draw_centres(points: DataFrame, attempts: list[Centres]) -> Centres:
+    """A point for each attempt, with odds of its weight times its squared distance: the first in a race of chance."""
+    odds = F.col("weight") * F.coalesce(F.array_min("distances"), F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64("attempt", "centres", "point"), 12) + 0.5) / 2.0**52
+    winners = _per_attempt(points, attempts).groupBy("attempt").agg(F.max_by("point", odds / -F.log(uniform)))
+    return [point for _, point in sorted(winners.collect())]
+
+
+def _move_centres(points: DataFrame, attempts: list[Centres]) -> list[Centres]:
+    """The attempts, cheapest first, with each centre at the mean of its points. A centre without points is dropped."""
+    point, weight, axes = F.col("point"), F.col("weight"), range(len(attempts[0][0]))
+    means = [F.sum(weight * point[axis]) / F.sum(weight) for axis in axes]
+    explained = F.sum(weight) * sum(mean * mean for mean in means)
+    clusters = _per_attempt(points, attempts).groupBy("attempt", _position_of_least(F.col("distances")))
+    moved, merits = [[] for _ in attempts], np.zeros(len(attempts))
+    for attempt, _, merit, *mean in sorted(clusters.agg(explained, *means).collect()):
+        moved[attempt].append(mean)
+        merits[attempt] += merit
+    return [moved[attempt] for attempt in np.argsort(-merits, kind="stable")]

@@ -1,6 +1,8 @@
 """The chance that a random walk reaches its goal, with and without each state on the way."""
 
-from collections.abc import Iterable, Iterator
+import math
+from collections import deque
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -10,68 +12,98 @@ from pyspark.sql import functions as F
 
 from touchline.storage.scratch import materialize
 
-# Up to this many states, the transition matrix takes 32 MB and is inverted in one task.
-MAX_DENSE_STATES = 2_000
+_STATES_PER_TASK = 128
+_STATES_PER_SOLVE = 32
 
-_NEGLIGIBLE = 1e-14
+_TOLERANCE = 1e-14
+_REMEMBERED_DIRECTIONS = 12
+_MAX_ITERATIONS = 100_000
 
+Product = Callable[[np.ndarray], np.ndarray]
 
-def chances_without_each_state(
-    steps: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+
+def chances_without_each_state(steps: DataFrame, start: str, goal: str) -> DataFrame:
     """For each passing ``state``, the ``chance`` of getting from start to goal and the ``chance_without`` visiting it.
 
-    ``steps`` has a row, ``source`` and ``target``, for each observed step. A state that is never a source ends a walk.
+    ``steps`` has a row, ``source`` and ``target``, for each step of the observed paths. A state that is never a source
+    ends a walk.
 
-    One matrix serves all states. With ``N[a, b]`` the expected visits to ``b`` from ``a``, a walk visits ``b`` at all
-    with chance ``N[start, b] / N[b, b]``, and from there reaches the goal with chance ``N[b, goal]``.
+    With ``N[a, b]`` the expected visits to ``b`` from ``a``, a walk visits ``b`` at all with chance
+    ``N[start, b] / N[b, b]``, and from there reaches the goal with chance ``N[b, goal]``. The states are dealt out to
+    tasks. Each gets the counts of the distinct steps and finds its own columns of ``N`` by sparse iterative solves.
     """
     counts = materialize(steps.groupBy("source", "target").count())
-    departures = counts.groupBy("source").agg(F.sum("count").alias("departures"))
-    transitions = counts.join(departures, "source").selectExpr("source", "target", "count / departures AS weight")
-    if departures.count() <= max_dense_states:
-        solve = partial(_visits_by_inversion, start=start, goal=goal)
-        schema = "state string, from_start double, to_itself double, to_goal double, chance double"
-        visits = transitions.repartition(1).mapInPandas(solve, schema)
-    else:
-        visits = _visits_by_squaring(transitions, start, goal)
-    through = F.col("from_start") / F.col("to_itself") * F.col("to_goal")
-    return visits.select("state", "chance", F.greatest(F.col("chance") - through, F.lit(0.0)).alias("chance_without"))
-
-
-def _visits_by_inversion(frames: Iterable[pd.DataFrame], start: str, goal: str) -> Iterator[pd.DataFrame]:
-    frames = list(frames)
-    if not frames:
-        return
-    cells = pd.concat(frames)
-    states = pd.Index([start, goal]).append([pd.Index(cells["source"]), pd.Index(cells["target"])]).unique()
-    one_step = np.zeros((len(states), len(states)))
-    one_step[states.get_indexer(cells["source"]), states.get_indexer(cells["target"])] = cells["weight"]
-    visits = np.linalg.inv(np.eye(len(states)) - one_step).clip(min=0)
-    columns = {"from_start": visits[0], "to_itself": visits.diagonal(), "to_goal": visits[:, 1], "chance": visits[0, 1]}
-    yield pd.DataFrame({"state": states, **columns})[states.isin(cells["source"]) & (states != start)]
-
-
-def _visits_by_squaring(transitions: DataFrame, start: str, goal: str) -> DataFrame:
-    """Sum the powers of the sparse transition matrix by joins, doubling the length of the walks in each pass."""
-
-    def summed(cells: DataFrame) -> DataFrame:
-        return materialize(cells.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-    def chained(first: DataFrame, second: DataFrame) -> DataFrame:
-        legs = first.toDF("source", "via", "first").join(second.toDF("via", "target", "second"), "via")
-        return legs.selectExpr("source", "target", "first * second AS weight")
-
-    walks = longest = materialize(transitions)
-    while longest.agg(F.zeroifnull(F.sum("weight"))).first()[0] > _NEGLIGIBLE:
-        walks = summed(walks.unionByName(chained(longest, walks)))
-        longest = summed(chained(longest, longest))
-
-    source, target = F.col("source"), F.col("target")
-    from_start = walks.where(source == start).selectExpr("target AS state", "weight AS from_start")
-    onwards = walks.groupBy(source.alias("state")).agg(
-        (1 + F.zeroifnull(F.sum(F.when(target == source, F.col("weight"))))).alias("to_itself"),
-        F.zeroifnull(F.sum(F.when(target == goal, F.col("weight")))).alias("to_goal"),
-    )
-    chance = onwards.where(F.col("state") == start).select("to_goal").scalar()
-    return from_start.join(onwards, "state").withColumn("chance", chance)
+    tasks = max(1, math.ceil(counts.select("source").distinct().count() / _STATES_PER_TASK))
+    dealt = counts.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "task")
+    solve = partial(_chances, start=start, goal=goal, tasks=tasks)
+    schema = "state string, chance double, chance_without double"
+    return dealt.groupBy("task").applyInPandas(lambda key, cells: solve(cells, *key), schema)
+
+
+def _chances(cells: pd.DataFrame, task: int, start: str, goal: str, tasks: int) -> pd.DataFrame:
+    # Staying in a state changes no chance of ever reaching another.
+    moves = cells[cells["source"] != cells["target"]].sort_values(["source", "target"])
+    sources, states = pd.factorize(moves["source"])
+    targets, counts = states.get_indexer(moves["target"]), moves["count"].to_numpy(float)
+    origin = states.get_loc(start)
+
+    # A state is left as often as it is entered. Scaled by the roots of these numbers the system is therefore positive
+    # definite, though not symmetric, and that makes the iteration converge.
+    scale = np.sqrt(np.bincount(sources, counts))
+    into_goal = np.bincount(sources, counts * (moves["target"] == goal))
+    sources, targets, counts = (each[targets >= 0] for each in (sources, targets, counts))
+    weights = counts / scale[sources] / scale[targets]
+    multiply = _identity_minus(len(states), sources, targets, weights)
+
+    to_goal = (_solve(multiply, (into_goal / scale)[:, None])[:, 0] / scale).clip(0, 1)
+    own = np.setdiff1d(np.arange(task, len(states), tasks), [origin])
+    reached = []
+    for block in np.array_split(own, len(own) // _STATES_PER_SOLVE + 1):
+        visits = _solve(multiply, (np.arange(len(states))[:, None] == block).astype(float)) / scale[:, None]
+        reached.extend(visits[origin] / visits[block].diagonal())
+    without = (to_goal[origin] - np.array(reached) * to_goal[own]).clip(0, to_goal[origin])
+    return pd.DataFrame({"state": states[own], "chance": to_goal[origin], "chance_without": without})
+
+
+def _identity_minus(size: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Product:
+    """The product with ``I - M``, for the entries of ``M`` by row. Rows with equally many are multiplied together."""
+    starts, lengths = np.searchsorted(rows, np.arange(size)), np.bincount(rows, minlength=size)
+    groups = []
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        entries = starts[alike, None] + np.arange(length)
+        groups.append((alike, values[entries][:, None], columns[entries]))
+
+    def multiply(block: np.ndarray) -> np.ndarray:
+        product = block.copy()
+        for alike, own_values, own_columns in groups:
+            product[alike] -= (own_values @ block[own_columns])[:, 0]
+        return product
+
+    return multiply
+
+
+def _solve(multiply: Product, wanted: np.ndarray) -> np.ndarray:
+    """The columns that ``multiply`` turns into the ``wanted`` ones, by Orthomin (Vinsome, 1976)."""
+
+    def dot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->j", first, second)
+
+    solution, residual, earlier = np.zeros_like(wanted), wanted.copy(), deque(maxlen=_REMEMBERED_DIRECTIONS)
+    for _ in range(_MAX_ITERATIONS):
+        unsolved = dot(residual, residual) > _TOLERANCE**2 * dot(wanted, wanted)
+        if not unsolved.any():
+            return solution
+        direction = residual * unsolved
+        image = multiply(direction)
+        for earlier_direction, earlier_image in earlier:
+            overlap = dot(image, earlier_image)
+            direction -= overlap * earlier_direction
+            image -= overlap * earlier_image
+        length = np.sqrt(dot(image, image)) + ~unsolved
+        direction, image = direction / length, image / length
+        earlier.append((direction, image))
+        stride = dot(residual, image)
+        solution += stride * direction
+        residual -= stride * image
+    raise RuntimeError(f"the chances have not converged after {_MAX_ITERATIONS} iterations")

@@ -104,14 +104,16 @@ def has_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return is_among(f"xxhash64({', '.join(f'`{name}`' for name in keys)})", hashes)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", shares: dict[int, int] | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` that has few rows per key and may be large.
 
     Adaptive execution does not split a skewed join whose other side is freshly aggregated, so hot keys are salted here:
     their rows are dealt over several tasks and only their own lookup rows are copied. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``. ``rows`` is scanned twice.
+    ``semi`` or ``anti``. ``rows`` is scanned twice, unless its :func:`hot_key_shares` are given.
     """
-    shares = hot_key_shares(rows, keys)
+    shares = hot_key_shares(rows, keys) if shares is None else shares
     if not shares:
         return rows.join(lookup, list(keys), how)
     own_shares = constant(shares, "map<string,int>")[F.xxhash64(*keys).cast("string")]

@@ -4,64 +4,41 @@ A device converts with some probability, after an exponential delay (Chapelle, "
 advertising", 2014). Both are estimated per channel by expectation maximisation.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.credit import with_catalogue
 from touchline.functions.clock import HOUR_MS, WEEK_MS, elapsed
-from touchline.functions.frames import constant
+from touchline.operators.skew import hot_key_shares, lookup_join
 from touchline.plans.models.first_clicks import first_clicks
 from touchline.sources.events import read_events
 from touchline.sources.tables import read_table
-from touchline.storage.scratch import cached, materialize
+from touchline.storage.scratch import LoopTable, materialize
 
 ITERATIONS = 20
-INITIAL_ESTIMATE = {"rate": 0.5, "delay": 24.0}
+INITIAL_ESTIMATE = {"eventual_rate": 0.5, "mean_delay_hours": 24.0}
 SHORTEST_DELAY_HOURS = 0.001
 
-# The estimates are constants of each pass's plan, so their number is bounded.
-MAX_CHANNELS = 10_000
-
-
-def _of_channel(estimates: dict[str, dict]) -> Column:
-    return constant(estimates, "map<string, struct<rate: double, delay: double>>")[F.col("channel")]
-
 
 def fit_delayed_conversions(devices: DataFrame) -> DataFrame:
     """Estimate from rows of ``channel``, ``age`` and ``delay``, in hours. The delay is null until a device converts."""
-    channels = materialize(
-        devices.groupBy("channel").agg(
-            F.count("*").alias("devices"), F.count("delay").alias("converted"), F.sum("delay").alias("hours")
-        )
-    )
-    observed = {row.channel: row for row in channels.where(F.col("converted") > 0).take(MAX_CHANNELS + 1)}
-    if len(observed) > MAX_CHANNELS:
-        raise ValueError(f"the catalogue has more than {MAX_CHANNELS} channels")
-
-    estimates = dict.fromkeys(observed, INITIAL_ESTIMATE)
-    with cached(devices.where(F.col("delay").isNull()).select("channel", "age")) as undecided:
-        for _ in range(ITERATIONS):
-            still_to_come = _expected_conversions(undecided, estimates)
-            for channel, seen in observed.items():
-                conversions, hours = still_to_come.get(channel, (0.0, 0.0))
-                estimates[channel] = {
-                    "rate": (seen.converted + conversions) / seen.devices,
-                    "delay": max(SHORTEST_DELAY_HOURS, (seen.hours + hours) / seen.converted),
-                }
-    final = _of_channel(estimates)
-    fitted = {"eventual_rate": F.zeroifnull(final["rate"]), "mean_delay_hours": final["delay"]}
-    return channels.drop("hours").withColumns(fitted)
-
-
-def _expected_conversions(undecided: DataFrame, estimates: dict[str, dict]) -> dict[str, tuple[float, float]]:
-    """Per channel, how many undecided devices are yet to convert, and the hours that those have waited so far."""
-    weighted = (
-        undecided.withColumn("model", _of_channel(estimates))
-        .selectExpr("channel", "age", "model.rate", "model.rate * exp(-age / model.delay) AS slow")
-        .selectExpr("channel", "age", "zeroifnull(try_divide(slow, 1 - rate + slow)) AS weight")
+    rate, delay, converted = F.col("eventual_rate"), F.col("mean_delay_hours"), F.count("delay")
+    slow = rate * F.exp(-F.col("age") / delay)
+    yet_to_convert = F.zeroifnull(F.when(F.col("delay").isNull(), F.try_divide(slow, 1 - rate + slow)))
+    hours = F.sum("delay") + F.sum(yet_to_convert * F.col("age"))
+    improved = (
+        F.count("*").alias("devices"),
+        converted.alias("converted"),
+        F.when(converted > 0, (converted + F.sum(yet_to_convert)) / F.count("*")).otherwise(0.0).alias("eventual_rate"),
+        F.when(converted > 0, F.greatest(hours / converted, F.lit(SHORTEST_DELAY_HOURS))).alias("mean_delay_hours"),
     )
-    sums = weighted.groupBy("channel").agg(F.sum("weight"), F.expr("sum(weight * age)"))
-    return {channel: (conversions, hours) for channel, conversions, hours in sums.collect()}
+    initial = {name: F.lit(value) for name, value in INITIAL_ESTIMATE.items()}
+    estimates = LoopTable(devices.withColumns(initial).groupBy("channel").agg(*improved))
+    shares = hot_key_shares(devices, ["channel"])
+    for _ in range(ITERATIONS - 1):
+        estimated = lookup_join(devices, estimates.rows, ["channel"], shares=shares)
+        estimates.replace(estimated.groupBy("channel").agg(*improved))
+    return estimates.rows
 
 
 def conversion_delay_correction(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def fit_propensity(examples: DataFrame, folder: Folder) -> None:
     total = cells.agg(F.sum("count")).first()[0]
     penalty = 1 / (_EFFECT_SPREAD**2 * total)
     regression = LogisticRegression(weightCol="count", standardization=False, regParam=penalty, tol=1e-5)
-    model = Pipeline(stages=[CountVectorizer(inputCol="traits", outputCol="features"), regression]).fit(cells)
+    all_traits = cells.select(F.explode("traits")).distinct().count()
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=all_traits)
+    model = Pipeline(stages=[encoder, regression]).fit(cells)
     model.save((folder / "model").path)
 
 

@@ -19,33 +19,33 @@ from touchline.storage.scratch import cached, materialize
 # The range in which both parameters of the beta distribution are sought.
 LOWEST, HIGHEST = 0.01, 10_000.0
 
-# With more distinct pairs of counts than this, the likelihood is summed by Spark instead of from a local copy.
-MAX_LOCAL_COUNTS = 10_000
+# The candidates along each axis in one pass. The next pass searches the sixteenth of the range around the best.
+_GRID = 33
+_SUM_PASSES, _RATIO_PASSES = 3, 5
 
 Objective = Callable[[np.ndarray], np.ndarray]
 
 
-def fit_beta_prior(counts: DataFrame, max_local_counts: int = MAX_LOCAL_COUNTS) -> tuple[float, float]:
+def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     """The alpha and beta under which rows of ``trials`` and ``successes`` are most likely.
 
     For a given sum of the two, the likelihood has a single peak in their ratio. So the search is over that sum, with
-    an inner search for the best ratio.
+    an inner search for the best ratio. Each Spark job scores a whole grid of candidates.
     """
     with cached(counts.groupBy("trials", "successes").count()) as histogram:
-        if histogram.count() <= max_local_counts:
-            likelihood = partial(_log_likelihood, histogram.toPandas())
-        else:
-            likelihood = partial(_distributed_log_likelihood, histogram)
+        likelihood = partial(_summed_log_likelihood, histogram)
+        best_ratios = {}
 
-        def best_ratio(log_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            total = np.exp(log_sum)
+        def at_best_ratio(log_sums: np.ndarray) -> np.ndarray:
+            total = np.exp(log_sums)
             smaller = np.clip(total - HIGHEST, LOWEST, total / 2)
-            widest = np.log((total - smaller) / smaller)
-            return _maximise(lambda log_ratio: likelihood(*_parameters(log_sum, log_ratio)), -widest, widest, passes=9)
+            edge = np.log((total - smaller) / smaller)
+            peaks, heights = _maximise(lambda at: likelihood(*_parameters(log_sums, at)), -edge, edge, _RATIO_PASSES)
+            best_ratios.update(zip(log_sums, peaks))
+            return heights
 
-        ends = np.log([2 * LOWEST, 2 * HIGHEST])
-        log_sum, _ = _maximise(lambda sums: best_ratio(sums)[1], *ends, passes=5)
-        alpha, beta = _parameters(log_sum, best_ratio(log_sum)[0])
+        log_sum, _ = _maximise(at_best_ratio, *np.log([2 * LOWEST, 2 * HIGHEST]), _SUM_PASSES)
+    alpha, beta = _parameters(log_sum, best_ratios[log_sum])
     return float(alpha), float(beta)
 
 
@@ -55,11 +55,11 @@ def _parameters(log_sum: np.ndarray, log_ratio: np.ndarray) -> tuple[np.ndarray,
 
 
 def _maximise(objective: Objective, low: np.ndarray, high: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The peak and its height in each of several intervals. A pass tries nine points and keeps a quarter of each."""
+    """The peak and its height in each of several intervals."""
     for _ in range(passes):
-        points, spacing = np.linspace(low, high, 9, retstep=True)
+        points, spacing = np.linspace(low, high, _GRID, retstep=True)
         heights = objective(points)
-        peak = low + heights.argmax(axis=0) * spacing
+        peak = np.take_along_axis(points, heights.argmax(axis=0, keepdims=True), axis=0)[0]
         low, high = np.maximum(low, peak - spacing), np.minimum(high, peak + spacing)
     return peak, heights.max(axis=0)
 
@@ -79,7 +79,7 @@ def _log_likelihood(histogram: pd.DataFrame, alpha: np.ndarray, beta: np.ndarray
     return log_rising(alpha, successes) + log_rising(beta, trials - successes) - log_rising(alpha + beta, trials)
 
 
-def _distributed_log_likelihood(histogram: DataFrame, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
+def _summed_log_likelihood(histogram: DataFrame, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
     def partial_sums(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"candidate": range(alpha.size), "part": _log_likelihood(frame, alpha, beta).ravel()})
