@@ -15,6 +15,7 @@ from touchline.definitions import definition
 from touchline.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS, epoch_ms
 from touchline.plans.fraud.scores import click_fraud_scores
 from touchline.plans.journeys.paths import creative_removal_effect
+from touchline.plans.models.delay import fit_delayed_conversions
 from touchline.plans.models.forecast import forecast_backtest
 from touchline.plans.models.propensity import propensity_backtest
 from touchline.plans.models.segments import BEHAVIOUR, segment_devices
@@ -100,9 +101,16 @@ def test_the_prior_may_lie_on_the_edge_of_its_range(spark, counts):
     assert_best_prior(counts, *fit_beta_prior(frame(spark, counts, "trials bigint, successes bigint")))
 
 
-def test_the_prior_is_the_same_when_spark_sums_the_likelihood(spark):
-    counts = frame(spark, [(30 + number, number**2 % 17) for number in range(25)], "trials bigint, successes bigint")
-    assert fit_beta_prior(counts, max_local_counts=0) == pytest.approx(fit_beta_prior(counts))
+def test_the_prior_of_widely_varying_rates(spark):
+    counts = [(30 + number, number**2 % 17) for number in range(25)]
+    assert_best_prior(counts, *fit_beta_prior(frame(spark, counts, "trials bigint, successes bigint")))
+
+
+def test_delays_are_fitted_for_any_number_of_channels(spark):
+    columns = "string(id % 12000) AS channel", "1e4 AS age", "if(id < 12000, 2D, NULL) AS delay"
+    devices = spark.range(24_000).selectExpr(*columns)
+    fitted = fit_delayed_conversions(devices).groupBy("devices", "converted", "eventual_rate", "mean_delay_hours")
+    assert_same_rows(rows_of(fitted.count()), [(2, 1, 0.5, 2.0, 12_000)])
 
 
 def test_segments_are_tight_and_stable(spark, folder, data):
@@ -191,22 +199,35 @@ def test_planted_fraud_is_held_and_ordinary_devices_are_not(spark, tmp_path):
     clicks += [("spammer", "ad 1", 1000 * number) for number in range(150)]
     clicks += [("emulator", f"ad {number}", 7 * HOUR_MS * number) for number in range(60)]
     clicks += [("injected", "ad 2", 5000)]
+    clicks += [(device, "?", 1000 * n) for n in range(150) for device in ("abroad", WITHHELD_DEVICE, " Unknown")]
     registrations += [("injected", 9000, 6500), *(("farm", 9001 + number, number) for number in range(40))]
     data = write_tables(
         tmp_path,
-        ad_touches=[(n, creative, device, "US", ts, 0) for n, (device, creative, ts) in enumerate(clicks)],
+        ad_touches=[
+            (n, creative, device, "DE" if device == "abroad" else "US", ts, 0)
+            for n, (device, creative, ts) in enumerate(clicks)
+        ],
         signups=[(n, user, device, ts, 0) for n, (device, user, ts) in enumerate(registrations)],
     )
     held = dict(rows_of(click_fraud_scores(spark, data).select("device_id", "held_for")))
-    assert len(held) == 504
+    assert len(held) == 507
     assert {device: fraud for device, fraud in held.items() if fraud} == {
         "spammer": "spam",
+        "abroad": "spam",
         "injected": "injection",
         "emulator": "emulation",
         "farm": "emulation",
     }
 
 
+def test_fraud_scores_agree_with_the_analysts(spark, larger_tables):
+    reviews = spark.read.parquet(f"{larger_tables}/device_reviews.parquet").dropna(subset="verdict")
+    scored = click_fraud_scores(spark, larger_tables).where("NOT placeholder").join(reviews, "device_id").toPandas()
+    is_fraud = scored.verdict != "clean"
+    assert area_under_roc(scored.fraud_score, is_fraud) > 0.75
+    assert is_fraud[scored.held_for.notna()].mean() > 0.6
+
+
 def test_modelled_credit_recovers_the_pairs_of_devices_whose_ids_were_hidden(spark, larger_tables):
     is_real = (F.length("device_id") > 30) & (F.col("device_id") != WITHHELD_DEVICE)
     touches, signups = (read_table(spark, larger_tables, name).where(is_real) for name in ("ad_touches", "signups"))

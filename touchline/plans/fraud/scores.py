@@ -12,9 +12,19 @@ from pyspark.sql import functions as F
 
 from touchline.credit import OWN_EXPIRY
 from touchline.functions.clock import HOUR_MS, elapsed, floor_div
-from touchline.functions.frames import first_true
+from touchline.functions.frames import first_true, holds, stack
 from touchline.operators.pairing import settle
-from touchline.sources.events import is_click, is_registration, read_events
+from touchline.operators.sides import interleave
+from touchline.sources.events import (
+    in_countries,
+    is_click,
+    is_placeholder,
+    is_registration,
+    names_creative,
+    pairable_touches,
+    read_registrations,
+)
+from touchline.sources.tables import read_table
 from touchline.storage.files import Folder
 from touchline.storage.scratch import materialize, scratch_folder
 
@@ -44,12 +54,14 @@ SIGNALS = (
 def device_signals(events: DataFrame) -> DataFrame:
     """Each device's ``clicks`` and ``attributions``, and its value of each of the ``SIGNALS``.
 
-    The typical lag from click to registration is a geometric mean. The least lag would condemn every busy device.
+    All clicks count, whatever their creative and country, but only those that can earn an attribution are paired. The
+    typical lag from click to registration is a geometric mean. The least lag would condemn every busy device.
     """
+    can_pair = is_registration() | holds(names_creative() & in_countries())
     lag = F.greatest(elapsed("previous_ts", "ts"), F.lit(1))
     log_lag = F.when(F.col("closes") & is_registration(), F.log(lag))
     timing = (
-        settle(events, OWN_EXPIRY)
+        stack([settle(events.where(can_pair), OWN_EXPIRY), events.where(~can_pair)])
         .groupBy("device_id", floor_div("ts", HOUR_MS))
         .agg(
             F.count_if(is_click()).alias("clicks"),
@@ -93,7 +105,10 @@ def learn_normal(devices: DataFrame) -> dict[str, dict[str, float]]:
 
 
 def score_devices(devices: DataFrame, normal: dict[str, dict[str, float]], hold_score: float = HOLD_SCORE) -> DataFrame:
-    """Add a score for each kind of fraud, their maximum, and ``held_for``: the kind that calls for a hold, if any."""
+    """Add a score for each kind of fraud, their maximum, and ``held_for``: the kind that calls for a hold, if any.
+
+    A ``placeholder`` id stands for all the people who withheld theirs. It is scored, but never held.
+    """
     scores: dict[str, Column] = {signal.fraud: F.lit(0.0) for signal in SIGNALS}
     for column, fraud, _ in SIGNALS:
         if column in normal:
@@ -103,16 +118,18 @@ def score_devices(devices: DataFrame, normal: dict[str, dict[str, float]], hold_
     scored = devices.withColumns({names[fraud]: score for fraud, score in scores.items()})
     worst = F.greatest(*names.values())
     reason = first_true({fraud: F.col(name) == worst for fraud, name in names.items()})
-    return scored.withColumns({"fraud_score": worst, "held_for": F.when(worst >= hold_score, reason)})
+    held_for = F.when((worst >= hold_score) & ~is_placeholder(), reason)
+    return scored.withColumns({"fraud_score": worst, "placeholder": is_placeholder(), "held_for": held_for})
 
 
 def fraud_scores(events: DataFrame, folder: Folder) -> DataFrame:
     """Learn normal behaviour from ``events``, save it in ``normal.json``, and score every device against it."""
     devices = materialize(device_signals(events))
-    folder.write_json("normal.json", learn_normal(devices))
+    folder.write_json("normal.json", learn_normal(devices.where(~is_placeholder())))
     return score_devices(devices, folder.read_json("normal.json"))
 
 
 def click_fraud_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every device with its signals, its attributions, its fraud scores, and what its attributions are held for."""
-    return fraud_scores(read_events(spark, sf_dir), scratch_folder(spark, "fraud"))
+    touches = pairable_touches(read_table(spark, sf_dir, "ad_touches"))
+    return fraud_scores(interleave(touches, read_registrations(spark, sf_dir)), scratch_folder(spark, "fraud"))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from touchline.credit import OWN_EXPIRY, attribute, with_catalogue
 from touchline.functions.clock import DAY_MS, MINUTE_MS, floor_div
 from touchline.functions.frames import constant, stack, sum_if
-from touchline.rules import PLACEHOLDER_DEVICES
-from touchline.sources.events import device_events, in_countries, is_timed, names_creative, names_user
+from touchline.sources.events import device_events, in_countries, is_placeholder, is_timed, names_creative, names_user
 from touchline.sources.tables import read_table
 from touchline.storage.scratch import materialize
 
@@ -23,10 +22,6 @@ PRIOR_CLICKS = 50
 _MINUTES_PER_DAY = DAY_MS // MINUTE_MS
 
 
-def _is_anonymous() -> Column:
-    return F.col("device_id").isNull() | F.lower(F.trim("device_id")).isin(*PLACEHOLDER_DEVICES)
-
-
 def _minute(ts: str = "ts") -> Column:
     return floor_div(ts, MINUTE_MS)
 
@@ -34,7 +29,7 @@ def _minute(ts: str = "ts") -> Column:
 def _creative_rates(clicks: DataFrame, paired: DataFrame, creatives: DataFrame) -> DataFrame:
     """Each creative's clicks and observed attributions, and its smoothed ``attribution_rate`` per identified click."""
     anonymous = F.col("anonymous")
-    mentions = stack([clicks.withColumn("anonymous", _is_anonymous()), paired])
+    mentions = stack([clicks.withColumn("anonymous", is_placeholder()), paired])
     counted = mentions.groupBy("creative_id").agg(
         F.count_if(~anonymous).alias("identified_clicks"),
         sum_if(anonymous.isNull(), "count").alias("observed_attributions"),
@@ -53,7 +48,7 @@ def modelled_credit(touches: DataFrame, signups: DataFrame, creatives: DataFrame
     """Each clicked creative's observed attributions and its ``modelled_attributions`` among anonymous registrations."""
     clicks = touches.where(names_creative() & in_countries() & is_timed())
     registrations = signups.where(names_user() & is_timed())
-    anonymous = _is_anonymous()
+    anonymous = is_placeholder()
 
     identified = device_events(touches.where(~anonymous), signups.where(~anonymous))
     lag = (_minute("right_ts") - _minute("left_ts")).alias("lag")

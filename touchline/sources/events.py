@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.frames import first_true, stack
 from touchline.operators.sides import LEFT, RIGHT, interleave, on_side
-from touchline.rules import COUNTRIES, MAX_USERS_PER_DEVICE, TIME_ZONES
+from touchline.rules import COUNTRIES, MAX_USERS_PER_DEVICE, PLACEHOLDER_DEVICES, TIME_ZONES
 from touchline.sources.tables import AD, GATEWAY, read_table
 
 EVENT_SCHEMA = (
@@ -36,6 +36,11 @@ def names_device() -> Column:
     return F.col("device_id").isNotNull() & (F.col("device_id") != "")
 
 
+def is_placeholder() -> Column:
+    """Whether the device id is missing, or is one that many devices send in place of their own."""
+    return F.lower(F.trim(F.coalesce("device_id", F.lit("")))).isin(*PLACEHOLDER_DEVICES)
+
+
 def is_timed() -> Column:
     return F.col("ts").isNotNull()
 
