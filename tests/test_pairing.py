@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 
 from touchline.credit import BY_ARRIVAL, NO_EXPIRY, OWN_EXPIRY, SHARED_TIMERS
-from touchline.functions.clock import DAY_MS, END_OF_TIME, START_OF_TIME
+from touchline.functions.clock import DAY_MS, END_OF_TIME, MINUTE_MS, START_OF_TIME
 from touchline.operators.pairing import Pairing, pairs, settle, waiting
 from touchline.plans.matching.matches import match_own_expiry
 from tests.support.compare import rows_of
@@ -57,6 +57,19 @@ def test_sliced_devices_pair_as_they_would_one_by_one(spark, tiny_tasks, rule):
     assert paired_ids(spark, events, rule) == model_pairs(events, rule)
 
 
+def test_shared_timers_need_no_more_jobs_for_a_hundred_slices_than_for_six(spark, tiny_tasks):
+    def jobs_for(length: int) -> int:
+        """The devices alternate after one extra click, at paces at which they forget that click or never do."""
+        sides = [0, *(position % 2 for position in range(length))]
+        paces = (1_000, 5 * MINUTE_MS + 1, 7 * MINUTE_MS, 11 * MINUTE_MS)
+        events = [Event(str(pace), pace * at, side, at, 0) for pace in paces for at, side in enumerate(sides)]
+        spark.sparkContext.setJobGroup(f"timers {length}", "")
+        assert paired_ids(spark, events, SHARED_TIMERS) == model_pairs(events, SHARED_TIMERS)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"timers {length}"))
+
+    assert jobs_for(2000) <= jobs_for(120) + 3
+
+
 @pytest.mark.parametrize("expiry", RULES)
 def test_absurd_clocks_do_not_overflow(spark, expiry):
     times = [START_OF_TIME, START_OF_TIME + 1, 0, END_OF_TIME - 1, END_OF_TIME, END_OF_TIME]

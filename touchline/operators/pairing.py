@@ -52,12 +52,17 @@ class Pairing:
 
 def first_side_of_run(clock: str, wait: int | None) -> RunStart:
     """The side with which an event's run began. An event of the other side closes a pair."""
+    return run_start(SIDE, clock, wait)
+
+
+def run_start(value: Column | str, clock: str, wait: int | None) -> RunStart:
+    """``value`` in the first event of an event's run."""
 
     def continues(before: Mapping, event: Mapping) -> Column:
         alternates = before[SIDE] != event[SIDE]
         return alternates if wait is None else alternates & (before[clock] >= shifted(event[clock], -wait))
 
-    return RunStart(SIDE, (SIDE, clock), continues)
+    return RunStart(value, (SIDE, clock), continues)
 
 
 def settle(events: DataFrame, rule: Pairing, look_ahead: Sequence[str] = ()) -> DataFrame:
@@ -70,9 +75,10 @@ def settle(events: DataFrame, rule: Pairing, look_ahead: Sequence[str] = ()) ->
     line = Timeline.of(events, [rule.key], rule.order)
     before = {f"previous_{name}": Previous(name) for name in events.columns if name != rule.key}
     after = {f"next_{name}": Next(name) for name in (*rule.order, *look_ahead)}
+    first_side = first_side_of_run(rule.clock, rule.wait)
     if rule.shared_timers:
-        return close_under_shared_timers(line, rule.clock, rule.wait).scan(**before, **after).rows
-    runs = line.scan(**before, **after, first_side=first_side_of_run(rule.clock, rule.wait)).rows
+        return close_under_shared_timers(line, rule.clock, rule.wait, first_side).scan(**before, **after).rows
+    runs = line.scan(**before, **after, first_side=first_side).rows
     return runs.withColumn("closes", F.col(SIDE) != F.col("first_side")).drop("first_side")
 
 

@@ -1,92 +1,173 @@
 """Pairing in which timers are never cancelled, and any timer of a key discards whatever is waiting.
 
-Only an event that starts to wait sets a timer, and whether it waits depends on the timers before it. Windows cannot
-express that recurrence, so tasks walk their sorted rows, holding only the timers that are still running.
-
-The slices of a hot key are walked side by side. Each is told what the slices before it left behind in the previous
-pass, until nothing changes. The first slice is right at once and each pass settles at least one more. In practice the
-past is forgotten within a few events, and about three passes settle them all.
+Nothing survives a pause longer than the wait, so such pauses cut a key's events into *episodes*. In an episode that
+lasts no longer than the wait no timer fires, and windows settle it. In a longer one, whether an event waits and so
+sets a timer depends on the timers before it. Windows cannot express that, so only those episodes are walked in Python.
+
+A hot key's slices are walked side by side, a fixed number of times. Each is first entered with and without a waiting
+event, and then in the states in which that left the slice before it. As the past is mostly soon forgotten, the true
+states are among those tried and need only be looked up. Where they are not, the recurrence has no shortcut: one task
+walks those slices in turn, over their distinct instants, of which there are no more than the clock has ticks.
 """
 
 from collections import deque
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from touchline.functions.clock import shifted
-from touchline.operators.sides import SIDE, TIMER, on_side
-from touchline.operators.timeline import SLICE, Timeline
+from touchline.functions.clock import END_OF_TIME, shifted
+from touchline.functions.frames import holds
+from touchline.operators.sides import LEFT, RIGHT, SIDE, TIMER, on_side
+from touchline.operators.timeline import SLICE, Frames, RunStart, Timeline
 from touchline.storage.scratch import materialize
 
-_INHERITED = "_inherited"
-
+_NOBODY = -1
 
-def close_under_shared_timers(line: Timeline, clock: str, wait: int) -> Timeline:
-    """Add ``closes`` to the events of ``line``. Rows on the side ``TIMER`` are timers that are already running."""
-    if line.cuts is None:
-        return line.with_rows(_walk(line.sliced, line, clock, wait)).where(~on_side(TIMER))
+# A state is the side that waits, followed by the times at which the running timers fire.
+_EMPTY = [_NOBODY]
 
-    own = materialize(line.sliced.where(line.is_hot)).withColumn(_INHERITED, F.lit(False))
-    inherited = own.limit(0)
-    while True:
-        hot = materialize(_walk(own.unionByName(inherited), line, clock, wait).where(~F.col(_INHERITED)))
-        left_behind = materialize(_left_behind(hot, line, clock, wait).select(own.columns))
-        if _same_rows(left_behind, inherited):
-            break
-        inherited = left_behind
-    others = _walk(line.sliced.where(~line.is_hot), line, clock, wait)
-    return line.with_rows(materialize(others).unionByName(hot.drop(_INHERITED))).where(~on_side(TIMER))
 
+class _Walk:
+    """One key's events, one after the other. Running timers are distinct ticks within one wait, so they are bounded."""
 
-def timers_set_by(settled: DataFrame, key: str, clock: str, wait: int, *keep: str) -> DataFrame:
-    """One ``TIMER`` row for each settled event that started to wait."""
-    started_waiting = settled.where(~F.col("closes") & ~on_side(TIMER))
-    return started_waiting.select(key, shifted(clock, wait).alias(clock), F.lit(TIMER).alias(SIDE), *keep)
+    def __init__(self, wait: int, state: Sequence[int] = _EMPTY):
+        self._wait, self._waiting, self._timers = wait, state[0], deque(state[1:])
 
+    @property
+    def state(self) -> list[int]:
+        return [self._waiting, *self._timers]
 
-def _left_behind(walked: DataFrame, line: Timeline, clock: str, wait: int) -> DataFrame:
-    """What slices pass on: a last event that still waits, and timers that fire in a later slice."""
-    (key,) = line.keys
-    last_rows = walked.groupBy(key, SLICE).agg(F.max_by(F.struct(*walked.columns), F.struct(*line.order)).alias("row"))
-    still_waiting = last_rows.select("row.*").where(~F.col("closes") & ~on_side(TIMER))
-    timers = timers_set_by(walked, key, clock, wait, SLICE).unionByName(walked.limit(0), allowMissingColumns=True)
-    running = timers.where(line.slice_number > F.col(SLICE)).withColumn(SLICE, line.slice_number).distinct()
-    return still_waiting.withColumn(SLICE, F.col(SLICE) + 1).unionByName(running).withColumn(_INHERITED, F.lit(True))
+    def closes(self, now: int, side: int) -> bool:
+        timers = self._timers
+        while timers and timers[0] < now:
+            timers.popleft()
+            self._waiting = _NOBODY
+        closes = side != TIMER and self._waiting not in (_NOBODY, side)
+        self._waiting = _NOBODY if closes or side == TIMER else side
+        deadline = min(now + self._wait, END_OF_TIME)
+        if self._waiting != _NOBODY and (not timers or timers[-1] != deadline):
+            timers.append(deadline)
+        return closes
 
+    def through(self, piece: dict) -> list[bool]:
+        """Whether the first event of each instant and side of a slice closes a pair. Any others just wait."""
+        flags = []
+        for now, side, several in zip(piece["times"], piece["sides"], piece["several"]):
+            flags.append(self.closes(now, side))
+            if several:
+                self.closes(now, side)
+        return flags
 
-def _same_rows(first: DataFrame, second: DataFrame) -> bool:
-    """Whether two sets of distinct rows are equal."""
-    return first.unionByName(second).groupBy(*first.columns).count().where(F.col("count") == 1).isEmpty()
 
+def close_under_shared_timers(line: Timeline, clock: str, wait: int, run_side: RunStart) -> Timeline:
+    """Add ``closes`` to the events of ``line``. Rows on the side ``TIMER`` are timers that are already running.
 
-def _walk(rows: DataFrame, line: Timeline, clock: str, wait: int) -> DataFrame:
-    group = [*line.keys, SLICE]
-    flag = partial(_flag_closing_rows, group=group, clock=clock, wait=wait)
-    in_order = rows.repartition(*group).sortWithinPartitions(*group, *line.order)
-    return in_order.mapInArrow(flag, rows.schema[:].add("closes", "boolean"))
+    ``run_side`` gives the side with which an event's run began, which decides wherever no timer interferes.
+    """
+    settled = _close_whole_keys(line.where(~line.is_hot), clock, wait, run_side)
+    if line.cuts is not None:
+        settled = materialize(settled.unionByName(_close_sliced_keys(line.where(line.is_hot), clock, wait)))
+    return line.with_rows(settled).where(~on_side(TIMER))
 
 
-def _flag_closing_rows(
-    batches: Iterator[pa.RecordBatch], group: list[str], clock: str, wait: int
-) -> Iterator[pa.RecordBatch]:
-    """Walk sorted rows once. Running timers are distinct clock values within one wait, which bounds the memory."""
-    current, waiting_side, timers = None, None, deque()
-    for batch in batches:
-        *owners, times, sides = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in (*group, clock, SIDE))
-        flags = []
-        for owner, now, side in zip(zip(*owners), times, sides):
-            if owner != current:
-                current, waiting_side = owner, None
-                timers.clear()
-            while timers and timers[0] < now:
-                timers.popleft()
-                waiting_side = None
-            closes = side != TIMER and waiting_side not in (None, side)
-            flags.append(closes)
-            waiting_side = None if closes or side == TIMER else side
-            if waiting_side is not None and (not timers or timers[-1] != now + wait):
-                timers.append(now + wait)
-        yield batch.append_column("closes", pa.array(flags, pa.bool_()))
+def timers_set_by(settled: DataFrame, key: str, clock: str, wait: int) -> DataFrame:
+    """One ``TIMER`` row for each settled event that started to wait."""
+    started_waiting = settled.where(~F.col("closes") & ~on_side(TIMER))
+    return started_waiting.select(key, shifted(clock, wait).alias(clock), F.lit(TIMER).alias(SIDE))
+
+
+def _close_whole_keys(line: Timeline, clock: str, wait: int, run_side: RunStart) -> DataFrame:
+    def walk_tangled_episodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walk = _Walk(wait)
+        for batch in batches:
+            closes = batch["closes"].to_numpy(zero_copy_only=False)
+            tangled = np.flatnonzero(batch["_step"])
+            steps, times, sides = (batch[name].to_numpy()[tangled].tolist() for name in ("_step", clock, SIDE))
+            for at, step, now, side in zip(tangled, steps, times, sides):
+                walk = _Walk(wait) if step == 1 else walk
+                closes[at] = walk.closes(now, side)
+            yield batch.drop_columns(["closes", "_step"]).append_column("closes", pa.array(closes))
+
+    key, episode = Frames(line.keys, line.order), Frames([*line.keys, "_began"], line.order)
+    began = RunStart(clock, (clock,), lambda before, event: before[clock] >= shifted(event[clock], -wait))
+    runs = line.sliced.withColumns({"_began": began.within(key), "closes": F.col(SIDE) != run_side.within(key)})
+    is_tangled = F.bool_or(on_side(TIMER) | (F.col(clock) > shifted("_began", wait))).over(episode.whole)
+    numbered = runs.withColumn("_step", F.when(is_tangled, F.row_number().over(episode.ordered)).otherwise(0))
+    in_order = numbered.sortWithinPartitions(*episode.group, *episode.order).drop("_began")
+    return in_order.mapInArrow(walk_tangled_episodes, line.sliced.schema[:].add("closes", "boolean"))
+
+
+def _close_sliced_keys(line: Timeline, clock: str, wait: int) -> DataFrame:
+    def state_after(piece: dict, entry: list[int]) -> list[int]:
+        walk = _Walk(wait, entry)
+        walk.through(piece)
+        return walk.state
+
+    def guess(pieces: Iterable[dict]) -> Iterator[dict]:
+        for piece in pieces:
+            with_partner = [RIGHT if piece["sides"][0] == LEFT else LEFT]
+            yield piece | {SLICE: piece[SLICE] + 1, "entries": [state_after(piece, s) for s in (_EMPTY, with_partner)]}
+
+    def attempt(pieces: Iterable[dict]) -> Iterator[dict]:
+        for piece in pieces:
+            entries = piece["entries"] or [_EMPTY]
+            yield piece | {"entries": entries, "exits": [state_after(piece, entry) for entry in entries]}
+
+    def follow(pieces: Iterable[dict]) -> Iterator[dict]:
+        key, state = None, _EMPTY
+        for piece in pieces:
+            key, entry, tried = piece["key"], state if piece["key"] == key else _EMPTY, piece["entries"]
+            state = piece["exits"][tried.index(entry)] if entry in tried else state_after(piece, entry)
+            yield piece | {"entry": [entry[0], *(timer for timer in entry[1:] if timer < piece["end"])]}
+
+    def flag(pieces: Iterable[dict]) -> Iterator[dict]:
+        return (piece | {"flags": _Walk(wait, piece["entry"]).through(piece)} for piece in pieces)
+
+    rows = line.sliced.withColumns({"_key": F.struct(*line.keys), "_position": F.struct(*line.order)})
+    packed, piece, slices = _pack_instants(rows, clock), ["key", SLICE], Frames(["key"], [SLICE])
+    instants = packed.drop("positions")
+    guesses = _map_slices(instants, guess, "entries array<array<long>>")
+    guesses = guesses.withColumn("entries", F.array_distinct("entries"))
+    tried = _map_slices(
+        instants.join(guesses, piece, "left").withColumn("end", F.element_at("times", -1)),
+        attempt,
+        "end long, entries array<array<long>>, exits array<array<long>>",
+    )
+    may_miss = holds(F.size(F.array_except(F.lag("exits").over(slices.ordered), "entries")) > 0)
+    in_doubt = F.bool_or("may_miss").over(slices.behind(inclusive=True))
+    tried = materialize(tried.withColumn("may_miss", may_miss).withColumn("in_doubt", in_doubt))
+
+    known = tried.join(instants.join(tried.where("in_doubt"), piece, "semi"), piece, "left")
+    entered = _map_slices(known.repartition("key").sortWithinPartitions(piece), follow, "entry array<long>")
+    flagged = _map_slices(instants.join(entered, piece), flag, "flags array<boolean>").join(packed, piece)
+    closing = flagged.select("key", F.inline(F.arrays_zip("positions", "flags"))).toDF("_key", "_position", "closes")
+    marked = rows.join(closing.where("closes"), ["_key", "_position"], "left")
+    return marked.drop("_key", "_position").fillna(False, ["closes"])
+
+
+def _pack_instants(rows: DataFrame, clock: str) -> DataFrame:
+    """One row per slice, with arrays that have an element for each instant and side whose first event is there."""
+    instants = rows.groupBy(F.col("_key").alias("key"), clock, SIDE).agg(
+        F.min("_position").alias("position"), F.min(SLICE).alias(SLICE), (F.count("*") > 1).alias("several")
+    )
+    listed = F.sort_array(F.collect_list(F.struct("position", clock, SIDE, "several")))
+    arrays = {"positions": "position", "times": clock, "sides": SIDE, "several": "several"}
+    packed = instants.groupBy("key", SLICE).agg(*(listed[field].alias(name) for name, field in arrays.items()))
+    return materialize(packed)
+
+
+def _map_slices(pieces: DataFrame, transform: Callable[[Iterable[dict]], Iterable[dict]], added: str) -> DataFrame:
+    """Apply a generator to the slices of each partition, one at a time. Their names and ``added`` are kept."""
+    schema = StructType([*pieces.select("key", SLICE).schema, *StructType.fromDDL(added)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = transform(batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        return (pa.RecordBatch.from_pylist([result], arrow_schema) for result in results)
+
+    return pieces.mapInArrow(one_by_one, schema)
