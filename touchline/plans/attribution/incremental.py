@@ -1,27 +1,53 @@
-"""An attribution table that scheduled runs keep right, restating the pairs that late events change."""
+"""An attribution table that scheduled runs keep right, restating the pairs that late events change.
+
+A new event can change only the *chain* of alternating events that it joins and the chains next to it. Events and pairs
+are stored by day, and a run reads just the days that those chains touch.
+"""
 
 from collections.abc import Sequence
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.credit import OWN_EXPIRY, attribute
-from touchline.functions.clock import END_OF_TIME, epoch_ms
-from touchline.functions.frames import first_true
+from touchline.functions.clock import DAY_MS, END_OF_TIME, START_OF_TIME, elapsed, epoch_ms, floor_div, shifted
+from touchline.functions.frames import first_true, holds, stack
+from touchline.operators.pairing import run_start
 from touchline.operators.skew import lookup_join
-from touchline.sources.events import EVENT_SCHEMA, read_events
+from touchline.operators.timeline import Next, Previous, Timeline
+from touchline.rules import WAIT_MS
+from touchline.sources.events import EVENT_SCHEMA, is_registration, read_events
 from touchline.storage.files import Folder
 from touchline.storage.scratch import materialize, scratch_folder, scratch_scope
 from touchline.storage.tables import BatchTable, KeyedTable, newest_wins
 
 _CHANGE_SCHEMA = (
     "run_no int, signup_id bigint, change string, touch_id bigint, "
-    "user_id bigint, creative_id string, country string, ts bigint, device_id string"
+    "user_id bigint, creative_id string, country string, ts bigint, device_id string, day bigint"
 )
+_DEVICE_DAY = ["device_id", "event_day"]
+
+# Wrong clocks would make a folder for any day at all, so events further than this from their arrival share one.
+_STRAY_DAYS = 7
+
+
+class _Run(NamedTuple):
+    """The cutoff that a run was given, if any, and the greatest arrival time taken so far."""
+
+    cutoff: int | None
+    through: int
 
 
 def _apply_changes(rows: DataFrame) -> DataFrame:
-    return newest_wins("signup_id")(rows).where(F.col("change") != "delete")
+    return newest_wins("signup_id", "day")(rows).where(F.col("change") != "delete")
+
+
+def _days_around(first_ts: Column, last_ts: Column) -> Column:
+    """The days on which the neighbours of a stretch of events can lie."""
+    days = floor_div(shifted(first_ts, -WAIT_MS), DAY_MS), floor_div(shifted(last_ts, WAIT_MS), DAY_MS)
+    return F.explode(F.array(*days)).alias("event_day")
 
 
 class IncrementalAttribution:
@@ -34,54 +60,97 @@ class IncrementalAttribution:
 
     def __init__(self, folder: Folder):
         self._runs = folder / "runs"
-        self._events = BatchTable(folder / "events", EVENT_SCHEMA)
+        self._events = BatchTable(folder / "events", f"{EVENT_SCHEMA}, day bigint", ["day"])
+        self._last_arrivals = BatchTable(folder / "last_arrivals", "side int, row_id bigint")
         self.change_log = BatchTable(folder / "changes", _CHANGE_SCHEMA)
-        self.table = KeyedTable(folder / "attributions", _CHANGE_SCHEMA, _apply_changes)
+        self.table = KeyedTable(folder / "attributions", _CHANGE_SCHEMA, _apply_changes, ["day"])
 
     def run(self, events: DataFrame, cutoff_ms: int | None = None) -> None:
-        """Take in the events that arrived since the last run and before ``cutoff_ms``, or all that remain.
+        """Take in the events that arrived since the last run and before ``cutoff_ms``, or all there are so far.
 
-        A run that was stopped is completed first. A cutoff that an earlier run has reached changes nothing.
+        A run that was stopped is completed first. With neither new events nor a new cutoff, nothing changes.
         """
-        through = [self._runs.read_json(f"{number}.json") for number in self._run_numbers()]
-        self._complete(events, through)
-        last_arrival = END_OF_TIME if cutoff_ms is None else cutoff_ms - 1
-        if not through or last_arrival > through[-1]:
-            self._runs.write_json(f"{len(through) + 1}.json", last_arrival)
-            self._complete(events, [*through, last_arrival])
-
-    def _run_numbers(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in self._runs.names() if name.endswith(".json"))
-
-    def _complete(self, events: DataFrame, through: Sequence[int]) -> None:
-        """Do what is left of the newest run. ``through`` lists the last arrival time that each run covers."""
-        run_no = len(through)
-        if not through or self.table.has(run_no):
+        numbers = sorted(int(name.removesuffix(".json")) for name in self._runs.names() if name.endswith(".json"))
+        runs = [_Run(*self._runs.read_json(f"{number}.json")) for number in numbers]
+        self._complete(events, runs)
+        last_allowed = END_OF_TIME if cutoff_ms is None else cutoff_ms - 1
+        newest = self._not_taken(events, runs, last_allowed).agg(F.max("arrived_ms")).first()[0]
+        if newest is not None or cutoff_ms not in (None, *(run.cutoff for run in runs)):
+            reached = runs[-1].through if runs else START_OF_TIME
+            runs.append(_Run(cutoff_ms, reached if newest is None else newest))
+            self._runs.write_json(f"{len(runs)}.json", runs[-1])
+            self._complete(events, runs)
+
+    def _not_taken(self, events: DataFrame, runs: Sequence[_Run], through: int) -> DataFrame:
+        """The events up to ``through`` that ``runs`` have not taken. More may have come in their last millisecond."""
+        arrival = F.col("arrived_ms")
+        events = events.where(arrival <= through)
+        if not runs:
+            return events
+        reached = runs[-1].through
+        taken = self._last_arrivals.read([number for number, run in enumerate(runs, 1) if run.through == reached])
+        left_over = events.where(arrival == reached).join(taken, taken.columns, "anti")
+        return events.where(arrival > reached).unionByName(left_over)
+
+    def _complete(self, events: DataFrame, runs: Sequence[_Run]) -> None:
+        """Do what is left of the newest run."""
+        run_no = len(runs)
+        if not runs or self.table.has(run_no):
             return
-        arrived = events.where(F.col("arrived_ms") <= through[-1])
-        self._events.write(arrived.where(F.col("arrived_ms") > through[-2]) if run_no > 1 else arrived, run_no)
+        is_plausible = elapsed("ts", "arrived_ms").between(-_STRAY_DAYS * DAY_MS, _STRAY_DAYS * DAY_MS)
+        arrived = self._not_taken(events, runs[:-1], runs[-1].through)
+        by_day = arrived.withColumn("day", F.when(is_plausible, floor_div("ts", DAY_MS))).hint("rebalance", "day")
+        fresh = self._events.read([self._events.write(by_day, run_no)])
+        self._last_arrivals.write(fresh.where(F.col("arrived_ms") == runs[-1].through), run_no)
         if not self.change_log.has(run_no):
             with scratch_scope():
-                self.change_log.write(self._changes(run_no), run_no)
-        self.table.upsert(self.change_log.read([run_no]), run_no)
+                self.change_log.write(self._changes(fresh, run_no, runs[-1].through), run_no)
+        self.table.upsert(self.change_log.read([run_no]).hint("rebalance", "day"), run_no)
 
-    def _changes(self, run_no: int) -> DataFrame:
-        """Pair again the devices that have new events, and compare with their stored pairs."""
-        known, stored = self._events.read([run_no]), self.table.read()
+    def _changes(self, fresh: DataFrame, run_no: int, through: int) -> DataFrame:
+        """Pair the affected chains again, and compare their registrations with the stored pairs."""
+        known, affected, is_read = fresh, fresh, F.lit(True)
         if run_no > 1:
-            devices = known.select("device_id").distinct()
-            earlier = lookup_join(self._events.read(range(1, run_no)), devices, ["device_id"], "semi")
-            known = known.unionByName(materialize(earlier))
-            stored = lookup_join(stored, devices, ["device_id"], "semi")
-        compared = attribute(known, OWN_EXPIRY).alias("new").join(stored.alias("old"), "signup_id", "full")
-        new_click, old_click = F.col("new.touch_id"), F.col("old.touch_id")
-        return compared.where(~new_click.eqNullSafe(old_click)).select(
-            F.lit(run_no).alias("run_no"),
-            "signup_id",
-            first_true({"insert": old_click.isNull(), "delete": new_click.isNull()}, "update").alias("change"),
-            *(f"new.{name}" for name in ("touch_id", "creative_id", "country")),
-            *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in ("user_id", "ts", "device_id")),
-        )
+            known, affected, is_read = _affected_chains(fresh, self._events.read(range(1, run_no)), through)
+        new = attribute(known, OWN_EXPIRY).select("signup_id", "touch_id", "creative_id", "country")
+        old = self.table.read().where(is_read).select("signup_id", F.col("touch_id").alias("old_touch_id"))
+        registrations = affected.where(is_registration()).drop("creative_id", "country")
+        compared = registrations.withColumnRenamed("row_id", "signup_id").join(new, "signup_id", "left")
+        new_click, old_click = F.col("touch_id"), F.col("old_touch_id")
+        change = first_true({"insert": old_click.isNull(), "delete": new_click.isNull()}, "update")
+        changed = compared.join(old, "signup_id", "left").where(~new_click.eqNullSafe(old_click))
+        return changed.withColumns({"run_no": F.lit(run_no), "change": change})
+
+
+def _affected_chains(fresh: DataFrame, stored: DataFrame, through: int) -> tuple[DataFrame, DataFrame, Column]:
+    """The events on the days that new ones bear on, those among them in affected chains, and the filter for these days.
+
+    A chain that reaches the edge of the days read so far widens them for its device, twice as far each time.
+    """
+    is_new, day = holds(F.col("is_new")), F.col("event_day")
+    scope = materialize(fresh.select("device_id", _days_around(F.col("ts"), F.col("ts"))).distinct())
+    for widening in count():
+        # Only days from 1970 to the newest arrival are listed. Folders of earlier days, if any, are always read.
+        listed = scope.where(day.between(0, through // DAY_MS + _STRAY_DAYS)).select(day).distinct().collect()
+        is_read = ~holds(F.col("day") >= 0) | F.col("day").isin([row.event_day for row in listed])
+        nearby = stored.where(is_read).withColumn("event_day", floor_div("ts", DAY_MS))
+        earlier = lookup_join(nearby, scope, _DEVICE_DAY, "semi").drop("event_day")
+        known = materialize(stack([fresh.withColumn("is_new", F.lit(True)), earlier]))
+
+        chain = run_start(F.struct(*OWN_EXPIRY.order), OWN_EXPIRY.clock, OWN_EXPIRY.wait)
+        line = Timeline.of(known, ["device_id"], OWN_EXPIRY.order)
+        chained = line.scan(chain=chain, after_new=Previous(is_new), before_new=Next(is_new)).rows
+        touched = F.bool_or(is_new | F.col("after_new") | F.col("before_new")).alias("touched")
+        summaries = chained.groupBy("device_id", "chain").agg(touched, F.max("ts").alias("last_ts"))
+        chains = materialize(summaries.where("touched"))
+
+        needed = chains.select("device_id", _days_around(F.col("chain.ts"), F.col("last_ts"))).distinct()
+        missing = needed.join(scope, _DEVICE_DAY, "anti")
+        if missing.isEmpty():
+            return known, lookup_join(chained, chains, ["device_id", "chain"], "semi"), is_read
+        reach = 2**widening - 1
+        wider = missing.withColumn("event_day", F.explode(F.sequence(day - reach, day + reach)))
+        scope = materialize(scope.unionByName(wider).distinct())
 
 
 def incremental_attribution_merge(
@@ -92,4 +161,4 @@ def incremental_attribution_merge(
     events = read_events(spark, sf_dir)
     for cutoff_ms in (*map(epoch_ms, cutoffs), None):
         store.run(events, cutoff_ms)
-    return store.change_log.read().drop("device_id")
+    return store.change_log.read().drop("device_id", "day")
