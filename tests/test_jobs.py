@@ -144,12 +144,13 @@ def test_live_command_run_twice(spark, tmp_path, awkward_tables, records):
     assert_matches_definition(read_attributions(spark, index), "live_attribution", awkward_tables)
 
 
-def test_expiring_live_command_sets_messages_aside_with_a_reason(spark, tmp_path, records):
+def test_expiring_live_command_sets_messages_aside_and_can_be_finished(spark, tmp_path, awkward_tables, records):
     options, index = indexing_into(tmp_path, "expiring")
-    main(["live", *records, *options, "--expiry", "own"])
+    main(["live", *records, *options, "--expiry", "own", "--lanes", "1"])
+    main(["live", *records, *options, "--expiry", "own", "--finish"])
     reasons = rows_of(spark.read.parquet(str(tmp_path / "expiring" / "set_aside")).select("reason").distinct())
     assert [reason for (reason,) in reasons] == ["ahead", "bad_field", "late", "malformed_json", "missing_key"]
-    assert not read_attributions(spark, index).isEmpty()
+    assert_matches_definition(read_attributions(spark, index), "live_attribution_expiring", awkward_tables)
 
 
 def test_a_second_restart_from_the_recorded_offsets_reads_nothing(spark, tmp_path, folder, awkward_tables, records):
@@ -183,7 +184,7 @@ def test_load_command_run_twice(tmp_path, folder, awkward_tables, text_files):
         main(["load", *text_files, "--folder", folder.path])
     clicks = sql_rows(awkward_tables, f"SELECT * EXCLUDE (file_name, line_no) FROM ({definition('ingest_ad_clicks')})")
     assert_same_rows(rows_of(LoadedFiles(folder / AD, AdMessages()).read().drop("file_name", "line_no")), clicks)
-    assert (tmp_path / "quarantine/batch=1/feed=gateway/reason=missing_key").is_dir()
+    assert (tmp_path / "quarantine/current/feed=gateway/reason=missing_key").is_dir()
 
 
 def test_query_command_writes_the_result(spark, tmp_path, tables):
@@ -228,7 +229,7 @@ def test_incremental_runs_need_only_new_rows_and_survive_stops_and_repeats(spark
     main(["merge", "--tables", awkward_tables, "--folder", folder.path, "--cutoff", "2025-03-28"])
     main(["merge", "--tables", awkward_tables, "--folder", folder.path])
 
-    changes = store.change_log.read().drop("device_id")
+    changes = store.change_log.read().drop("device_id", "day")
     assert_matches_definition(changes, "incremental_attribution_merge", awkward_tables)
     all_pairs = sql_rows(awkward_tables, f"SELECT {', '.join(CREDIT_COLUMNS)} FROM ({definition('match_own_expiry')})")
     assert_same_rows(rows_of(store.table.read().select(*CREDIT_COLUMNS)), all_pairs)
@@ -256,6 +257,7 @@ def test_a_second_rollover_doubles_nothing(spark, tmp_path, folder, awkward_tabl
     index_docs = read_table(spark, awkward_tables, "index_docs")
     roll_over(index_docs, folder)
     assert rows_of(roll_over(index_docs, folder).select(index_docs.columns)) == rows_of(index_docs)
+    assert spark.read.parquet(f"{tmp_path}/current").count() == index_docs.count()
     assert list(tmp_path.glob("*/tier=archive/index_name=attributions_2025_01"))
     assert list(tmp_path.glob("*/tier=live/index_name=attributions_2025_02"))
 
@@ -265,7 +267,8 @@ def test_a_new_audience_replaces_the_previous_one(spark, tmp_path, folder, awkwa
     export_audience(index_docs, creatives, folder)
     british = export_audience(index_docs.where("country = 'GB'"), creatives, folder)
     assert rows_of(british.select("country").distinct()) == [("GB",)]
-    assert (tmp_path / "batch=1/country=GB").is_dir()
+    assert [path.name for path in tmp_path.glob("current/country=*")] == ["country=GB"]
+    assert {spark.read.parquet(path).count() for path in (folder.path, f"{tmp_path}/current")} == {british.count()}
 
 
 def test_moving_the_handover_changes_only_the_phase(spark, awkward_tables):
@@ -278,5 +281,5 @@ def test_archive_and_health_commands(folder, awkward_tables, records):
     archive, health = StreamJob(folder / "archive"), StreamJob(folder / "health")
     main(["archive", *records, "--folder", archive.folder.path])
     main(["health", *records, "--folder", health.folder.path])
-    assert_matches_definition(TopicArchive(archive).ledger.read(), "topic_archive", awkward_tables)
+    assert_matches_definition(TopicArchive(archive).read(), "topic_archive", awkward_tables)
     assert_matches_definition(hourly_health(health).read(), "stream_feed_health", awkward_tables)

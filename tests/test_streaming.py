@@ -12,15 +12,18 @@ from touchline.functions.clock import HOUR_MS, MINUTE_MS
 from touchline.operators.pairing import pairs
 from touchline.sources.topics import folder_stream
 from touchline.storage.tables import BatchTable, batch_numbers
-from touchline.streaming.arrival_pairing import StateLayout, pair_on_arrival
+from touchline.streaming import arrival_pairing
+from touchline.streaming.arrival_pairing import pair_on_arrival
 from touchline.streaming.event_time import EventTimeStream, settle_step
 from touchline.streaming.first_per_key import first_per_key
 from touchline.streaming.job import StreamJob
+from touchline.streaming.layout import StateLayout
 from tests.support.compare import rows_of
 from tests.support.frames import arrow_table
-from tests.support.model import EVENT_SCHEMA, busy_devices, model_pairs, sequence
+from tests.support.model import EVENT_SCHEMA, Event, busy_devices, model_pairs, sequence
 
 PAIR_SCHEMA = "device_id string, left_row_id bigint, right_row_id bigint"
+LAYOUT = StateLayout(shards=4, lanes=3, span_ms=3 * HOUR_MS)
 
 
 class Inbox:
@@ -57,7 +60,7 @@ def pairing_stream(inbox, rule, after_writing=lambda step: None):
             table.write(pairs(settled, rule), step.number)
         after_writing(step)
 
-    return EventTimeStream(inbox.stream, inbox.job, handle), table
+    return EventTimeStream([inbox.stream], inbox.job, handle, LAYOUT), table
 
 
 @pytest.mark.parametrize("stretch_ms", [MINUTE_MS, 5 * HOUR_MS])
@@ -67,7 +70,8 @@ def test_pairing_on_arrival_survives_any_cut_and_a_changed_layout(inbox, stretch
     output = inbox.job.folder / "pairs"
     for shards, batch in enumerate(in_batches(events, 1, 600, 1201), 3):
         inbox.add(batch)
-        paired = pair_on_arrival(inbox.stream, BY_ARRIVAL, inbox.job, StateLayout(shards, stretch_ms))
+        layout = replace(LAYOUT, shards=shards, stretch_ms=stretch_ms)
+        paired = pair_on_arrival(inbox.stream, BY_ARRIVAL, inbox.job, layout)
         inbox.job.start(paired.writeStream.option("path", output.path)).awaitTermination()
         arrived += batch
         assert rows_of(output.read(PAIR_SCHEMA)) == model_pairs(arrived, BY_ARRIVAL)
@@ -81,10 +85,10 @@ def test_pairing_in_event_time_undoes_disorder_across_batches(inbox, rule):
         stream, table = pairing_stream(inbox, rule)
         stream.start().awaitTermination()
     assert 0 < table.read().count() < len(model_pairs(events, rule))
-    stream.finish()
-    stream.finish()
+    stream.finish().awaitTermination()
+    stream.finish().awaitTermination()
     assert rows_of(table.read()) == model_pairs(events, rule)
-    assert stream.set_aside.read().isEmpty()
+    assert not stream.set_aside.numbers()
 
 
 def test_a_step_that_fails_after_writing_is_repeated_without_doubling(inbox):
@@ -97,10 +101,7 @@ def test_a_step_that_fails_after_writing_is_repeated_without_doubling(inbox):
         pairing_stream(inbox, OWN_EXPIRY, after_writing=lambda step: 1 / 0)[0].start().awaitTermination()
 
     stream, table = pairing_stream(inbox, OWN_EXPIRY)
-    with pytest.raises(RuntimeError, match="start it again"):
-        stream.finish()
-    stream.start().awaitTermination()
-    stream.finish()
+    stream.finish().awaitTermination()
     assert rows_of(table.read()) == model_pairs(events, OWN_EXPIRY)
 
 
@@ -118,15 +119,15 @@ def test_unusable_events_are_set_aside_and_expired_ones_forgotten(inbox):
     odd = [timely._replace(ts=ts) for ts in (None, timely.ts - HOUR_MS - 1, timely.ts + HOUR_MS + 1)]
     inbox.add([timely, *odd, *sequence("out of order", "R@5")])
     stream.start().awaitTermination()
-    stream.finish()
+    stream.finish().awaitTermination()
 
     assert remembered[1] == [("waits",)]
     assert rows_of(table.read()) == [("clock", 1, 2), ("waits", 1, 1)]
     assert rows_of(stream.set_aside.read().select("reason")) == [("ahead",), ("late",), ("overtaken",), ("untimed",)]
 
     inbox.add(sequence("too late", "C@900"))
-    with pytest.raises(StreamingQueryException, match="was finished"):
-        stream.start().awaitTermination()
+    with pytest.raises(RuntimeError, match="was finished"):
+        stream.start()
 
 
 def test_each_key_gives_its_first_row_once(inbox):
@@ -138,7 +139,7 @@ def test_each_key_gives_its_first_row_once(inbox):
     assert rows_of(output.read("device_id string, row_id bigint")) == [("a", 2), ("b", 1)]
 
 
-def test_a_continuous_stream_removes_the_state_folders_it_has_outgrown(inbox):
+def test_a_continuous_stream_keeps_only_what_its_last_step_left_unfinished(inbox):
     inbox.job = replace(inbox.job, every="100 milliseconds")
     events = busy_devices(seed=5)
     stream, table = pairing_stream(inbox, OWN_EXPIRY)
@@ -146,11 +147,60 @@ def test_a_continuous_stream_removes_the_state_folders_it_has_outgrown(inbox):
     try:
         for batch in in_batches(events, 300, 700):
             inbox.add(batch)
-            while not table.has(inbox.added - 1):
+            while len(table.numbers()) < 2 * inbox.added - 1:
                 query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()
-    assert batch_numbers(inbox.job.folder / "memory") == batch_numbers(inbox.job.folder / "held") == [2]
-    stream.finish()
+    assert sorted(inbox.job.folder.names()) == ["checkpoint", "end", "pairs", "unfinished"]
+    assert batch_numbers(inbox.job.folder / "unfinished") == table.numbers()[-1:]
+    stream.finish().awaitTermination()
     assert rows_of(table.read()) == model_pairs(events, OWN_EXPIRY)
+
+
+def test_event_time_waits_for_the_slowest_feed(folder):
+    clicks, registrations = Inbox(folder / "clicks"), Inbox(folder / "registrations")
+    released = []
+    feeds = [clicks.stream, registrations.stream]
+    stream = EventTimeStream(feeds, clicks.job, lambda step: released.extend(rows_of(step.ready)), LAYOUT)
+    clicks.add(sequence("a", "C@0 C@100 C@900"))
+    registrations.add(sequence("a", "R@90"))
+    stream.start().awaitTermination()
+    assert released == sequence("a", "C@0")
+    registrations.add(sequence("b", "R@95"))
+    stream.finish().awaitTermination()
+    assert len(released) == 5 and not stream.set_aside.numbers()
+
+
+def test_a_batch_writes_state_only_for_the_devices_it_touches(inbox):
+    def state_rows_written(events) -> int:
+        inbox.add(events)
+        paired = pair_on_arrival(inbox.stream, BY_ARRIVAL, inbox.job, LAYOUT)
+        query = inbox.job.start(paired.writeStream.format("noop"))
+        query.awaitTermination()
+        return query.recentProgress[0].stateOperators[0].customMetrics["rocksdbPutCount"]
+
+    def clicks(devices: int) -> list:
+        return [event for device in range(devices) for event in sequence(str(device), "C@0 C@1")]
+
+    assert state_rows_written(clicks(3000)) == 3000
+    assert state_rows_written(clicks(20)) == 20
+
+
+@pytest.mark.parametrize("gap_ms, pairs_expected", [(10, 10_000), (0, 1)])
+def test_a_hot_device_is_spread_over_the_shards_or_thinned_out(inbox, monkeypatch, tmp_path, gap_ms, pairs_expected):
+    seen = tmp_path / "seen"
+    seen.mkdir()
+
+    class Counting(arrival_pairing._WaitingEvents):
+        def handleInputRows(self, key, rows, timerValues):
+            frames = list(rows)
+            (seen / str(key[0])).write_text(str(sum(map(len, frames))))
+            return super().handleInputRows(key, frames, timerValues)
+
+    monkeypatch.setattr(arrival_pairing, "_WaitingEvents", Counting)
+    inbox.add([Event("hot", 0, number % 2, number, number * gap_ms) for number in range(20_000)])
+    paired = pair_on_arrival(inbox.stream, BY_ARRIVAL, inbox.job, StateLayout(shards=16, stretch_ms=990, lanes=8))
+    inbox.job.start(paired.writeStream.option("path", str(tmp_path / "pairs"))).awaitTermination()
+    assert inbox.job.spark.read.parquet(str(tmp_path / "pairs")).count() == pairs_expected
+    assert max(int(path.read_text()) for path in seen.iterdir()) < 3000

@@ -1,6 +1,7 @@
 """Credit user registrations to ad clicks, and run the jobs and reports around that."""
 
 import os
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -11,21 +12,22 @@ from touchline.functions.clock import MINUTE_MS, epoch_ms
 from touchline.operators.pairing import Pairing
 from touchline.plans.attribution import live, replay
 from touchline.plans.attribution.incremental import IncrementalAttribution
+from touchline.plans.attribution.takeover import STARTING_CHOICES, take_over
 from touchline.plans.feeds.files import LoadedFiles, quarantine
 from touchline.plans.feeds.landing import DeviceEventTable, TopicArchive
 from touchline.plans.live.health import start_feed_health
 from touchline.queries import all_queries
 from touchline.rules import COUNTRIES, REGISTRATION_PATHS, WAIT_MS
 from touchline.session import get_session
-from touchline.sinks.index import IndexTarget
+from touchline.sinks.index import IndexTarget, resolve_folder
 from touchline.sources.events import read_events
 from touchline.sources.messages import AdMessages, Formats, GatewayMessages
 from touchline.sources.tables import AD, GATEWAY, TOPIC_TABLES
 from touchline.sources.text import read_numbered_lines
 from touchline.sources.topics import FolderTopics, KafkaTopics, Topics
 from touchline.storage.files import Folder
-from touchline.streaming.arrival_pairing import StateLayout
 from touchline.streaming.job import StreamJob
+from touchline.streaming.layout import StateLayout
 
 
 def _folder_options(parser: ArgumentParser) -> None:
@@ -83,7 +85,7 @@ def _index_options(parser: ArgumentParser) -> None:
 def _index(spark: SparkSession, args: Namespace) -> IndexTarget:
     password = os.environ[args.password_env] if args.password_env else None
     target = IndexTarget(args.hosts, args.index, args.content_type, args.username, password)
-    return replace(target, hosts=[Folder(spark, args.hosts[0]).uri]) if target.is_folder else target
+    return resolve_folder(spark, target) if target.is_folder else target
 
 
 def _filter_options(parser: ArgumentParser) -> None:
@@ -107,33 +109,55 @@ def _with_expiry(rule: Pairing, args: Namespace) -> Pairing:
 
 
 def _state_options(parser: ArgumentParser) -> None:
-    advice = "state entries for waiting events: about one for every 2,000 devices expected"
+    advice = "maps of waiting events: one for every 50,000 devices in the largest micro-batch, and several for a core"
     parser.add_argument("--state-shards", type=int, default=StateLayout.shards, help=advice)
+    advice = "groups into which five minutes of events are divided: one for every 50,000 events"
+    parser.add_argument("--lanes", type=int, default=StateLayout.lanes, help=advice)
+
+
+def _layout(args: Namespace) -> StateLayout:
+    return StateLayout(args.state_shards, lanes=args.lanes)
+
+
+def _ledger_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--ledger", help="folder that a live job and the replays into its index must have in common")
+
+
+def _ledger(spark: SparkSession, args: Namespace) -> Folder | None:
+    return Folder(spark, args.ledger) if args.ledger else None
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Pair the two topics and index the attributions."""
-    topics, index, job = _topics(args), _index(spark, args), _job(spark, args)
+    topics, index, job, ledger = _topics(args), _index(spark, args), _job(spark, args), _ledger(spark, args)
+    if args.brokers and not (args.from_beginning or job.has_begun(0) or live.chosen_start(job).current.exists()):
+        raise SystemExit("choose where the new job starts: run 'takeover' first, or pass --from-beginning")
     if args.expiry == "none":
-        query = live.start_live_attribution(topics, index, job, StateLayout(args.state_shards), _formats(args))
-    else:
-        rule = _with_expiry(live.IN_EVENT_TIME, args)
-        slack_ms = args.slack_minutes * MINUTE_MS
-        query = live.expiring_attribution(topics, index, job, rule, _formats(args), slack_ms).start()
-    query.awaitTermination()
+        live.start_live_attribution(topics, index, job, _layout(args), _formats(args), ledger).awaitTermination()
+        return
+    rule, slack_ms = _with_expiry(live.IN_EVENT_TIME, args), args.slack_minutes * MINUTE_MS
+    stream = live.expiring_attribution(topics, index, job, rule, _formats(args), slack_ms, _layout(args), ledger)
+    (stream.finish if args.finish else stream.start)().awaitTermination()
+
+
+def _takeover(spark: SparkSession, args: Namespace) -> None:
+    """Set where a new live job starts, and show what each choice rereads or skips of what a consumer group has read."""
+    switch_ms = time.time_ns() // 10**6 if args.switch is None else args.switch
+    report = take_over(_topics(args).retained(spark), args.offsets, args.start_from, switch_ms, _job(spark, args))
+    report.orderBy("topic", "partition_no", "start_from").show(report.count(), truncate=False)
 
 
 def _restart(spark: SparkSession, args: Namespace) -> None:
     """Run the live job from a consumer group's committed offsets, and commit those it reaches."""
-    commits, layout = live.commit_log(Folder(spark, args.commits)), StateLayout(args.state_shards)
+    commits = live.commit_log(Folder(spark, args.commits))
     topics, index, job = _topics(args), _index(spark, args), _job(spark, args)
-    live.start_from_offsets(topics, args.group, commits, index, job, layout, _formats(args)).awaitTermination()
+    live.start_from_offsets(topics, args.group, commits, index, job, _layout(args), _formats(args)).awaitTermination()
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Pair the two feeds' text files and index the attributions."""
-    rule, work = _with_expiry(replay.IN_CONTENT_ORDER, args), Folder(spark, args.folder)
-    replay.replay(args.ad_files, args.gateway_files, _index(spark, args), work, rule, _formats(args))
+    rule, work, index = _with_expiry(replay.IN_CONTENT_ORDER, args), Folder(spark, args.folder), _index(spark, args)
+    replay.replay(args.ad_files, args.gateway_files, index, work, rule, _formats(args), _ledger(spark, args))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -187,12 +211,18 @@ def _parser() -> ArgumentParser:
 
     streaming = (_topic_options, _folder_options)
     indexing = (_index_options, _filter_options)
-    live_parser = command("live", _live, *streaming, *indexing, _expiry_options, _state_options)
+    live_parser = command("live", _live, *streaming, *indexing, _expiry_options, _state_options, _ledger_options)
     live_parser.add_argument("--slack-minutes", type=int, default=1, help="how far partitions may be read out of step")
+    live_parser.add_argument("--from-beginning", action="store_true", help="let a new job read all that Kafka retains")
+    live_parser.add_argument("--finish", action="store_true", help="end a job with expiry: release all it holds back")
+    takeover = command("takeover", _takeover, *streaming)
+    takeover.add_argument("--offsets", required=True, help="CSV file of the group's topic, partition_no, next_offset")
+    takeover.add_argument("--start-from", required=True, choices=STARTING_CHOICES)
+    takeover.add_argument("--switch", type=epoch_ms, help="ISO time at which the old deployment stopped; default: now")
     restart = command("restart", _restart, *streaming, *indexing, _state_options)
     restart.add_argument("--group", required=True, help="the consumer group whose commits to follow")
     restart.add_argument("--commits", required=True, help="folder of the commit log")
-    command("replay", _replay, _text_options, _folder_options, *indexing, _expiry_options)
+    command("replay", _replay, _text_options, _folder_options, *indexing, _expiry_options, _ledger_options)
     merge = command("merge", _merge, _tables_options, _folder_options)
     merge.add_argument("--cutoff", type=epoch_ms, help="take rows that arrived before this ISO time; default: all")
     command("archive", _archive, *streaming)

@@ -1,5 +1,6 @@
 """Attributions: the pairing rules for clicks and registrations, and the shapes in which their pairs are used."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -43,10 +44,10 @@ def attribute(events: DataFrame, rule: Pairing, *more: Column | str) -> DataFram
     return credits(pairs(settle(events, rule), rule), *more)
 
 
-def documents(paired: DataFrame, *identity: str) -> DataFrame:
+def documents(paired: DataFrame, *identity: str, keep: Sequence[str] = ()) -> DataFrame:
     """Pairs that name a creative as index documents, with a repeatable ``doc_id`` from the ``identity`` columns."""
     doc_id = F.sha1(F.to_json(F.array(*(F.col(name).cast("string") for name in identity))))
-    return paired.select(doc_id.alias("doc_id"), *_attribution()).where(F.col("creative_id").isNotNull())
+    return paired.select(doc_id.alias("doc_id"), *_attribution(), *keep).where(F.col("creative_id").isNotNull())
 
 
 def stored_attributions(index_docs: DataFrame) -> DataFrame:

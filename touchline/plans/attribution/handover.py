@@ -15,8 +15,9 @@ from touchline.sources.tables import TYPED_TABLES, read_table
 from touchline.sources.topics import folder_stream
 from touchline.storage.scratch import cached
 from touchline.storage.tables import BatchTable
-from touchline.streaming.arrival_pairing import StateLayout, pair_on_arrival
+from touchline.streaming.arrival_pairing import pair_on_arrival
 from touchline.streaming.job import StreamJob, once_per_batch
+from touchline.streaming.layout import StateLayout
 from touchline.streaming.playback import Playback
 
 # The stream numbers its batches from 0.

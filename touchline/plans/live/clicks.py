@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.sides import LEFT, SIDE
 from touchline.rules import CLOCK_TOLERANCE_MS, FLOOD_CLICKS
 from touchline.sources.events import clicks, pairable_touches
 from touchline.sources.tables import SCHEMAS
 from touchline.storage.tables import BatchTable, KeyedTable, newest_wins
 from touchline.streaming.event_time import EventTimeStream, Step, untimely_reason
 from touchline.streaming.job import StreamJob, once_per_batch
+from touchline.streaming.layout import StateLayout
 from touchline.streaming.playback import Playback
 
 BURST_PERIOD, BURST_SLIDE = "20 minutes", "5 minutes"
@@ -23,7 +23,9 @@ _LAST_CLICK_SCHEMA = (
 )
 
 
-def deduplicated_touches(touches: DataFrame, job: StreamJob) -> tuple[EventTimeStream, BatchTable]:
+def deduplicated_touches(
+    touches: DataFrame, job: StreamJob, layout: StateLayout = StateLayout()
+) -> tuple[EventTimeStream, BatchTable]:
     """The stream that keeps the first to arrive of each set of equal timely touches, and the table it appends to.
 
     Copies have the same event time, so they all become ready in the same step and nothing outlives that step.
@@ -35,7 +37,7 @@ def deduplicated_touches(touches: DataFrame, job: StreamJob) -> tuple[EventTimeS
         survivors = step.ready.groupBy("creative_id", "device_id", "country", "ts").agg(first)
         table.write(survivors.select("*", "first.*"), step.number)
 
-    return EventTimeStream(touches.withColumn(SIDE, F.lit(LEFT)), job, append_first_copies, sides=(LEFT,)), table
+    return EventTimeStream([touches], job, append_first_copies, layout), table
 
 
 def burst_alerts(job: StreamJob) -> KeyedTable:
@@ -82,7 +84,7 @@ def start_last_clicks(touches: DataFrame, job: StreamJob) -> StreamingQuery:
 def stream_click_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The timely touches of the live feed without the resent ones, so that one click cannot earn two attributions."""
     playback = Playback.of_typed(spark, sf_dir, "ad_touches")
-    stream, table = deduplicated_touches(playback.stream("ad_touches"), playback.job)
+    stream, table = deduplicated_touches(playback.stream("ad_touches"), playback.job, playback.layout)
     playback.run_to_end(stream)
     return table.read()
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.clock import exact_millis, timeliness
+from touchline.functions.clock import exact_millis, timeliness, utc_hour
 from touchline.functions.frames import first_true, stack
 from touchline.functions.json import as_integer, with_object
 from touchline.rules import CLOCK_TOLERANCE_MS
 from touchline.sources.messages import FORMATS
 from touchline.sources.topics import POSITION, Topics, payload_text
-from touchline.storage.tables import KeyedTable, newest_wins
+from touchline.storage.tables import KeyedTable
 from touchline.streaming.job import StreamJob, once_per_batch
 from touchline.streaming.playback import Playback
 
@@ -21,7 +21,11 @@ def hourly_health(job: StreamJob) -> KeyedTable:
     """The counts of :func:`start_feed_health`, one row for each topic and hour of arrival."""
     counts = ", ".join(f"{name} bigint" for name in ("records", *CLASSES))
     schema = f"topic string, hour_start timestamp, {counts}"
-    return KeyedTable(job.folder / "health", schema, newest_wins("topic", "hour_start"))
+    return KeyedTable(job.folder / "health", schema, _added_up)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("topic", "hour_start").agg(*(F.sum(name).alias(name) for name in ("records", *CLASSES)))
 
 
 def _classified(records: DataFrame, time_field: str) -> DataFrame:
@@ -33,15 +37,18 @@ def _classified(records: DataFrame, time_field: str) -> DataFrame:
 
 
 def start_feed_health(topics: Topics, job: StreamJob) -> StreamingQuery:
-    """Start counting each topic's records by hour and class."""
+    """Start counting each topic's records by hour and class. A record counts however late it is delivered."""
     fetched = topics.fetched(job.spark)
     records = topics.once(stack(_classified(fetched[feed], messages.time_field) for feed, messages in FORMATS.items()))
-    hours = records.groupBy("topic", F.window("appended_at", "1 hour")).agg(
-        F.count("*").alias("records"), *(F.count_if(F.col("class") == name).alias(name) for name in CLASSES)
+    ones = records.select(
+        "topic",
+        utc_hour(F.unix_millis("appended_at")).alias("hour_start"),
+        F.lit(1).alias("records"),
+        *((F.col("class") == name).cast("int").alias(name) for name in CLASSES),
     )
-    writer = hours.withColumn("hour_start", F.col("window.start")).writeStream.outputMode("update")
     table = hourly_health(job)
-    return job.start(writer.foreachBatch(once_per_batch(table.has, table.upsert)))
+    add = once_per_batch(table.has, lambda batch, number: table.upsert(_added_up(batch), number))
+    return job.start(ones.writeStream.foreachBatch(add))
 
 
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs that pair typed clicks and registrations and act on the outcome."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +22,11 @@ from touchline.sources.events import kind
 from touchline.sources.tables import read_table
 from touchline.storage.files import Folder, as_struct
 from touchline.storage.tables import BatchTable, KeyedTable, newest_wins
-from touchline.streaming.arrival_pairing import StateLayout, pair_on_arrival
+from touchline.streaming.arrival_pairing import pair_on_arrival
 from touchline.streaming.event_time import EventTimeStream, Step, settle_step
 from touchline.streaming.first_per_key import first_per_key
 from touchline.streaming.job import StreamJob
+from touchline.streaming.layout import StateLayout
 from touchline.streaming.playback import Playback
 
 EXPIRED_SCHEMA = "kind string, row_id bigint, device_id string, creative_id string, user_id bigint, expired_ms bigint"
@@ -45,7 +48,9 @@ def start_arrival_pairs(
     return job.start(paired.writeStream.format("parquet").option("path", output.path))
 
 
-def event_time_pairs(events: DataFrame, job: StreamJob, rule: Pairing) -> tuple[EventTimeStream, BatchTable]:
+def event_time_pairs(
+    feeds: Sequence[DataFrame], job: StreamJob, rule: Pairing, layout: StateLayout = StateLayout()
+) -> tuple[EventTimeStream, BatchTable]:
     """The stream that pairs timely events under an expiring ``rule``, and the table to which it appends the pairs."""
     table = BatchTable(job.folder / "pairs", CREDIT_SCHEMA)
 
@@ -53,10 +58,12 @@ def event_time_pairs(events: DataFrame, job: StreamJob, rule: Pairing) -> tuple[
         with settle_step(step, rule) as settled:
             table.write(credits(pairs(settled, rule)), step.number)
 
-    return EventTimeStream(events, job, append_pairs), table
+    return EventTimeStream(feeds, job, append_pairs, layout), table
 
 
-def expired_events(events: DataFrame, job: StreamJob) -> tuple[EventTimeStream, BatchTable]:
+def expired_events(
+    feeds: Sequence[DataFrame], job: StreamJob, layout: StateLayout = StateLayout()
+) -> tuple[EventTimeStream, BatchTable]:
     """The stream that emits each event whose wait runs out, even if its device stays silent, and its table by kind."""
     table = BatchTable(job.folder / "expired", EXPIRED_SCHEMA, partition_by=("kind",))
     deadline = shifted("ts", WAIT_MS)
@@ -66,10 +73,12 @@ def expired_events(events: DataFrame, job: StreamJob) -> tuple[EventTimeStream,
         with settle_step(step, OWN_EXPIRY, has_expired) as expired:
             table.write(expired.select("*", kind(), deadline.alias("expired_ms")), step.number)
 
-    return EventTimeStream(events, job, append_expired), table
+    return EventTimeStream(feeds, job, append_expired, layout), table
 
 
-def hourly_attributions(events: DataFrame, job: StreamJob) -> tuple[EventTimeStream, KeyedTable]:
+def hourly_attributions(
+    feeds: Sequence[DataFrame], job: StreamJob, layout: StateLayout = StateLayout()
+) -> tuple[EventTimeStream, KeyedTable]:
     """The stream that keeps attributions per hour, creative and country current, and its table.
 
     An hour's tallies are remembered per user until no registration of that hour can pair any more.
@@ -93,7 +102,7 @@ def hourly_attributions(events: DataFrame, job: StreamJob) -> tuple[EventTimeStr
             table.upsert(hours, step.number)
             step.remember("open_hours", tallies.where(~step.passed(F.unix_millis("hour_start") + HOUR_MS + WAIT_MS)))
 
-    return EventTimeStream(events, job, update_hours), table
+    return EventTimeStream(feeds, job, update_hours, layout), table
 
 
 def start_follow_up_triggers(
@@ -102,7 +111,8 @@ def start_follow_up_triggers(
     """Start appending to ``outbox``, by country, a trigger for each user's first pair with a chosen ad."""
     completed = F.greatest("left_arrived_ms", "right_arrived_ms").alias("triggered_ms")
     chosen = with_follow_up(credits(pair_on_arrival(events, BY_ARRIVAL, job, layout), completed), creatives)
-    triggers = first_per_key(chosen.select(as_struct(TRIGGER_SCHEMA).names), "user_id", ["triggered_ms", "signup_id"])
+    candidates = chosen.select(as_struct(TRIGGER_SCHEMA).names)
+    triggers = first_per_key(candidates, "user_id", ["triggered_ms", "signup_id"], layout)
     return job.start(triggers.writeStream.format("parquet").partitionBy("country").option("path", outbox.path))
 
 
@@ -117,7 +127,7 @@ def stream_match_in_arrival_order(spark: SparkSession, sf_dir: str) -> DataFrame
 def stream_match_own_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs that a stream of timely events gives in event time, when each waits for 20 minutes."""
     playback = Playback.of_typed(spark, sf_dir)
-    stream, table = event_time_pairs(playback.events(), playback.job, OWN_EXPIRY)
+    stream, table = event_time_pairs(playback.feeds(), playback.job, OWN_EXPIRY, playback.layout)
     playback.run_to_end(stream)
     return table.read()
 
@@ -125,7 +135,7 @@ def stream_match_own_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_match_shared_timers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs that a stream of timely events gives when any timer of a device discards what is waiting."""
     playback = Playback.of_typed(spark, sf_dir)
-    stream, table = event_time_pairs(playback.events(), playback.job, SHARED_TIMERS)
+    stream, table = event_time_pairs(playback.feeds(), playback.job, SHARED_TIMERS, playback.layout)
     playback.run_to_end(stream)
     return table.read()
 
@@ -133,7 +143,7 @@ def stream_match_shared_timers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_expired_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The events that time out unpaired on a stream: clicks of devices to retarget, and organic registrations."""
     playback = Playback.of_typed(spark, sf_dir)
-    stream, table = expired_events(playback.events(), playback.job)
+    stream, table = expired_events(playback.feeds(), playback.job, playback.layout)
     playback.run_to_end(stream)
     return table.read()
 
@@ -141,7 +151,7 @@ def stream_expired_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_hourly_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboard table of attributions, users and mean lag per hour, creative and country at the stream's end."""
     playback = Playback.of_typed(spark, sf_dir)
-    stream, table = hourly_attributions(playback.events(), playback.job)
+    stream, table = hourly_attributions(playback.feeds(), playback.job, playback.layout)
     playback.run_to_end(stream)
     return table.read()
 

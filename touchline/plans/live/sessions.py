@@ -5,6 +5,8 @@ session window would keep them all in one state entry. Here an open session is o
 to a log, and are counted by an ordinary aggregation when the session closes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from touchline.storage.scratch import cached
 from touchline.storage.tables import BatchTable
 from touchline.streaming.event_time import EventTimeStream, Step
 from touchline.streaming.job import StreamJob
+from touchline.streaming.layout import StateLayout
 from touchline.streaming.playback import Playback
 
 _SESSION = ["device_id", "start_ms"]
@@ -25,7 +28,9 @@ _COUNTS = "device_id string, start_ms bigint, end_ms bigint, clicks bigint, regi
 _OPEN_SCHEMA = f"{_COUNTS}, first_step int"
 
 
-def device_sessions(events: DataFrame, job: StreamJob, gap_ms: int = WAIT_MS) -> tuple[EventTimeStream, BatchTable]:
+def device_sessions(
+    feeds: Sequence[DataFrame], job: StreamJob, gap_ms: int = WAIT_MS, layout: StateLayout = StateLayout()
+) -> tuple[EventTimeStream, BatchTable]:
     """The stream that splits devices' timely events at pauses over ``gap_ms``, and its table of closed sessions."""
     closed_sessions = BatchTable(job.folder / "sessions", f"{_COUNTS}, users bigint")
     user_log = BatchTable(job.folder / "open_session_users", "device_id string, start_ms bigint, user_id bigint")
@@ -38,14 +43,14 @@ def device_sessions(events: DataFrame, job: StreamJob, gap_ms: int = WAIT_MS) ->
             users = per_user.select(*_SESSION, "user_id").dropna()
 
             oldest = closing.agg(F.coalesce(F.min("first_step"), F.lit(step.number))).first()[0]
-            all_users = users.unionByName(user_log.read(range(oldest, step.number)))
+            all_users = users.unionByName(user_log.read([number for number in user_log.numbers() if number >= oldest]))
             counts = all_users.groupBy(_SESSION).agg(F.count_distinct("user_id").alias("users"))
             closed_sessions.write(closing.join(counts, _SESSION, "left").fillna(0, ["users"]), step.number)
 
             user_log.write(lookup_join(users, still_open, _SESSION, "semi"), step.number)
             step.remember("open_sessions", still_open)
 
-    return EventTimeStream(events, job, close_sessions), closed_sessions
+    return EventTimeStream(feeds, job, close_sessions, layout), closed_sessions
 
 
 def _session_parts(step: Step, gap_ms: int) -> DataFrame:
@@ -81,6 +86,6 @@ def _summed(parts: DataFrame, *also_by: str) -> DataFrame:
 def stream_device_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every device's visits at the stream's end, with their clicks, registrations and distinct users."""
     playback = Playback.of_typed(spark, sf_dir)
-    stream, table = device_sessions(playback.events(), playback.job)
+    stream, table = device_sessions(playback.feeds(), playback.job, layout=playback.layout)
     playback.run_to_end(stream)
     return table.read()

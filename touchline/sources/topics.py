@@ -5,8 +5,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline.functions.clock import utc_day
 from touchline.functions.frames import constant, stack
@@ -54,27 +55,28 @@ class Topics(ABC):
     Attributes:
         names: The topic of each feed.
         start: Where to begin. A partition that is not listed is read from its beginning.
-        max_lag: How far a record may arrive behind the newest of its topic. Spark forgets positions and hourly counts
-            that are older, and a job that keeps such state discards records that are.
     """
 
     names: Mapping[str, str] = field(default_factory=TOPIC_TABLES.copy)
     start: Offsets = field(default_factory=dict)
-    max_lag: str = "7 days"
 
     @abstractmethod
-    def _open(self, spark: SparkSession, feed: str) -> DataFrame:
-        """A stream of ``partition_no``, ``offset_no``, ``appended_at`` and ``payload``."""
+    def _open(self, reader: DataFrameReader | DataStreamReader, feed: str) -> DataFrame:
+        """``partition_no``, ``offset_no``, ``appended_at`` and ``payload`` of a feed's records."""
+
+    def retained(self, spark: SparkSession) -> DataFrame:
+        """The records that both topics hold now, as one batch, with their ``topic``. A record may be there twice."""
+        return stack(self._open(spark.read, feed).withColumn("topic", F.lit(name)) for feed, name in self.names.items())
 
     def fetched(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Each feed's records from the starting offsets on, with their ``topic``. A record may come twice."""
         streams = {}
         for feed, topic in self.names.items():
-            records = self._open(spark, feed).withColumn("topic", F.lit(topic))
+            records = self._open(spark.readStream, feed).withColumn("topic", F.lit(topic))
             if self.start.get(topic):
                 first = constant(dict(self.start[topic]), "map<string,bigint>")[F.col("partition_no").cast("string")]
                 records = records.where(first.isNull() | (F.col("offset_no") >= first))
-            streams[feed] = records.withWatermark("appended_at", self.max_lag)
+            streams[feed] = records
         return streams
 
     def lines(self, spark: SparkSession) -> dict[str, DataFrame]:
@@ -126,8 +128,8 @@ class KafkaTopics(Topics):
             F.col("value").alias("payload"),
         )
 
-    def _open(self, spark, feed):
-        return self.as_records(spark.readStream.format("kafka").options(**self.reader_options(feed)).load())
+    def _open(self, reader, feed):
+        return self.as_records(reader.format("kafka").options(**self.reader_options(feed)).load())
 
     def once(self, rows):
         """The connector never returns an offset twice, so no state is spent on checking."""
@@ -140,11 +142,13 @@ class FolderTopics(Topics):
 
     root: str
 
-    def _open(self, spark, feed):
-        return folder_stream(spark, f"{self.root}/{self.names[feed]}", SCHEMAS[TOPIC_TABLES[feed]])
+    def _open(self, reader, feed):
+        path = f"{self.root}/{self.names[feed]}"
+        return reader.schema(SCHEMAS[TOPIC_TABLES[feed]]).option("recursiveFileLookup", True).parquet(path)
 
     def once(self, rows):
-        return rows.dropDuplicates(list(POSITION))
+        """Positions are remembered without any clock, so a partition may be delivered however far behind."""
+        return rows.dropDuplicates(["topic", "partition_no", "offset_no"])
 
 
 def folder_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:

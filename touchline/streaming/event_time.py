@@ -1,17 +1,16 @@
 """Processing a stream in event-time order with the batch operators.
 
 An event is used only if its time lies within a tolerance of its arrival. So once every feed has been read up to some
-arrival time, no event from more than the tolerance before that can still come: this is the *frontier*. Each micro-batch
-hands the events behind the frontier to a handler and holds back the rest.
+arrival time, no event from more than the tolerance before that can still come. That *frontier* is Spark's watermark,
+and events wait for it in Spark's state store. Each micro-batch hands the events that it releases to a handler.
 
-Keyed state would gather an hour of a hot device's events in a single task. Here the handler works on DataFrames and can
-split hot keys like any batch job. A held event is written once, and what a handler remembers between steps is recent.
+State keyed by device would gather a hot device's events in a single task. The handler works on DataFrames instead and
+can split hot keys like any batch job. What it leaves unfinished at the frontier, it passes on as a small table.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +20,15 @@ from touchline.functions.clock import END_OF_TIME, START_OF_TIME, shifted, timel
 from touchline.functions.frames import stack
 from touchline.operators.pairing import Pairing, settle, waiting
 from touchline.operators.shared_timers import timers_set_by
-from touchline.operators.sides import LEFT, RIGHT, SIDE, TIMER, on_side
+from touchline.operators.sides import TIMER, on_side
 from touchline.rules import CLOCK_TOLERANCE_MS
+from touchline.sources.topics import folder_stream
 from touchline.storage.files import Folder, Schema
-from touchline.storage.scratch import cached, scratch_folder, scratch_scope
+from touchline.storage.scratch import cached, scratch_scope
 from touchline.storage.tables import BATCH, BatchTable, batch_numbers
+from touchline.streaming.hold_back import END_OF_STREAM_MS, TICK, hold_back
 from touchline.streaming.job import StreamJob, once_per_batch
-
-_PROGRESS = "progress.json"
-
-
-class _Progress(NamedTuple):
-    """Each side's newest arrival, the frontier, and each batch with held events and the latest time among them."""
-
-    arrived: list[int]
-    frontier: int
-    held: list[tuple[int, int]]
+from touchline.streaming.layout import StateLayout
 
 
 @dataclass(frozen=True)
@@ -73,97 +65,71 @@ def untimely_reason(arrived_ms: Column | str = "arrived_ms", tolerance_ms: int =
 
 
 class EventTimeStream:
-    """Runs ``handle`` on a stream's events, one stretch of event time after another.
+    """Runs ``handle`` on the events of some streams, one stretch of event time after another.
 
-    ``events`` need ``side``, ``ts`` and ``arrived_ms``, and each of ``sides`` must come in arrival order, give or take
-    ``slack_ms``. Time does not advance while one side is silent. Nothing is dropped: rows with a non-null ``reason``,
-    untimely events, and events that come after their time has passed (``overtaken``) go to :attr:`set_aside`.
+    Each of ``feeds`` needs ``ts`` and ``arrived_ms`` and must come in arrival order, give or take ``slack_ms``. Time
+    follows the slowest feed, or the fastest if ``spark.sql.streaming.multipleWatermarkPolicy`` is ``max``. Nothing is
+    dropped: rows with a non-null ``reason``, untimely events, and events that come after their time has passed
+    (``overtaken``) go to :attr:`set_aside`.
     """
 
     def __init__(
         self,
-        events: DataFrame,
+        feeds: Sequence[DataFrame],
         job: StreamJob,
         handle: Callable[[Step], None],
-        sides: tuple[int, ...] = (LEFT, RIGHT),
+        layout: StateLayout = StateLayout(),
         tolerance_ms: int = CLOCK_TOLERANCE_MS,
         slack_ms: int = 0,
     ):
-        given = [F.col("reason")] if "reason" in events.columns else []
-        self._events = events.withColumn("reason", F.coalesce(*given, untimely_reason(tolerance_ms=tolerance_ms)))
-        self._job, self._handle, self._sides = job, handle, sides
-        self._tolerance_ms, self._slack_ms = tolerance_ms, slack_ms
-        self._held = BatchTable(job.folder / "held", events.drop("reason").schema)
-        self._memory = job.folder / "memory"
-        self._made: list[Folder] = []
-        self.set_aside = BatchTable(job.folder / "set_aside", self._events.schema)
+        self._job, self._handle = job, handle
+        self._end, self._unfinished = (job.folder / "end").create(), job.folder / "unfinished"
+        self._last_written: Folder | None = None
+        last_tick = folder_stream(job.spark, self._end.path, "ts bigint").withColumn("reason", F.lit(TICK))
+        reason = F.coalesce("reason", untimely_reason(tolerance_ms=tolerance_ms))
+        judged = [stack([feed, last_tick]).withColumn("reason", reason) for feed in feeds]
+        self._released = hold_back(judged, tolerance_ms + slack_ms, layout)
+        self.set_aside = BatchTable(job.folder / "set_aside", self._released.drop("frontier").schema)
 
     def start(self) -> StreamingQuery:
-        return self._job.start(self._events.writeStream.foreachBatch(once_per_batch(self._is_done, self._take_batch)))
-
-    def finish(self) -> None:
-        """Declare that the stopped stream has ended for good, which releases everything still held back."""
-        number = max(batch_numbers(self._memory), default=-1) + 1
-        before = self._progress_after(number - 1)
-        if before.frontier == END_OF_TIME:
-            return
-        if self._job.has_begun(number):
-            raise RuntimeError("the stream stopped in the middle of a batch; start it again before finishing it")
-        with scratch_scope():
-            self._advance(number, self._held.read([]), before, _Progress(before.arrived, END_OF_TIME, []))
-
-    def _memory_after(self, number: int) -> Folder:
-        return self._memory / f"{BATCH}={number}"
-
-    def _progress_after(self, number: int) -> _Progress:
-        if number < 0:
-            return _Progress([START_OF_TIME] * len(self._sides), START_OF_TIME, [])
-        return _Progress(*self._memory_after(number).read_json(_PROGRESS))
-
-    def _is_done(self, number: int) -> bool:
-        done = self._memory_after(number).exists()
-        if done and self._progress_after(number).frontier == END_OF_TIME:
+        if (self._end / "tick").exists():
             raise RuntimeError("this stream was finished and cannot take more events")
-        return done
+        return self._start(self._job)
+
+    def finish(self) -> StreamingQuery:
+        """Start the stopped stream for the last time. It takes in one more micro-batch and then releases everything."""
+        if not (self._end / "tick").exists():
+            with self._end.publishing("tick") as draft:
+                tick = self._job.spark.range(END_OF_STREAM_MS, END_OF_STREAM_MS + 1, numPartitions=1).toDF("ts")
+                tick.write.parquet(draft.path, "append")
+        return self._start(replace(self._job, every=None))
+
+    def _start(self, job: StreamJob) -> StreamingQuery:
+        take = once_per_batch(lambda number: self._left_by(number).exists(), self._take_batch)
+        return job.start(self._released.writeStream.foreachBatch(take), emits_on_watermark=True)
+
+    def _left_by(self, number: int) -> Folder:
+        return self._unfinished / f"{BATCH}={number}"
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
-        before = self._progress_after(number - 1)
-        reason = F.coalesce("reason", F.when(F.col("ts") < before.frontier, "overtaken"))
-        with scratch_scope():
-            landed = scratch_folder(self._job.spark, "batch") / "rows"
-            batch.withColumn("reason", reason).write.parquet(landed.path)
-            rows = landed.read(batch.schema)
-            self.set_aside.write(rows.where(F.col("reason").isNotNull()), number)
-
-            after = self._progress_with(rows, number, before)
-            usable = rows.where(F.col("reason").isNull()).drop("reason")
-            if not self._held.has(number):
-                self._held.write(usable.where(F.col("ts") >= after.frontier), number)
-                self._made.append(self._held.batch_folder(number))
-            self._advance(number, usable, before, after)
-
-    def _progress_with(self, rows: DataFrame, number: int, before: _Progress) -> _Progress:
-        newest = dict(rows.groupBy(SIDE).max("arrived_ms").collect())
-        arrived = [max(ms, newest.get(side, ms)) for side, ms in zip(self._sides, before.arrived)]
-        frontier = max(before.frontier, min(arrived) - self._tolerance_ms - self._slack_ms)
-        held = [*before.held, (number, max(arrived) + self._tolerance_ms)]
-        return _Progress(arrived, frontier, [(batch, latest) for batch, latest in held if latest >= frontier])
-
-    def _advance(self, number: int, fresh: DataFrame, before: _Progress, after: _Progress) -> None:
-        pending = fresh.unionByName(self._held.read([batch for batch, _ in before.held]))
-        ready = pending.where((F.col("ts") >= before.frontier) & (F.col("ts") < after.frontier))
-        with self._memory.publishing(f"{BATCH}={number}") as memory:
-            self._handle(Step(number, ready, after.frontier, self._memory_after(number - 1), memory))
-            memory.write_json(_PROGRESS, after)
-        self._made.append(self._memory_after(number))
-        self._remove_spent([self._memory_after(number), *(self._held.batch_folder(batch) for batch, _ in after.held)])
-
-    def _remove_spent(self, needed: list[Folder]) -> None:
-        """Remove the folders that this object wrote itself and that no later step will read."""
-        for folder in self._made:
-            if folder not in needed:
-                folder.discard()
-        self._made = [folder for folder in self._made if folder in needed]
+        is_unusable = F.col("reason") != TICK
+        with cached(batch), scratch_scope():
+            frontier, unusable = batch.agg(F.max("frontier"), F.count_if(is_unusable)).first()
+            if unusable:
+                self.set_aside.write(batch.where(is_unusable), number)
+            if frontier not in (None, START_OF_TIME):
+                self._advance(number, batch.where(F.col("reason").isNull()).drop("reason", "frontier"), frontier)
+
+    def _advance(self, number: int, ready: DataFrame, frontier: int) -> None:
+        before, after = self._left_by(max(batch_numbers(self._unfinished), default=-1)), self._unfinished.draft()
+        self._handle(Step(number, ready, frontier, before, after))
+        if not after.names() and not before.exists():
+            after.discard()
+            return
+        after.rename(self._left_by(number))
+        if before == self._last_written:
+            before.discard()
+        self._last_written = self._left_by(number)
 
 
 @contextmanager

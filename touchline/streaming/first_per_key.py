@@ -1,28 +1,29 @@
 """The first row of each key in a stream."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from touchline.streaming.arrival_pairing import starts_of_runs
+from touchline.streaming.layout import StateLayout
 
-def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+
+def first_per_key(stream: DataFrame, key: str, order: Sequence[str], layout: StateLayout = StateLayout()) -> DataFrame:
     """For each non-null ``key``, the least row by ``order`` of the first micro-batch that has the key.
 
     ``dropDuplicates`` alone keeps an arbitrary row of that batch, so each batch is first reduced to one row per key:
-    within every task, which thins out a hot key before the shuffle, and then across tasks.
+    within every Arrow batch, which thins out a hot key before the shuffle, and then within every shard of keys.
     """
-    keep_least = partial(_keep_least, key=key, order=order)
-    thinned = stream.mapInArrow(keep_least, stream.schema)
-    return thinned.repartition(key).mapInArrow(keep_least, stream.schema).dropDuplicates([key])
 
+    def keep_least(rows):
+        rows = rows.sort_by([(name, "ascending") for name in (key, *order)])
+        return rows.filter(starts_of_runs(rows, key))
+
+    def keep_least_of_shard(shard: pa.Table) -> pa.Table:
+        return keep_least(shard.drop_columns("_shard"))
 
-def _keep_least(batches: Iterable[pa.RecordBatch], key: str, order: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    batches = [batch for batch in batches if batch.num_rows]
-    if batches:
-        rows = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in (key, *order)])
-        new_key = np.append(True, pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy()).astype(bool)
-        yield from rows.filter(pa.array(new_key)).to_batches()
+    thinned = stream.mapInArrow(lambda batches: map(keep_least, batches), stream.schema)
+    shards = thinned.withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(layout.shards))).groupBy("_shard")
+    return shards.applyInArrow(keep_least_of_shard, stream.schema).dropDuplicates([key])

@@ -12,12 +12,11 @@ from touchline.storage.files import Folder
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Used unless the session says otherwise. State lives on disk, only its changes are uploaded, and no lookups are spent
-# on counting it. No job here emits anything on a watermark alone, so batches without data would be wasted.
+# on counting it.
 _STREAM_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -46,10 +45,12 @@ class StreamJob:
         """Whether Spark has fixed the input of micro-batch ``number``."""
         return (self.checkpoint / "offsets" / str(number)).exists()
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, writer: DataStreamWriter, emits_on_watermark: bool = False) -> StreamingQuery:
+        """Start or resume. Batches without data are run only for a job that emits when its watermark moves."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         unset = {key: value for key, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with settings(self.spark, unset):
+        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark)}
+        with settings(self.spark, unset | idle_batches):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.path).start()
 
     def pinned(self, name: str, choose: Callable[[], object]):

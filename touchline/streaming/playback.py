@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.frames import stack
+from touchline.operators.sides import LEFT, RIGHT, SIDE
 from touchline.session import settings
-from touchline.sources.events import device_events
+from touchline.sources.events import clicks, registrations
 from touchline.sources.tables import SCHEMAS, TOPIC_TABLES, TYPED_TABLES, read_table
 from touchline.sources.topics import FolderTopics, folder_stream
 from touchline.storage.scratch import scratch_folder
-from touchline.streaming.arrival_pairing import StateLayout
 from touchline.streaming.event_time import EventTimeStream
 from touchline.streaming.job import StreamJob
+from touchline.streaming.layout import StateLayout
 
 INSTALMENTS_SETTING = "spark.touchline.playback.minInstalments"
 
@@ -67,9 +68,14 @@ class Playback:
     def stream(self, name: str) -> DataFrame:
         return folder_stream(self._spark, (self._inbox / name).path, SCHEMAS[name])
 
+    def feeds(self) -> list[DataFrame]:
+        """The clicks and the registrations of the typed tables as two streams, each with its ``side``."""
+        sides = {LEFT: clicks(self.stream("ad_touches")), RIGHT: registrations(self.stream("signups"))}
+        return [events.withColumn(SIDE, F.lit(side)) for side, events in sides.items()]
+
     def events(self) -> DataFrame:
-        """The clicks and registrations of both typed tables as one stream."""
-        return device_events(self.stream("ad_touches"), self.stream("signups"))
+        """Both :meth:`feeds` as one stream."""
+        return stack(self.feeds())
 
     @property
     def topics(self) -> FolderTopics:
@@ -79,7 +85,8 @@ class Playback:
     def layout(self) -> StateLayout:
         """A state layout that suits the size and pace of this history."""
         middle_half = self._quantiles[3 * _MAX_INSTALMENTS // 4] - self._quantiles[_MAX_INSTALMENTS // 4]
-        return StateLayout.sized_for(self._rows, 2 * middle_half // self._instalments, self._cores)
+        rows, span_ms = self._rows // self._instalments, 2 * middle_half // self._instalments
+        return StateLayout.sized_for(rows, span_ms, self._cores)
 
     def _cut_into_instalments(self) -> None:
         steps = range(1, self._instalments)
@@ -91,8 +98,8 @@ class Playback:
             writer = table.withColumn("instalment", instalment).write.option("maxRecordsPerFile", rows_per_file)
             writer.partitionBy("instalment").parquet((self._folder / name).path)
 
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Deliver one instalment after another, letting the job that ``start`` starts take in each."""
+    def run(self, start: Callable[[], StreamingQuery], last: Callable[[], StreamingQuery] | None = None) -> None:
+        """Deliver one instalment after another, letting the job that ``start`` starts take in each, or ``last``."""
         self._cut_into_instalments()
         # Stateful operators cannot adapt their number of partitions, so it is fitted to an instalment beforehand.
         partitions = max(self._cores, self._rows // self._instalments // _ROWS_PER_CORE)
@@ -102,10 +109,9 @@ class Playback:
                 if due.exists():
                     due.rename(self._inbox / name / str(number))
             with settings(self._spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-                query = start()
+                query = last() if last and number == self._instalments - 1 else start()
             query.awaitTermination()
 
     def run_to_end(self, stream: EventTimeStream) -> None:
-        """:meth:`run` an event-time stream, and then release what it still holds back."""
-        self.run(stream.start)
-        stream.finish()
+        """:meth:`run` an event-time stream, finishing it with the last instalment."""
+        self.run(stream.start, stream.finish)
