@@ -104,8 +104,8 @@ def _tiles(matrix: DataFrame, tile_rows: int) -> DataFrame:
     places = anchored.select("row", "size", "anchors", F.posexplode("anchors").alias("rank", "anchor"))
     places = places.select("row", "size", "anchor", F.slice("anchors", 1, F.col("rank")).alias("earlier"))
     load = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1.0)).cast("decimal(18,3)"))
-    tile_counts = places.groupBy("anchor").agg(F.least(F.ceil(load / tile_rows), F.count("*")).cast("int").alias("tiles"))
-    placed = lookup_join(places, tile_counts, ["anchor"])
+    tiles = F.least(F.ceil(load / tile_rows), F.count("*")).cast("int").alias("tiles")
+    placed = lookup_join(places, places.groupBy("anchor").agg(tiles), ["anchor"])
 
     filled = placed.join(matrix.where(F.col("shingles").isNotNull()).select("row", "copies", "shingles"), "row")
     tile, other = F.pmod(F.hash("row"), "tiles"), F.col("other")

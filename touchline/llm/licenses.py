@@ -115,7 +115,7 @@ class _Scanner:
         return sorted(found, key=lambda notice: notice.start)
 
     def _blocks(self, text: str, places: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
-        """Half-overlapping stretches of words with a cue. A notice is whole in the one in whose first half it starts."""
+        """Half-overlapping stretches of words with a cue. Each owns the notices that start in its first half."""
         for first in range(0, len(places), self._reach):
             end = min(first + 2 * self._reach, len(places))
             if self._cue.search(text, places[first][0], places[end - 1][1]):

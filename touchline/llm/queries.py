@@ -33,7 +33,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's statistics, whether the quality rules keep it, and the first learned rule that speaks against it."""
+    """Each document's statistics, whether the quality rules keep it, and the first learned rule that fires on it."""
     docs = read_documents(spark, sf_dir)
     judged = quality_rules.judge(docs, quality_rules.learn_quality_rules(docs, read_labels(spark, sf_dir)))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
