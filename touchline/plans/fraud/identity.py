@@ -17,7 +17,11 @@ _DEVICE_NODE = "device "
 
 def identity_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user with the cluster of accounts that shared devices connect them to, named after its least user id."""
-    registrations = read_registrations(spark, sf_dir)
+    return account_clusters(read_registrations(spark, sf_dir))
+
+
+def account_clusters(registrations: DataFrame) -> DataFrame:
+    """Each ``user_id`` with its ``cluster_id`` and the cluster's numbers of users and devices."""
     # A device's least user stands in for it, which connects the same users with one edge each.
     owner = F.min("user_id").over(Window.partitionBy("device_id"))
     links = materialize(device_links(registrations).withColumn("owner", owner))

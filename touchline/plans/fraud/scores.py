@@ -15,7 +15,10 @@ from touchline.functions.clock import HOUR_MS, elapsed, floor_div
 from touchline.functions.frames import first_true, holds, stack
 from touchline.operators.pairing import settle
 from touchline.operators.sides import interleave
+from touchline.operators.skew import lookup_join
+from touchline.plans.fraud.identity import account_clusters
 from touchline.sources.events import (
+    device_links,
     in_countries,
     is_click,
     is_placeholder,
@@ -48,6 +51,7 @@ SIGNALS = (
     Signal("active_hours", "emulation", 0.95),
     Signal("creatives", "emulation", 0.95),
     Signal("users", "emulation", 0.95),
+    Signal("linked_accounts", "emulation", 0.95),
 )
 
 
@@ -84,7 +88,11 @@ def device_signals(events: DataFrame) -> DataFrame:
         .groupBy("device_id")
         .agg(F.count("creative_id").alias("creatives"), F.count("user_id").alias("users"))
     )
-    return timing.join(variety, "device_id")
+    # A farm moves its accounts from device to device, so each device alone looks ordinary.
+    registrations = events.where(is_registration())
+    linked = lookup_join(device_links(registrations), account_clusters(registrations), ["user_id"])
+    farms = linked.groupBy("device_id").agg(F.max("cluster_users").alias("linked_accounts"))
+    return timing.join(variety, "device_id").join(farms, "device_id", "left")
 
 
 def _magnitude(column: str) -> Column:
