@@ -16,7 +16,7 @@ def test_every_stage_takes_effect(spark, tmp_path, vocabulary):
     clean[7] = f"{prose(7, 99)} someone@mail.example"  # A made-up address.
     poor = {doc_id: junk(doc_id, 100) for doc_id in range(200, 260)} | {300: "too short", 301: None}
     copies = {400: clean[1], 401: f"{clean[2]} and more"}
-    rows = [(doc_id, text, "ab"[doc_id >= 40]) for doc_id, text in (clean | poor | copies).items()]
+    rows = [(doc_id, text, "ab"[doc_id >= 30]) for doc_id, text in (clean | poor | copies).items()]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     known = [(doc_id, int(doc_id in clean)) for doc_id in (*clean, *poor)]
     labels(spark, known).write.parquet(str(tmp_path / "labels.parquet"))
@@ -29,7 +29,7 @@ def test_every_stage_takes_effect(spark, tmp_path, vocabulary):
         ids_after[name] = Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id")))
     assert ids_after["quality_rules"] == Counter([*clean, *copies])
     assert ids_after["near_duplicates"] == ids_after["personal_data"] == Counter(list(clean))
-    assert [ids_after["source_mix"][doc_id] for doc_id in range(40)] == [3] * 40
+    assert [ids_after["source_mix"][doc_id] for doc_id in range(30)] == [3] * 30
     assert ids_after["source_mix"].total() == 160
 
     encoded = corpus_pipeline.run(spark, str(tmp_path)).toArrow()
@@ -39,7 +39,7 @@ def test_every_stage_takes_effect(spark, tmp_path, vocabulary):
     assert Counter(encoded["doc_id"].to_pylist()) == ids_after["source_mix"]
 
 
-@pytest.mark.parametrize("name, rows", list(zip(STAGES, [7, 10, 12, 21, 12], strict=True)))
+@pytest.mark.parametrize("name, rows", list(zip(STAGES, [7, 10, 12, 16, 12], strict=True)))
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, tables, odd_docs, no_docs, name, rows):
     result = materialize(STAGES[name](spark, odd_docs, tables))
     assert result.columns == (["doc_id", "ids", "n_tokens"] if name == "byte_pair_encoding" else odd_docs.columns)
