@@ -85,7 +85,8 @@ def _summed_log_likelihood(histogram: DataFrame, alpha: np.ndarray, beta: np.nda
             yield pd.DataFrame({"candidate": range(alpha.size), "part": _log_likelihood(frame, alpha, beta).ravel()})
 
     sums = histogram.mapInPandas(partial_sums, "candidate long, part double").groupBy("candidate").sum("part")
-    return np.reshape([total for _, total in sorted(sums.collect())], alpha.shape)
+    totals = dict(sums.collect())
+    return np.reshape([totals.get(candidate, 0.0) for candidate in range(alpha.size)], alpha.shape)
 
 
 def creative_rate_shrinkage(spark: SparkSession, sf_dir: str) -> DataFrame:
