@@ -154,7 +154,7 @@ def test_expiring_live_command_sets_messages_aside_and_can_be_finished(spark, tm
 
 
 def test_a_second_restart_from_the_recorded_offsets_reads_nothing(spark, tmp_path, folder, awkward_tables, records):
-    commit_log(folder / "commits").write(read_table(spark, awkward_tables, "offset_commits"))
+    commit_log(folder / "commits").upsert(read_table(spark, awkward_tables, "offset_commits"))
     first_options, first = indexing_into(tmp_path, "first")
     second_options, second = indexing_into(tmp_path, "second")
     for options in (first_options, second_options):
