@@ -4,6 +4,7 @@ Each source's documents are put in a seeded order, repeated as often as its targ
 equally many words. The exact numbers of blocks are split among the output shards by a tree of multivariate
 hypergeometric draws. Each shard then takes that many blocks from a permutation of the source's blocks, none of which
 another shard gets, and shuffles its documents. All of this is planned on ids and sizes; texts move only at the end.
+The targets and quotas, one row or number per source, are worked out in one task.
 """
 
 import math
