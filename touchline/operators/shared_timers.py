@@ -1,8 +1,8 @@
 """Pairing in which timers are never cancelled, and any timer of a key discards whatever is waiting.
 
-Nothing survives a pause longer than the wait, so such pauses cut a key's events into *episodes*. In an episode that
-lasts no longer than the wait no timer fires, and windows settle it. In a longer one, whether an event waits and so
-sets a timer depends on the timers before it. Windows cannot express that, so only those episodes are walked in Python.
+Nothing survives a pause longer than the wait, so such pauses cut a key's events into *episodes*. In an episode of one
+or two events no timer can interfere, and a window settles it. In a longer one, whether an event waits and so sets a
+timer depends on the timers before it. Windows cannot express that, so only those episodes are walked in Python.
 
 A hot key's slices are walked side by side, a fixed number of times. Each is first entered with and without a waiting
 event, and then in the states in which that left the slice before it. As the past is mostly soon forgotten, the true
@@ -12,6 +12,7 @@ walks those slices in turn, over their distinct instants, of which there are no
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from touchline.functions.clock import END_OF_TIME, shifted
 from touchline.functions.frames import holds
 from touchline.operators.sides import LEFT, RIGHT, SIDE, TIMER, on_side
-from touchline.operators.timeline import SLICE, Frames, RunStart, Timeline
+from touchline.operators.timeline import SLICE, Frames, Timeline
 from touchline.storage.scratch import materialize
 
 _NOBODY = -1
@@ -64,12 +65,9 @@ class _Walk:
         return flags
 
 
-def close_under_shared_timers(line: Timeline, clock: str, wait: int, run_side: RunStart) -> Timeline:
-    """Add ``closes`` to the events of ``line``. Rows on the side ``TIMER`` are timers that are already running.
-
-    ``run_side`` gives the side with which an event's run began, which decides wherever no timer interferes.
-    """
-    settled = _close_whole_keys(line.where(~line.is_hot), clock, wait, run_side)
+def close_under_shared_timers(line: Timeline, clock: str, wait: int) -> Timeline:
+    """Add ``closes`` to the events of ``line``. Rows on the side ``TIMER`` are timers that are already running."""
+    settled = _close_whole_keys(line.where(~line.is_hot), clock, wait)
     if line.cuts is not None:
         settled = materialize(settled.unionByName(_close_sliced_keys(line.where(line.is_hot), clock, wait)))
     return line.with_rows(settled).where(~on_side(TIMER))
@@ -81,25 +79,27 @@ def timers_set_by(settled: DataFrame, key: str, clock: str, wait: int) -> DataFr
     return started_waiting.select(key, shifted(clock, wait).alias(clock), F.lit(TIMER).alias(SIDE))
 
 
-def _close_whole_keys(line: Timeline, clock: str, wait: int, run_side: RunStart) -> DataFrame:
-    def walk_tangled_episodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _close_whole_keys(line: Timeline, clock: str, wait: int) -> DataFrame:
+    def walk_longer_episodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walk = _Walk(wait)
         for batch in batches:
-            closes = batch["closes"].to_numpy(zero_copy_only=False)
-            tangled = np.flatnonzero(batch["_step"])
-            steps, times, sides = (batch[name].to_numpy()[tangled].tolist() for name in ("_step", clock, SIDE))
-            for at, step, now, side in zip(tangled, steps, times, sides):
-                walk = _Walk(wait) if step == 1 else walk
+            closes, walked = np.array(batch["closes"]), np.flatnonzero(batch["_walked"])
+            columns = (np.asarray(batch[name])[walked].tolist() for name in ("_continues", clock, SIDE))
+            for at, continues, now, side in zip(walked, *columns):
+                walk = walk if continues else _Walk(wait)
                 closes[at] = walk.closes(now, side)
-            yield batch.drop_columns(["closes", "_step"]).append_column("closes", pa.array(closes))
-
-    key, episode = Frames(line.keys, line.order), Frames([*line.keys, "_began"], line.order)
-    began = RunStart(clock, (clock,), lambda before, event: before[clock] >= shifted(event[clock], -wait))
-    runs = line.sliced.withColumns({"_began": began.within(key), "closes": F.col(SIDE) != run_side.within(key)})
-    is_tangled = F.bool_or(on_side(TIMER) | (F.col(clock) > shifted("_began", wait))).over(episode.whole)
-    numbered = runs.withColumn("_step", F.when(is_tangled, F.row_number().over(episode.ordered)).otherwise(0))
-    in_order = numbered.sortWithinPartitions(*episode.group, *episode.order).drop("_began")
-    return in_order.mapInArrow(walk_tangled_episodes, line.sliced.schema[:].add("closes", "boolean"))
+            yield batch.drop_columns(["closes", "_walked", "_continues"]).append_column("closes", pa.array(closes))
+
+    ordered = Frames(line.keys, line.order).ordered
+    times = [F.lag(clock, rows).over(ordered) if rows else F.col(clock) for rows in (2, 1, 0, -1, -2)]
+    joined = [holds(F.try_subtract(later, earlier) <= wait) for earlier, later in pairwise(times)]
+    judged = {
+        "_continues": joined[1],
+        "_walked": F.greatest(*(first & second for first, second in pairwise(joined))),
+        "closes": joined[1] & (F.lag(SIDE).over(ordered) + F.col(SIDE) == LEFT + RIGHT),
+    }
+    in_order = line.sliced.withColumns(judged).sortWithinPartitions(*line.keys, *line.order)
+    return in_order.mapInArrow(walk_longer_episodes, line.sliced.schema[:].add("closes", "boolean"))
 
 
 def _close_sliced_keys(line: Timeline, clock: str, wait: int) -> DataFrame:
