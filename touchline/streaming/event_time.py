@@ -91,10 +91,11 @@ class EventTimeStream:
         self._released = hold_back(judged, tolerance_ms + slack_ms, layout)
         self.set_aside = BatchTable(job.folder / "set_aside", self._released.drop("frontier").schema)
 
-    def start(self) -> StreamingQuery:
+    def start(self, release_when_idle: bool = True) -> StreamingQuery:
+        """Start or resume. What a batch makes ready is released with the next, which by default need not have data."""
         if (self._end / "tick").exists():
             raise RuntimeError("this stream was finished and cannot take more events")
-        return self._start(self._job)
+        return self._start(self._job, release_when_idle)
 
     def finish(self) -> StreamingQuery:
         """Start the stopped stream for the last time. It takes in one more micro-batch and then releases everything."""
@@ -102,11 +103,11 @@ class EventTimeStream:
             with self._end.publishing("tick") as draft:
                 tick = self._job.spark.range(END_OF_STREAM_MS, END_OF_STREAM_MS + 1, numPartitions=1).toDF("ts")
                 tick.write.parquet(draft.path, "append")
-        return self._start(replace(self._job, every=None))
+        return self._start(replace(self._job, every=None), release_when_idle=True)
 
-    def _start(self, job: StreamJob) -> StreamingQuery:
+    def _start(self, job: StreamJob, release_when_idle: bool) -> StreamingQuery:
         take = once_per_batch(lambda number: self._left_by(number).exists(), self._take_batch)
-        return job.start(self._released.writeStream.foreachBatch(take), emits_on_watermark=True)
+        return job.start(self._released.writeStream.foreachBatch(take), release_when_idle)
 
     def _left_by(self, number: int) -> Folder:
         return self._unfinished / f"{BATCH}={number}"

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,9 +96,14 @@ class Playback:
         instalment = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < self._arrival_ms))
         # Enough files for every core to have a part in reading each instalment.
         rows_per_file = max(_LEAST_ROWS_PER_FILE, self._rows // self._instalments // self._cores // 2)
-        for name, table in self._tables.items():
-            writer = table.withColumn("instalment", instalment).write.option("maxRecordsPerFile", rows_per_file)
-            writer.partitionBy("instalment").parquet((self._folder / name).path)
+
+        def write(name: str) -> None:
+            cut = self._tables[name].withColumn("instalment", instalment)
+            writer = cut.write.option("maxRecordsPerFile", rows_per_file).partitionBy("instalment")
+            writer.parquet((self._folder / name).path)
+
+        with ThreadPoolExecutor(len(self._tables)) as side_by_side:
+            list(side_by_side.map(inheritable_thread_target(self._spark)(write), self._tables))
 
     def run(self, start: Callable[[], StreamingQuery], last: Callable[[], StreamingQuery] | None = None) -> None:
         """Deliver one instalment after another, letting the job that ``start`` starts take in each, or ``last``."""
@@ -114,4 +121,4 @@ class Playback:
 
     def run_to_end(self, stream: EventTimeStream) -> None:
         """:meth:`run` an event-time stream, finishing it with the last instalment."""
-        self.run(stream.start, stream.finish)
+        self.run(lambda: stream.start(release_when_idle=False), stream.finish)
