@@ -39,7 +39,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, with a split for every core."""
-    return spread(docs.select("doc_id", "text"))
+    return spread(docs).select("doc_id", "text")
 
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
