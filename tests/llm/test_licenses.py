@@ -43,6 +43,10 @@ def test_differences_in_wording_decide(spark):
     assert [row.licenses for row in rows] == [["MIT"], ["BSD-3-Clause"], [], [], []]
 
 
+def test_a_negation_in_the_sentence_before_does_not_count(spark):
+    assert scanned(spark, ["They said no.\nAll rights reserved."])[0].licenses == [ALL_RIGHTS_RESERVED]
+
+
 def test_mere_talk_of_licences_is_no_notice(spark):
     texts = ["She lost her driving license under the bridge.", "Human rights are reserved for all.", "mit License"]
     assert [row.notices for row in scanned(spark, texts)] == [[], [], []]

@@ -33,6 +33,7 @@ MIN_SAVING = 0.25
 # The share of a template's words that may differ in a notice. Short templates must therefore be there word for word.
 MAX_DIFFERENCE = 0.11
 
+_NEGATION_REACH = 80
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
 
 # The lowest level that parses small inputs optimally. Below it, what a short notice saves can get lost in rounding.
@@ -111,7 +112,9 @@ class _Scanner:
                 start, stop = first + notice.start, first + notice.end
                 if start < own_end:
                     words[start:stop] = [""] * (stop - start)
-                    found.append(notice._replace(start=places[start][0], end=places[stop - 1][1]))
+                    begins, ends = places[start][0], places[stop - 1][1]
+                    confirmed = notice.confirmed and not _is_negated(text[max(begins - _NEGATION_REACH, 0) : begins])
+                    found.append(notice._replace(start=begins, end=ends, confirmed=confirmed))
         return sorted(found, key=lambda notice: notice.start)
 
     def _blocks(self, text: str, places: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
@@ -119,7 +122,7 @@ class _Scanner:
         for first in range(0, len(places), self._reach):
             end = min(first + 2 * self._reach, len(places))
             if self._cue.search(text, places[first][0], places[end - 1][1]):
-                yield max(first - 3, 0), end, first + self._reach
+                yield first, end, first + self._reach
 
     def _savings(self, words: Sequence[str], compressors: Sequence[zstandard.ZstdCompressor]) -> list[int]:
         """Words that no template has are left out. They can save nothing, and their coding would add noise."""
@@ -140,7 +143,7 @@ class _Scanner:
                 start, end, differences = aligned
                 agreed = len(wording) - _words_changed(differences)
                 if agreed > most_agreed:
-                    confirmed = not _changes_meaning(differences, block[max(start - 3, 0) : start])
+                    confirmed = not _changes_meaning(differences)
                     spelled = [(" ".join(expected), " ".join(found)) for expected, found in differences]
                     best = Notice(self._licenses[number], start, end, savings[number], confirmed, spelled)
                     most_agreed = agreed
@@ -168,7 +171,13 @@ def _align(wording: list[str], block: list[str]) -> tuple[int, int, list[tuple[l
     return (first + start, first + end, differences) if _words_changed(differences) <= allowed else None
 
 
-def _changes_meaning(differences: list[tuple[list[str], list[str]]], before: list[str]) -> bool:
+def _changes_meaning(differences: list[tuple[list[str], list[str]]]) -> bool:
     changed = {word for expected, found in differences for word in set(expected) ^ set(found)}
     renumbered = any(all(any(word[:1].isdigit() for word in side) for side in sides) for sides in differences)
-    return renumbered or bool(changed & DECISIVE_WORDS) or bool(NEGATIONS.intersection(before))
+    return renumbered or bool(changed & DECISIVE_WORDS)
+
+
+def _is_negated(before: str) -> bool:
+    """Whether one of the last three words of the sentence so far is a negation."""
+    sentence = re.split(r"[.!?;:]|\n\s*\n", before)[-1]
+    return not NEGATIONS.isdisjoint(_WORD.findall(sentence.lower())[-3:])
