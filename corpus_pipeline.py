@@ -12,7 +12,7 @@ from touchline.llm import bpe, jaccard, mixing, pii, quality_rules
 from touchline.llm.corpus import read_documents, read_labels
 from touchline.llm.queries import SOURCE_WEIGHTS
 from touchline.operators.skew import spread
-from touchline.storage.scratch import materialize
+from touchline.storage.scratch import LoopTable
 
 
 def filter_by_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored ``documents``. Each result is written to shared scratch space and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    first, *later = (stage for _, stage in STAGES)
+    result = LoopTable(first(spark, read_documents(spark, sf_dir), sf_dir))
+    for stage in later:
+        result.replace(stage(spark, result.rows, sf_dir))
+    return result.rows
