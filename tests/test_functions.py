@@ -29,6 +29,7 @@ NOT_OBJECTS = [
     *('{"a":1', '{"a":1,}', "{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"b":"\\x"}', '{"b":"\t"}'),
     *('{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1},{"a":2}]}', '{"a":1}],"b":[1'),
     *('{"a":1},{"__marker__":0}]} junk', '{}],"__items__":[{"a":1}', '{"a":1.}', '{"a":1.5.5}', "{1.5:2}"),
+    *('{"a":01.5}', '{"a":1e}', '{"a":1.5"b"}', '{"a"::1.5}'),
 ]
 
 

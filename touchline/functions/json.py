@@ -5,7 +5,7 @@ these out in a single parse, the text is placed in a list before a closing marke
 value leaves the marker second and last. The list's name and the marker's value are random, so no text can forge them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
@@ -20,25 +20,29 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_TAG = "s"
 _INITIALS_BY_TYPE = {"string": _STRING_TAG, "object": "{", "array": "[", "boolean": "tf"}
 
-# How the parser writes a fraction or exponent, and such a value in a text, with all that leads up to it.
-_REWRITTEN_NUMBER = r'(?:\A|":)(?:-?[0-9]++\.[0-9E-]++|"?-?Infinity"?)(?:\z|[,}])'
-_UP_TO_FRACTION = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?[0-9]++[.eE]))*+:\s*+)([-+.0-9eE]++)'
+# A cheap sign of a field whose value has a fraction or an exponent, and such a value with all that leads up to it.
+_MAY_HAVE_FRACTION = r":\s*+-?[0-9]++[.eE]"
+_UP_TO_FRACTION = (
+    r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?[0-9]++[.eE]))*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+)
 
 
-def _parse_once(text: Column, object_type: str, finish: Callable[[Column], Column] = lambda parsed: parsed) -> Column:
+def _parse_once(text: Column, object_type: str, prepared: Column | None = None) -> Column:
     """A generator of one value: ``text`` as ``object_type``, or null unless it is exactly one JSON object.
 
     Catalyst copies a plain expression into every filter that uses it. It cannot do so with a generator, so each text
-    is parsed once however many tests follow.
+    is parsed once however many tests follow. ``prepared`` is a form of the text to parse in its place.
     """
-    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_MARKER}":"{_ITEMS}"}}]}}'))
+    content = text if prepared is None else prepared
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), content, F.lit(f',{{"{_MARKER}":"{_ITEMS}"}}]}}'))
     opens_object = text.startswith("{") | text.rlike(r"^\s++\{")
     parsed = F.from_json(F.when(opens_object, framed), f"{_ITEMS} array<{object_type}>, {_BROKEN} string", _STRICT)
 
     def sole_object(frame: Column) -> Column:
         items = frame[_ITEMS]
         sound = frame[_BROKEN].isNull() & (F.size(items) == 2) & (F.get(items, 1)[_MARKER] == _ITEMS)
-        return F.when(sound, finish(F.get(items, 0)))
+        return F.when(sound, F.get(items, 0))
 
     return F.explode(F.transform(F.array(parsed), sole_object))
 
@@ -49,16 +53,10 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: Sequence[str])
     Every field is read as text: numbers as they are written, nested objects as their JSON. So an object and a string
     that holds one look alike and can be read further in the same way. Of a repeated name the last value counts.
     """
-    declared = f"struct<{','.join(f'`{field}`:string' for field in (*fields, _MARKER))}>"
-
-    def as_written(parsed: Column) -> Column:
-        """The parser turns ``12.50`` into ``12.5``. The rare text with such a field is read again, with it quoted."""
-        values = F.concat_ws(',":', *(parsed[field] for field in fields))
-        suspect = (values.contains(".") | values.contains("Infinity")) & values.rlike(_REWRITTEN_NUMBER)
-        read_again = F.from_json(F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'), declared)
-        return F.when(suspect, read_again).otherwise(parsed)
-
-    return rows.withColumn(name, _parse_once(text, declared, as_written))
+    declared = ",".join(f"`{field}`:string" for field in (*fields, _MARKER))
+    # The parser would turn 12.50 into 12.5, so such values are quoted first.
+    as_written = F.when(text.rlike(_MAY_HAVE_FRACTION), F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"'))
+    return rows.withColumn(name, _parse_once(text, f"struct<{declared}>", as_written.otherwise(text)))
 
 
 def with_outline(rows: DataFrame, name: str, text: Column) -> DataFrame:
