@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.llm.corpus import row_hash
-from touchline.llm.expressions import or_empty, record, words
+from touchline.llm.expressions import or_empty, words
 from touchline.llm.hypergeometric import split_quotas
 from touchline.llm.totals import with_totals_before
 from touchline.operators.skew import lookup_join, spread
@@ -84,7 +85,9 @@ def usage(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _identity(docs: DataFrame, recipe: Recipe) -> Column:
-    return record(doc_id=F.col("doc_id"), hash=row_hash(docs, recipe.seed)).alias("identity")
+    """Its fields are nullable, as they are once stored. Otherwise a join would cast it and shuffle the texts again."""
+    fields = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("hash", "long")
+    return F.struct("doc_id", row_hash(docs, recipe.seed)).cast(fields).alias("identity")
 
 
 def _mixed(docs: DataFrame, recipe: Recipe) -> DataFrame:
