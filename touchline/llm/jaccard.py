@@ -20,6 +20,7 @@ from touchline.llm.incidence import Similarity, incidence_rows, text_digest
 from touchline.llm.sparse import Entries, overlaps
 from touchline.operators.graph import connected_components, least_connected
 from touchline.operators.skew import lookup_join
+from touchline.session import settings
 from touchline.storage.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
@@ -31,6 +32,10 @@ _SHINGLES_PER_ROW = 500
 # What a text takes in its block beside its own bytes.
 _ROW_BYTES = 64
 
+# The shuffled texts and counts are not needed once the matrix is stored. Spark would keep them until it next happens to
+# collect garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def similarity_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES, tile_rows: int = TILE_ROWS
@@ -78,7 +83,8 @@ def _join(docs: DataFrame, similarity: Similarity, block_bytes: int, tile_rows:
     total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / block_bytes))
 
-    matrix = materialize(incidence_rows(docs, similarity, blocks))
+    with settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        matrix = materialize(incidence_rows(docs, similarity, blocks))
     found = materialize(_multiply(_tiles(matrix, tile_rows), similarity))
     components = connected_components(found.where("row != root").selectExpr("row AS a", "root AS b"))
 
