@@ -36,6 +36,19 @@ def test_the_order_follows_the_seed_and_not_the_input_order(spark):
     assert np.abs(np.corrcoef([*orders, range(2003)]) - np.eye(3)).max() < 0.08
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_scattered_like_the_rest(spark):
+    rows = [(0, "again")] * 3000 + [(doc_id, "twice") for doc_id in range(1, 3001)] * 2
+    docs = documents(spark, rows)
+    placed = shuffle_into_shards(docs, 6)
+    assert_even_and_gapless(placed, 6)
+    found = rows_of(placed.select("doc_id", "text", "shard"))
+    assert_same_rows([row[:2] for row in found], rows)
+    per_shard = Counter(shard for doc_id, _, shard in found if doc_id == 0)
+    assert all(400 < per_shard[shard] < 600 for shard in range(6))
+    assert 400 < sum(times == 2 for times in Counter(found).values()) < 600
+    assert rows_of(placed) == rows_of(shuffle_into_shards(docs.repartition(5), 6))
+
+
 @pytest.mark.parametrize("shards", [1, 5, 20])
 def test_odd_rows_are_all_written(odd_docs, folder, shards):
     written = write_shards(odd_docs.withColumnsRenamed({"lang": "shard", "n_chars": "slot"}), folder / "out", shards)

@@ -26,14 +26,16 @@ _MIN_BUCKETS = 64
 # What a row takes in memory beside its text.
 _ROW_BYTES = 128
 
+# So many copies of a repeated row are made by the task that holds it. More are made side by side.
+_COPIES_IN_PLACE = 1024
+
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` with each row's ``shard`` and its ``slot`` there, both gapless from 0.
 
     The shards' row counts are at most one apart. The result depends only on the rows and the arguments. Nulls and
-    empty texts are rows like any other, and a repeated row gets a slot for each time it occurs. The hash covers whole
-    rows, so neither a large source nor a much copied text fills a bucket. Columns named ``shard`` or ``slot`` are
-    replaced.
+    empty texts are rows like any other, and a repeated row gets an independent slot for each time it occurs. So no
+    large source, copied text or repeated row fills a bucket. Columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -43,6 +45,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     ledger = materialize(hashed.drop("row"))
     total_rows, total_bytes = ledger.agg(F.count("*"), F.sum("size")).first()
+    repeated = materialize(ledger.groupBy("hash").count().where("count > 1").select("hash"))
+    copies = _hashed_apart(hashed.join(repeated, "hash", "semi").select("row.*"), seed)
+    ledger = ledger.join(repeated, "hash", "anti").select("hash").union(copies.select("hash"))
+    hashed = hashed.join(repeated, "hash", "anti").select("hash", "row").union(copies)
+
     bucket = F.pmod("hash", F.lit(max(_MIN_BUCKETS, math.ceil((total_bytes or 0) / bucket_bytes)))).alias("bucket")
     starts = with_totals_before(ledger.groupBy(bucket).count(), F.col("bucket"), 12, {"start": F.col("count")})
 
@@ -79,6 +86,22 @@ def fisher_yates(count: int, generator: np.random.Generator) -> list[int]:
     return order
 
 
+def _hashed_apart(rows: DataFrame, seed: int) -> DataFrame:
+    """Each ``row`` with a ``hash`` of its own, even among equal ones: these are counted, merged and made anew."""
+    # Two hashes, since among billions of different rows some agree in one.
+    identity = F.array(row_hash(rows, seed), row_hash(rows, ~seed)).alias("identity")
+    alike = rows.select(identity, F.struct("*").alias("row")).groupBy("identity")
+    merged = materialize(alike.agg(F.count("*").alias("copies"), F.first("row").alias("row")))
+
+    first, copies = F.col("first"), F.col("copies")
+    step = F.greatest(F.ceil(F.sqrt(copies)), F.lit(_COPIES_IN_PLACE))
+    runs = merged.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = runs.where(first == 0).union(runs.where(first > 0).repartition(cores, "identity", first))
+    numbered = dealt.withColumn("copy", F.explode(F.sequence(first, F.least(first + step, copies) - 1)))
+    return numbered.select(F.xxhash64("identity", "copy").alias("hash"), "row")
+
+
 def _shard_and_slot(positions: np.ndarray, total: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut ``total`` positions into stretches of equal length; the first ones take a row more where some are left."""
     length, longer = divmod(total, shards)
