@@ -15,6 +15,7 @@ from touchline.plans.attribution.incremental import IncrementalAttribution
 from touchline.plans.attribution.takeover import STARTING_CHOICES, take_over
 from touchline.plans.feeds.files import LoadedFiles, quarantine
 from touchline.plans.feeds.landing import DeviceEventTable, TopicArchive
+from touchline.plans.index.erasure import RetainedTables
 from touchline.plans.live.health import start_feed_health
 from touchline.queries import all_queries
 from touchline.rules import COUNTRIES, REGISTRATION_PATHS, WAIT_MS
@@ -189,6 +190,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         LoadedFiles(folder / feed, messages).load(lines[feed])
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Store the index, the registrations and the clicks without the users who are dormant at a cutoff."""
+    tables = RetainedTables.of_stored(args.tables, Folder(spark, args.folder))
+    tables.erase(args.cutoff).groupBy("table_name").count().show()
+    if left := [folder.path for folder in tables.left_behind()]:
+        raise SystemExit("\n".join(["to complete the erasure, delete these folders of earlier runs:", *left]))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one job or report over the stored tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -229,6 +238,8 @@ def _parser() -> ArgumentParser:
     command("land", _land, *streaming, _filter_options)
     command("health", _health, *streaming)
     command("load", _load, _text_options, _folder_options, _filter_options)
+    erase = command("erase", _erase, _tables_options, _folder_options)
+    erase.add_argument("--cutoff", required=True, type=epoch_ms, help="erase users last seen before this ISO time")
     query = command("query", _query, _tables_options)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
