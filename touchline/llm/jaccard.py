@@ -7,13 +7,15 @@ below the bound that follows from the two sizes, and returns link counts and a s
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.frames import holds, sum_if
 from touchline.llm.batches import raw_bytes
 from touchline.llm.corpus import row_hash
 from touchline.llm.incidence import Similarity, incidence_rows, text_digest
@@ -47,7 +49,7 @@ def similarity_groups(
     other; a group's id is null only if all its ids are. Other columns are ignored. ``block_bytes`` and ``tile_rows``
     bound a task's memory and do not affect the result.
     """
-    members, texts = _join(docs, similarity, block_bytes, tile_rows)
+    members, texts = _join(docs, similarity, block_bytes, tile_rows, _all_links)
     worded = F.col("size") > 0
     return lookup_join(members, texts, ["digest"]).select(
         "doc_id",
@@ -62,9 +64,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`similarity_groups`, that with the least id, with all its columns.
 
-    Of repeated rows one stays. Rows without words are groups of their own and all stay.
+    Of repeated rows one stays. Rows without words are groups of their own and all stay. As no links are counted, a
+    large group of near copies costs work in proportion to its size.
     """
-    _, texts = _join(docs, similarity, block_bytes, tile_rows)
+    _, texts = _join(docs, similarity, block_bytes, tile_rows, _connecting_links)
     leaders = texts.where((F.col("size") > 0) & (F.col("digest") == F.col("leader.digest")))
     chosen = leaders.select(F.struct(F.col("first_id").alias("id"), "digest").alias("key"))
 
@@ -76,8 +79,10 @@ def drop_near_duplicates(
     return kept.union(docs.where(~has_words))
 
 
-def _join(docs: DataFrame, similarity: Similarity, block_bytes: int, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``digest``, and for each digest its ``links`` to other texts and the ``leader`` of its group."""
+def _join(
+    docs: DataFrame, similarity: Similarity, block_bytes: int, tile_rows: int, find_links: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``digest``, and for each digest the ``links`` that were found and the ``leader`` of its group."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
     members = materialize(docs.select("doc_id", text_digest().alias("digest"), size.alias("bytes")))
     total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
@@ -85,11 +90,10 @@ def _join(docs: DataFrame, similarity: Similarity, block_bytes: int, tile_rows:
 
     with settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         matrix = materialize(incidence_rows(docs, similarity, blocks))
-    found = materialize(_multiply(_tiles(matrix, tile_rows), similarity))
-    components = connected_components(found.where("row != root").selectExpr("row AS a", "root AS b"))
+    found = find_links(matrix, similarity, tile_rows)
 
     itself = F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "digest")
-    links = found.groupBy("row").agg(F.sum("links").alias("links")).join(components.toDF("row", "component"), "row")
+    links = found.groupBy("row").agg(F.sum("links").alias("links")).join(_components(found), "row")
     texts = matrix.select("row", "digest", "first_id", "size", "copies")
     linked = materialize(texts.join(links, "row").select("row", "links", "component", itself.alias("leader")))
     leaders = linked.groupBy("component").agg(F.min("leader").alias("leader"))
@@ -98,8 +102,44 @@ def _join(docs: DataFrame, similarity: Similarity, block_bytes: int, tile_rows:
     return members.drop("bytes"), led.withColumns(alone)
 
 
-def _tiles(matrix: DataFrame, tile_rows: int) -> DataFrame:
-    """The rows of every pair of tiles, ``low`` and ``high``, in the block of every ``anchor``."""
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.where("row != root").selectExpr("row AS a", "root AS b")).toDF("row", "component")
+
+
+def _all_links(matrix: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    """The products of all pairs of tiles in every block."""
+    return _multiply(_paired(_tiled(matrix, tile_rows), matrix, F.lit(0), F.col("tiles")), similarity)
+
+
+def _connecting_links(matrix: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    """Enough products to give the same groups as all would.
+
+    Each tile first meets only itself and its neighbours. The largest set of a block's rows that this connects need not
+    meet itself again, so just the block's other rows are then multiplied with all of it.
+    """
+    tile, tiles, loose_tiles, is_joined = map(F.col, ("tile", "tiles", "loose_tiles", "is_joined"))
+    tiled = materialize(_tiled(matrix, tile_rows))
+    nearby = _multiply(_paired(tiled, matrix, F.greatest(tile - 1, F.lit(0)), F.least(tile + 2, tiles)), similarity)
+    unfinished = tiled.where(tiles > 2).drop("tile", "tiles")
+    if unfinished.isEmpty():
+        return nearby
+
+    known = materialize(unfinished.join(_components(nearby), "row", "left"))
+    sets = known.groupBy("anchor", "component").agg(F.count("component").alias("rows"))
+    largest = sets.groupBy("anchor").agg(F.max(F.struct("rows", "component"))["component"].alias("largest"))
+    in_largest = holds(F.col("component") == F.col("largest"))
+    parted = materialize(lookup_join(known, largest, ["anchor"]).withColumn("is_joined", in_largest))
+
+    parts = parted.groupBy("anchor", is_joined).agg(_tile_count(tile_rows))
+    counts = parts.groupBy("anchor").agg(sum_if(~is_joined, "tiles").alias("loose_tiles"), F.sum(tiles).alias("tiles"))
+    own_tile = F.when(is_joined, loose_tiles + _tile_among(tiles - loose_tiles)).otherwise(_tile_among(loose_tiles))
+    retiled = lookup_join(parted, counts.where(loose_tiles > 0), ["anchor"]).withColumn("tile", own_tile)
+    remaining = _paired(retiled, matrix, F.lit(0), F.when(is_joined, loose_tiles).otherwise(tiles))
+    return nearby.union(_multiply(remaining, similarity))
+
+
+def _tiled(matrix: DataFrame, tile_rows: int) -> DataFrame:
+    """The rows in the block of every ``anchor``, each with its ``tile`` and the block's number of ``tiles``."""
     entries = matrix.select("row", "size", F.explode("prefix").alias("shingle"))
     holders = entries.groupBy("shingle").agg(F.max(F.struct("size", "row"))["row"].alias("anchor"), F.count("*"))
     anchors = holders.toDF("shingle", "anchor", "texts").where("texts > 1").drop("texts")
@@ -109,15 +149,26 @@ def _tiles(matrix: DataFrame, tile_rows: int) -> DataFrame:
     # Two texts can meet under several anchors. Their link counts only where they have no earlier one in common.
     places = anchored.select("row", "size", "anchors", F.posexplode("anchors").alias("rank", "anchor"))
     places = places.select("row", "size", "anchor", F.slice("anchors", 1, F.col("rank")).alias("earlier"))
+    placed = lookup_join(places, places.groupBy("anchor").agg(_tile_count(tile_rows)), ["anchor"])
+    return placed.withColumn("tile", _tile_among(F.col("tiles")))
+
+
+def _tile_count(tile_rows: int) -> Column:
     load = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1.0)).cast("decimal(18,3)"))
-    tiles = F.least(F.ceil(load / tile_rows), F.count("*")).cast("int").alias("tiles")
-    placed = lookup_join(places, places.groupBy("anchor").agg(tiles), ["anchor"])
+    return F.least(F.ceil(load / tile_rows), F.count("*")).cast("int").alias("tiles")
+
+
+def _tile_among(tiles: Column) -> Column:
+    return F.pmod(F.hash("row"), tiles)
+
 
-    filled = placed.join(matrix.where(F.col("shingles").isNotNull()).select("row", "copies", "shingles"), "row")
-    tile, other = F.pmod(F.hash("row"), "tiles"), F.col("other")
-    paired = filled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+def _paired(tiled: DataFrame, matrix: DataFrame, first: Column, end: Column) -> DataFrame:
+    """The rows of the pairs, ``low`` and ``high``, that each tile forms with those from ``first`` to before ``end``."""
+    filled = tiled.join(matrix.where(F.col("shingles").isNotNull()).select("row", "copies", "shingles"), "row")
+    tile, other = F.col("tile"), F.col("other")
+    paired = filled.withColumn("other", F.explode(F.sequence(first, end - 1)))
     sides = {"low": F.least(tile, other), "high": F.greatest(tile, other), "is_low": tile <= other}
-    return paired.withColumns(sides).drop("tiles", "other")
+    return paired.withColumns(sides).select("anchor", *sides, "row", "size", "earlier", "copies", "shingles")
 
 
 def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,7 +197,8 @@ def _multiply(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         touched = np.union1d(left[linked.any(axis=1)], right[linked.any(axis=0)])
         return pa.table({"row": rows[touched], "root": rows[roots[touched]], "links": links[touched]})
 
-    return tiles.groupBy("anchor", "low", "high").applyInArrow(multiply_pair, "row long, root long, links long")
+    pairs = tiles.groupBy("anchor", "low", "high")
+    return materialize(pairs.applyInArrow(multiply_pair, "row long, root long, links long"))
 
 
 def _shingles(members: pa.Table) -> Entries:
