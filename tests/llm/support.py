@@ -12,7 +12,7 @@ from tests.support.frames import frame, physical_plan
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = (
     "row size hash key digest block bucket place rule kept score spans ids words identity origin target "
-    "n_words n_tokens component_id fingerprint notices weight quality _band"
+    "n_words n_tokens component_id fingerprint sketches notices weight quality _band"
 ).split()
 
 
@@ -20,6 +20,21 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def paragraphs_of(text: str | None) -> list[str]:
+    """The lines, cut character by character wherever a sentence ends 200 or more characters into a paragraph."""
+    blanks, found = " \t\r\x0b\x0c", []
+    for line in (text or "").split("\n"):
+        start = 0
+        for at, character in enumerate(line):
+            ends_sentence = character in "。！？" or character in ".!?" and line[at + 1 : at + 2] in blanks
+            if at == start and character in blanks:
+                start += 1
+            elif at + 1 == len(line) or ends_sentence and at + 1 - start >= 200:
+                found.append(line[start : at + 1].rstrip(blanks))
+                start = at + 1
+    return found
+
+
 def prose(seed: object, count: int) -> str:
     """``count`` invented words in sentences and lines."""
     chance = random.Random(str(seed))

@@ -4,14 +4,23 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from touchline.llm.fingerprints import WIDTH, compare_fingerprints, compare_texts, fingerprint, with_fingerprints
-from tests.llm.support import odd_rows, runs_python
-from tests.support.frames import frame
+from touchline.llm.fingerprints import (
+    WIDTH,
+    compare_fingerprints,
+    compare_texts,
+    compare_versions,
+    fingerprint,
+    paragraphs_among,
+    with_fingerprints,
+)
+from tests.llm.support import odd_rows, paragraphs_of, prose, runs_python
+from tests.support.frames import frame, physical_plan
+
+UNBROKEN = prose("unbroken", 3_000).replace("\n", " ")
 
 
 def digests(text: str | None) -> set[int]:
-    paragraphs = {line.strip(" \t\r\x0b\x0c") for line in (text or "").split("\n")} - {""}
-    return {int.from_bytes(xxhash.xxh64_digest(each.encode(), seed=42), signed=True) for each in paragraphs}
+    return {int.from_bytes(xxhash.xxh64_digest(each.encode(), seed=42), signed=True) for each in paragraphs_of(text)}
 
 
 def lines(numbers) -> str:
@@ -24,12 +33,15 @@ def compared(spark):
     versions = [tuple(lines(chance.choices(range(size), k=size)) for _ in range(2)) for size in range(1, 120)]
     versions += [(None, None), ("", "a"), ("a\n\n b \r\n", "b\na\na"), ("😀", None), ("x" + " " * 200_000, "x")]
     versions += [(lines(range(20_000)), lines(range(3, 20_002))), (lines(range(3_000)), lines(range(2_000, 6_000)))]
+    versions += [(UNBROKEN, f"{UNBROKEN[:9_000]} inserted {UNBROKEN[9_000:]}"), ("", lines(range(500)))]
+    versions += [(f" {'😀' * size}{end}b", "b") for size in (198, 199, 200) for end in (". ", ".", "。", "?\n")]
     old, new = F.col("old"), F.col("new")
     stored = frame(spark, versions, "old string, new string")
     stored = stored.withColumns({"a": fingerprint(old), "b": fingerprint(new)})
     both = {"by_texts": compare_texts(old, new), "by_fingerprints": compare_fingerprints(F.col("a"), F.col("b"))}
-    assert not runs_python(stored.withColumns(both))
-    return stored.withColumns(both).collect()
+    result = stored.withColumns(both).withColumn("news", paragraphs_among(new, F.col("by_texts.added")))
+    assert not runs_python(result)
+    return result.collect()
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(compared):
@@ -45,6 +57,17 @@ def test_the_table_grows_with_the_difference_and_not_with_the_text(compared):
     assert widths[20_000] == WIDTH and widths[3_000] == 4096
 
 
+def test_an_edit_changes_little_of_a_text_without_line_breaks(compared):
+    (found,) = (row.by_fingerprints for row in compared if row.old == UNBROKEN)
+    assert found.complete and 0.9 < found.likeness < 1
+
+
+def test_recovered_digests_lead_back_to_their_paragraphs(compared):
+    for row in compared:
+        known = set(paragraphs_of(row.old))
+        assert row.news == [each for each in dict.fromkeys(paragraphs_of(row.new)) if each not in known]
+
+
 def test_stored_fingerprints_give_the_answer_or_say_that_they_are_too_small(compared):
     for row in compared:
         found = row.by_fingerprints
@@ -65,3 +88,17 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == len(odd_rows()) and with_fingerprints(no_docs).isEmpty()
     sets = [frozenset(digests(row.text)) for row in rows]
     assert len({row.fingerprint for row in rows}) == len(set(sets)) == len({*zip(sets, (r.fingerprint for r in rows))})
+
+
+def test_versions_of_odd_rows_are_each_read_once(odd_docs, no_docs):
+    versions = {"with.more": F.concat_ws("\n", "text", F.lit("one more")), "gone": F.when(F.col("n_chars") < 0, "x")}
+    docs = odd_docs.withColumns(versions)
+    result = compare_versions(docs.repartition(2), list(versions))
+    assert physical_plan(result).count("regexp_extract_all") <= 3 and not runs_python(result)
+    assert result.columns[:-5] == docs.drop("fingerprint").columns
+    rows = result.collect()
+    assert len(rows) == len(odd_rows()) and compare_versions(no_docs, ["lang"]).isEmpty()
+    for row in rows:
+        assert (row["with.more_difference"].removed, row["with.more_difference"].added) == ([], [*digests("one more")])
+        assert (row.gone_difference.removed, row.gone_difference.added) == (sorted(digests(row.text)), [])
+        assert (row.fingerprint == row.gone_fingerprint) == (not digests(row.text)) and row.sketches == "extra"

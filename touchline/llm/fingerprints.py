@@ -5,17 +5,24 @@ paragraphs. Each digest is added to one cell in each of three bands. Subtracting
 paragraphs, and the others are peeled off cells that hold just one. If too many differ for that, larger tables are
 tried. A table is held as its non-empty cells, and all of this runs in built-in functions, within the row.
 
-A paragraph is a line that has a word, without the white space around it. A null text is empty.
+A paragraph is a line that has a word, without the white space around it. A long line is several: each ends with the
+first sentence that makes it ``PARAGRAPH_CHARS`` long. Otherwise one edit would leave a text without line breaks nothing
+in common with its earlier version. A null text is empty.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.frames import quoted
 from touchline.llm.expressions import bind, or_empty, positions, record
 
 # The cells in each band of a fingerprint. Three bands of 16 recover some 30 differing paragraphs.
 WIDTH = 16
 
+PARAGRAPH_CHARS = 200
+
 _BANDS = 3
 _GROWTH = 4
 _MAX_WIDTH = 1 << 48
@@ -23,7 +30,8 @@ _MAX_WIDTH = 1 << 48
 # Peeling takes off all lone digests at once. A table that is not empty after so many steps is too full.
 _PEELING_STEPS = 24
 
-_PARAGRAPH = r"\S(?:[^\n]*\S)?"
+_SENTENCE_END = r"(?:[.!?](?=\s)|[。！？])"
+_PARAGRAPH = rf"\S(?:[^\n]{{{PARAGRAPH_CHARS - 2},}}?{_SENTENCE_END}|[^\n]*\S)?"
 
 
 def with_fingerprints(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -34,19 +42,48 @@ def with_fingerprints(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), width))
 
 
-def fingerprint(text: Column, width: int = WIDTH) -> Column:
-    """The table of a text as a string of bounded length: its width, then ``cell:count:digests:checks`` per cell."""
+def compare_versions(docs: DataFrame, versions: Sequence[str], width: int = WIDTH) -> DataFrame:
+    """Compare each ``text`` with its other versions, which stand in the named columns of the same row.
 
-    def written(cell: Column) -> Column:
-        return F.concat_ws(":", cell["cell"], cell["count"], F.hex(cell["digests"]), F.hex(cell["checks"]))
+    Adds the text's ``fingerprint`` and, for each name, ``<name>_fingerprint`` and ``<name>_difference``, the struct of
+    :func:`compare_texts`; columns with these names are replaced. Each text is read and hashed once. Every row is
+    treated alone, so null ids and repeated rows stay as they are.
+    """
+    sketches = F.array(*(_sketch(F.col(quoted(name)), width) for name in ("text", *versions)))
+    own, *others = (F.col("sketches")[at] for at in range(1 + len(versions)))
+    added = {"fingerprint": _written(own["table"], width)}
+    for name, other in zip(versions, others):
+        added[f"{name}_fingerprint"] = _written(other["table"], width)
+        added[f"{name}_difference"] = _reconcile(own, other, width)
+    row = F.struct(*(F.col(quoted(name)) for name in docs.drop(*added).columns))
+    sketched = docs.select(row.alias("row"), sketches.alias("sketches"))
+    return sketched.withColumns(added).select("row.*", *map(quoted, added))
 
-    return F.concat_ws(" ", F.lit(str(width)), F.transform(_table(paragraph_digests(text), F.lit(width)), written))
+
+def fingerprint(text: Column, width: int = WIDTH) -> Column:
+    """The table of a text as a string of bounded length: its width, then ``cell:count:digests:checks`` per cell."""
+    return _written(_table(paragraph_digests(text), _long(width)), width)
 
 
 def paragraph_digests(text: Column) -> Column:
     """The ``xxhash64`` of every distinct paragraph."""
-    paragraphs = F.regexp_extract_all(or_empty(text), F.lit(_PARAGRAPH), 0)
-    return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
+    return F.array_distinct(F.transform(_paragraphs(text), lambda paragraph: F.xxhash64(paragraph)))
+
+
+def paragraphs_among(text: Column, digests: Column) -> Column:
+    """The distinct paragraphs of a text that have one of the ``digests``, in their order; null if ``digests`` is.
+
+    Given the ``added`` digests of a comparison, this is what a version newly says, though the old text is not at hand.
+    """
+
+    def those_after_their_digest(merged: Column) -> Column:
+        found = F.filter(merged, lambda each, at: (each["at"] >= 0) & (F.get(merged, at - 1)["hash"] == each["hash"]))
+        return F.sort_array(F.transform(found, lambda each: each.dropFields("hash")))["text"]
+
+    distinct = F.array_distinct(_paragraphs(text))
+    own = F.transform(distinct, lambda paragraph, at: record(hash=F.xxhash64(paragraph), at=at, text=paragraph))
+    wanted = F.transform(digests, lambda digest: record(hash=digest, at=-1, text=""))
+    return bind(F.sort_array(F.concat(wanted, own)), those_after_their_digest)
 
 
 def compare_fingerprints(old: Column, new: Column) -> Column:
@@ -69,18 +106,33 @@ def compare_texts(old: Column, new: Column, width: int = WIDTH) -> Column:
     The struct has ``complete``, the ``width`` that sufficed, the sorted digests of the ``removed`` and the ``added``
     paragraphs, and ``likeness``: the share of the paragraphs of both texts that the other has too, 1 if there are none.
     """
+    sketches = record(old=_sketch(old, width), new=_sketch(new, width))
+    return bind(sketches, lambda both: _reconcile(both["old"], both["new"], width))
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.regexp_extract_all(or_empty(text), F.lit(_PARAGRAPH), 0)
+
+
+def _sketch(text: Column, width: int) -> Column:
+    """The ``table`` of a text, and its ``digests``, from which a larger one can be made."""
+    return bind(paragraph_digests(text), lambda digests: record(digests=digests, table=_table(digests, _long(width))))
+
+
+def _reconcile(old: Column, new: Column, width: int) -> Column:
+    """Peel the difference of two sketches. A table with fewer cells than the texts differ in size cannot succeed."""
     widths = [width * _GROWTH**step for step in range(_MAX_WIDTH.bit_length()) if width * _GROWTH**step <= _MAX_WIDTH]
+    old_size, new_size = F.size(old["digests"]), F.size(new["digests"])
 
-    def compare(digests: Column) -> Column:
-        def attempt(last: Column, wider: Column) -> Column:
-            difference = _subtract(_table(digests["old"], wider), _table(digests["new"], wider))
-            return F.when(last["complete"], last).otherwise(_peel(difference, wider))
+    def attempt(last: Column, wider: Column) -> Column:
+        def table(sketch: Column) -> Column:
+            return F.when(wider == width, sketch["table"]).otherwise(_table(sketch["digests"], wider))
 
-        untried = record(complete=False, width=_long(0), removed=_no_digests(), added=_no_digests())
-        peeled = F.aggregate(F.array(*map(_long, widths)), untried, attempt)
-        return _outcome(peeled, F.size(digests["old"]) + F.size(digests["new"]))
+        is_needless = last["complete"] | (_BANDS * wider < F.abs(old_size - new_size))
+        return F.when(is_needless, last).otherwise(_peel(_subtract(table(old), table(new)), wider))
 
-    return bind(record(old=paragraph_digests(old), new=paragraph_digests(new)), compare)
+    untried = record(complete=False, width=_long(0), removed=_no_digests(), added=_no_digests())
+    return _outcome(F.aggregate(F.array(*map(_long, widths)), untried, attempt), old_size + new_size)
 
 
 def _long(value: int) -> Column:
@@ -173,6 +225,13 @@ def _outcome(peeled: Column, paragraphs: Column) -> Column:
     return bind(peeled, with_likeness)
 
 
+def _written(table: Column, width: int) -> Column:
+    def cell_text(cell: Column) -> Column:
+        return F.concat_ws(":", cell["cell"], cell["count"], F.hex(cell["digests"]), F.hex(cell["checks"]))
+
+    return F.concat_ws(" ", F.lit(str(width)), F.transform(table, cell_text))
+
+
 def _width_of(written: Column) -> Column:
     return F.substring_index(written, " ", 1).cast("long")
 
