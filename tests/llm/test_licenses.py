@@ -43,6 +43,20 @@ def test_differences_in_wording_decide(spark):
     assert [row.licenses for row in rows] == [["MIT"], ["BSD-3-Clause"], [], [], []]
 
 
+def test_usual_one_line_statements(spark):
+    commons = "This work is licensed under a Creative Commons Attribution"
+    expected = {
+        "Distributed under the terms of the MIT license.": ["MIT"],
+        "It is not distributed under the terms of the MIT license.": [],
+        "Text is available under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "Licensed under the Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        f"{commons}-NoDerivs 3.0 Unported License.": ["CC-BY-ND-3.0"],
+        f"{commons}-NonCommercial-NoDerivs 4.0 International License.": ["CC-BY-NC-ND-4.0"],
+        f"{commons}-NonCommercial-Sampling 4.0 International License.": [],
+    }
+    assert [row.licenses for row in scanned(spark, list(expected))] == list(expected.values())
+
+
 def test_a_negation_in_the_sentence_before_does_not_count(spark):
     assert scanned(spark, ["They said no.\nAll rights reserved."])[0].licenses == [ALL_RIGHTS_RESERVED]
 

@@ -10,7 +10,8 @@ class Template(NamedTuple):
     text: str
 
 
-# How a one-line statement ("Released under ...") names each licence.
+# How a one-line statement ("Released under ...") begins, and how it then names each licence.
+_LEAD_INS = ("under", "under the terms of")
 _NAMES = {
     "MIT": ["the MIT License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
@@ -32,6 +33,7 @@ _GNU = {
 
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 _GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published
 by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
@@ -73,9 +75,12 @@ def standard_templates() -> list[Template]:
         notices[identifier] = _GNU_NOTICE.format(name=name, version=version)
     for terms in _COMMONS:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        names[f"CC-{terms}-4.0"] = [f"CC {terms} 4.0", f"a Creative Commons {spelled} 4.0 International License"]
+        for version, scope in _COMMONS_VERSIONS.items():
+            in_full = f"Creative Commons {spelled} {version} {scope} License"
+            names[f"CC-{terms}-{version}"] = [f"CC {terms} {version}", f"a {in_full}", f"the {in_full}"]
+    named = [(identifier, name) for identifier in names for name in names[identifier]]
     return [
-        *(Template(identifier, f"under {name}") for identifier in names for name in names[identifier]),
+        *(Template(identifier, f"{lead_in} {name}") for lead_in in _LEAD_INS for identifier, name in named),
         *(Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in names),
         *(Template(identifier, text) for identifier, text in notices.items()),
     ]

@@ -25,7 +25,8 @@ CUES = ("licens", "licenc", "rights", "copyright", "permission", "redistribut",
 
 # Words whose presence or absence makes a licence another one, as that of a number in a version does.
 NEGATIONS = frozenset({"not", "no", "non", "nor", "never", "neither", "cannot", "isn", "aren"})
-DECISIVE_WORDS = NEGATIONS | {"without", "except", "only", "commercial", "noncommercial", "lesser", "affero"}
+VARIANTS = frozenset({"commercial", "noncommercial", "sharealike", "noderivatives", "lesser", "affero"})
+DECISIVE_WORDS = NEGATIONS | VARIANTS | {"without", "except", "only"}
 
 # A template is a winner in a block that it shortens by this share of what it saves on its own text.
 MIN_SAVING = 0.25
@@ -77,7 +78,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = (), cues: Seq
 
 
 def _plain(word: str) -> str:
-    return word.lower().replace("licenc", "licens")
+    return word.lower().replace("licenc", "licens").replace("noderivs", "noderivatives")
 
 
 def _compressor(words: Sequence[str] = ()) -> zstandard.ZstdCompressor:
