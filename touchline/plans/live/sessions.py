@@ -1,8 +1,8 @@
 """Grouping each device's clicks and registrations into visits as they arrive.
 
 A placeholder device never pauses, so its one session lasts as long as the stream and has any number of users. Spark's
-session window would keep them all in one state entry. Here an open session is one row of counts. Its users are appended
-to a log, and are counted by an ordinary aggregation when the session closes.
+session window would keep them all in one state entry. Here an open session is one row of counts. Its users are rows of a
+table, which an ordinary aggregation counts when the session closes, and which forgets them when it is next compacted.
 """
 
 from collections.abc import Sequence
@@ -16,8 +16,9 @@ from touchline.operators.skew import lookup_join
 from touchline.operators.timeline import RunStart, Timeline
 from touchline.rules import WAIT_MS
 from touchline.sources.events import is_click, is_registration
+from touchline.storage.files import Folder
 from touchline.storage.scratch import cached
-from touchline.storage.tables import BatchTable
+from touchline.storage.tables import BATCH, BatchTable, KeyedTable
 from touchline.streaming.event_time import EventTimeStream, Step
 from touchline.streaming.job import StreamJob
 from touchline.streaming.layout import StateLayout
@@ -26,31 +27,45 @@ from touchline.streaming.playback import Playback
 _SESSION = ["device_id", "start_ms"]
 _COUNTS = "device_id string, start_ms bigint, end_ms bigint, clicks bigint, registrations bigint"
 _OPEN_SCHEMA = f"{_COUNTS}, first_step int"
+_USERS_SCHEMA = "device_id string, start_ms bigint, user_id bigint, first_step int"
 
 
-def device_sessions(
-    feeds: Sequence[DataFrame], job: StreamJob, gap_ms: int = WAIT_MS, layout: StateLayout = StateLayout()
-) -> tuple[EventTimeStream, BatchTable]:
-    """The stream that splits devices' timely events at pauses over ``gap_ms``, and its table of closed sessions."""
-    closed_sessions = BatchTable(job.folder / "sessions", f"{_COUNTS}, users bigint")
-    user_log = BatchTable(job.folder / "open_session_users", "device_id string, start_ms bigint, user_id bigint")
+class Sessions:
+    """The ``closed`` sessions of a stream, one batch per step, and the ``users`` of those that are still open."""
+
+    def __init__(self, folder: Folder, gap_ms: int = WAIT_MS):
+        self._gap_ms = gap_ms
+        self.closed = BatchTable(folder / "sessions", f"{_COUNTS}, users bigint")
+        self.users = KeyedTable(folder / "open_session_users", _USERS_SCHEMA, lambda rows: rows.drop(BATCH).distinct())
 
-    def close_sessions(step: Step) -> None:
-        is_over = step.passed(shifted("end_ms", gap_ms))
-        parts = _session_parts(step, gap_ms)
+    def advance(self, step: Step) -> None:
+        """Take in a step. Its closed sessions are stored before their users may go, so the step can be run again."""
+        is_over = step.passed(shifted("end_ms", self._gap_ms))
+        parts = _session_parts(step, self._gap_ms)
         with cached(_summed(parts, "user_id")) as per_user, cached(_summed(per_user)) as sessions:
             closing, still_open = sessions.where(is_over), sessions.where(~is_over)
             users = per_user.select(*_SESSION, "user_id").dropna()
 
             oldest = closing.agg(F.coalesce(F.min("first_step"), F.lit(step.number))).first()[0]
-            all_users = users.unionByName(user_log.read([number for number in user_log.numbers() if number >= oldest]))
-            counts = all_users.groupBy(_SESSION).agg(F.count_distinct("user_id").alias("users"))
-            closed_sessions.write(closing.join(counts, _SESSION, "left").fillna(0, ["users"]), step.number)
+            earlier = self.users.read().where(F.col("first_step") >= oldest).drop("first_step")
+            counts = users.unionByName(earlier).groupBy(_SESSION).agg(F.count_distinct("user_id").alias("users"))
+            self.closed.write(closing.join(counts, _SESSION, "left").fillna(0, ["users"]), step.number)
+
+            def of_open_sessions(rows: DataFrame) -> DataFrame:
+                """Sorted, so that the scan above can skip the many users of a session that is older than all others."""
+                kept = lookup_join(rows.drop("first_step"), still_open.select(*_SESSION, "first_step"), _SESSION)
+                return kept.sortWithinPartitions("first_step")
 
-            user_log.write(lookup_join(users, still_open, _SESSION, "semi"), step.number)
+            self.users.upsert(of_open_sessions(users), step.number, needed=of_open_sessions)
             step.remember("open_sessions", still_open)
 
-    return EventTimeStream(feeds, job, close_sessions, layout), closed_sessions
+
+def device_sessions(
+    feeds: Sequence[DataFrame], job: StreamJob, gap_ms: int = WAIT_MS, layout: StateLayout = StateLayout()
+) -> tuple[EventTimeStream, BatchTable]:
+    """The stream that splits devices' timely events at pauses over ``gap_ms``, and its table of closed sessions."""
+    sessions = Sessions(job.folder, gap_ms)
+    return EventTimeStream(feeds, job, sessions.advance, layout), sessions.closed
 
 
 def _session_parts(step: Step, gap_ms: int) -> DataFrame:

@@ -139,8 +139,13 @@ class KeyedTable:
         base, recent = self._parts()
         return any(number <= taken for taken in (*base, *recent))
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Merge ``rows``, at most one per key, as the next upsert or as ``number``. A repeated number does nothing."""
+    def upsert(
+        self, rows: DataFrame, number: int | None = None, needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Merge ``rows``, at most one per key, as the next upsert or as ``number``. A repeated number does nothing.
+
+        If the table is then folded, only the rows that ``needed`` picks stay in it.
+        """
         base, recent = self._parts()
         newest = max(base + recent, default=-1)
         number = newest + 1 if number is None else number
@@ -149,7 +154,7 @@ class KeyedTable:
         elif number > newest:
             self._write(self._upserts, rows, number)
             if self._worth_folding(base[0], [*recent, number]):
-                self._write(self._merged, self._read(base, [*recent, number]), number)
+                self._write(self._merged, needed(self._read(base, [*recent, number])), number)
                 self._remove_written_before(base[0])
 
     def read(self) -> DataFrame:
