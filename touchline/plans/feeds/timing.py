@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import MINUTE_MS, elapsed, floor_div
 from touchline.functions.frames import fan_out
-from touchline.operators.timeline import RunningMax, Timeline
+from touchline.operators.timeline import Latest, Next, Previous, RunningMax, Timeline, Upcoming
 from touchline.rules import WAIT_MS
 from touchline.sources.events import read_feed_rows
 from touchline.sources.tables import AD, GATEWAY
@@ -40,6 +40,7 @@ def feed_silences(spark: SparkSession, sf_dir: str, longer_than_ms: int = WAIT_M
 
     Time is divided into periods as long as the wait, so a silence always runs from the last arrival of one period to
     the first of a later one. Only one row per period is sorted, and rows find their silence by an equi-join on it.
+    Wrong clocks can add any number of periods, so a feed's periods are sliced like the rows of a hot key.
     """
     feed, arrived = F.col("feed"), F.col("arrived_ms")
     other_feed = F.when(feed == AD, GATEWAY).otherwise(AD)
@@ -54,11 +55,9 @@ def feed_silences(spark: SparkSession, sf_dir: str, longer_than_ms: int = WAIT_M
 
     arrival = F.when(F.col("role") == "arrival", F.col("at"))
     periods = moments.groupBy("feed", "period").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    earlier, later = (
-        Window.partitionBy("feed").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        for order in (F.asc("period"), F.desc("period"))
-    )
-    periods = periods.withColumns({"before": F.max("last").over(earlier), "after": F.min("first").over(later)})
+    timeline = Timeline.of(materialize(periods), ["feed"], ["period"])
+    nearest = timeline.scan(so_far=Latest("last"), from_here=Upcoming("first"))
+    periods = nearest.scan(before=Previous("so_far"), after=Next("from_here")).rows
     bounds = ("silent_from_ms", "silent_to_ms")
     gaps = fan_out(bounds, (F.col("before"), F.coalesce("first", "after")), (F.col("last"), F.col("after")))
     silences = materialize(periods.select("feed", "period", gaps).where(elapsed(*bounds) > longer_than_ms))
