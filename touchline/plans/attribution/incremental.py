@@ -16,7 +16,7 @@ from touchline.functions.clock import DAY_MS, END_OF_TIME, START_OF_TIME, elapse
 from touchline.functions.frames import first_true, holds, stack
 from touchline.operators.pairing import run_start
 from touchline.operators.skew import lookup_join
-from touchline.operators.timeline import Next, Previous, Timeline
+from touchline.operators.timeline import Latest, Next, Previous, Timeline, Upcoming
 from touchline.rules import WAIT_MS
 from touchline.sources.events import EVENT_SCHEMA, is_registration, read_events
 from touchline.storage.files import Folder
@@ -44,10 +44,9 @@ def _apply_changes(rows: DataFrame) -> DataFrame:
     return newest_wins("signup_id", "day")(rows).where(F.col("change") != "delete")
 
 
-def _days_around(first_ts: Column, last_ts: Column) -> Column:
-    """The days on which the neighbours of a stretch of events can lie."""
-    days = floor_div(shifted(first_ts, -WAIT_MS), DAY_MS), floor_div(shifted(last_ts, WAIT_MS), DAY_MS)
-    return F.explode(F.array(*days)).alias("event_day")
+def _days_around(ts: str) -> Column:
+    """The one or two days on which the neighbours of an event can lie."""
+    return F.sequence(floor_div(shifted(ts, -WAIT_MS), DAY_MS), floor_div(shifted(ts, WAIT_MS), DAY_MS))
 
 
 class IncrementalAttribution:
@@ -123,34 +122,59 @@ class IncrementalAttribution:
 
 
 def _affected_chains(fresh: DataFrame, stored: DataFrame, through: int) -> tuple[DataFrame, DataFrame, Column]:
-    """The events on the days that new ones bear on, those among them in affected chains, and the filter for these days.
+    """The events on the days that new ones bear on, the :func:`_touched_events` among them, and a filter for the days.
 
-    A chain that reaches the edge of the days read so far widens them for its device, twice as far each time.
+    A chain that reaches the edge of the days read so far widens them for its device, twice as far each time. Only such
+    devices take part in the next pass, and only their added days are read.
     """
-    is_new, day = holds(F.col("is_new")), F.col("event_day")
-    scope = materialize(fresh.select("device_id", _days_around(F.col("ts"), F.col("ts"))).distinct())
+    day, days_around = F.col("event_day"), F.explode(_days_around("ts")).alias("event_day")
+    scope = added = materialize(fresh.select("device_id", days_around).distinct())
+    events, known, affected, is_read = fresh.withColumn("is_new", F.lit(True)), [fresh], [], F.lit(False)
     for widening in count():
         # Only days from 1970 to the newest arrival are listed. Folders of earlier days, if any, are always read.
-        listed = scope.where(day.between(0, through // DAY_MS + _STRAY_DAYS)).select(day).distinct().collect()
-        is_read = ~holds(F.col("day") >= 0) | F.col("day").isin([row.event_day for row in listed])
-        nearby = stored.where(is_read).withColumn("event_day", floor_div("ts", DAY_MS))
-        earlier = lookup_join(nearby, scope, _DEVICE_DAY, "semi").drop("event_day")
-        known = materialize(stack([fresh.withColumn("is_new", F.lit(True)), earlier]))
-
-        chain = run_start(F.struct(*OWN_EXPIRY.order), OWN_EXPIRY.clock, OWN_EXPIRY.wait)
-        line = Timeline.of(known, ["device_id"], OWN_EXPIRY.order)
-        chained = line.scan(chain=chain, after_new=Previous(is_new), before_new=Next(is_new)).rows
-        touched = F.bool_or(is_new | F.col("after_new") | F.col("before_new")).alias("touched")
-        summaries = chained.groupBy("device_id", "chain").agg(touched, F.max("ts").alias("last_ts"))
-        chains = materialize(summaries.where("touched"))
-
-        needed = chains.select("device_id", _days_around(F.col("chain.ts"), F.col("last_ts"))).distinct()
-        missing = needed.join(scope, _DEVICE_DAY, "anti")
+        listed = added.where(day.between(0, through // DAY_MS + _STRAY_DAYS)).select(day).distinct().collect()
+        is_added = ~holds(F.col("day") >= 0) | F.col("day").isin([row.event_day for row in listed])
+        is_read |= is_added
+        nearby = stored.where(is_added).withColumn("event_day", floor_div("ts", DAY_MS))
+        known.append(materialize(lookup_join(nearby, added, _DEVICE_DAY, "semi").drop("event_day")))
+        events = stack([events, known[-1]])
+
+        touched = materialize(_touched_events(events))
+        needed = touched.where("near_midnight").select("device_id", days_around).distinct()
+        missing = materialize(needed.join(scope, _DEVICE_DAY, "anti"))
         if missing.isEmpty():
-            return known, lookup_join(chained, chains, ["device_id", "chain"], "semi"), is_read
+            return stack(known), stack([*affected, touched]), is_read
+
+        unfinished = missing.select("device_id").distinct()
+        affected.append(lookup_join(touched, unfinished, ["device_id"], "anti"))
+        events = materialize(lookup_join(events, unfinished, ["device_id"], "semi"))
+        scope = materialize(scope.join(unfinished, "device_id", "semi"))
         reach = 2**widening - 1
         wider = missing.withColumn("event_day", F.explode(F.sequence(day - reach, day + reach)))
-        scope = materialize(scope.unionByName(wider).distinct())
+        added = materialize(wider.distinct().join(scope, _DEVICE_DAY, "anti"))
+        scope = scope.unionByName(added)
+
+
+def _touched_events(events: DataFrame) -> DataFrame:
+    """The registrations, and the clicks ``near_midnight``, of the chains that hold a new event or adjoin one.
+
+    A new event has no bearing on a neighbour that is more than the wait away.
+    """
+    chain, new_ts = F.col("chain"), F.when(F.col("is_new"), F.col("ts"))
+    line = Timeline.of(events, ["device_id"], OWN_EXPIRY.order).scan(
+        chain=run_start(F.struct(*OWN_EXPIRY.order), OWN_EXPIRY.clock, OWN_EXPIRY.wait),
+        new_before=Previous(new_ts),
+        new_after=Next(new_ts),
+    )
+    adjoins = (F.col("new_before") >= shifted("ts", -WAIT_MS)) | (F.col("new_after") <= shifted("ts", WAIT_MS))
+    touched = F.when(F.col("is_new") | adjoins, chain)
+    marked = line.scan(touched_behind=Latest(touched), touched_ahead=Upcoming(touched)).rows
+    return (
+        marked.where((F.col("touched_behind") == chain) | (F.col("touched_ahead") == chain))
+        .withColumn("near_midnight", F.size(_days_around("ts")) > 1)
+        .where(is_registration() | F.col("near_midnight"))
+        .select("device_id", *OWN_EXPIRY.order, "user_id", "day", "near_midnight")
+    )
 
 
 def incremental_attribution_merge(
