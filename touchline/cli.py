@@ -114,10 +114,12 @@ def _state_options(parser: ArgumentParser) -> None:
     parser.add_argument("--state-shards", type=int, default=StateLayout.shards, help=advice)
     advice = "groups into which five minutes of events are divided: one for every 50,000 events"
     parser.add_argument("--lanes", type=int, default=StateLayout.lanes, help=advice)
+    advice = "for large micro-batches, entries into which each map is packed: one for every few hundred of its devices"
+    parser.add_argument("--state-pages", type=int, help=advice)
 
 
 def _layout(args: Namespace) -> StateLayout:
-    return StateLayout(args.state_shards, lanes=args.lanes)
+    return StateLayout(args.state_shards, lanes=args.lanes, pages=args.state_pages)
 
 
 def _ledger_options(parser: ArgumentParser) -> None:
