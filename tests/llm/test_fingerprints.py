@@ -83,6 +83,12 @@ def test_unlike_or_missing_fingerprints_are_not_compared(spark):
     assert [row[0] for row in stored.select(compare_fingerprints(F.col("old"), F.col("new"))).collect()] == [None, None]
 
 
+@pytest.fixture
+def odd_docs(odd_docs):
+    """With the name that only the fingerprints use along the way. In the shared rows it would alter the mix's draw."""
+    return odd_docs.withColumn("sketches", F.lit("extra"))
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = with_fingerprints(odd_docs).collect()
     assert len(rows) == len(odd_rows()) and with_fingerprints(no_docs).isEmpty()

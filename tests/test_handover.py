@@ -1,7 +1,11 @@
 """What the backfill hands to the stream."""
 
+from functools import partialmethod
+
 from touchline.functions.clock import epoch_ms
 from touchline.plans.attribution.handover import Handover, backfill_live_handover
+from touchline.streaming import playback
+from touchline.streaming.layout import StateLayout
 from tests.support.awkward import write_tables
 from tests.support.compare import rows_of
 
@@ -22,3 +26,35 @@ def test_waiting_events_enter_the_state_in_pages_and_all_bridge(spark, tmp_path,
     )
     assert rows_of(backfill_live_handover(spark, tables)) == [(n, n, 1 + n, "ad", "US", n, "bridged") for n in devices]
     assert queries[0].recentProgress[0].stateOperators[0].customMetrics["rocksdbPutCount"] < 300
+
+
+def test_shards_and_pages_stay_small_after_a_long_history():
+    short_stream = StateLayout.sized_for(1000, 1000, tasks=2)
+    assert short_stream.with_room_for(0) == short_stream
+    assert StateLayout().with_room_for(10**9).pages is None
+    for waiting in (10**5, 10**7, 10**9):
+        layout = short_stream.with_room_for(waiting)
+        assert waiting / layout.shards <= 50_000
+        assert waiting / layout.shards / layout.pages <= 1000
+
+
+def test_more_events_get_more_tasks_instead_of_more_rewrites_of_the_state(spark, tmp_path, monkeypatch):
+    jobs, start_live = [], Handover.start_live
+
+    def start_and_note(handover, *arguments):
+        jobs.append(handover.job)
+        return start_live(handover, *arguments)
+
+    monkeypatch.setattr(Handover, "start_live", start_and_note)
+    monkeypatch.setattr(playback, "_ROWS_PER_CORE", 10)
+    monkeypatch.setattr(playback.Playback, "run", partialmethod(playback.Playback.run, task_rows=10))
+    switch, cores = epoch_ms("2025-03-24"), spark.sparkContext.defaultParallelism
+    devices = range(40 * cores)
+    tables = write_tables(
+        tmp_path,
+        ad_touches=[(n, "ad", f"d{n}", "US", n, switch - 1 - n) for n in devices],
+        signups=[(n, 1 + n, f"d{n}", n, switch + n) for n in devices],
+    )
+    assert rows_of(backfill_live_handover(spark, tables)) == [(n, n, 1 + n, "ad", "US", n, "bridged") for n in devices]
+    assert len(jobs) == 2
+    assert sum(name.isdigit() for name in (jobs[0].checkpoint / "state" / "0").names()) == 2 * cores

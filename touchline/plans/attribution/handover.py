@@ -72,8 +72,9 @@ def backfill_live_handover(spark: SparkSession, sf_dir: str, switch: str = "2025
     """Every pair in arrival order, with the phase that found it: ``backfill``, ``live`` or ``bridged`` across both."""
     switch_ms, arrival = epoch_ms(switch), F.col("arrived_ms")
     recent = {name: read_table(spark, sf_dir, name).where(arrival >= switch_ms) for name in TYPED_TABLES.values()}
-    playback = Playback(spark, recent, arrival)
+    playback = Playback(spark, recent, arrival, keeps_all_keys=True)
     handover = Handover(playback.job, switch_ms)
     handover.backfill(read_events(spark, sf_dir))
-    playback.run(lambda: handover.start_live(playback.events(), playback.layout))
+    layout = playback.layout.with_room_for(handover.left_waiting.read().count())
+    playback.run(lambda: handover.start_live(playback.events(), layout))
     return handover.attributions.read()

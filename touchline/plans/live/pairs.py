@@ -118,7 +118,7 @@ def start_follow_up_triggers(
 
 def stream_match_in_arrival_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs that a stream of typed events gives in arrival order, when nothing expires."""
-    playback = Playback.of_typed(spark, sf_dir)
+    playback = Playback.of_typed(spark, sf_dir, keeps_all_keys=True)
     output = playback.job.folder / "pairs"
     playback.run(lambda: start_arrival_pairs(playback.events(), output, playback.job, playback.layout))
     return output.read(CREDIT_SCHEMA)
@@ -158,7 +158,7 @@ def stream_hourly_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_follow_up_triggers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outbox of follow-up triggers at the stream's end, one for each user credited to a chosen ad."""
-    playback = Playback.of_typed(spark, sf_dir)
+    playback = Playback.of_typed(spark, sf_dir, keeps_all_keys=True)
     creatives, outbox = read_table(spark, sf_dir, "creatives"), playback.job.folder / "outbox"
     playback.run(lambda: start_follow_up_triggers(playback.events(), creatives, outbox, playback.job, playback.layout))
     return outbox.read(TRIGGER_SCHEMA)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.streaming.arrival_pairing import starts_of_runs
+from touchline.streaming.bundles import starts_of_runs
 from touchline.streaming.layout import StateLayout
 
 
