@@ -1,10 +1,19 @@
 """What the backfill hands to the stream."""
 
 from functools import partialmethod
+from itertools import product
 
+import pytest
+
+from touchline.credit import BY_ARRIVAL, CREDIT_COLUMNS, attribute
 from touchline.functions.clock import epoch_ms
+from touchline.operators.sides import LEFT, RIGHT
 from touchline.plans.attribution.handover import Handover, backfill_live_handover
-from touchline.streaming import playback
+from touchline.sources.events import EVENT_SCHEMA
+from touchline.sources.topics import folder_stream
+from touchline.storage.tables import BatchTable
+from touchline.streaming import arrival_pairing, playback
+from touchline.streaming.job import StreamJob
 from touchline.streaming.layout import StateLayout
 from tests.support.awkward import write_tables
 from tests.support.compare import rows_of
@@ -58,3 +67,46 @@ def test_more_events_get_more_tasks_instead_of_more_rewrites_of_the_state(spark,
     assert rows_of(backfill_live_handover(spark, tables)) == [(n, n, 1 + n, "ad", "US", n, "bridged") for n in devices]
     assert len(jobs) == 2
     assert sum(name.isdigit() for name in (jobs[0].checkpoint / "state" / "0").names()) == 2 * cores
+
+
+def events_around(spark, switch):
+    """A device for every order of two events just before ``switch`` and three from then on."""
+    rows = [
+        (side, 5 * n + place, f"d{n}", place, switch - 2 + place, "ad", "US", 1 + n)
+        for n, sides in enumerate(product((LEFT, RIGHT), repeat=5))
+        for place, side in enumerate(sides)
+    ]
+    return spark.createDataFrame(rows, EVENT_SCHEMA)
+
+
+@pytest.mark.parametrize("pages", [3, None])
+def test_waiting_events_skip_the_lanes_even_if_the_switch_cuts_a_stretch(spark, folder, tmp_path, monkeypatch, pages):
+    seen, propose_pairs = tmp_path / "seen", arrival_pairing._propose_pairs
+
+    def propose_and_count(lane, *arguments):
+        seen.write_text(str(len(lane)))
+        return propose_pairs(lane, *arguments)
+
+    monkeypatch.setattr(arrival_pairing, "_propose_pairs", propose_and_count)
+    handover, stored = Handover(StreamJob(folder / "job"), 1050), folder / "events"
+    events_around(spark, handover.switch_ms).write.parquet(stored.path)
+    events = stored.read(EVENT_SCHEMA)
+    handover.backfill(events)
+    layout = StateLayout(shards=2, stretch_ms=100, lanes=1, pages=pages)
+    handover.start_live(folder_stream(spark, stored.path, EVENT_SCHEMA), layout).awaitTermination()
+    expected = attribute(events, BY_ARRIVAL).select(*CREDIT_COLUMNS)
+    assert rows_of(handover.attributions.read().drop("phase")) == rows_of(expected)
+    assert int(seen.read_text()) == events.where(f"arrived_ms >= {handover.switch_ms}").count()
+
+
+def test_the_backfill_keeps_no_events_in_the_cache(spark, folder, monkeypatch):
+    plans, write = [], BatchTable.write
+
+    def note_and_write(table, rows, number):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(table, rows, number)
+
+    monkeypatch.setattr(BatchTable, "write", note_and_write)
+    Handover(StreamJob(folder), 1050).backfill(events_around(spark, 1050))
+    assert len(plans) == 2
+    assert not any("InMemoryRelation" in plan or "Window" in plan for plan in plans)

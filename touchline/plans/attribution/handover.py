@@ -13,7 +13,7 @@ from touchline.operators.pairing import is_waiting, pairs, settle, waiting
 from touchline.sources.events import EVENT_SCHEMA, read_events
 from touchline.sources.tables import TYPED_TABLES, read_table
 from touchline.sources.topics import folder_stream
-from touchline.storage.scratch import cached
+from touchline.storage.scratch import materialize, scratch_scope
 from touchline.storage.tables import BatchTable
 from touchline.streaming.arrival_pairing import pair_on_arrival
 from touchline.streaming.job import StreamJob, once_per_batch
@@ -43,7 +43,9 @@ class Handover:
         """Store the pairs among the events that arrived before the switch, and the events then waiting."""
         self._pin_switch()
         history = events.where(F.col("arrived_ms") < self.switch_ms)
-        with cached(settle(history, BY_ARRIVAL).where(F.col("closes") | is_waiting())) as settled:
+        # Most devices leave an event waiting, so a cache of these rows would take the memory that the sort needs.
+        with scratch_scope():
+            settled = materialize(settle(history, BY_ARRIVAL).where(F.col("closes") | is_waiting()))
             self.attributions.write(self._with_phase(pairs(settled, BY_ARRIVAL)), _BACKFILL_BATCH)
             self.left_waiting.write(waiting(settled, BY_ARRIVAL), _BACKFILL_BATCH)
 
@@ -53,8 +55,8 @@ class Handover:
         if not self.left_waiting.numbers():
             raise RuntimeError("the backfill must finish before the stream starts")
         seeds = folder_stream(self.job.spark, self.left_waiting.batch_folder(_BACKFILL_BATCH).path, EVENT_SCHEMA)
-        live = seeds.unionByName(events.where(F.col("arrived_ms") >= self.switch_ms))
-        paired = self._with_phase(pair_on_arrival(live, BY_ARRIVAL, self.job, layout))
+        live = events.where(F.col("arrived_ms") >= self.switch_ms).to(seeds.schema)
+        paired = self._with_phase(pair_on_arrival(live, BY_ARRIVAL, self.job, layout, seeds))
         table = self.attributions
         return self.job.start(paired.writeStream.foreachBatch(once_per_batch(table.has, table.write)))
 
