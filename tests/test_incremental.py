@@ -1,11 +1,13 @@
 """An incremental run restates all that late events change, and looks at little else."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.credit import OWN_EXPIRY
-from touchline.functions.clock import DAY_MS
+from touchline.functions.clock import DAY_MS, END_OF_TIME, MINUTE_MS
 from touchline.plans.attribution import incremental
 from touchline.sources.events import EVENT_SCHEMA
+from touchline.storage.files import Folder
 from tests.support.compare import rows_of
 from tests.support.frames import frame
 from tests.support.model import START_MS, model_pairs, sequence
@@ -49,3 +51,70 @@ def test_only_devices_with_unfinished_chains_are_searched_again(folder, passes):
     late = sequence("overnight", f"R@{DAY - 80}") + sequence("noon", "C@601")
     merge_in_two_runs(folder, overnight + sequence("noon", "C@600 R@621"), late)
     assert passes == [{"noon": 3, "overnight": 5}, {"overnight": 11}]
+
+
+def test_new_events_far_from_stored_ones_are_paired_but_not_searched(folder, passes):
+    late = sequence("known", f"R@601 C@{3 * DAY + 600} R@{3 * DAY + 601}") + sequence("unseen", "C@600 R@601")
+    merge_in_two_runs(folder, sequence("known", "C@600"), late)
+    assert passes == [{"known": 2}]
+
+
+def event(side: int, row_id: int, device: str | None, minute: int, arrival_minute: int) -> tuple:
+    return side, row_id, device, START_MS + minute * MINUTE_MS, START_MS + arrival_minute * MINUTE_MS, None, "US", 1
+
+
+def changes_of(store) -> list[tuple]:
+    return rows_of(store.change_log.read().select("run_no", "signup_id", "change", "touch_id"))
+
+
+def test_a_run_reads_its_input_once(spark, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(arrived_ms):
+        reads.add(1)
+        return arrived_ms
+
+    rows = [event(0, 1, "a", 600, 600), event(1, 2, "a", 601, 601)]
+    events = frame(spark, rows, EVENT_SCHEMA).withColumn("arrived_ms", counted.asNondeterministic()("arrived_ms"))
+    store = incremental.IncrementalAttribution(folder)
+    for run_no in (1, 2):
+        store.run(events, START_MS + (600 + run_no) * MINUTE_MS)
+        assert reads.value == run_no * len(rows)
+    assert changes_of(store) == [(2, 2, "insert", 1)]
+
+
+def test_empty_runs_null_devices_repeated_ids_and_absurd_clocks(spark, folder):
+    first = [event(0, 1, "a", 600, 700), *[event(1, 2, "a", 605, 700)] * 2, event(0, 3, None, 600, 700)]
+    first += [event(1, 4, None, 601, 700), (0, 5, "b", END_OF_TIME, START_MS, None, None, None)]
+    # One more event of the last millisecond taken, and an id of that millisecond that comes again later.
+    second = [event(0, 6, "a", 602, 700), event(0, 1, "c", 600, 701), event(1, 7, "c", 601, 701)]
+    second += [(1, 8, "b", END_OF_TIME, START_MS + DAY_MS, None, None, 1)]
+    store = incremental.IncrementalAttribution(folder)
+    store.run(frame(spark, [], EVENT_SCHEMA), START_MS)
+    for known in (first, first + second, first + second):
+        store.run(frame(spark, known, EVENT_SCHEMA))
+    assert store.change_log.numbers() == [1, 2, 3]
+    assert changes_of(store) == [
+        *[(2, 2, "insert", 1)] * 2,
+        (2, 4, "insert", 3),
+        (3, 2, "update", 6),
+        (3, 7, "insert", 1),
+        (3, 8, "insert", 5),
+    ]
+
+
+def test_a_run_that_stops_before_its_events_are_published_keeps_its_cutoff(spark, folder, monkeypatch):
+    events = frame(spark, [event(n % 2, n, "a", 600 + n, 600 + n) for n in range(4)], EVENT_SCHEMA)
+    store, cutoff_ms = incremental.IncrementalAttribution(folder), START_MS + 602 * MINUTE_MS
+    write_json = Folder.write_json
+
+    def write_and_stop(*args):
+        write_json(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(Folder, "write_json", write_and_stop)
+        store.run(events, cutoff_ms)
+    store.run(events, cutoff_ms)
+    assert changes_of(store) == [(1, 1, "insert", 0)]

incremental_attribution_merge: stop rereading a run's new events

Symptom: Three runs over 1.6 million input rows read 18.0 million rows.
Evidence: A later run scanned each source table four times, and sent all its new events (about 450,000) through the chain search, four more scans, although under 5% of them lay near a stored event.
Fix: Take new events in with one scan, noting the newest arrival and the days to read while writing. Search only stored events and the new ones near them, since a new event is always affected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1088 -> 851 s, shuffle 2.82 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2867 -> 2221 s, shuffle 17.07 -> 14.88 GB, spill 0.00 -> 0.00 GB, read 37.73 -> 22.73 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 1212 -> 1071 s, shuffle 2.77 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 3.68 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.credit import OWN_EXPIRY, attribute
@@ -49,6 +49,12 @@ def _days_around(ts: str) -> Column:
     return F.sequence(floor_div(shifted(ts, -WAIT_MS), DAY_MS), floor_div(shifted(ts, WAIT_MS), DAY_MS))
 
 
+def _by_day(events: DataFrame) -> DataFrame:
+    """The events with the ``day`` under which they are stored, gathered for writing."""
+    is_plausible = elapsed("ts", "arrived_ms").between(-_STRAY_DAYS * DAY_MS, _STRAY_DAYS * DAY_MS)
+    return events.withColumn("day", F.when(is_plausible, floor_div("ts", DAY_MS))).hint("rebalance", "day")
+
+
 class IncrementalAttribution:
     """The pairs, within the 20-minute wait, of all the events that have arrived so far.
 
@@ -73,12 +79,19 @@ class IncrementalAttribution:
         runs = [_Run(*self._runs.read_json(f"{number}.json")) for number in numbers]
         self._complete(events, runs)
         last_allowed = END_OF_TIME if cutoff_ms is None else cutoff_ms - 1
-        newest = self._not_taken(events, runs, last_allowed).agg(F.max("arrived_ms")).first()[0]
-        if newest is not None or cutoff_ms not in (None, *(run.cutoff for run in runs)):
-            reached = runs[-1].through if runs else START_OF_TIME
+        if cutoff_ms in (None, *(run.cutoff for run in runs)) and self._not_taken(events, runs, last_allowed).isEmpty():
+            return
+        reached, written = runs[-1].through if runs else START_OF_TIME, Observation()
+
+        def record_run(_draft: DataFrame) -> None:
+            """Called before the events are published, so that a stop never leaves events that belong to no run."""
+            newest = written.get["newest"]
             runs.append(_Run(cutoff_ms, reached if newest is None else newest))
             self._runs.write_json(f"{len(runs)}.json", runs[-1])
-            self._complete(events, runs)
+
+        arrived = _by_day(self._not_taken(events, runs, max(last_allowed, reached)))
+        self._events.write(arrived.observe(written, F.max("arrived_ms").alias("newest")), len(runs) + 1, record_run)
+        self._complete(events, runs)
 
     def _not_taken(self, events: DataFrame, runs: Sequence[_Run], through: int) -> DataFrame:
         """The events up to ``through`` that ``runs`` have not taken. More may have come in their last millisecond."""
@@ -88,18 +101,17 @@ class IncrementalAttribution:
             return events
         reached = runs[-1].through
         taken = self._last_arrivals.read([number for number, run in enumerate(runs, 1) if run.through == reached])
-        left_over = events.where(arrival == reached).join(taken, taken.columns, "anti")
-        return events.where(arrival > reached).unionByName(left_over)
+        taken = taken.withColumn("arrived_ms", F.lit(reached))
+        return events.where(arrival >= reached).join(taken, taken.columns, "anti")
 
     def _complete(self, events: DataFrame, runs: Sequence[_Run]) -> None:
         """Do what is left of the newest run."""
         run_no = len(runs)
         if not runs or self.table.has(run_no):
             return
-        is_plausible = elapsed("ts", "arrived_ms").between(-_STRAY_DAYS * DAY_MS, _STRAY_DAYS * DAY_MS)
-        arrived = self._not_taken(events, runs[:-1], runs[-1].through)
-        by_day = arrived.withColumn("day", F.when(is_plausible, floor_div("ts", DAY_MS))).hint("rebalance", "day")
-        fresh = self._events.read([self._events.write(by_day, run_no)])
+        if not self._events.has(run_no):
+            self._events.write(_by_day(self._not_taken(events, runs[:-1], runs[-1].through)), run_no)
+        fresh = self._events.read([run_no])
         self._last_arrivals.write(fresh.where(F.col("arrived_ms") == runs[-1].through), run_no)
         if not self.change_log.has(run_no):
             with scratch_scope():
@@ -122,25 +134,22 @@ class IncrementalAttribution:
 
 
 def _affected_chains(fresh: DataFrame, stored: DataFrame, through: int) -> tuple[DataFrame, DataFrame, Column]:
-    """The events on the days that new ones bear on, the :func:`_touched_events` among them, and a filter for the days.
+    """The events on the days that new ones bear on, the new and touched ones among them, and a filter for the days.
 
-    A chain that reaches the edge of the days read so far widens them for its device, twice as far each time. Only such
-    devices take part in the next pass, and only their added days are read.
+    Every new event is affected, so the search for :func:`_touched_events` needs only the new ones that lie near stored
+    ones. A chain that reaches the edge of the days read so far widens them for its device, twice as far each time. Only
+    such devices take part in the next pass, and only their added days are read.
     """
-    day, days_around = F.col("event_day"), F.explode(_days_around("ts")).alias("event_day")
-    scope = added = materialize(fresh.select("device_id", days_around).distinct())
-    events, known, affected, is_read = fresh.withColumn("is_new", F.lit(True)), [fresh], [], F.lit(False)
+    day = F.col("event_day")
+    scope, is_read = _with_folders(_device_days_around(fresh), through)
+    neighbours = _events_on(stored.where(is_read), scope)
+    shared, is_shared = _with_folders(_device_days_around(neighbours), through)
+    events = _events_on(fresh.where(is_shared), shared).withColumn("is_new", F.lit(True))
+    known, affected = [fresh, neighbours], [fresh]
     for widening in count():
-        # Only days from 1970 to the newest arrival are listed. Folders of earlier days, if any, are always read.
-        listed = added.where(day.between(0, through // DAY_MS + _STRAY_DAYS)).select(day).distinct().collect()
-        is_added = ~holds(F.col("day") >= 0) | F.col("day").isin([row.event_day for row in listed])
-        is_read |= is_added
-        nearby = stored.where(is_added).withColumn("event_day", floor_div("ts", DAY_MS))
-        known.append(materialize(lookup_join(nearby, added, _DEVICE_DAY, "semi").drop("event_day")))
         events = stack([events, known[-1]])
-
         touched = materialize(_touched_events(events))
-        needed = touched.where("near_midnight").select("device_id", days_around).distinct()
+        needed = _device_days_around(touched.where("near_midnight"))
         missing = materialize(needed.join(scope, _DEVICE_DAY, "anti"))
         if missing.isEmpty():
             return stack(known), stack([*affected, touched]), is_read
@@ -151,12 +160,31 @@ def _affected_chains(fresh: DataFrame, stored: DataFrame, through: int) -> tuple
         scope = materialize(scope.join(unfinished, "device_id", "semi"))
         reach = 2**widening - 1
         wider = missing.withColumn("event_day", F.explode(F.sequence(day - reach, day + reach)))
-        added = materialize(wider.distinct().join(scope, _DEVICE_DAY, "anti"))
-        scope = scope.unionByName(added)
+        added, is_added = _with_folders(wider.distinct().join(scope, _DEVICE_DAY, "anti"), through)
+        known.append(_events_on(stored.where(is_added), added))
+        scope, is_read = scope.unionByName(added), is_read | is_added
+
+
+def _device_days_around(events: DataFrame) -> DataFrame:
+    return events.select("device_id", F.explode(_days_around("ts")).alias("event_day")).distinct()
+
+
+def _with_folders(device_days: DataFrame, through: int) -> tuple[DataFrame, Column]:
+    """``device_days`` as a scratch table, and a filter for the folders in which their events lie."""
+    day, written = F.col("event_day"), Observation()
+    # Only days from 1970 to the newest arrival are listed. Folders of earlier days, if any, are always read.
+    listed = F.collect_set(F.when(day.between(0, through // DAY_MS + _STRAY_DAYS), day))
+    table = materialize(device_days.observe(written, listed.alias("days")))
+    return table, ~holds(F.col("day") >= 0) | F.col("day").isin(written.get["days"])
+
+
+def _events_on(events: DataFrame, device_days: DataFrame) -> DataFrame:
+    dated = events.withColumn("event_day", floor_div("ts", DAY_MS))
+    return materialize(lookup_join(dated, device_days, _DEVICE_DAY, "semi").drop("event_day"))
 
 
 def _touched_events(events: DataFrame) -> DataFrame:
-    """The registrations, and the clicks ``near_midnight``, of the chains that hold a new event or adjoin one.
+    """The stored registrations, and clicks ``near_midnight``, of the chains that hold a new event or adjoin one.
 
     A new event has no bearing on a neighbour that is more than the wait away.
     """
@@ -172,7 +200,7 @@ def _touched_events(events: DataFrame) -> DataFrame:
     return (
         marked.where((F.col("touched_behind") == chain) | (F.col("touched_ahead") == chain))
         .withColumn("near_midnight", F.size(_days_around("ts")) > 1)
-        .where(is_registration() | F.col("near_midnight"))
+        .where(~holds(F.col("is_new")) & (is_registration() | F.col("near_midnight")))
         .select("device_id", *OWN_EXPIRY.order, "user_id", "day", "near_midnight")
     )
 
