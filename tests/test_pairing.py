@@ -4,8 +4,11 @@ import pytest
 
 from touchline.credit import BY_ARRIVAL, NO_EXPIRY, OWN_EXPIRY, SHARED_TIMERS
 from touchline.functions.clock import DAY_MS, END_OF_TIME, MINUTE_MS, START_OF_TIME
+from touchline.operators import shared_timers
 from touchline.operators.pairing import Pairing, pairs, settle, waiting
+from touchline.operators.sides import TIMER
 from touchline.plans.matching.matches import match_own_expiry
+from touchline.storage.scratch import materialize
 from tests.support.compare import rows_of
 from tests.support.frames import frame, physical_plan
 from tests.support.model import EVENT_SCHEMA, Event, all_short_sequences, busy_devices, model_pairs, sequence
@@ -89,6 +92,57 @@ def test_pairing_takes_one_shuffle_no_python_and_only_the_columns_it_needs(spark
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "arrived_ms"))
 
 
+def test_shared_timers_take_one_shuffle_one_sort_and_one_window(spark):
+    plan = physical_plan(settle(frame(spark, sequence("a", "C@0 C@15 R@25"), EVENT_SCHEMA), SHARED_TIMERS))
+    assert [plan.count(node) for node in ("Exchange", "Sort [", "Window [")] == [1, 1, 1]
+
+
+def test_shared_timers_copy_only_hot_devices_to_scratch(spark, tiny_tasks, monkeypatch):
+    copied = set()
+
+    def noting(rows):
+        table = materialize(rows)
+        if "device_id" in table.columns:
+            copied.update(rows_of(table.select("device_id")))
+        return table
+
+    monkeypatch.setattr(shared_timers, "materialize", noting)
+    events = sequence("hot", " ".join(f"{'CR'[n % 2]}@{n}" for n in range(200))) + sequence("quiet", "C@0 R@5")
+    assert paired_ids(spark, events, SHARED_TIMERS) == model_pairs(events, SHARED_TIMERS)
+    assert copied == {("hot",)}
+
+
+def test_running_timers_fire_in_turn_and_are_nobodys_neighbours(spark):
+    # The events, the minutes at which running timers fire, and the events that close a pair.
+    cases = [
+        ("C@0 R@5", [-1], {2}),
+        ("C@0 R@5", [0], set()),
+        ("C@0 R@5", [3, 3], set()),
+        ("C@0 R@5", [5], {2}),
+        ("C@0 R@5 C@8", [-30, 3, 20], {3}),
+        ("C@0 R@5 C@50 R@55 C@100 R@105", [52], {2, 6}),
+        ("C@0 C@15 R@25", [90], set()),
+        ("C@0", [-5, 20], set()),
+        ("", [1, 2, 3], set()),
+    ]
+    rows, expected = [], []
+    for device, (text, minutes, closing) in zip("abcdefghi", cases):
+        events = sequence(device, text)
+        timers = sequence(device, " ".join(f"C@{minute}" for minute in minutes))
+        rows += events + [timer._replace(side=TIMER, row_id=None) for timer in timers]
+        times = [None, *(event.ts for event in events), None]
+        expected += [(device, n, n in closing, times[n - 1], times[n + 1]) for n in range(1, len(events) + 1)]
+    settled = settle(frame(spark, rows, EVENT_SCHEMA), SHARED_TIMERS)
+    assert rows_of(settled.select("device_id", "row_id", "closes", "previous_ts", "next_ts")) == expected
+
+
+def test_shared_timers_with_null_keys_and_times_repeated_ids_and_no_rows(spark):
+    events = sequence(None, "C@0 C@1 R@2") + 2 * sequence("twice", "C@0 R@5") + sequence("untimed", "R@0")
+    events.append(Event("untimed", None, 0, 9, 0))
+    assert sorted(paired_ids(spark, events, SHARED_TIMERS), key=str) == [("twice", 1, 2), (None, 2, 3)]
+    assert paired_ids(spark, [], SHARED_TIMERS) == []
+
+
 def test_contradictory_rules_are_refused():
     with pytest.raises(ValueError):
         Pairing("key", "ts", (), shared_timers=True)
